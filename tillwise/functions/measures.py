@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 AMOUNT = DecimalType(18, 2)
+FRACTION = DecimalType(4, 2)
 MONEY = DecimalType(38, 4)
 
 
@@ -20,14 +21,19 @@ def or_zero(column: Column | str) -> Column:
 
 def revenue() -> Column:
     """A line's ``gross * (1 - discount)``, before tax and returns; a missing input counts as 0."""
-    return (or_zero("gross") * (1 - or_zero("discount"))).cast(MONEY)
+    return (or_zero("gross") * (1 - _discount())).cast(MONEY)
 
 
 def discount_given() -> Column:
     """The part of a line's gross that the discount took away."""
-    return (or_zero("gross") * or_zero("discount")).cast(MONEY)
+    return (or_zero("gross") * _discount()).cast(MONEY)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient as a double: null, never an error or infinity, where the denominator is 0."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+
+
+def _discount() -> Column:
+    # A zero of the column's own type spares a widening cast on every line.
+    return F.coalesce("discount", F.lit(0).cast(FRACTION))

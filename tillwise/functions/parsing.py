@@ -18,23 +18,20 @@ CURRENCY_MARKS = ("₹", "Rs.", "INR")
 _DATE_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
 
 
-def _date_shape(date_format: str) -> str:
+def _date_in_format(text: Column | str, date_format: str) -> Column:
     shape = re.escape(date_format)
     for field, digits in _DATE_FIELDS.items():
+        if date_format.count(field[0]) != len(field) or field not in date_format:
+            raise ValueError(f"{date_format!r} must have each of yyyy, MM and dd exactly once")
         shape = shape.replace(field, digits)
-    if re.search("[A-Za-z]", shape):
-        raise ValueError(f"{date_format!r} may only use the fields {', '.join(_DATE_FIELDS)}")
-    return shape
-
-
-def _date_in_format(text: Column | str, date_format: str) -> Column:
-    # The shape check keeps text from the date parser, which is lenient and slow when it fails.
+    # Rearranging the digits for a cast is several times faster than Spark's pattern parser.
     trimmed = F.trim(text)
-    return F.when(_matches(trimmed, _date_shape(date_format)), F.try_to_date(trimmed, date_format))
+    fields = [trimmed.substr(date_format.index(field) + 1, len(field)) for field in _DATE_FIELDS]
+    return F.when(trimmed.rlike(_whole(shape)), F.concat_ws("-", *fields).try_cast("date"))
 
 
 def parse_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -54,13 +51,13 @@ def parse_amount(text: Column | str, marks: Sequence[str] = CURRENCY_MARKS) -> C
     0.499 and lose the sign of ``-250``.
     """
     bare = F.regexp_replace(text, "|".join([*map(re.escape, marks), "[, ]"]), "")
-    return F.when(_matches(bare, r"[+-]?[0-9]{1,15}(\.[0-9]+)?"), bare.try_cast(AMOUNT))
+    return F.regexp_extract(bare, _whole(r"[+-]?[0-9]{1,15}(\.[0-9]+)?"), 0).try_cast(AMOUNT)
 
 
 def parse_whole_number(text: Column | str) -> Column:
     """An id or count written as 1 to 18 plain digits."""
     digits = as_column(text)
-    return F.when(_matches(digits, "[0-9]{1,18}"), digits.try_cast("bigint"))
+    return F.when(digits.rlike(_whole("[0-9]{1,18}")), digits.try_cast("bigint"))
 
 
 def normalize_label(text: Column | str) -> Column:

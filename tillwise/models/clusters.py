@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.customers import RFM_MEASURES
 from tillwise.operators.series import Series
 from tillwise.operators.trends import seasonal_index
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, stage
 
 _MAX_ITERATIONS = 200
 _RESTARTS = 10
@@ -21,7 +21,7 @@ def segment_customers(customers: DataFrame, k: int, seed: int) -> DataFrame:
 
     Segments are numbered from 1 by rising mean revenue.
     """
-    customers = materialize(customers)
+    customers = stage(customers)
     measures = [F.col(name).cast("double") for name in RFM_MEASURES]
     moments = customers.agg(*[F.struct(F.avg(m), F.stddev_samp(m)) for m in measures]).first()
     standardized = [

@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.workspace import materialize
+from tillwise.workspace import staged
 
 
 def feature_importance(
@@ -18,15 +18,17 @@ def feature_importance(
     Every split may choose among all features. With random subsets, a tree that is denied the real
     cause credits noise instead. Importance shows what predicts the target, not what causes it.
     """
-    complete = materialize(df.select(*[F.col(c).cast("double") for c in (*features, target)]).dropna())
-    rows_used = complete.count()
+    forest = RandomForestRegressor(
+        labelCol=target, numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed
+    )
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    numbers = df.select(*[F.col(name).cast("double") for name in (*features, target)])
     importances = [0.0] * len(features)
-    if rows_used:
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(complete)
-        forest = RandomForestRegressor(
-            labelCol=target, numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed
-        )
-        importances = forest.fit(vectors).featureImportances.toArray().tolist()
+    with staged(numbers.dropna()) as complete:
+        rows_used = complete.count()
+        if rows_used:
+            model = forest.fit(assembler.transform(complete))
+            importances = model.featureImportances.toArray().tolist()
 
     ranked = sorted(zip(features, importances), key=lambda entry: (-entry[1], entry[0]))
     entries = [

@@ -25,7 +25,7 @@ from tillwise.functions.calendar import Calendar
 from tillwise.models.concurrency import concurrently
 from tillwise.operators.forecasting import forecast_features
 from tillwise.operators.series import Series
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, stage
 
 # The first month that has all of its features.
 WARM_UP = 12
@@ -58,7 +58,7 @@ class Examples:
         known = F.when(F.col("t") < calendar.length, F.col("y"))
         targets = {f"target_{h}": F.lead(known, h - 1).over(series.in_time) for h in steps}
         rows = forecast_features(extended, _LAGS, _WINDOWS).withColumns(targets).drop("y")
-        return cls(materialize(rows), series.keys, calendar, steps)
+        return cls(stage(rows), series.keys, calendar, steps)
 
     def at(self, origins: Sequence[int]) -> DataFrame:
         """The rows that know everything up to one of these origins and nothing after it."""
@@ -126,7 +126,7 @@ def linear() -> Learner:
     return Learner(regressor, LinearRegressionModel, relative=False)
 
 
-def forest(seed: int, max_depth: int = 6, trees: int = 20) -> Learner:
+def forest(seed: int, max_depth: int = 6, trees: int = 12) -> Learner:
     """A random forest."""
     regressor = RandomForestRegressor(
         numTrees=trees,

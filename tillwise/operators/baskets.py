@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import ratio
 from tillwise.operators.joins import aggregate, lookup
 from tillwise.operators.ranking import top_n
-from tillwise.workspace import materialize
+from tillwise.workspace import stage
 
 _ITEM = ["order_id", "product_id"]
 _PAIR = ["product_a", "product_b"]
@@ -26,17 +26,17 @@ def bought_together(sales: DataFrame, min_orders: int = 3, bulk_size: int = 256)
     Returns ``orders_both``, each product's own ``orders_a`` and ``orders_b``, the confidence in
     each direction and the ``lift``. ``bulk_size`` divides the work and never changes the result.
     """
-    items = materialize(sales.select(*_ITEM).dropna().distinct())
+    items = stage(sales.select(*_ITEM).dropna().distinct())
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
     is_bulk = F.col("size") > bulk_size
     baskets, bulk_baskets = sizes.agg(F.count("*"), F.count_if(is_bulk)).first()
     if bulk_baskets:
-        pairs = _count_with_bulk(items, materialize(sizes.where(is_bulk)), min_orders, bulk_size)
+        pairs = _count_with_bulk(items, stage(sizes.where(is_bulk)), min_orders, bulk_size)
     else:
         pairs = _count(_pair_small_baskets(items))
 
-    scored = frequent = pairs.where(F.col("orders_both") >= min_orders)
-    popularity = materialize(items.groupBy("product_id").count())
+    scored = frequent = stage(pairs.where(F.col("orders_both") >= min_orders))
+    popularity = stage(items.groupBy("product_id").count())
     for product, orders in zip(_PAIR, ("orders_a", "orders_b")):
         scored = lookup(scored, popularity.toDF(product, orders), [product], keys_like=frequent)
     return scored.select(
@@ -66,10 +66,10 @@ def _count_with_bulk(
 ) -> DataFrame:
     """Exact counts for all pairs that can reach ``min_orders``."""
     small = lookup(items, bulk_sizes, ["order_id"], "left_anti")
-    bulk = materialize(lookup(items, bulk_sizes, ["order_id"], "inner"))
+    bulk = stage(lookup(items, bulk_sizes, ["order_id"], "inner"))
     held_back = top_n(bulk, [F.desc("size"), F.asc("order_id")], min_orders - 1, ["product_id"])
     offered = bulk.join(held_back, _ITEM, "left_anti")
-    met = materialize(_count(_pair_small_baskets(small).union(_pair_in_tiles(offered, tile_size))))
+    met = stage(_count(_pair_small_baskets(small).union(_pair_in_tiles(offered, tile_size))))
     also_shared = _count(_shared_held_back(met, held_back, bulk))
     return aggregate(met.union(also_shared), _PAIR, {"orders_both": F.sum})
 
@@ -86,7 +86,7 @@ def _pair_in_tiles(items: DataFrame, tile_size: int) -> DataFrame:
 
 def _shared_held_back(pairs: DataFrame, held_back: DataFrame, bulk: DataFrame) -> DataFrame:
     """One row per pair and order that contains both products and that either holds back."""
-    lists = materialize(held_back.groupBy("product_id").agg(F.collect_list("order_id")))
+    lists = stage(held_back.groupBy("product_id").agg(F.collect_list("order_id").alias("held")))
     listed = pairs
     for product, held in zip(_PAIR, ("held_a", "held_b")):
         listed = lookup(listed, lists.toDF(product, held), [product], keys_like=pairs)

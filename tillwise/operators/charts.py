@@ -16,7 +16,7 @@ from tillwise.operators.quantiles import (
     quantiles_of_counts,
     value_counts,
 )
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, stage
 
 
 def histogram(
@@ -57,7 +57,7 @@ def box_stats(
         values, weight = df.where(value.isNotNull()), F.lit(1)
         quartiles = quantiles(df, column, QUARTILES, by, approx=True)
     else:
-        values, weight = materialize(value_counts(df, column, by)), F.col("occurrences")
+        values, weight = stage(value_counts(df, column, by)), F.col("occurrences")
         quartiles = quantiles_of_counts(values, column, QUARTILES, by)
     lower, upper = fences(F.col("q1"), F.col("q3"))
     boxes = materialize(quartiles.withColumns({"_lower": lower, "_upper": upper}))

@@ -16,7 +16,7 @@ from tillwise.operators.quantiles import (
     value_counts,
 )
 from tillwise.sources.uploads import union_extracts
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, stage
 
 OUTLIER_ACTIONS = ("flag", "cap", "drop")
 
@@ -61,7 +61,7 @@ def impute_missing(
         names = {name: f"_fill_{name}" for name in learned}
         parts = [_statistic(df, name, how, by, names[name]) for name, how in learned.items()]
         merges = dict.fromkeys(names.values(), F.max)
-        statistics = materialize(aggregate(union_extracts(parts), ["_overall", *by], merges))
+        statistics = stage(aggregate(union_extracts(parts), ["_overall", *by], merges))
         overall = [F.col(fill).alias(f"{fill}_overall") for fill in names.values()]
         own = statistics.where(~F.col("_overall")).drop("_overall")
         rows = lookup(rows, own, by, match_nulls=True)

@@ -18,7 +18,7 @@ from tillwise.operators.quantiles import quantiles
 from tillwise.operators.ranking import top_n
 from tillwise.operators.series import Series
 from tillwise.operators.summaries import SKETCH_BITS, headline
-from tillwise.workspace import materialize
+from tillwise.workspace import stage
 
 RFM_INPUTS = ("customer_id", "order_id", "order_date", "revenue")
 RFM_MEASURES = ("recency_days", "orders", "revenue")
@@ -52,7 +52,7 @@ def rfm_scores(sales: DataFrame, as_of: date, approx: bool = False) -> DataFrame
     A score counts the quintile cuts that a value exceeds, so equal values score alike and the
     customers never have to be sorted in one task, as they would for ``ntile``.
     """
-    customers = materialize(rfm_measures(sales, as_of))
+    customers = stage(rfm_measures(sales, as_of))
     values = customers.unpivot([], list(RFM_MEASURES), "measure", "value")
     per_measure = quantiles(values, "value", QUINTILE_CUTS, ["measure"], approx)
     cuts = {measure: own for measure, *own in per_measure.take(len(RFM_MEASURES))}
@@ -102,7 +102,7 @@ def revenue_by_buyer_type(sales: DataFrame, dormant_months: int = 12) -> DataFra
     arrivals = _active_periods(sales, MONTH).withColumn("arrival", arrival).dropna()
     monthly = sales.withColumn("period", MONTH.start("order_date"))
     otherwise = F.when(F.col("customer_id").isNull(), "guest").otherwise("returning")
-    typed = lookup(monthly, materialize(arrivals), ["customer_id", "period"]).withColumn(
+    typed = lookup(monthly, stage(arrivals), ["customer_id", "period"]).withColumn(
         "buyer_type", F.coalesce("arrival", otherwise)
     )
     share = ratio("revenue", F.sum("revenue").over(Window.partitionBy("period")))

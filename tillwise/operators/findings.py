@@ -1,10 +1,11 @@
 """A short list of what stands out among all slices of the business.
 
-Slices are judged by their share of the whole shop, and each month against the same month a year
-earlier. Growth, seasons and shocks that all slices have in common therefore raise no finding.
+Slices are judged by their share of the whole shop, and each month by its ``gain`` in share over the
+same month a year earlier. Growth, seasons and shocks that all slices have in common therefore raise
+no finding, and neither does a slice's own season.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import ratio
@@ -15,98 +16,104 @@ from tillwise.operators.trends import share_of_total
 # Floors the standard error of a share, so that a change without any noise has a finite strength.
 _LEAST_ERROR = 1e-9
 
+# Each of the three years of a trend makes at least this part of the whole move.
+_LEAST_TREND_STEP = 0.1
+
+# A break makes at least this part of its step within three months.
+_LEAST_BREAK_ONSET = 0.7
+
+# Every month is tried as the start of a break, so chance gets many tries and must count for less.
+_BREAK_DISCOUNT = 0.7
+
 _SENTENCES = {
     "trend": "%s has been %s share for three years, since %s: from %.2f%% to %.2f%% of revenue",
     "break": "%s began %s share abruptly in %s: from %.2f%% to %.2f%% of revenue",
-    "shift": "%s has been %s share over the last year, since %s: from %.2f%% to %.2f%% of revenue",
+    "shift": "%s has been %s share for a year, since %s: from %.2f%% to %.2f%% of revenue",
 }
 
 
-def digest(slices: Series, n: int = 20, min_strength: float = 3.5) -> DataFrame:
-    """The ``n`` weightiest findings in monthly revenue series keyed by ``dimension`` and ``member``.
+def digest(
+    slices: Series, n: int = 20, per_dimension: int = 8, min_strength: float = 3.5
+) -> DataFrame:
+    """The ``n`` weightiest findings in monthly revenue keyed by ``dimension`` and ``member``.
 
     A finding's ``kind`` is a ``trend`` (share moved the same way in each of the last three years),
-    a ``break`` (share stepped to a new level at any time) or a ``shift`` (the last year differs
-    from the one before). Its ``strength`` is a t statistic and must reach ``min_strength``. Each
-    slice offers its weightiest finding, weight being ``revenue_impact``: the yearly revenue won or
-    lost against keeping pace with the shop.
+    a ``shift`` (the last year differs from the one before) or a ``break`` (share stepped to a new
+    level at any time). Its ``strength`` is a t statistic and must reach ``min_strength``. Its weight
+    is its ``revenue_impact``, the yearly revenue won or lost against keeping pace with the shop.
+    Each slice offers one finding and each dimension lists ``per_dimension``, so that neither the
+    many brands nor the few large regions crowd out the rest.
     """
-    months = _compared_with_last_year(slices)
-    detectors = [detector(slices) for detector in (_trend, _break, _shift)]
-    candidates = months.select(*slices.keys, F.array(*detectors).alias("candidates"))
+    shares = share_of_total(slices, within=["dimension"])
+    months = shares.withColumns(
+        {
+            "y": F.col("y").cast("double"),
+            "total": F.col("total").cast("double"),
+            "gain": F.col("share") - F.lag("share", 12).over(slices.in_time),
+        }
+    )
+    impact = (F.col("share_after") - F.col("share_before")) * F.col("shop_revenue")
     found = (
-        candidates.select(*slices.keys, F.inline(F.array_compact("candidates")))
-        .where(F.col("strength") >= min_strength)
-        .withColumn("revenue_impact", (F.col("share_after") - F.col("share_before")) * F.col("shop"))
-        .where(F.col("revenue_impact") != 0)
+        _candidates(_summarize_years(months, slices), slices)
+        .withColumn("revenue_impact", impact)
+        .where((F.col("strength") >= min_strength) & (impact != 0))
     )
-    weightiest = [F.abs("revenue_impact").desc(), *map(F.asc, [*slices.keys, "kind", "since"])]
     best_timed = top_n(found, [F.desc("fit"), F.asc("since")], 1, [*slices.keys, "kind"])
-    listed = top_n(top_n(best_timed, weightiest, 1, slices.keys), weightiest, n)
+    weightiest = [F.abs("revenue_impact").desc(), *map(F.asc, [*slices.keys, "kind"])]
+    offered = top_n(best_timed, weightiest, 1, slices.keys)
+    ranked = top_n(top_n(offered, weightiest, per_dimension, ["dimension"]), weightiest, n)
     figures = "kind", "since", "share_before", "share_after", "revenue_impact", "strength"
-    return listed.select("rank_no", *slices.keys, *figures, _sentence().alias("finding"))
-
-
-def _compared_with_last_year(slices: Series) -> DataFrame:
-    shares = share_of_total(slices, within=["dimension"])
-    return shares.withColumn("gain", F.col("share") - F.lag("share", 12).over(slices.in_time))
-
-
-def _trend(slices: Series) -> Column:
-    years = [_share(slices.in_time.rowsBetween(-11 - back, -back)) for back in (36, 24, 12, 0)]
-    steps = [later - earlier for earlier, later in zip(years, years[1:])]
-    # No single year may carry the move: that would be a break or a shift.
-    is_steady = F.least(*[ratio(step, years[-1] - years[0]) for step in steps]) > 0.1
-    strength = F.abs(_t_statistic(slices.in_time.rowsBetween(-35, 0)))
-    finding = _finding("trend", -35, years[0], slices.in_time.rowsBetween(-11, 0), strength)
-    return F.when((F.col("t") == slices.calendar.origin()) & (F.col("t") >= 47) & is_steady, finding)
-
-
-def _shift(slices: Series) -> Column:
-    before, after = slices.in_time.rowsBetween(-23, -12), slices.in_time.rowsBetween(-11, 0)
-    finding = _finding("shift", -11, _share(before), after, F.abs(_t_statistic(after)))
-    return F.when((F.col("t") == slices.calendar.origin()) & (F.col("t") >= 23), finding)
-
-
-def _break(slices: Series) -> Column:
-    """A year of gains, or of losses, that sets in within months instead of building up."""
-    before, after = slices.in_time.rowsBetween(-12, -1), slices.in_time.rowsBetween(0, 11)
-    just_before, just_after = slices.in_time.rowsBetween(-3, -1), slices.in_time.rowsBetween(0, 2)
-    step = F.avg("gain").over(after)
-    onset = F.avg("gain").over(just_after) - F.avg("gain").over(just_before)
-    novelty = step - F.avg("gain").over(before)
-    is_abrupt = F.least(ratio(onset, step), ratio(novelty, step)) > 0.7
-    # Every month is tried as the start, so chance gets many tries and the evidence counts for less.
-    strength = F.abs(_t_statistic(after)) * 0.7
-    finding = _finding("break", 0, _share(before), after, strength)
-    return F.when(F.col("t").between(15, slices.calendar.origin(11)) & is_abrupt, finding)
-
-
-def _share(months: WindowSpec) -> Column:
-    return ratio(F.sum(F.col("y").cast("double")).over(months), _shop_revenue(months))
-
-
-def _shop_revenue(months: WindowSpec) -> Column:
-    return F.sum(F.col("total").cast("double")).over(months)
-
-
-def _t_statistic(months: WindowSpec) -> Column:
-    error = ratio(F.stddev_samp("gain").over(months), F.sqrt(F.count("gain").over(months)))
-    return F.avg("gain").over(months) / (error + _LEAST_ERROR)
+    return ranked.select("rank_no", *slices.keys, *figures, _sentence().alias("finding"))
+
+
+def _summarize_years(months: DataFrame, slices: Series) -> DataFrame:
+    """Describe the twelve months, and the three, that end with each month."""
+    year, quarter = slices.in_time.rowsBetween(-11, 0), slices.in_time.rowsBetween(-2, 0)
+    error = ratio(F.stddev_samp("gain").over(year), F.sqrt(F.count("gain").over(year)))
+    return months.withColumns(
+        {
+            "shop_revenue": F.sum("total").over(year),
+            "share_after": ratio(F.sum("y").over(year), F.sum("total").over(year)),
+            "year_gain": F.avg("gain").over(year),
+            "quarter_gain": F.avg("gain").over(quarter),
+            "evidence": F.avg("gain").over(year) / (error + _LEAST_ERROR),
+        }
+    )
 
 
-def _finding(
-    kind: str, starts_in: int, share_before: Column, after: WindowSpec, strength: Column
-) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        F.add_months("period", starts_in).alias("since"),
-        share_before.alias("share_before"),
-        _share(after).alias("share_after"),
-        _shop_revenue(after).alias("shop"),
-        strength.alias("strength"),
-        (strength * F.abs(F.avg("gain").over(after))).alias("fit"),
+def _candidates(years: DataFrame, slices: Series) -> DataFrame:
+    """One row for each kind of finding whose shape fits the year that ends with a month."""
+
+    def ago(column: str, months: int) -> Column:
+        return F.lag(column, months).over(slices.in_time)
+
+    def finding(kind: str, span: int, fits: Column, strength: Column) -> Column:
+        fields = F.struct(
+            F.lit(kind).alias("kind"),
+            F.add_months("period", 1 - span).alias("since"),
+            ago("share_after", span).alias("share_before"),
+            F.abs(strength).alias("strength"),
+            F.abs(strength * F.col("year_gain")).alias("fit"),
+        )
+        return F.when(fits & (F.col("t") >= span + 11), fields)
+
+    is_latest, evidence = F.col("t") == slices.calendar.origin(), F.col("evidence")
+    levels = [ago("share_after", months) for months in (36, 24, 12, 0)]
+    parts = [ratio(b - a, levels[-1] - levels[0]) for a, b in zip(levels, levels[1:])]
+    is_steady = F.least(*parts) > _LEAST_TREND_STEP
+    joint_evidence = (evidence + ago("evidence", 12) + ago("evidence", 24)) / 3**0.5
+
+    onset = ratio(ago("quarter_gain", 9) - ago("quarter_gain", 12), "year_gain")
+    novelty = ratio(F.col("year_gain") - ago("year_gain", 12), "year_gain")
+    is_abrupt = (onset > _LEAST_BREAK_ONSET) & (novelty > _LEAST_BREAK_ONSET)
+
+    kinds = F.array(
+        finding("trend", 36, is_latest & is_steady, joint_evidence),
+        finding("shift", 12, is_latest, evidence),
+        finding("break", 12, is_abrupt, evidence * _BREAK_DISCOUNT),
     )
+    shaped = years.withColumn("kinds", kinds)
+    return shaped.select(*slices.keys, "share_after", "shop_revenue", F.inline("kinds"))
 
 
 def _sentence() -> Column:

@@ -22,7 +22,7 @@ from tillwise.functions.forecasters import (
     trend_seasonal,
 )
 from tillwise.functions.measures import ratio
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import join_groups, lookup
 from tillwise.operators.series import Series
 from tillwise.workspace import materialize
 
@@ -135,7 +135,7 @@ def forecast_with_chosen(
     """Forecast each series with the ``model`` that its one row in ``choices`` names."""
     calendar = series.calendar
     by_name = [F.when(F.col("model") == n, _run(m, calendar, horizon)) for n, m in models.items()]
-    chosen = lookup(series.histories(), choices, series.keys, match_nulls=True)
+    chosen = join_groups(series.histories(), choices, series.keys)
     forecasts = chosen.withColumn("forecasts", F.coalesce(*by_name, no_forecast(horizon)))
     return _one_row_per_step(forecasts.drop("history"), calendar)
 
@@ -170,10 +170,10 @@ def split_top_down(forecasts: DataFrame, weights: DataFrame, keys: Sequence[str]
     totals = members.groupBy(*keys).agg(F.sum("weight").alias("_total"))
     step = F.struct("period", "h", F.col("yhat").alias("group_yhat"))
     plans = forecasts.groupBy(*keys).agg(F.collect_list(step).alias("_steps"))
-    for per_group in (totals, plans):
-        members = lookup(members, materialize(per_group), keys, match_nulls=True, keys_like=weights)
+    per_group = materialize(join_groups(plans, totals, keys))
     return (
-        members.withColumn("share", ratio("weight", "_total"))
+        lookup(members, per_group, keys, match_nulls=True)
+        .withColumn("share", ratio("weight", "_total"))
         .select(*weights.columns, "share", F.inline("_steps"))
         .withColumn("yhat", F.col("share") * F.col("group_yhat"))
     )

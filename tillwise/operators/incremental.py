@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillwise.functions.calendar import MONTH
 from tillwise.operators.cleaning import deduplicate
 from tillwise.sources.sinks import UpdatableTable, read_stored, write_curated
-from tillwise.workspace import materialize
+from tillwise.workspace import staged
 
 _PROGRESS = StructType([StructField("loaded_through_micros", LongType())])
 
@@ -24,13 +24,19 @@ def upsert(
     order. A key may move to another partition. Partitions that hold no changed key are not written.
     """
     table.recover()
-    newest = materialize(deduplicate(changes, keys, newest_by))
-    replaced = table.read().join(newest, list(keys), "left_semi")
-    touched = newest.unionByName(replaced).select(table.partition_by).distinct()
-    partitions = [value for (value,) in touched.collect()]
-    if partitions:
-        merged = deduplicate(table.read(partitions).unionByName(newest), keys, newest_by)
-        table.rewrite(partitions, merged)
+    with staged(changes) as incoming:
+        replaced = table.read().join(incoming.select(*keys).distinct(), list(keys), "left_semi")
+        touched = incoming.unionByName(replaced).select(table.partition_by).distinct()
+        partitions = [value for (value,) in touched.collect()]
+        if partitions:
+            merged = deduplicate(table.read(partitions).unionByName(incoming), keys, newest_by)
+            table.rewrite(partitions, merged)
+
+
+def append_missing(rows: DataFrame, path: str, key: str) -> None:
+    """Append one row for each ``key`` that the table lacks, so that a repeat adds nothing."""
+    stored = read_stored(rows.sparkSession, path, rows.schema)
+    rows.dropDuplicates([key]).join(stored, key, "left_anti").write.mode("append").parquet(path)
 
 
 def refresh_months(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import or_zero, ratio
 from tillwise.operators.joins import join_groups
-from tillwise.workspace import materialize
+from tillwise.workspace import stage
 
 # Items are class A while those ranked before them hold under 80% of the value, and B under 95%.
 ABC_CUTS = (0.80, 0.95)
@@ -25,7 +25,7 @@ def running_sums(
     the sums of its other slices in.
     """
     ranged = df.repartitionByRange(*by, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = stage(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = [*by, "_slice"]
 
     slices = Window.partitionBy(*by)

@@ -8,7 +8,7 @@ from tillwise.functions.measures import AMOUNT
 from tillwise.functions.parsing import parse_amount, parse_date, parse_whole_number
 from tillwise.operators.cleaning import deduplicate, impute_missing, standardize_labels
 from tillwise.operators.quality import validate_rows
-from tillwise.workspace import materialize
+from tillwise.workspace import stage
 
 # The first and last year in which an order date is believed.
 TRADING_YEARS = (2015, 2025)
@@ -41,11 +41,11 @@ def clean_records(
     numbers = {name: parse_whole_number(name) for name in ("order_id", "revision")}
     labelled = standardize_labels(raw, "priority_raw", "priority", aliases)
     values = ["revision", "order_date", "amount", "priority"]
-    typed = materialize(parse_records(labelled).withColumns(numbers).select("order_id", *values))
+    typed = stage(parse_records(labelled).withColumns(numbers).select("order_id", *values))
 
     has_id = F.col("order_id").isNotNull()
     newest = deduplicate(typed.where(has_id), ["order_id"], values)
-    kept = materialize(newest.unionByName(typed.where(~has_id)))
+    kept = stage(newest.unionByName(typed.where(~has_id)))
     filled = impute_missing(kept, {"amount": "median"}, ["priority"])
     rounded = filled.withColumn("amount", F.col("amount").cast(AMOUNT))
     marked = rounded.withColumnRenamed("amount_imputed", "was_imputed")

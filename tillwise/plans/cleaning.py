@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import parsing
-from tillwise.functions.measures import MONEY
+from tillwise.functions.measures import FRACTION, MONEY
 from tillwise.operators import cleaning
 from tillwise.plans.shop import Shop
 from tillwise.sources.tables import read_all_columns, read_table
@@ -48,7 +48,7 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their gaps filled from the same product's other lines, and marked."""
-    no_discount = F.lit(0).cast("decimal(4,2)")
+    no_discount = F.lit(0).cast(FRACTION)
     strategies = {"gross": "median", "quantity": "mode", "ship_days": "mean", "discount": no_discount}
     lines = Shop.open(spark, data_dir).sales("order_id", "product_id", *strategies)
     filled = cleaning.impute_missing(lines, strategies, ["product_id"])

@@ -21,7 +21,7 @@ from tillwise.plans.shop import Shop
 from tillwise.plans.trends import BRAND, CATEGORY, PRODUCT
 from tillwise.sources.sinks import write_curated
 from tillwise.sources.tables import read_all_columns
-from tillwise.workspace import fresh_folder, materialize
+from tillwise.workspace import fresh_folder, stage
 
 # Rolling origins, in months before the last whole month.
 YEARLY_ORIGINS = (12, 24, 36)
@@ -42,7 +42,7 @@ def forecast_sales(
     """
     output_dir = output_dir or fresh_folder(spark, "forecast")
     series = Shop.open(spark, data_dir).series("revenue", keys)
-    series = replace(series, observed=materialize(series.observed))
+    series = replace(series, observed=stage(series.observed))
     origin = series.calendar.first_day(series.calendar.origin())
 
     def publish(table: DataFrame, name: str) -> DataFrame:

@@ -50,6 +50,7 @@ SELECT 'csv_' || layout, order_id, revision, date_raw, amount_raw, priority_raw,
 FROM csv_records WHERE corrupt_record IS NULL
 """
 
+# DuckDB interpolates medians in doubles, so the two middle values are averaged by hand.
 CLEANED_ORDERS = f"""
 WITH {_CSV_RECORDS},
 typed AS (
@@ -61,18 +62,21 @@ typed AS (
     FROM csv_records WHERE corrupt_record IS NULL
 ),
 kept AS (
-    SELECT *, CAST(amount AS DECIMAL(30,6)) AS exact FROM typed
+    SELECT *, CAST(amount AS DECIMAL(30,2)) AS wide FROM typed
     QUALIFY order_id IS NULL OR 1 = row_number() OVER (
         PARTITION BY order_id ORDER BY revision DESC NULLS LAST, order_date DESC NULLS LAST,
                                        amount DESC NULLS LAST, priority DESC NULLS LAST)
 ),
 filled AS (
     SELECT order_id, revision, order_date, priority, amount AS given,
-           coalesce(exact, median(exact) OVER (PARTITION BY priority), median(exact) OVER ()) AS fill
-    FROM kept
+           coalesce(wide,
+                    (quantile_disc(wide, 0.5) OVER own - quantile_disc(-wide, 0.5) OVER own) * 0.5,
+                    (quantile_disc(wide, 0.5) OVER () - quantile_disc(-wide, 0.5) OVER ()) * 0.5)
+               AS fill
+    FROM kept WINDOW own AS (PARTITION BY priority)
 ),
 rounded AS (
-    SELECT order_id, revision, order_date, CAST(round(round(fill, 3), 2) AS DECIMAL(18,2)) AS amount,
+    SELECT order_id, revision, order_date, CAST(round(fill, 2) AS DECIMAL(18,2)) AS amount,
            priority, given IS NULL AND fill IS NOT NULL AS was_imputed
     FROM filled
 )

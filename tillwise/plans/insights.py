@@ -15,7 +15,7 @@ from tillwise.operators.series import Series
 from tillwise.plans.learned_forecasts import DEFAULT_SEED
 from tillwise.plans.shop import Shop
 from tillwise.plans.trends import BRAND
-from tillwise.workspace import materialize
+from tillwise.workspace import stage
 
 # The account segments that buy for a business.
 BUSINESS_SEGMENTS = ("Small Business", "Wholesale")
@@ -76,5 +76,5 @@ def insight_digest(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 
     keys = ["dimension", "member"]
     parts = monthly("category", "brand").union(monthly("region_name", "segment"))
-    slices = materialize(parts.groupBy(*keys, "period").agg(F.sum("revenue").alias("y")))
+    slices = stage(parts.groupBy(*keys, "period").agg(F.sum("revenue").alias("y")))
     return digest(Series(slices, keys, shop.coverage.whole(MONTH)), n)

@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import MONTH, utc_date
-from tillwise.operators.incremental import refresh_months, upsert
+from tillwise.functions.calendar import MONTH
+from tillwise.operators.incremental import append_missing, refresh_months, upsert
 from tillwise.operators.seller_records import parse_records
 from tillwise.operators.summaries import HEADLINE_INPUTS, headline
 from tillwise.plans.shop import Shop
@@ -23,9 +23,7 @@ def merge_records(records: DataFrame, output_dir: str) -> DataFrame:
     may be repeated, also after a stop midway, and may come in any order.
     """
     spark, has_id = records.sparkSession, F.col("order_id").isNotNull()
-    orphans = records.where(~has_id).withColumn("received_year", F.year(utc_date("received_at")))
-    rejects = UpdatableTable(spark, f"{output_dir}/rejects", orphans.schema, "received_year")
-    upsert(rejects, orphans, ["extract_id"], ["received_at"])
+    append_missing(records.where(~has_id), f"{output_dir}/rejects", "extract_id")
 
     columns = "order_id", "extract_id", "revision", "order_date", "amount"
     year = F.year("order_date").alias("order_year")

@@ -49,8 +49,11 @@ def read_raw_csv(
     """
     reader = spark.read.schema(_text_schema(columns)).options(**_CSV_OPTIONS)
     raw = reader.csv(path, header=True, lineSep=line_break)
-    fields = [F.when(F.col(CORRUPT).isNull(), F.col(name)).alias(name) for name in columns]
-    return raw.select(_file_name(raw), *fields, CORRUPT)
+    is_corrupt = F.col(CORRUPT).isNotNull()
+    fields = [F.when(~is_corrupt, F.col(name)).alias(name) for name in columns]
+    # Spark refuses a scan of nothing but the corrupt record, so that column also names a field.
+    whole_line = F.when(is_corrupt, F.coalesce(CORRUPT, columns[0]))
+    return raw.select(_file_name(raw), *fields, whole_line.alias(CORRUPT))
 
 
 def read_uploads(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:

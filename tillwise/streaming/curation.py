@@ -12,7 +12,7 @@ from tillwise.operators.quality import validate_rows
 from tillwise.operators.seller_records import TRADING_YEARS, parse_records, record_rules
 from tillwise.sources.sinks import read_stored, write_curated
 from tillwise.streaming.runner import start_job
-from tillwise.workspace import materialize
+from tillwise.workspace import staged
 
 _RECORD_FIELDS = (
     "extract_id bigint, order_id bigint, revision int, order_date date, amount decimal(18,2), "
@@ -57,9 +57,9 @@ class RecordCuration:
         new = deduplicate(records, ["extract_id"], ["received_at"]).join(seen, "extract_id", "anti")
 
         checked = validate_rows(parse_records(new), record_rules(self.years))
-        numbered = materialize(checked.withColumn("batch", F.lit(batch).cast("bigint")))
-        valid = numbered.where("is_valid").drop("is_valid", "date_raw", "amount_raw")
-        by_year = valid.withColumn("order_year", F.year("order_date"))
-        write_curated(by_year, f"{self.folder}/curated", ["order_year", "batch"])
-        invalid = numbered.where(~F.col("is_valid")).drop("is_valid")
-        write_curated(invalid, f"{self.folder}/quarantine", ["batch"])
+        with staged(checked.withColumn("batch", F.lit(batch).cast("bigint"))) as numbered:
+            valid = numbered.where("is_valid").drop("is_valid", "date_raw", "amount_raw")
+            by_year = valid.withColumn("order_year", F.year("order_date"))
+            write_curated(by_year, f"{self.folder}/curated", ["order_year", "batch"])
+            invalid = numbered.where(~F.col("is_valid")).drop("is_valid")
+            write_curated(invalid, f"{self.folder}/quarantine", ["batch"])

@@ -18,7 +18,7 @@ from tillwise.operators.series import Series
 from tillwise.operators.trends import detect_anomalies
 from tillwise.sources.sinks import UpdatableTable, read_stored, write_table
 from tillwise.streaming.runner import start_job
-from tillwise.workspace import materialize
+from tillwise.workspace import staged
 
 _ALERT_FIELDS = (
     "order_date date, y decimal(38,4), baseline_mean double, baseline_stddev double, "
@@ -86,12 +86,15 @@ class SalesAlerts:
         return read_stored(self.sales.sparkSession, f"{self.folder}/alerts", schema)
 
     def _store(self, all_days: DataFrame, batch: int) -> None:
-        daily = materialize(all_days)
+        with staged(all_days) as daily:
+            write_table(self._alerts(daily), f"{self.folder}/alerts")
+
+    def _alerts(self, daily: DataFrame) -> DataFrame:
         coverage = Coverage.of(daily, "period")
         series = Series(daily, self.by, coverage.touched(DAY))
         judged = detect_anomalies(series, self.days, self.threshold)
         direction = F.when(F.col("y") > F.col("baseline_mean"), "high").otherwise("low")
-        alerts = judged.where(F.col("is_anomaly") & (F.col("period") < coverage.last)).select(
+        return judged.where(F.col("is_anomaly") & (F.col("period") < coverage.last)).select(
             *self.by,
             F.col("period").alias("order_date"),
             "y",
@@ -99,4 +102,3 @@ class SalesAlerts:
             "baseline_stddev",
             direction.alias("direction"),
         )
-        write_table(alerts, f"{self.folder}/alerts")

@@ -13,12 +13,14 @@ from tillwise.operators.joins import lookup
 from tillwise.sources import folders
 from tillwise.sources.sinks import read_stored, write_table
 from tillwise.streaming.runner import start_job
+from tillwise.workspace import staged
 
 _RESULT_FIELDS = (
     "order_id bigint, product_id bigint, loaded_at timestamp, revenue decimal(38,4), "
     "is_matched boolean, sales_channel string, wait_seconds bigint"
 )
 _BATCH_MARK = "_batch-"
+_MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
@@ -71,24 +73,31 @@ class OrderMatching:
         return f"{self.folder}/carried/{batch % 2}"
 
     def _store(self, arrivals: DataFrame, batch: int) -> None:
-        spark, is_line, loaded = arrivals.sparkSession, F.col("is_line"), F.col("loaded_at")
-        rows = arrivals.unionByName(read_stored(spark, self._carry(batch - 1), arrivals.schema))
-        newest = [F.max(F.when(side, F.unix_micros(loaded))) for side in (is_line, ~is_line)]
-        line_clock, header_clock = rows.agg(*newest).first()
+        spark = arrivals.sparkSession
+        carried = read_stored(spark, self._carry(batch - 1), arrivals.schema)
+        with staged(arrivals.union(carried)) as rows:
+            settled, still_open = self._settle(rows)
+            self._append(settled, batch)
+            write_table(still_open, self._carry(batch))
+        folders.mark(spark, f"{self._carry(batch)}/{_BATCH_MARK}{batch}")
 
-        def within(clock: int | None, reach: timedelta) -> Column:
-            if clock is None:
-                return F.lit(True)
-            return F.unix_micros(loaded) >= clock - reach // timedelta(microseconds=1)
+    def _settle(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines whose outcome is final, and the lines and headers that may still meet."""
+        is_line, is_matched, loaded = F.col("is_line"), F.col("is_matched"), F.unix_micros("loaded_at")
+        newest = [F.max(F.when(side, loaded)) for side in (is_line, ~is_line)]
+        line_clock, header_clock = rows.agg(*newest).first()
 
-        may_wait, is_matched = within(header_clock, self.patience), F.col("is_matched")
-        self._append(self._match(rows).where(is_matched | ~may_wait), batch)
+        def is_recent(clock: int | None, reach: timedelta) -> Column:
+            return F.lit(True) if clock is None else loaded >= clock - reach // _MICROSECOND
 
-        recent = rows.where(F.when(is_line, may_wait).otherwise(within(header_clock, 2 * self.patience)))
-        waiting = self._match(recent).where(~is_matched).withColumn("is_line", F.lit(True))
-        claimable = rows.where(~is_line & within(line_clock, self.patience))
-        write_table(claimable.union(waiting.select(*rows.columns)), self._carry(batch))
-        folders.mark(spark, f"{self._carry(batch)}/{_BATCH_MARK}{batch}")
+        may_wait = is_recent(header_clock, self.patience)
+        settled = self._match(rows).where(is_matched | ~may_wait)
+        # A line that may still wait can only have been served by one of the latest headers.
+        may_serve = is_recent(header_clock, 2 * self.patience)
+        recent = self._match(rows.where((is_line & may_wait) | (~is_line & may_serve)))
+        waiting = recent.where(~is_matched).withColumn("is_line", F.lit(True))
+        claimable = rows.where(~is_line & is_recent(line_clock, self.patience))
+        return settled, claimable.union(waiting.select(*rows.columns))
 
     def _match(self, rows: DataFrame) -> DataFrame:
         lines = rows.where("is_line").select("order_id", "product_id", "loaded_at", "revenue")
@@ -96,7 +105,7 @@ class OrderMatching:
             "order_id", "sales_channel", F.unix_micros("loaded_at").alias("header_micros")
         )
         wait = F.col("header_micros") - F.unix_micros("loaded_at")
-        in_time = F.abs(wait) <= self.patience // timedelta(microseconds=1)
+        in_time = F.abs(wait) <= self.patience // _MICROSECOND
         return lookup(lines, headers, ["order_id"]).select(
             *lines.columns,
             in_time.eqNullSafe(True).alias("is_matched"),

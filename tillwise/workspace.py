@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources.folders import StagingFolder
+from tillwise.sources.sinks import write_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -29,6 +34,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, so that every later use and every retried task sees the same rows."""
+    """Compute ``df`` once, so that every later use and every retried task sees the same rows.
+
+    This is a reliable checkpoint: quick for few rows, and it keeps partitions and row order.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows that grow with the data: Parquet is faster to read back."""
+    return write_table(df, fresh_folder(df.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a block, so that a job that runs for ever leaves no litter."""
+    folder = StagingFolder(df.sparkSession, shared_folder(df.sparkSession))
+    try:
+        yield write_table(df, folder.path)
+    finally:
+        folder.discard()
