@@ -24,10 +24,10 @@ DIRTY_DATES = (
 DIRTY_AMOUNTS = (
     *("1014.10", "₹1,25,000.50", "Rs. 499", "INR 12.00", "7 INR", "-₹250", "+3.005", "-3.005"),
     *("0", "0.004", "999999999999999.995", "1234567890123456", "1e3", "NaN", "(12.00)", "5."),
-    *(".5", "rs. 4", "₹ 499", "४९९", "on request", "12\t", "10.01", "10.02", "", None),
+    *(".5", "rs. 4", "₹\u00a0499", "४९९", "on request", "12\t", "10.01", "10.02", "", None),
 )
 DIRTY_LABELS = (
-    *("HIGH", "high", "  Next   day ", "hi", "exprès", "High\t", "next day", "std", "NORMAL"),
+    *("HIGH", "high", "  Next   day ", "hi", "exprès", "High\t", "next\u00a0day", "std", "NORMAL"),
     *("urgnt", "   ", "", None),
 )
 BROKEN_LINES = (

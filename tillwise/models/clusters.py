@@ -69,16 +69,18 @@ def assign_clusters(
 
 
 def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS).fit(points)
+    # The block solver fails when it starts with fewer than k centres.
+    kmeans = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, solver="row")
+    model = kmeans.fit(points)
     if _occupied(model) == k:
         return model
 
     # Repeated or extreme points can starve the usual start. Distinct points as centres cannot.
     distinct = materialize(points.groupBy("features").count())
     wanted = min(k, distinct.count())
-    restart = KMeans(k=k, initMode="random", weightCol="count", maxIter=_MAX_ITERATIONS)
+    kmeans.setParams(initMode="random", weightCol="count")
     for attempt in range(_RESTARTS):
-        model = restart.setSeed(seed + attempt).fit(distinct)
+        model = kmeans.setSeed(seed + attempt).fit(distinct)
         if _occupied(model) == wanted:
             return model
     raise RuntimeError(f"k-means left one of {wanted} clusters empty in {_RESTARTS} restarts")

@@ -63,7 +63,7 @@ class Shop:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Shop":
         """All order lines in the folder."""
-        return cls(folder, read_table(spark, folder, "order_lines"))
+        return cls(folder, read_table(spark, folder, "order_lines", ["order_date"]))
 
     def sliced(
         self, start: date | None = None, end: date | None = None, members: Members | None = None
