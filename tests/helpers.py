@@ -8,7 +8,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.shops import month
@@ -30,17 +29,19 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     actual, expected = _sorted(df.toArrow()), _sorted(run_sql(data_dir, statement))
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
-    for field in actual.schema:
-        values = expected[field.name].to_pylist()
-        if pa.types.is_floating(field.type):
-            values = pytest.approx(values, rel=1e-9, abs=1e-7)
-        assert actual[field.name].to_pylist() == values, field.name
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_floating(found.type):
+            assert found.is_null() == wanted.is_null(), name
+            numbers = found.drop_null().to_numpy(), wanted.drop_null().to_numpy()
+            np.testing.assert_allclose(*numbers, 1e-9, 1e-7, equal_nan=False, err_msg=name)
+        else:
+            assert found.to_pylist() == wanted.to_pylist(), name
 
 
 def _sorted(table: pa.Table) -> pa.Table:
     def sortable(values: pa.ChunkedArray) -> pa.ChunkedArray:
         if pa.types.is_list(values.type):
-            return pc.binary_join(values, "|")
+            return pc.binary_join(values.cast(pa.list_(pa.string())), "|")
         return values.cast(pa.int64()) if pa.types.is_timestamp(values.type) else values
 
     plain = pa.table({name: sortable(table[name]) for name in table.column_names})

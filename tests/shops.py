@@ -91,7 +91,7 @@ def odd_tables(first: date, days: int, orders: int, seed: int = 0) -> dict[str,
         "promotions": _promotions(first, days),
         "label_aliases": [
             {"raw_label": raw, "clean_label": clean}
-            for raw, clean in {"HI": "HIGH", "EXPRÈS": "HI", "NEXT DAY": "HIGH", "STD": "LOW"}.items()
+            for raw, clean in (("HI", "HIGH"), ("EXPRÈS", "HI"), ("NEXT DAY", "HIGH"))
         ],
         "order_extracts": _extracts(rng),
         "csv_lines": _csv_lines(rng),
@@ -100,13 +100,16 @@ def odd_tables(first: date, days: int, orders: int, seed: int = 0) -> dict[str,
 
 
 def _products(rng: random.Random) -> Rows:
+    categories = "Phones", "Décor", "é", None
+    launches = None, date(2018, 5, 20), date(2023, 3, 31), date(2030, 1, 1)
     return [
         {
             "product_id": product_id,
-            "category": "Unpriced" if product_id == 1 else rng.choice(("Phones", "Décor", "é", None)),
+            "category": "Unpriced" if product_id == 1 else rng.choice(categories),
             "brand": rng.choice(("Avo", "AVO", "Avo ", "Bela", "Cimo", "", None)),
             "list_price": rng.choice((Decimal("9.99"), Decimal(250), Decimal(18000), None)),
             "weight_g": rng.choice((5, 400, 9000, None)),
+            "launch_date": rng.choice(launches),
         }
         for product_id in range(-1, 24)
     ]
@@ -224,7 +227,8 @@ def _csv_lines(rng: random.Random) -> Rows:
         texts += [texts[0], *BROKEN_LINES]
         rng.shuffle(texts)
         for line_no, raw_line in enumerate([",".join(columns), *texts], 1):
-            rows.append(dict(file_name=file_name, line_no=line_no, layout=layout, raw_line=raw_line))
+            place = {"file_name": file_name, "line_no": line_no, "layout": layout}
+            rows.append({**place, "raw_line": raw_line})
     rng.shuffle(rows)
     return rows
 

@@ -15,7 +15,7 @@ FIELDS = "order_id bigint, product_id bigint"
 def test_bulk_orders_count_as_if_they_had_been_paired_in_full(spark, min_orders, bulk_size):
     rng = random.Random(min_orders)
     baskets = [rng.sample(range(40), rng.choice((1, 2, 3, 4, 9, 9, 25))) for _ in range(50)]
-    lines = [(order, product) for order, basket in enumerate(baskets) for product in [*basket, None]]
+    lines = [(order, item) for order, basket in enumerate(baskets) for item in [*basket, None]]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
 
     pairs = bought_together(spark.createDataFrame(lines * 2, FIELDS), min_orders, bulk_size)

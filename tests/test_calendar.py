@@ -20,7 +20,11 @@ def period_start(day, grain_name):
 
 
 @settings(database=None, deadline=None)
-@given(st.dates(date(1960, 1, 1), date(2030, 1, 1)), st.integers(1, 800), st.sampled_from([*GRAINS]))
+@given(
+    first=st.dates(date(1960, 1, 1), date(2030, 1, 1)),
+    days=st.integers(1, 800),
+    name=st.sampled_from(list(GRAINS)),
+)
 def test_touched_and_whole_periods_agree_with_counting_days(first, days, name):
     def days_per_period(offsets):
         return Counter(period_start(first + timedelta(offset), name) for offset in offsets)
@@ -42,7 +46,8 @@ def test_no_data_covers_no_period(grain):
 @pytest.mark.parametrize("grain", GRAINS.values(), ids=GRAINS)
 def test_period_numbers_lead_back_to_their_periods_even_outside_the_calendar(spark, grain):
     calendar = Coverage(date(1969, 11, 20), date(1972, 3, 2)).whole(grain)
-    days = spark.createDataFrame([(date(1968, 1, 1) + timedelta(n * 17),) for n in range(120)], ["d"])
+    rows = [(date(1968, 1, 1) + timedelta(n * 17),) for n in range(120)]
+    days = spark.createDataFrame(rows, "d date")
     t = calendar.index(grain.start("d"))
     for day, number, period in days.select("d", t, calendar.period(t)).collect():
         assert period == calendar.first_day(number) == period_start(day, grain.name)

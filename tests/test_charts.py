@@ -21,7 +21,8 @@ def test_whiskers_stop_at_the_last_values_inside_the_fences(spark, approx):
 
 def test_an_empty_cell_differs_from_one_that_sums_to_zero(spark):
     df = spark.createDataFrame([(2020, 1, 5), (2020, 1, -5)], "year int, month int, value int")
-    assert bag(charts.heatmap(df, "year", "month", "value", {1: "a", 2: "b"})) == {(2020, 0, None): 1}
+    matrix = charts.heatmap(df, "year", "month", "value", {1: "a", 2: "b"})
+    assert bag(matrix) == {(2020, 0, None): 1}
 
 
 def test_a_column_that_is_constant_on_the_pairs_has_no_correlation(spark):

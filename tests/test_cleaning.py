@@ -52,7 +52,7 @@ def test_the_newest_row_is_kept_whole_and_a_null_is_oldest(spark):
 
 
 def test_an_alias_is_applied_only_once(spark):
-    aliases = spark.createDataFrame([("A", "B"), ("B", "C")], "raw_label string, clean_label string")
+    aliases = spark.createDataFrame([("A", "B"), ("B", "C")], ["raw_label", "clean_label"])
     df = grouped(spark, {" a": [1], "b": [1], "z": [1], "": [1]})
     labelled = cleaning.standardize_labels(df, "group", "label", aliases)
     assert column(labelled, "label", "id") == ["B", "C", "Z", None]

@@ -30,7 +30,8 @@ def sorted_amounts(shop, key):
 
 def assert_close_counts(pairs):
     assert all(abs(guess - true) <= max(0.15 * true, 3) for guess, true in pairs)
-    assert sum(abs(guess - true) <= max(0.05 * true, 2) for guess, true in pairs) >= 0.95 * len(pairs)
+    close = sum(abs(guess - true) <= max(0.05 * true, 2) for guess, true in pairs)
+    assert close >= 0.95 * len(pairs)
     assert all(guess == 0 for guess, true in pairs if true == 0)
 
 

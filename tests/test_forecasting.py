@@ -6,11 +6,14 @@ import pytest
 
 from tests.helpers import bag, brand_histories, column, series_of
 from tests.test_trends import LINE_WITH_SEASON
-from tillwise.functions.calendar import QUARTER
-from tillwise.functions.fitting import holt_winters
-from tillwise.functions.forecasters import naive, seasonal_naive, trend_seasonal
+from tillwise.functions.calendar import DAY, QUARTER
+from tillwise.functions.fitting import daily_regression, holt_winters
+from tillwise.functions.forecasters import demand_rate, naive, seasonal_naive, trend_seasonal
 from tillwise.operators import forecasting
+from tillwise.operators.promotions import promoted_days
 from tillwise.plans import forecasts
+from tillwise.plans.shop import Shop
+from tillwise.sources.tables import read_table
 
 
 def forecast(series, model, horizon):
@@ -95,3 +98,30 @@ def test_tuned_weights_are_the_best_of_the_grid(spark, odd_shop):
 
 def test_a_short_history_is_not_tuned(spark, young_shop):
     assert set(bag(forecasts.tune_holt_winters(spark, young_shop).drop("brand"))) == {(None,) * 4}
+
+
+def test_a_demand_rate_starts_at_the_first_sale_and_fades_after_the_last(spark):
+    series = series_of(spark, {"a": [0, 0, 10, 20, 0, -3]})
+    assert forecast(series, demand_rate(0.5, 0.5), 2) == pytest.approx([15 * 0.25] * 2)
+
+
+def test_daily_forecasts_expect_the_planned_promotion(spark):
+    is_promoted = [t % 50 < 5 for t in range(814)]
+    truth = [(300 if t % 7 == 2 else 100) * 1.001**t * (1 + p) for t, p in enumerate(is_promoted)]
+    values = {"busy": truth[:800], "refunds": [-1] * 800, "one sale": [0] * 799 + [1]}
+    model = {"daily": daily_regression(is_promoted)}
+    rows = forecasting.forecast(series_of(spark, values, DAY), model, 14)
+    assert column(rows.where("key = 'busy'"), "yhat", "h") == pytest.approx(truth[800:], rel=0.03)
+    assert column(rows.where("key = 'refunds'"), "yhat", "h") == [0] * 14
+    assert max(column(rows.where("key = 'one sale'"), "yhat", "h")) < 1
+
+
+def test_daily_forecasts_beat_last_week_on_held_out_days(spark, medium_shop):
+    series = Shop.open(spark, medium_shop).series("units", ["category"], DAY)
+    flags = promoted_days(read_table(spark, medium_shop, "promotions"), series.calendar.coverage)
+    models = {"daily": daily_regression(flags), "last week": seasonal_naive}
+    scores = forecasting.backtest(series, models, [56], 56)
+    errors = dict(scores.groupBy("model").sum("mae").collect())
+    assert errors["daily"] < 0.9 * errors["last week"]
+    published = forecasts.forecast_daily_units(spark, medium_shop).where("yhat > 0")
+    assert published.count() == 56 * series.histories().count()

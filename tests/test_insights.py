@@ -39,7 +39,9 @@ def test_customers_lie_nearest_to_their_own_segment(spark, request, name):
     assert share_nearest_to_own_mean(points, rows.segment_no.to_numpy()) >= 0.98
 
 
-@pytest.mark.parametrize("revenues", [[5], [900, 5, 5, 70] * 9, [0] * 500 + [1, 10**3, 10**6, 10**9]])
+@pytest.mark.parametrize(
+    "revenues", [[5], [900, 5, 5, 70] * 9, [0] * 500 + [1, 10**3, 10**6, 10**9]]
+)
 def test_few_distinct_customers_each_get_a_segment(spark, revenues):
     rows = [(number, 3, 1, revenue) for number, revenue in enumerate(revenues)]
     customers = spark.createDataFrame(rows, ["customer_id", "recency_days", "orders", "revenue"])
@@ -109,7 +111,8 @@ def test_sales_after_the_cutoff_do_not_inform_the_probabilities(spark, small_sho
         return dict(rows.collect())
 
     sales, cutoff = Shop.open(spark, small_shop).lines, date(2023, 6, 1)
-    assert probabilities(sales) == pytest.approx(probabilities(sales.where(sales.order_date <= cutoff)))
+    known = sales.where(F.col("order_date") <= cutoff)
+    assert probabilities(sales) == pytest.approx(probabilities(known))
 
 
 def test_without_past_outcomes_the_probability_fades_with_time_away(spark):
@@ -127,7 +130,7 @@ def test_the_digest_finds_what_was_planted_and_nothing_else(spark, monthly_shop)
 
     def sales(level):
         common = [1.02**t * (1.5 if t % 12 == 9 else 1) for t in range(72)]
-        return [round(level(t) * factor * rng.uniform(0.98, 1.02)) for t, factor in enumerate(common)]
+        return [round(level(t) * common[t] * rng.uniform(0.98, 1.02)) for t in range(72)]
 
     levels = {
         "climber": lambda t: 1000 + 30 * t,

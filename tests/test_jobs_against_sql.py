@@ -77,6 +77,7 @@ STATEMENTS = {
     customers.customer_insights: customers_sql.CUSTOMER_PROFILES,
     customers.rfm_scores: customers_sql.RFM_SCORES,
     customers.cohort_retention: customers_sql.COHORT_RETENTION,
+    customers.customer_lifetime_value: customers_sql.LIFETIME_VALUE,
     customers.customer_flow: customers_sql.CUSTOMER_FLOW,
     customers.new_and_returning_revenue: customers_sql.REVENUE_BY_BUYER_TYPE,
     products.abc_classes: products_sql.ABC_CLASSES,
@@ -85,12 +86,16 @@ STATEMENTS = {
     products.top_movers: products_sql.TOP_MOVERS,
     products.price_volume_bridge: products_sql.PRICE_VOLUME_BRIDGE,
     products.products_bought_together: products_sql.PRODUCT_PAIRS,
+    products.classify_demand: products_sql.DEMAND_CLASSES,
+    products.discount_elasticity: products_sql.DISCOUNT_ELASTICITY,
+    products.product_life_cycle: products_sql.LIFE_CYCLES,
     forecasts.forecast_sales: forecasts_sql.BEST_BRAND_FORECASTS,
     forecasts.forecast_features: forecasts_sql.PRODUCT_FEATURES,
     forecasts.time_splits: forecasts_sql.TIME_SPLITS,
     forecasts.forecast_naive: forecasts_sql.NAIVE_FORECASTS,
     forecasts.forecast_trend_seasonal: forecasts_sql.TREND_SEASONAL_FORECASTS,
     forecasts.forecast_holt_winters: forecasts_sql.HOLT_WINTERS_FORECASTS,
+    forecasts.forecast_intermittent: forecasts_sql.DEMAND_RATE_FORECASTS,
     forecasts.forecast_intervals: forecasts_sql.FORECAST_INTERVALS,
     forecasts.forecast_top_down: forecasts_sql.TOP_DOWN_FORECASTS,
     forecasts.backtest: forecasts_sql.BACKTEST_SCORES,

@@ -33,7 +33,8 @@ def test_linear_forecasts_equal_the_least_squares_fit(spark, odd_shop):
     expected = {}
     for h in (1, 2, 3):
         cases = [(y, u) for y in histories.values() for u in range(12, len(y) - h + 1)]
-        fit = np.linalg.lstsq([features(y, u) for y, u in cases], [y[u + h - 1] for y, u in cases])[0]
+        targets = [y[u + h - 1] for y, u in cases]
+        fit = np.linalg.lstsq([features(y, u) for y, u in cases], targets)[0]
         expected |= {(brand, h): fit @ features(y, len(y)) for brand, y in histories.items()}
     rows = jobs.forecast_ml_linear(spark, odd_shop).collect()
     assert {(row.brand, row.h): row.yhat for row in rows} == pytest.approx(expected)
@@ -104,7 +105,8 @@ def test_tuning_saves_the_depth_with_the_least_error(spark, medium_shop, tmp_pat
     scores = jobs.tune_forecast_model(spark, medium_shop, tmp_path).orderBy("mae").collect()
     assert [row.is_best for row in scores] == [True, False, False]
     naive_errors = np.abs([np.diff(y[-13:]) for y in histories.values()])
-    assert (scores[0].n, scores[0].naive_mae) == pytest.approx((naive_errors.size, naive_errors.mean()))
+    assert scores[0].n == naive_errors.size
+    assert scores[0].naive_mae == pytest.approx(naive_errors.mean())
     assert scores[0].mae < scores[0].naive_mae
     (folder,) = (tmp_path / "models").iterdir()
     (saved,) = PooledModel.load(spark, folder, forest(1), horizon=1).models
@@ -124,3 +126,9 @@ def test_nothing_is_learned_from_too_short_a_history(spark, request, name, forec
     assert set(bag(jobs.forecast_ml_linear(spark, shop).select("yhat"))) == forecasts
     assert jobs.backtest_ml(spark, shop).isEmpty()
     assert jobs.tune_forecast_model(spark, shop).isEmpty()
+
+
+def test_an_origin_before_the_first_month_still_shows_the_actuals(spark, monthly_shop):
+    rows = jobs.forecast_ml(spark, monthly_shop({"Avo": [5, 6]})).orderBy("period").collect()
+    assert [row.y for row in rows] == [None, 5, 6, None, None, None]
+    assert [row.origin for row in rows] == [month(-2)] * 3 + [month(1)] * 3

@@ -14,7 +14,9 @@ def plan_of(spark, small_shop, configure, capsys):
     return lambda job: final_plan(job(spark, small_shop), capsys)
 
 
-@pytest.mark.parametrize("job", [summaries.filter_sales, customers.customer_flow, products.top_movers])
+@pytest.mark.parametrize(
+    "job", [summaries.filter_sales, customers.customer_flow, products.top_movers]
+)
 def test_date_ranges_reach_the_scan(plan_of, job):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_date", plan_of(job))
 

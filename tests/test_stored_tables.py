@@ -40,7 +40,8 @@ def files_in(folder):
 def test_a_key_that_moves_leaves_no_row_behind(spark, table):
     upsert(table, (1, 1, 2020), (2, 1, None), (3, 5, 2021))
     upsert(table, (1, 2, 2021), (2, 2, 2022), (3, 4, 2019))
-    assert bag(spark.read.parquet(table.path)) == Counter([(1, 2, 2021), (2, 2, 2022), (3, 5, 2021)])
+    expected = [(1, 2, 2021), (2, 2, 2022), (3, 5, 2021)]
+    assert bag(spark.read.parquet(table.path)) == Counter(expected)
 
 
 def test_an_upsert_leaves_other_partitions_alone_and_tidies_up(table, tmp_path):
@@ -74,7 +75,7 @@ def test_merged_orders_do_not_depend_on_the_batches(spark, odd_shop, tmp_path):
     assert bag(rejects) == bag(records.where(F.col("order_id").isNull()).distinct())
 
 
-def test_a_stopped_refresh_is_redone_and_spares_other_months(spark, odd_shop, tmp_path, monkeypatch):
+def test_a_stopped_refresh_is_redone_for_its_own_months(spark, odd_shop, tmp_path, monkeypatch):
     def stop_after_some_months(summary, path, partition_by):
         sinks.write_curated(summary.where(F.month("period") < 6), path, partition_by)
         raise Stop
@@ -87,7 +88,8 @@ def test_a_stopped_refresh_is_redone_and_spares_other_months(spark, odd_shop, tm
         upkeep.refresh_summary(shop, tmp_path)
     upkeep.refresh_summary(shop, tmp_path)
     current = files_in(tmp_path / "summary")
-    assert_matches_sql(upkeep.refresh_summary(shop, tmp_path), odd_shop, upkeep_sql.REFRESHED_MONTHS)
+    repeated = upkeep.refresh_summary(shop, tmp_path)
+    assert_matches_sql(repeated, odd_shop, upkeep_sql.REFRESHED_MONTHS)
     assert old_month and old_month < current == files_in(tmp_path / "summary")
 
 
@@ -115,7 +117,8 @@ def test_preprocessing_stores_every_line_in_one_of_three_places(spark, odd_shop,
     assert bag(curated.select(values)) == bag(rows.where("is_valid").select(values))
     assert bag(rejects.select(values)) == bag(rows.where("NOT is_valid").select(values))
     assert rejects.where(F.size("failed_rules") == 0).isEmpty()
-    malformed = ingestion.read_raw_csv(spark, odd_shop).select("file_name", "corrupt_record").dropna()
+    raw = ingestion.read_raw_csv(spark, odd_shop)
+    malformed = raw.select("file_name", "corrupt_record").dropna()
     assert bag(quarantine.select("file_name", "corrupt_record")) == bag(malformed)
     assert (tmp_path / "curated/order_year=2020").is_dir()
 

@@ -65,7 +65,8 @@ def test_a_late_line_withdraws_an_alert(spark, empty_shop, tmp_path):
     lines = [line(n, date(2024, 1, 1) + timedelta(n), gross=Decimal("0.1")) for n in range(32)]
     feed = Feed(spark, "order_lines", f"{tmp_path}/in")
     deliver(feed, "on time", lines[:29] + lines[30:])
-    job = SalesAlerts(streams.arriving_sales(feed, empty_shop, ["category"]), ["category"], tmp_path)
+    sales = streams.arriving_sales(feed, empty_shop, ["category"])
+    job = SalesAlerts(sales, ["category"], tmp_path)
     job.start().awaitTermination()
     assert bag(job.stored().select("order_date", "direction")) == {(date(2024, 1, 30), "low"): 1}
 
@@ -84,7 +85,7 @@ def test_lines_and_headers_find_each_other_across_batches(spark, tmp_path):
         job.close()
         return bag(job.stored().select("order_id", F.col("wait_seconds") / 3600))
 
-    feeds = [Feed(spark, table, f"{tmp_path}/{table}") for table in ("order_lines", "order_headers")]
+    feeds = [Feed(spark, name, f"{tmp_path}/{name}") for name in ("order_lines", "order_headers")]
     assert run("a", [(1, 0), (1, 0), (2, 0)], []) == {(1, None): 2, (2, None): 1}
     assert run("b", [], [(1, 24), (2, 25), (3, 26), (9, 500)]) == {(1, 24): 2, (2, None): 1}
     settled = [(1, 24), (1, 24), (2, None), (3, -24), (3, None), (4, None)]

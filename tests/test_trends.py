@@ -75,7 +75,8 @@ def test_spikes_do_not_move_the_robust_line(spark):
 
 
 def test_no_line_through_two_months_beats_the_robust_line(spark, odd_shop):
-    histories, fits = brand_histories(odd_shop, "revenue"), jobs.robust_trend(spark, odd_shop).collect()
+    histories = brand_histories(odd_shop, "revenue")
+    fits = jobs.robust_trend(spark, odd_shop).collect()
     assert {fit.brand for fit in fits} == set(histories)
     for fit in fits:
         y = histories[fit.brand]
@@ -86,7 +87,8 @@ def test_no_line_through_two_months_beats_the_robust_line(spark, odd_shop):
 
 
 def test_a_filtered_report_covers_only_the_days_of_its_own_sales(spark, shop_of):
-    days = date(2019, 5, 5), date(2020, 1, 1), date(2020, 12, 31), date(2022, 6, 1), date(2023, 1, 1)
+    start, end = date(2020, 1, 1), date(2023, 1, 1)
+    days = date(2019, 5, 5), start, date(2020, 12, 31), date(2022, 6, 1), end
     toys = [line(1, day, product_id=1, gross=Decimal(10)) for day in days]
     books = line(1, date(2022, 12, 31), product_id=2, gross=Decimal(10))
     unconfirmed = line(2, date(2022, 12, 31), product_id=1, gross=Decimal(10))
@@ -96,7 +98,7 @@ def test_a_filtered_report_covers_only_the_days_of_its_own_sales(spark, shop_of)
         order_headers=[header],
         products=[{"product_id": 1, "category": "Toys"}, {"product_id": 2, "category": "Books"}],
     )
-    report = jobs.category_growth_report(spark, shop, days[1], days[4], {"category": ["Toys"]})
+    report = jobs.category_growth_report(spark, shop, start, end, {"category": ["Toys"]})
     assert sorted(bag(report)) == [
         (2020, "Toys", 20, None, True),
         (2021, "Toys", 0, -1, True),

@@ -12,7 +12,9 @@ from tillwise.sources.tables import read_table
 
 def upload_folder(tmp_path):
     files = {
-        "layout=1/jan.csv": 'order_id,date_raw,amount_raw\r\n1,2020-01-05,"1,200"\r\n\r\n2,oops\r\n',
+        "layout=1/jan.csv": "\r\n".join(
+            ["order_id,date_raw,amount_raw", '1,2020-01-05,"1,200"', "", "2,oops", ""]
+        ),
         "layout=3/feb.csv": ",".join(uploads.LAYOUTS[3]) + '\n04/02/2021,1,2, low ,7,"5"" a\\b\n',
         "layout=8/new.csv": "some,other\n",
     }

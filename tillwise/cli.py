@@ -31,7 +31,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. Its result is written under ``--output-dir``, or else its first rows are shown."""
+    """Run one job, writing its result under ``--output-dir`` or else showing its first rows."""
     jobs = find_jobs()
     options = vars(_build_parser(jobs).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")

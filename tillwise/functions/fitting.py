@@ -1,7 +1,7 @@
-"""Iterative fits of one series: Holt-Winters smoothing and the least-absolute-error line.
+"""Fits of one series that Spark's own functions cannot express.
 
-Neither has a closed form. They run in NumPy on Arrow batches, where a batch is a matrix with one
-row per series, so the loops go over periods or search steps and never over series.
+They run in NumPy on Arrow batches, where a batch is a matrix with one row per series, so the loops
+go over periods or search steps and never over series.
 """
 
 import sys
@@ -23,6 +23,12 @@ Weights = tuple[float, float, float]
 # Enough halvings to narrow any range of slopes down to the precision of a double.
 _BISECTION_STEPS = 80
 
+# Pulls effects towards none with the weight of this many units, so a few sales prove nothing.
+_SHRINKAGE = 10.0
+_NEWTON_STEPS = 12
+_DAYS_PER_YEAR = 365.25
+_YEARLY_HARMONICS = 3
+
 
 def _smooth(values: np.ndarray, season: int, weights: Weights) -> tuple[np.ndarray, ...]:
     """The final level, slope and seasonal terms, and the squared one-step error, per series."""
@@ -107,3 +113,48 @@ def least_absolute_line(history: Column, length: int) -> Column:
         return pd.DataFrame({"slope": slope, "intercept": intercept, "abs_error": abs_error})
 
     return fit(history)
+
+
+def daily_regression(is_promoted: Sequence[bool], half_life_days: int = 365) -> Forecaster:
+    """A Poisson regression of daily counts on trend, weekday, time of year and promotions.
+
+    ``is_promoted`` has one flag for each day of the history and of the horizon. The effects
+    multiply, and older days count for less, so that the fit follows the present state of the shop.
+    """
+
+    def forecaster(history: Column, length: int, season: int, horizon: int) -> Column:
+        if length < 2 * _DAYS_PER_YEAR:
+            return no_forecast(horizon)
+        t = np.arange(length + horizon)
+        years = (t - length) / _DAYS_PER_YEAR
+        angles = 2 * np.pi * np.outer(years, np.arange(1, _YEARLY_HARMONICS + 1))
+        weekdays = np.eye(season)[t % season]
+        design = np.column_stack([weekdays, years, np.sin(angles), np.cos(angles), is_promoted])
+        weights = 0.5 ** ((length - t[:length]) / half_life_days)
+
+        @F.pandas_udf("array<double>")
+        def extend(batch: pd.Series) -> pd.Series:
+            counts = np.stack(batch).clip(min=0)
+            usual = np.average(counts, axis=1, weights=weights)[:, None]
+            effects = _poisson_effects(design[:length], counts, usual, weights)
+            return pd.Series(list(usual * np.exp(effects @ design[length:].T)))
+
+        return extend(history)
+
+    return forecaster
+
+
+def _poisson_effects(
+    design: np.ndarray, counts: np.ndarray, usual: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Per series, the log factors by which each term moves the usual count, by Newton's method."""
+    terms = design.shape[1]
+    products = (design[:, :, None] * design[:, None, :]).reshape(len(design), -1)
+    effects = np.zeros((len(counts), terms))
+    for _ in range(_NEWTON_STEPS):
+        expected = usual * np.exp(effects @ design.T)
+        gradient = (weights * (counts - expected)) @ design - _SHRINKAGE * effects
+        curvature = ((weights * expected) @ products).reshape(-1, terms, terms)
+        step = np.linalg.solve(curvature + _SHRINKAGE * np.eye(terms), gradient[..., None])[..., 0]
+        effects += step / np.abs(step).max(axis=1, keepdims=True).clip(min=1)
+    return effects

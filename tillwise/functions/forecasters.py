@@ -62,3 +62,27 @@ def trend_seasonal(history: Column, length: int, season: int, horizon: int) -> C
         )
 
     return bind(history, extend)
+
+
+def demand_rate(size_weight: float = 0.2, chance_weight: float = 0.2) -> Forecaster:
+    """A flat forecast for series that are mostly zeros (Teunter, Syntetos and Babai, 2011).
+
+    From the first demand on, it smooths the chance of a demand in every period and the size of a
+    demand whenever there is one. Their product fades to zero once an item stops selling.
+    """
+
+    def smooth(state: Column, y: Column) -> Column:
+        size, chance, has_demand = state["size"], state["chance"], y > 0
+        smoothed = F.struct(
+            F.when(has_demand, size + size_weight * (y - size)).otherwise(size).alias("size"),
+            (chance + chance_weight * (has_demand.cast("double") - chance)).alias("chance"),
+        )
+        first = F.struct(y.alias("size"), F.lit(1.0).alias("chance"))
+        return F.when(has_demand & (size == 0), first).otherwise(smoothed)
+
+    def forecaster(history: Column, length: int, season: int, horizon: int) -> Column:
+        unsold = F.struct(F.lit(0.0).alias("size"), F.lit(0.0).alias("chance"))
+        rate = F.aggregate(history, unsold, smooth, lambda state: state["size"] * state["chance"])
+        return F.array_repeat(rate, horizon)
+
+    return forecaster

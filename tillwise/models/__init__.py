@@ -1 +1,3 @@
 """Models trained with MLlib: pooled forecasts, clusters, importances and repeat purchases."""
+
+DEFAULT_SEED = 7

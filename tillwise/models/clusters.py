@@ -47,7 +47,8 @@ def cluster_season_profiles(series: Series, k: int, seed: int) -> DataFrame:
     usable = seasons.where((F.size("season") == series.calendar.grain.season) & is_positive)
     profiles = usable.select(*series.keys, peak.alias("peak_position"), profile.alias("profile"))
     order = [-F.count("*"), F.min("profile")]
-    clustered = assign_clusters(materialize(profiles), F.col("profile"), k, seed, order, "cluster_no")
+    points = materialize(profiles)
+    clustered = assign_clusters(points, F.col("profile"), k, seed, order, "cluster_no")
     return clustered.drop("profile")
 
 

@@ -21,6 +21,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames import union_by_name
 from tillwise.functions.calendar import Calendar
 from tillwise.models.concurrency import concurrently
 from tillwise.operators.forecasting import forecast_features
@@ -67,14 +68,14 @@ class Examples:
     def forecast_table(self, rows: DataFrame, forecasts: Sequence[Column]) -> DataFrame:
         """One row per step, with the actual ``y``, the last known value and the forecast."""
         steps = [
-            F.struct(F.lit(h).cast("bigint").alias("h"), F.col(f"target_{h}").alias("y"), yhat)
-            for h, yhat in zip(self.steps, (each.alias("yhat") for each in forecasts))
+            F.struct(F.lit(h).alias("h"), F.col(f"target_{h}").alias("y"), yhat.alias("yhat"))
+            for h, yhat in zip(self.steps, forecasts, strict=True)
         ]
         return rows.select(*self.keys, "t", "lag_1", F.inline(F.array(*steps))).select(
             *self.keys,
             self.calendar.period(F.col("t") - 1).alias("origin"),
             self.calendar.period(F.col("t") - 1 + F.col("h")).alias("period"),
-            "h",
+            F.col("h").cast("bigint"),
             "y",
             F.col("lag_1").cast("double").alias("yhat_naive"),
             "yhat",
@@ -82,7 +83,16 @@ class Examples:
 
     def without_forecasts(self, origins: Sequence[int]) -> DataFrame:
         """The forecast table of series that are too short to learn from."""
-        return self.forecast_table(self.at(origins), [F.lit(None).cast("double")] * len(self.steps))
+        rows = [self.at(origins), *(self._before_start(t) for t in origins if t < 0)]
+        nulls = [F.lit(None).cast("double") for _ in self.steps]
+        table = self.forecast_table(union_by_name(rows), nulls)
+        return table.where(F.lit(self.calendar.length > 0))
+
+    def _before_start(self, origin: int) -> DataFrame:
+        """Rows for an origin before the first month, whose later steps may still have a target."""
+        t = origin + 1
+        targets = [F.col(f"target_{h + t}").alias(f"target_{h}") for h in self.steps if h + t > 0]
+        return self.rows.where(F.col("t") == 0).select(*self.keys, F.lit(t).alias("t"), *targets)
 
 
 @dataclass(frozen=True)
@@ -171,7 +181,9 @@ class PooledModel:
         return cls(learner, concurrently(rows.sparkSession, fit, examples.steps))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, learner: Learner, horizon: int) -> "PooledModel":
+    def load(
+        cls, spark: SparkSession, folder: str, learner: Learner, horizon: int
+    ) -> "PooledModel":
         """Read the models that :meth:`save` wrote for the same kind of learner."""
         paths = [f"{folder}/step_{h}" for h in range(1, horizon + 1)]
         return cls(learner, concurrently(spark, learner.model_type.load, paths))
@@ -202,7 +214,8 @@ def _training_rows(examples: Examples, learner: Learner, origin: int) -> DataFra
     if learner.relative and active:
         rows, count = rows.where(is_active), active
     identity = *examples.keys, "t"
-    ordered = rows.repartition(count // _ROWS_PER_TASK + 1, *identity).sortWithinPartitions(*identity)
+    tasks = count // _ROWS_PER_TASK + 1
+    ordered = rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
     labels = [
         ((F.col(f"target_{h}") - learner.level) / learner.scale).alias(f"label_{h}")
         for h in examples.steps

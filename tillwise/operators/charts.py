@@ -83,7 +83,7 @@ def heatmap(
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``correlation`` of each ``column_a`` and ``column_b`` over their complete ``pairs``.
+    """Pearson's ``correlation`` of ``column_a`` and ``column_b`` over their complete ``pairs``.
 
     It is null with fewer than two pairs or if either column is constant on them.
     """

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.frames import union_by_name
 from tillwise.functions.parsing import normalize_label
 from tillwise.operators.joins import aggregate, lookup
 from tillwise.operators.quantiles import (
@@ -15,14 +16,13 @@ from tillwise.operators.quantiles import (
     quantiles_of_counts,
     value_counts,
 )
-from tillwise.sources.uploads import union_extracts
 from tillwise.workspace import materialize, stage
 
 OUTLIER_ACTIONS = ("flag", "cap", "drop")
 
 
 def standardize_labels(df: DataFrame, column: str, output: str, aliases: DataFrame) -> DataFrame:
-    """Add ``output``: the normalized label, replaced once if it is a ``raw_label`` of ``aliases``."""
+    """Add ``output``: the normalized label, replaced once if ``aliases`` has that raw label."""
     normalized = df.withColumn(output, normalize_label(column))
     known = aliases.select(F.col("raw_label").alias(output), F.col("clean_label").alias("_clean"))
     labelled = lookup(normalized, known, [output]).withColumn(output, F.coalesce("_clean", output))
@@ -61,13 +61,15 @@ def impute_missing(
         names = {name: f"_fill_{name}" for name in learned}
         parts = [_statistic(df, name, how, by, names[name]) for name, how in learned.items()]
         merges = dict.fromkeys(names.values(), F.max)
-        statistics = stage(aggregate(union_extracts(parts), ["_overall", *by], merges))
+        statistics = stage(aggregate(union_by_name(parts), ["_overall", *by], merges))
         overall = [F.col(fill).alias(f"{fill}_overall") for fill in names.values()]
         own = statistics.where(~F.col("_overall")).drop("_overall")
         rows = lookup(rows, own, by, match_nulls=True)
         rows = lookup(rows, statistics.where("_overall").select(*overall), [])
         fills |= {name: F.coalesce(fill, f"{fill}_overall") for name, fill in names.items()}
-    flags = {f"{name}_imputed": F.col(name).isNull() & fills[name].isNotNull() for name in strategies}
+    flags = {
+        f"{name}_imputed": F.col(name).isNull() & fills[name].isNotNull() for name in strategies
+    }
     filled = {name: F.coalesce(name, fills[name]) for name in strategies}
     return rows.withColumns(flags | filled).select(*df.columns, *flags)
 
@@ -133,7 +135,7 @@ def _statistic(
 
     def both(per_group: DataFrame, overall: DataFrame) -> DataFrame:
         marked = per_group.withColumn("_overall", F.lit(False))
-        return union_extracts([marked, overall.withColumn("_overall", F.lit(True))])
+        return union_by_name([marked, overall.withColumn("_overall", F.lit(True))])
 
     direct = {
         "mean": F.avg(F.col(column).cast("double")).alias(output),

@@ -82,6 +82,29 @@ def cohort_retention(sales: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
+def lifetime_value(sales: DataFrame, calendar: Calendar) -> DataFrame:
+    """The revenue that each ``cohort`` has brought per customer by so many ``periods_since``."""
+    grain = calendar.grain
+    spent = known_customers(sales).groupBy("customer_id", grain.start("order_date").alias("period"))
+    cohort = F.min("period").over(Window.partitionBy("customer_id"))
+    totals = (
+        spent.agg(F.sum("revenue").alias("y"))
+        .withColumn("cohort", cohort)
+        .groupBy("cohort", "period")
+        .agg(F.sum("y").alias("y"), F.count("*").alias("buyers"))
+    )
+    series = Series(totals.where(F.col("cohort") >= calendar.start), ["cohort"], calendar)
+    rows = series.fill_gaps(revenue=("y", "zero"), buyers=("buyers", "null"))
+    size = F.first("buyers").over(series.in_time)
+    return rows.where(F.col("period") >= F.col("cohort")).select(
+        "cohort",
+        grain.between("cohort", "period").cast("int").alias("periods_since"),
+        size.alias("cohort_size"),
+        "revenue",
+        ratio(F.sum("revenue").over(series.in_time), size).alias("value_per_customer"),
+    )
+
+
 def customer_flow(sales: DataFrame, in_before: Column, in_after: Column) -> DataFrame:
     """Label each customer of two selections of sales with a ``flow``: retained, lost or gained."""
     before, after = F.bool_or(in_before), F.bool_or(in_after)
@@ -93,7 +116,7 @@ def customer_flow(sales: DataFrame, in_before: Column, in_after: Column) -> Data
 def revenue_by_buyer_type(sales: DataFrame, dormant_months: int = 12) -> DataFrame:
     """Monthly headline figures and revenue ``share`` by ``buyer_type``.
 
-    A buyer is ``new`` in their first month, ``reactivated`` more than ``dormant_months`` after their
+    A buyer is ``new`` in their first month, ``reactivated`` over ``dormant_months`` after their
     previous one, ``returning`` otherwise, or a ``guest``.
     """
     previous = F.lag("period").over(Window.partitionBy("customer_id").orderBy("period"))
@@ -144,7 +167,7 @@ def buying_rhythm(sales: DataFrame) -> DataFrame:
 
 
 def favourite(sales: DataFrame, attribute: str) -> DataFrame:
-    """Per customer, the non-null value of ``attribute`` with the most revenue; the least on ties."""
+    """Per customer, the non-null ``attribute`` with the most revenue; the least one on ties."""
     labelled = known_customers(sales).where(F.col(attribute).isNotNull())
     spent = labelled.groupBy("customer_id", attribute).agg(F.sum("revenue").alias("revenue"))
     best = top_n(spent, [F.desc("revenue"), F.asc(attribute)], 1, ["customer_id"])

@@ -39,7 +39,7 @@ def digest(
 
     A finding's ``kind`` is a ``trend`` (share moved the same way in each of the last three years),
     a ``shift`` (the last year differs from the one before) or a ``break`` (share stepped to a new
-    level at any time). Its ``strength`` is a t statistic and must reach ``min_strength``. Its weight
+    level at any time). Its ``strength``, a t statistic, must reach ``min_strength``. Its weight
     is its ``revenue_impact``, the yearly revenue won or lost against keeping pace with the shop.
     Each slice offers one finding and each dimension lists ``per_dimension``, so that neither the
     many brands nor the few large regions crowd out the rest.

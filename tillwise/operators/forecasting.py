@@ -77,7 +77,7 @@ def forecast(series: Series, models: Mapping[str, Forecaster], horizon: int) ->
 
 
 def error_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Score ``yhat`` against ``y`` per group: ``n``, ``mae``, ``rmse``, ``bias``, ``wape``, ``mape``.
+    """Score ``yhat`` against ``y``: ``n``, ``mae``, ``rmse``, ``bias``, ``wape`` and ``mape``.
 
     ``mape`` cannot use an actual value of 0, and ``mape_skipped`` counts those.
     """

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillwise.functions.calendar import MONTH
 from tillwise.operators.cleaning import deduplicate
+from tillwise.operators.joins import join_groups
 from tillwise.sources.sinks import UpdatableTable, read_stored, write_curated
 from tillwise.workspace import staged
 
@@ -25,9 +26,12 @@ def upsert(
     """
     table.recover()
     with staged(changes) as incoming:
-        replaced = table.read().join(incoming.select(*keys).distinct(), list(keys), "left_semi")
-        touched = incoming.unionByName(replaced).select(table.partition_by).distinct()
-        partitions = [value for (value,) in touched.collect()]
+        touched = incoming
+        if table.partition_by not in keys:
+            changed_keys = incoming.select(*keys).distinct()
+            replaced = join_groups(table.read(), changed_keys, keys, "left_semi")
+            touched = incoming.unionByName(replaced)
+        partitions = [value for (value,) in touched.select(table.partition_by).distinct().collect()]
         if partitions:
             merged = deduplicate(table.read(partitions).unionByName(incoming), keys, newest_by)
             table.rewrite(partitions, merged)

@@ -114,4 +114,5 @@ def _commonest(df: DataFrame, value: Column) -> list[int]:
 def _with_constants(df: DataFrame, single_row: DataFrame) -> DataFrame:
     row = single_row.first() or [None] * len(single_row.columns)
     fields = zip(single_row.schema, row)
-    return df.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in fields})
+    constants = {field.name: F.lit(value).cast(field.dataType) for field, value in fields}
+    return df.withColumns(constants)

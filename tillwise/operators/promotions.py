@@ -7,7 +7,7 @@ equality join on the date. Both ends are included, and a reversed range covers n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import Coverage
+from tillwise.functions.calendar import DAY, Coverage
 from tillwise.functions.measures import ratio
 from tillwise.operators.ranking import top_n
 from tillwise.operators.series import Series
@@ -47,6 +47,13 @@ def promotion_lift(daily: Series, promotions: DataFrame, lookback_days: int = 28
     return means.where(F.col("promo_days") > 0).withColumn("lift", lift)
 
 
+def promoted_days(promotions: DataFrame, span: Coverage) -> list[bool]:
+    """For each day of the span, whether any promotion covers it."""
+    days = _days(promotions, F.col("start_date"), F.col("end_date"), span)
+    covered, calendar = set(days.agg(F.collect_set("period")).first()[0]), span.touched(DAY)
+    return [calendar.first_day(t) in covered for t in range(calendar.length)]
+
+
 def _days(promotions: DataFrame, first: Column, last: Column, coverage: Coverage) -> DataFrame:
     """One row per promotion and covered day, ``period``, from ``first`` to ``last``."""
     start, end = F.greatest(first, F.lit(coverage.first)), F.least(last, F.lit(coverage.last))

@@ -1,12 +1,12 @@
 """Checks that report on data without changing it."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillwise.frames import union_by_name
 from tillwise.functions.measures import MONEY, or_zero
 from tillwise.operators.joins import lookup
 
@@ -38,13 +38,13 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(number).try_cast(MONEY).alias("max_value"),
         )
 
-    return reduce(DataFrame.union, map(profile, columns))
+    return union_by_name(map(profile, columns))
 
 
 def check_references(
     df: DataFrame, other: DataFrame, on: Sequence[str], keep: str = "unmatched"
 ) -> DataFrame:
-    """The rows of ``df`` that are ``unmatched``, or ``matched``, in ``other``. Nulls never match."""
+    """The rows that are ``unmatched``, or ``matched``, in ``other``. Nulls never match."""
     how = {"unmatched": "left_anti", "matched": "left_semi"}[keep]
     return lookup(df, other.select(*on).distinct(), on, how).select(*df.columns)
 
@@ -52,7 +52,7 @@ def check_references(
 def unmatched_ids(
     left: DataFrame, right: DataFrame, key: str, only_left: str, only_right: str
 ) -> DataFrame:
-    """The ids that occur in just one of two tables: ``check_name``, ``unmatched_id``, ``row_count``.
+    """Each ``unmatched_id`` that occurs in just one of two tables, with its ``row_count`` there.
 
     ``check_name`` is ``only_left`` or ``only_right``. Both sides are counted per id before they
     meet, so one join serves both directions and no id is hot.

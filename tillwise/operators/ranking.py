@@ -41,7 +41,7 @@ def running_sums(
         sums[before] = or_zero(before) + or_zero(F.sum(weight).over(earlier_rows))
         sums[total] = or_zero(total) + F.sum(weight).over(all_rows)
 
-    # Only a slice's first and last group can reach beyond it, so this has two rows per slice at most.
+    # Only a slice's first and last group can reach beyond it: at most two rows per slice.
     carries = (
         sliced.groupBy(*piece)
         .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])

@@ -26,7 +26,7 @@ def period_growth(series: Series, lags: Mapping[str, int]) -> DataFrame:
 
 
 def moving_stats(series: Series, n: int) -> DataFrame:
-    """Add the ``moving_mean`` and sample ``moving_stddev`` of the last ``n`` values, once they exist."""
+    """Add the ``moving_mean`` and sample ``moving_stddev`` of each full window of ``n`` values."""
     trailing, is_full = series.in_time.rowsBetween(1 - n, 0), F.col("t") >= n - 1
     statistics = {
         "moving_mean": F.when(is_full, F.avg("_y").over(trailing)),
@@ -97,7 +97,7 @@ def linear_trend(series: Series) -> DataFrame:
 
 
 def robust_trend(series: Series) -> DataFrame:
-    """The line with the least absolute error: ``periods``, ``slope``, ``intercept``, ``abs_error``."""
+    """The line with the least ``abs_error``: its ``slope`` and ``intercept`` over ``periods``."""
     length = series.calendar.length
     lines = series.histories().where(F.lit(length > 0)).select(
         *series.keys, least_absolute_line(F.col("history"), length).alias("line")

@@ -62,7 +62,7 @@ def abc_migration(
 def _year_pairs(
     yearly: DataFrame, keys: Sequence[str], coverage: Coverage, **fills: str
 ) -> DataFrame:
-    """Per key and whole year but the first, each column as ``<name>_before`` and ``<name>_after``."""
+    """Per key and pair of whole years, each column as ``<name>_before`` and ``<name>_after``."""
     dated = yearly.withColumn("period", F.make_date("order_year", F.lit(1), F.lit(1)))
     series = Series(dated, keys, coverage.whole(YEAR))
     rows = series.fill_gaps(**{f"{name}_after": (name, fill) for name, fill in fills.items()})

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames import cast_columns
 from tillwise.functions.measures import AMOUNT
 from tillwise.operators import charts
 from tillwise.operators.quantiles import QUARTILES
-from tillwise.plans.shop import Shop
+from tillwise.plans.shop import BRAND, CATEGORY, Shop
 
 
 def histogram(
@@ -17,13 +18,12 @@ def histogram(
     low: float = 0,
     high: float = 20_000,
     bins: int = 40,
-    by: Sequence[str] = ("category",),
+    by: Sequence[str] = CATEGORY,
 ) -> DataFrame:
     """Counts of line amounts in equal-width bins, with the empty bins and one at either end."""
     amounts = Shop.open(spark, data_dir).sales(*by, "gross")
-    edges = {name: F.col(name).cast(AMOUNT) for name in ("bin_low", "bin_high")}
     counts = charts.histogram(amounts, "gross", low, high, bins, by)
-    return counts.withColumns(edges).withColumnRenamed("count", "lines")
+    return cast_columns(counts, AMOUNT, "bin_low", "bin_high").withColumnRenamed("count", "lines")
 
 
 def box_stats(
@@ -31,12 +31,11 @@ def box_stats(
 ) -> DataFrame:
     """Box plot figures of line amounts, from exact quartiles."""
     boxes = charts.box_stats(Shop.open(spark, data_dir).sales(*by, "gross"), "gross", by)
-    quartiles = {name: F.col(name).cast("double") for name in QUARTILES}
-    return boxes.withColumns(quartiles).withColumnRenamed("count", "lines")
+    return cast_columns(boxes, "double", *QUARTILES).withColumnRenamed("count", "lines")
 
 
 def box_stats_approx(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("brand",)
+    spark: SparkSession, data_dir: str, by: Sequence[str] = BRAND
 ) -> DataFrame:
     """Box plot figures of line amounts, from estimated quartiles."""
     amounts = Shop.open(spark, data_dir).sales(*by, "gross")

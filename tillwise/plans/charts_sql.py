@@ -15,7 +15,8 @@ bins AS (
 SELECT b.*, count(s.gross) AS lines
 FROM bins b
 LEFT JOIN sales s ON s.category IS NOT DISTINCT FROM b.category
-                 AND (bin_low IS NULL OR gross >= bin_low) AND (bin_high IS NULL OR gross < bin_high)
+                 AND (bin_low IS NULL OR gross >= bin_low)
+                 AND (bin_high IS NULL OR gross < bin_high)
 GROUP BY ALL
 """
 

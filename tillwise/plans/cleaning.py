@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames import cast_columns
 from tillwise.functions import parsing
 from tillwise.functions.measures import FRACTION, MONEY
 from tillwise.operators import cleaning
@@ -40,7 +41,7 @@ def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest seller record of each order. Records without an order id only lose their copies."""
+    """The newest seller record of each order. Those without an order id only lose their copies."""
     own_id_if_orphan = F.when(F.col("order_id").isNull(), F.col("extract_id"))
     records = read_all_columns(spark, data_dir, "order_extracts")
     return cleaning.deduplicate(records, ["order_id", own_id_if_orphan], ["revision", "extract_id"])
@@ -48,26 +49,29 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their gaps filled from the same product's other lines, and marked."""
-    no_discount = F.lit(0).cast(FRACTION)
-    strategies = {"gross": "median", "quantity": "mode", "ship_days": "mean", "discount": no_discount}
+    strategies = {
+        "gross": "median",
+        "quantity": "mode",
+        "ship_days": "mean",
+        "discount": F.lit(0).cast(FRACTION),
+    }
     lines = Shop.open(spark, data_dir).sales("order_id", "product_id", *strategies)
     filled = cleaning.impute_missing(lines, strategies, ["product_id"])
-    return filled.withColumn("gross", F.col("gross").cast("double"))
+    return cast_columns(filled, "double", "gross")
 
 
 def treat_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """Order lines with amounts outside their category's interquartile fences flagged and capped."""
     lines = Shop.open(spark, data_dir).sales("order_id", "product_id", "category", "gross")
     capped = cleaning.treat_outliers(lines, "gross", ["category"], k, action="cap")
-    doubles = "lower_fence", "upper_fence", "gross_capped"
-    return capped.withColumns({name: F.col(name).cast("double") for name in doubles})
+    return cast_columns(capped, "double", "lower_fence", "upper_fence", "gross_capped")
 
 
 def clean_amounts_approx(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """Order lines with amounts filled and capped from their category's estimated quartiles."""
     lines = Shop.open(spark, data_dir).sales("order_id", "product_id", "category", "gross")
     cleaned = cleaning.fill_and_cap(lines, "gross", ["category"], k)
-    return cleaned.withColumn("gross_clean", F.col("gross_clean").cast(MONEY))
+    return cast_columns(cleaned, MONEY, "gross_clean")
 
 
 def _raw_text(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.calendar import MONTH, in_years
+from tillwise.functions.calendar import MONTH, QUARTER, in_years
 from tillwise.operators import customers
 from tillwise.operators.customers import RFM_INPUTS
 from tillwise.operators.summaries import HEADLINE_INPUTS
-from tillwise.plans.shop import Shop
+from tillwise.plans.shop import CATEGORY, Shop
 from tillwise.sources.sinks import write_table
 from tillwise.workspace import fresh_folder
 
@@ -20,7 +20,7 @@ def customer_insights(
     output_dir = output_dir or fresh_folder(spark, "customers")
     shop = Shop.open(spark, data_dir)
     sales = shop.sales(*RFM_INPUTS)
-    spending = shop.totals(["customer_id", "category"], ["revenue"])
+    spending = shop.sales("customer_id", "category", "revenue")
     favourites = customers.favourite(spending, "category").toDF("customer_id", "top_category")
     profiles = (
         customers.customer_value(sales)
@@ -52,6 +52,14 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.withColumnRenamed("periods_since", "months_since")
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new customer is worth: the revenue per head as each quarter's cohort ages."""
+    shop = Shop.open(spark, data_dir)
+    sales = shop.sales("customer_id", "order_date", "revenue")
+    curves = customers.lifetime_value(sales, shop.coverage.whole(QUARTER))
+    return curves.withColumnRenamed("periods_since", "quarters_since")
+
+
 def customer_flow(
     spark: SparkSession, data_dir: str, year_before: int = 2023, year_after: int = 2024
 ) -> DataFrame:
@@ -71,7 +79,7 @@ def new_and_returning_revenue(
 
 
 def active_customers_approx(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("category",)
+    spark: SparkSession, data_dir: str, by: Sequence[str] = CATEGORY
 ) -> DataFrame:
     """Estimated distinct customers per month, over the trailing year and since the start."""
     shop = Shop.open(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB statements of the results of :mod:`tillwise.plans.customers`."""
 
-from tillwise.plans.shop_sql import SALES
+from tillwise.plans.shop_sql import SALES, series
 
 CUSTOMER_PROFILES = f"""
 WITH {SALES},
@@ -57,6 +57,18 @@ SELECT cohort, CAST(date_diff('month', cohort, order_date) AS INTEGER) AS months
 FROM order_lines JOIN cohorts USING (customer_id) GROUP BY cohort, months_since, cohort_size
 """
 
+LIFETIME_VALUE = f"""
+WITH {series("revenue", "customer_id", "quarter")},
+cohorts AS (
+    SELECT customer_id, min(period) AS cohort FROM observed GROUP BY customer_id
+    HAVING cohort IN (SELECT period FROM calendar)
+)
+SELECT cohort, CAST(date_diff('quarter', cohort, period) AS INTEGER) AS quarters_since,
+       count(*) AS cohort_size, sum(y) AS revenue,
+       sum(revenue) OVER (PARTITION BY cohort ORDER BY period) / count(*) AS value_per_customer
+FROM series JOIN cohorts USING (customer_id) WHERE period >= cohort GROUP BY cohort, period
+"""
+
 CUSTOMER_FLOW = """
 WITH known AS (SELECT * FROM order_lines WHERE customer_id IS NOT NULL),
 earlier AS (SELECT customer_id FROM known WHERE year(order_date) = 2023),

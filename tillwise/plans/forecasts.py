@@ -9,16 +9,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import MONTH
-from tillwise.functions.fitting import holt_winters
-from tillwise.functions.forecasters import Forecaster, naive, seasonal_naive, trend_seasonal
+from tillwise.functions.calendar import DAY, MONTH, Coverage
+from tillwise.functions.fitting import daily_regression, holt_winters
+from tillwise.functions.forecasters import (
+    Forecaster,
+    demand_rate,
+    naive,
+    seasonal_naive,
+    trend_seasonal,
+)
 from tillwise.functions.measures import or_zero
 from tillwise.operators import forecasting
 from tillwise.operators.cleaning import deduplicate
 from tillwise.operators.forecasting import BASELINE_MODELS, SMOOTHING_GRID
+from tillwise.operators.promotions import promoted_days
 from tillwise.operators.series import Series
-from tillwise.plans.shop import Shop
-from tillwise.plans.trends import BRAND, CATEGORY, PRODUCT
+from tillwise.plans.shop import BRAND, CATEGORY, PRODUCT, Shop
 from tillwise.sources.sinks import write_curated
 from tillwise.sources.tables import read_all_columns
 from tillwise.workspace import fresh_folder, stage
@@ -112,6 +118,24 @@ def forecast_holt_winters(
     return _forecast(series, holt_winters(alpha, beta, gamma), horizon)
 
 
+def forecast_intermittent(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT, horizon: int = 3
+) -> DataFrame:
+    """Monthly units forecast as a demand rate, which suits products that sell now and then."""
+    return _forecast(Shop.open(spark, data_dir).series("units", keys), demand_rate(), horizon)
+
+
+def forecast_daily_units(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = CATEGORY, horizon: int = 56
+) -> DataFrame:
+    """Daily units forecast from weekday, time of year and the promotions already planned."""
+    series = Shop.open(spark, data_dir).series("units", keys, DAY)
+    days = series.calendar
+    span = Coverage(days.start, days.first_day(days.origin() + horizon))
+    is_promoted = promoted_days(read_all_columns(spark, data_dir, "promotions"), span)
+    return _forecast(series, daily_regression(is_promoted), horizon)
+
+
 def tune_holt_winters(
     spark: SparkSession,
     data_dir: str,
@@ -140,7 +164,7 @@ def forecast_top_down(
 ) -> DataFrame:
     """Each category's forecast units, split among its products by their recent units.
 
-    Single products are too noisy to forecast well, and this way their plans add up to the category's.
+    Single products are too noisy to forecast well, and this way their plans add up.
     """
     shop = Shop.open(spark, data_dir)
     series = shop.series("units", CATEGORY)
@@ -148,7 +172,8 @@ def forecast_top_down(
     start, end = (months.first_day(max(months.length - back, 0)) for back in (recent_months, 0))
     recent = shop.sliced(start, end).totals(["product_id", "category"], ["units"])
     weights = recent.where(F.col("product_id").isNotNull()).withColumnRenamed("units", "weight")
-    plans = forecasting.split_top_down(_forecast(series, trend_seasonal, horizon), weights, CATEGORY)
+    totals = _forecast(series, trend_seasonal, horizon)
+    plans = forecasting.split_top_down(totals, weights, CATEGORY)
     category_yhat = F.col("group_yhat").alias("category_yhat")
     return plans.select("product_id", "category", "period", "h", "share", category_yhat, "yhat")
 
@@ -173,7 +198,8 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop.open(spark, data_dir)
     filed = read_all_columns(spark, data_dir, "demand_plans")
-    latest = deduplicate(filed, ["product_id", "planner", "origin_month", "target_month"], ["plan_id"])
+    same_plan = "product_id", "planner", "origin_month", "target_month"
+    latest = deduplicate(filed, same_plan, ["plan_id"])
     month, planned = MONTH.start("target_month"), F.col("planned_units")
     plans = latest.where(planned.isNotNull() & shop.coverage.holds(MONTH, month)).select(
         "product_id", "planner", month.alias("period"), planned.alias("yhat")

@@ -103,6 +103,25 @@ SELECT brand, origin, CAST(origin + to_months(h) AS DATE) AS period, h,
 FROM (SELECT *, unnest(range(1, 13)) AS h FROM smoothed WHERE t >= len(ys))
 """
 
+# Exponential smoothing written out as weights: the first value keeps what the later ones leave.
+DEMAND_RATE_FORECASTS = f"""
+WITH {series("units", "product_id")},
+demands AS (
+    SELECT *, CASE WHEN t = min(t) OVER own THEN 1 ELSE 0.2 END AS weight,
+           row_number() OVER (own ORDER BY t DESC) - 1 AS later_demands
+    FROM series WHERE y > 0 WINDOW own AS (PARTITION BY product_id)
+),
+rates AS (
+    SELECT product_id AS own_product,
+           sum(weight * 0.8 ** later_demands * y) * sum(weight * 0.8 ** (n - 1 - t)) AS rate
+    FROM demands GROUP BY product_id
+)
+SELECT product_id, period AS origin, CAST(period + to_months(h) AS DATE) AS period, h,
+       coalesce(rate, 0) AS yhat
+FROM (SELECT *, unnest(range(1, 4)) AS h FROM series WHERE t = n - 1)
+LEFT JOIN rates ON own_product IS NOT DISTINCT FROM product_id
+"""
+
 FORECAST_INTERVALS = f"""
 WITH {series("units", "brand")},
 errors AS (
@@ -149,7 +168,8 @@ PLAN_ACCURACY = f"""
 WITH {SALES},
 plans AS (
     SELECT * FROM demand_plans
-    QUALIFY plan_id = max(plan_id) OVER (PARTITION BY product_id, planner, origin_month, target_month)
+    QUALIFY plan_id = max(plan_id) OVER (
+        PARTITION BY product_id, planner, origin_month, target_month)
 ),
 compared AS (
     SELECT p.product_id, planner, coalesce(sum(units), 0) AS actual,
@@ -164,6 +184,7 @@ compared AS (
 )
 SELECT product_id, planner, count(*) AS n, avg(abs(error)) AS mae, sqrt(avg(error ** 2)) AS rmse,
        avg(error) AS bias, sum(abs(error)) / nullif(sum(abs(actual)), 0) AS wape,
-       avg(abs(error) / abs(nullif(actual, 0))) AS mape, count(*) FILTER (actual = 0) AS mape_skipped
+       avg(abs(error) / abs(nullif(actual, 0))) AS mape,
+       count(*) FILTER (actual = 0) AS mape_skipped
 FROM compared GROUP BY product_id, planner
 """

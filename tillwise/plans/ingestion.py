@@ -1,10 +1,11 @@
 """Jobs that bring raw records in and store them as curated tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames import union_by_name
 from tillwise.functions.measures import revenue
 from tillwise.operators.seller_records import TRADING_YEARS, clean_records
 from tillwise.plans.shop import Shop
@@ -59,7 +60,7 @@ def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(name).cast("string") for name in uploads.FIELDS],
         "received_at",
     )
-    return uploads.union_extracts([files, feed])
+    return union_by_name([files, feed])
 
 
 def preprocess_extracts(
@@ -87,7 +88,9 @@ def preprocess_extracts(
     return records
 
 
-def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_sales_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``sales_fact``: every line that has a header, with its product and customer attributes.
 
     The table is partitioned by order year, and a rerun replaces only the years that it holds.
@@ -111,7 +114,7 @@ def write_curated(
     path = f"{output_dir or fresh_folder(spark, 'curated')}/order_lines"
     derived = {"revenue": revenue(), "order_year": F.year("order_date")}
     lines = read_all_columns(spark, data_dir, "order_lines").withColumns(derived)
-    is_recent = F.col("order_date") >= F.make_date(F.lit(rerun_from_year), F.lit(1), F.lit(1))
+    is_recent = F.col("order_date") >= date(rerun_from_year, 1, 1)
     for run_no, is_held in enumerate([F.col("loaded_at") < first_load_before, is_recent], 1):
         run = lines.where(is_held).withColumn("run_no", F.lit(run_no))
         stored = sinks.write_curated(run, path, ["order_year"])

@@ -14,7 +14,8 @@ split AS (
            CASE layout
                WHEN 1 THEN ['order_id', 'date_raw', 'amount_raw']
                WHEN 2 THEN ['order_id', 'revision', 'date_raw', 'amount_raw', 'priority_raw']
-               WHEN 3 THEN ['date_raw', 'order_id', 'revision', 'priority_raw', 'amount_raw', 'note']
+               WHEN 3 THEN ['date_raw', 'order_id', 'revision', 'priority_raw', 'amount_raw',
+                            'note']
            END AS names,
            coalesce(len(fields) = len(names), false) AS fits,
            CASE WHEN fits THEN map(names, fields) END AS record

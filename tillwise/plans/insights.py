@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import MONTH, iso_weekday
-from tillwise.models import clusters, repeat_purchase
+from tillwise.models import DEFAULT_SEED, clusters, repeat_purchase
 from tillwise.models.importance import feature_importance
 from tillwise.operators.customers import RFM_INPUTS, rfm_measures
 from tillwise.operators.findings import digest
 from tillwise.operators.series import Series
-from tillwise.plans.learned_forecasts import DEFAULT_SEED
-from tillwise.plans.shop import Shop
-from tillwise.plans.trends import BRAND
+from tillwise.plans.shop import BRAND, Shop
 from tillwise.workspace import stage
 
 # The account segments that buy for a business.
@@ -67,7 +65,7 @@ def predict_repeat_purchase(
 
 
 def insight_digest(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The weightiest trends, breaks and shifts among all categories, brands, regions and segments."""
+    """The weightiest trends, breaks and shifts among categories, brands, regions and segments."""
     shop = Shop.open(spark, data_dir)
 
     def monthly(*dimensions: str) -> DataFrame:

@@ -1,21 +1,19 @@
 """Jobs that forecast monthly units with models pooled over all series."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames import union_by_name
+from tillwise.models import DEFAULT_SEED
 from tillwise.models.concurrency import concurrently
 from tillwise.models.pooled import Examples, Learner, PooledModel, boosted, forest, linear
 from tillwise.operators.forecasting import error_metrics, mark_best
-from tillwise.plans.shop import Shop
-from tillwise.plans.trends import BRAND
+from tillwise.plans.shop import BRAND, Shop
 from tillwise.sources.sinks import write_curated, write_table
 from tillwise.workspace import fresh_folder, materialize
 
-DEFAULT_SEED = 7
-
 # The fewest whole months from which a pooled model is trained.
 MIN_MONTHS = 36
 
@@ -41,7 +39,7 @@ def forecast_from_saved(
         path = f"{folder}/{examples.calendar.first_day(origin)}"
         return PooledModel.load(spark, path, learner, horizon).forecast(examples, [origin])
 
-    return reduce(DataFrame.union, concurrently(spark, forecast, origins))
+    return union_by_name(concurrently(spark, forecast, origins))
 
 
 def forecast_ml(
@@ -103,10 +101,11 @@ def backtest_ml(
     trials = [examples.without_forecasts([])]
     if examples.calendar.length - max(months_back) >= MIN_MONTHS:
         trials = concurrently(spark, trial, map(examples.calendar.origin, months_back))
-    forecasts = reduce(DataFrame.union, trials).withColumnRenamed("yhat", "yhat_forest")
+    forecasts = union_by_name(trials).withColumnRenamed("yhat", "yhat_forest")
 
     rivals = [F.col(f"yhat_{model}").alias(model) for model in ("forest", "naive")]
-    errors = error_metrics(forecasts.unpivot([*keys, "y"], rivals, "model", "yhat"), [*keys, "model"])
+    per_model = forecasts.unpivot([*keys, "y"], rivals, "model", "yhat")
+    errors = error_metrics(per_model, [*keys, "model"])
     write_table(mark_best(errors, keys), f"{output_dir}/scores")
     return forecasts
 
@@ -136,7 +135,7 @@ def tune_forecast_model(
             forecasts = model.forecast(examples, range(last_trained, last))
         return forecasts.withColumn("max_depth", F.lit(depth))
 
-    trials = reduce(DataFrame.union, concurrently(spark, trial, depths))
+    trials = union_by_name(concurrently(spark, trial, depths))
     scores = materialize(
         trials.groupBy("max_depth").agg(
             F.count("*").alias("n"),

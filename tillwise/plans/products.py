@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import in_years
-from tillwise.operators import ranking, year_on_year
+from tillwise.functions.calendar import MONTH, in_years
+from tillwise.operators import demand, ranking, year_on_year
 from tillwise.operators.baskets import bought_together
 from tillwise.operators.ranking import ABC_CUTS
-from tillwise.plans.shop import Shop
+from tillwise.plans.shop import CATEGORY, PRODUCT, Shop
 
 
 def abc_classes(
     spark: SparkSession,
     data_dir: str,
-    by: Sequence[str] = ("category",),
+    by: Sequence[str] = CATEGORY,
     cuts: Sequence[float] = ABC_CUTS,
 ) -> DataFrame:
     """Products classed A, B or C by their cumulative share of their group's revenue."""
@@ -58,7 +58,7 @@ def top_movers(
 
 
 def price_volume_bridge(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("category",)
+    spark: SparkSession, data_dir: str, by: Sequence[str] = CATEGORY
 ) -> DataFrame:
     """Each group's yearly revenue change, explained by volume, price and the product range."""
     shop = Shop.open(spark, data_dir)
@@ -71,6 +71,30 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
     return bought_together(Shop.open(spark, data_dir).sales("order_id", "product_id"), min_orders)
 
 
+def classify_demand(spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT) -> DataFrame:
+    """Monthly demand classed by how rare and how uneven it is, to choose a way to forecast it."""
+    return demand.classify_demand(Shop.open(spark, data_dir).series("units", keys))
+
+
+def discount_elasticity(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = CATEGORY
+) -> DataFrame:
+    """How strongly the quantity on a line goes with its discount, comparing like with like."""
+    sales = Shop.open(spark, data_dir).sales("product_id", *by, "quantity", "discount")
+    return demand.discount_elasticity(sales, by)
+
+
+def product_life_cycle(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = CATEGORY
+) -> DataFrame:
+    """The units that a product sells in each month of its life, to plan launches and clearances."""
+    shop = Shop.open(spark, data_dir)
+    sold = shop.sales(*by, "launch_date", "units", period=MONTH.start("order_date"))
+    catalog = shop.table("products", *by, "launch_date")
+    curve = demand.life_cycle(sold, catalog, by, shop.coverage.whole(MONTH))
+    return curve.withColumnRenamed("age", "months_since_launch")
+
+
 def _with_product(df: DataFrame) -> DataFrame:
     return df.where(F.col("product_id").isNotNull())
 

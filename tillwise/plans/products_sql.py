@@ -3,7 +3,8 @@
 from tillwise.plans.shop_sql import SALES, series
 
 _ABC_CLASS = """
-    CASE WHEN 100 * before < 80 * total THEN 'A' WHEN 100 * before < 95 * total THEN 'B' ELSE 'C' END
+    CASE WHEN 100 * before < 80 * total THEN 'A'
+         WHEN 100 * before < 95 * total THEN 'B' ELSE 'C' END
 """
 
 ABC_CLASSES = f"""
@@ -97,3 +98,38 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_
 FROM items a JOIN items b ON b.order_id = a.order_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.orders, b.orders HAVING count(*) >= 3
 """
+
+DEMAND_CLASSES = f"""
+WITH {series("units", "product_id")}
+SELECT product_id, count(*) AS demand_periods, (n - min(t)) / count(*) AS mean_interval,
+       var_pop(y) / avg(y) ** 2 AS size_variation,
+       ['smooth', 'erratic', 'intermittent', 'lumpy'][
+           1 + CAST(round(size_variation, 12) > 0.49 AS INT) + 2 * CAST(mean_interval > 1.32 AS INT)
+       ] AS demand_class
+FROM series WHERE y > 0 GROUP BY product_id, n
+"""
+
+DISCOUNT_ELASTICITY = f"""
+WITH {SALES},
+centred AS (
+    SELECT category, product_id, ln(1 - discount) - avg(ln(1 - discount)) OVER own AS x,
+           ln(quantity) - avg(ln(quantity)) OVER own AS y
+    FROM sales WHERE product_id IS NOT NULL AND quantity > 0 AND discount >= 0 AND discount < 1
+    WINDOW own AS (PARTITION BY product_id)
+)
+SELECT category, count(DISTINCT product_id) AS products, count(*) AS lines,
+       CASE WHEN sum(x * x) > 1e-20 THEN sum(x * y) / sum(x * x) END AS elasticity,
+       sqrt(abs(sum(y * y) - elasticity * sum(x * y))
+            / nullif((lines - products - 1) * sum(x * x), 0)) AS standard_error
+FROM centred GROUP BY category
+"""
+
+LIFE_CYCLES = f"""
+WITH {series("units", "product_id")}
+SELECT category, date_diff('month', launch_date, c.period) AS months_since_launch,
+       count(*) AS products, CAST(coalesce(sum(y), 0) AS BIGINT) AS units,
+       units / count(*) AS units_per_product
+FROM products p JOIN calendar c ON launch_date <= last_day(c.period)
+LEFT JOIN observed o ON o.product_id = p.product_id AND o.period = c.period
+GROUP BY category, months_since_launch
+"""

@@ -5,13 +5,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames import union_by_name
 from tillwise.functions.calendar import in_years
 from tillwise.functions.measures import or_zero
 from tillwise.operators import quality
 from tillwise.operators.seller_records import TRADING_YEARS
 from tillwise.plans.shop import Shop
 from tillwise.sources.tables import read_table
-from tillwise.sources.uploads import union_extracts
 
 # For each id on a line: the table it points to, and the names of the check and of its reverse.
 _LINKS = (
@@ -50,7 +50,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.unmatched_ids(shop.sales(key), shop.table(table, key), key, check, reverse)
         for key, table, check, reverse in _LINKS
     ]
-    return union_extracts(checks)
+    return union_by_name(checks)
 
 
 def reconcile_order_totals(

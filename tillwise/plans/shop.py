@@ -19,6 +19,11 @@ from tillwise.sources.tables import read_table, require_columns
 # The shop's fiscal year starts on 1 April.
 FISCAL_START_MONTH = 4
 
+# The usual ways to group sales.
+BRAND = ("brand",)
+CATEGORY = ("category",)
+PRODUCT = ("product_id",)
+
 # Columns that are computed from a line, with the stored columns that they need.
 _DERIVED: dict[str, tuple[Callable[[], Column], Sequence[str]]] = {
     "revenue": (revenue, ["gross", "discount"]),
@@ -34,7 +39,7 @@ _TERRITORY = ("state_name", "region_name")
 _DIMENSIONS = {
     "order_id": ("order_headers", ("sales_channel",)),
     "customer_id": ("customer_accounts", ("segment", "state_id", *_TERRITORY)),
-    "product_id": ("products", ("category", "brand", "list_price", "weight_g")),
+    "product_id": ("products", ("category", "brand", "list_price", "weight_g", "launch_date")),
 }
 _ATTRIBUTES = {name for _, attributes in _DIMENSIONS.values() for name in attributes}
 
@@ -102,11 +107,12 @@ class Shop:
         merges = measures if isinstance(measures, Mapping) else dict.fromkeys(measures, F.sum)
         names = [name for name in (*by, *merges) if name not in computed]
         joins = self._joins(names)
-        rows = self._look_up(self._own_columns(names, joins, computed), joins[:-1])
-        if not joins:
-            return aggregate(rows, by, merges)
+        rows = self._own_columns(names, joins, computed)
+        # Aggregating first tames a hot key only if no other id splits it into countless groups.
+        if not joins or any(key in by and key != joins[-1].key for key in _DIMENSIONS):
+            return aggregate(self._look_up(rows, joins), by, merges)
         dimension, key, how = joins[-1]
-        return aggregate_through(rows, dimension, key, by, merges, how)
+        return aggregate_through(self._look_up(rows, joins[:-1]), dimension, key, by, merges, how)
 
     def series(
         self, measure: str, keys: Sequence[str], grain: Grain = MONTH, partial: bool = False

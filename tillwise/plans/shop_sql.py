@@ -27,7 +27,7 @@ HEADLINE = """
 
 
 def series(measure: str, keys: str, grain: str = "month", partial: bool = False) -> str:
-    """``SALES``, the ``calendar`` of ``n`` periods numbered ``t``, and the zero-filled ``series``."""
+    """``SALES``, a ``calendar`` of ``n`` periods numbered ``t`` and the zero-filled ``series``."""
     names = keys.split(", ")
     same_key = " AND ".join(f"o.{name} IS NOT DISTINCT FROM g.{name}" for name in names)
     return f"""{SALES},
@@ -37,7 +37,8 @@ touched AS (
     FROM coverage
 ),
 flagged AS (
-    SELECT period, period >= first_day AND period + INTERVAL 1 {grain} <= last_day + 1 AS is_complete
+    SELECT period,
+           period >= first_day AND period + INTERVAL 1 {grain} <= last_day + 1 AS is_complete
     FROM touched
 ),
 calendar AS (

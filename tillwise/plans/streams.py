@@ -8,8 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.plans.shop import Shop
-from tillwise.plans.trends import CATEGORY
+from tillwise.plans.shop import CATEGORY, Shop
 from tillwise.sources.feeds import Feed, replay
 from tillwise.sources.tables import read_all_columns
 from tillwise.streaming.curation import RecordCuration

@@ -10,7 +10,7 @@ from tillwise.functions.calendar import GRAINS
 from tillwise.functions.measures import or_zero, ratio
 from tillwise.operators import slicing, summaries
 from tillwise.operators.summaries import HEADLINE_INPUTS
-from tillwise.plans.shop import FISCAL_START_MONTH, Shop
+from tillwise.plans.shop import CATEGORY, FISCAL_START_MONTH, Shop
 from tillwise.sources.sinks import write_table
 from tillwise.workspace import fresh_folder
 
@@ -45,7 +45,7 @@ def sales_by_period(
     spark: SparkSession,
     data_dir: str,
     grains: Sequence[str] = tuple(GRAINS),
-    by: Sequence[str] = ("category",),
+    by: Sequence[str] = CATEGORY,
 ) -> DataFrame:
     """Revenue, units, orders and customers by day, week, month, quarter and year."""
     shop = Shop.open(spark, data_dir)
@@ -100,7 +100,7 @@ def discount_bands(
     spark: SparkSession,
     data_dir: str,
     edges: Sequence[float] = DISCOUNT_EDGES,
-    by: Sequence[str] = ("category",),
+    by: Sequence[str] = CATEGORY,
 ) -> DataFrame:
     """Quantity, revenue and discount given per discount band. It describes and claims no cause."""
     totals = Shop.open(spark, data_dir).totals(

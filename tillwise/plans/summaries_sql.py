@@ -42,7 +42,8 @@ FROM sales GROUP BY ROLLUP (category, brand, product_id) HAVING count(*) > 0
 
 KPIS_BY_SEGMENT_AND_CHANNEL = f"""
 WITH {SALES}
-SELECT *, revenue / orders AS avg_order_value, revenue / nullif(customers, 0) AS revenue_per_customer
+SELECT *, revenue / orders AS avg_order_value,
+       revenue / nullif(customers, 0) AS revenue_per_customer
 FROM (SELECT segment, sales_channel, {HEADLINE} FROM sales GROUP BY segment, sales_channel)
 """
 

@@ -11,14 +11,10 @@ from tillwise.operators import promotions, trends
 from tillwise.operators.cleaning import standardize_labels
 from tillwise.operators.series import Series
 from tillwise.operators.slicing import Members
-from tillwise.plans.shop import FISCAL_START_MONTH, Shop
+from tillwise.plans.shop import BRAND, CATEGORY, FISCAL_START_MONTH, PRODUCT, Shop
 from tillwise.sources.tables import read_all_columns, read_table
 from tillwise.workspace import materialize
 
-BRAND = ("brand",)
-CATEGORY = ("category",)
-PRODUCT = ("product_id",)
-
 
 def category_growth_report(
     spark: SparkSession,
@@ -48,7 +44,7 @@ def category_growth_report(
 
 
 def fill_gaps(spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT) -> DataFrame:
-    """Monthly revenue without gaps, filled three ways: with null, with 0 and with the last value."""
+    """Monthly revenue with its gaps filled three ways: by null, by 0 and by the last value."""
     series = Shop.open(spark, data_dir).series("revenue", keys, partial=True)
     rows = series.fill_gaps(y_null=("y", "null"), y_zero=("y", "zero"), y_last=("y", "last"))
     return rows.select("*", series.is_complete)

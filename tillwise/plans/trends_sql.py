@@ -164,7 +164,8 @@ baselines AS (
 ),
 judged AS (
     SELECT *, (y - baseline_mean) / nullif(baseline_stddev, 0) AS z,
-           CASE WHEN t < {n} THEN NULL WHEN is_flat THEN y <> level ELSE abs(z) > 3 END AS is_anomaly
+           CASE WHEN t < {n} THEN NULL WHEN is_flat THEN y <> level ELSE abs(z) > 3 END
+               AS is_anomaly
     FROM baselines
 )
 """

@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames import union_by_name
 from tillwise.sources import folders
 from tillwise.sources.tables import SCHEMAS
 
@@ -49,7 +49,7 @@ def replay(
     missing, so a stopped backfill can be started over.
     """
     micros = F.unix_micros(arrival).alias("micros")
-    times = reduce(DataFrame.union, [rows.select(micros) for rows in history.values()])
+    times = union_by_name(rows.select(micros) for rows in history.values())
     first, last = (time or 0 for time in times.agg(F.min("micros"), F.max("micros")).first())
     span = (last - first) // deliveries + 1
     for number in range(deliveries):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.frames import no_rows
 from tillwise.sources import folders
 from tillwise.sources.folders import StagingFolder
 
@@ -20,8 +21,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that a job wrote. One that was never written has no rows."""
     if not folders.exists(spark, path):
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*columns).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

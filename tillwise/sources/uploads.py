@@ -8,12 +8,12 @@ can be parsed as it is or restored to an upload folder for reprocessing.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillwise.frames import no_rows, union_by_name
 from tillwise.sources import folders
 
 # The columns of each file layout, in file order.
@@ -35,11 +35,6 @@ _CSV_OPTIONS = {
 }
 
 
-def union_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables by column name. A column that a table lacks is null there; repeats stay."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), extracts)
-
-
 def read_raw_csv(
     spark: SparkSession, path: str, columns: Sequence[str], line_break: str | None = None
 ) -> DataFrame:
@@ -59,8 +54,7 @@ def read_raw_csv(
 def read_uploads(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
     """Read an upload folder into one table. Every line of an unknown layout is corrupt."""
     known = {f"layout={layout}": columns for layout, columns in LAYOUTS.items()}
-    blank = [F.lit(None).cast("string").alias(name) for name in ("file_name", *FIELDS, CORRUPT)]
-    extracts = [spark.range(0).select(*blank).limit(0)]
+    extracts = [no_rows(spark, _text_schema(["file_name", *FIELDS]))]
     for name in folders.names_in(spark, folder):
         if name in known:
             extracts.append(read_raw_csv(spark, f"{folder}/{name}", known[name], line_break))
@@ -68,7 +62,7 @@ def read_uploads(spark: SparkSession, folder: str, line_break: str | None = None
             text = spark.read.text(f"{folder}/{name}", lineSep=line_break)
             lines = text.select(_file_name(text), F.col("value").alias(CORRUPT))
             extracts.append(lines.where(F.trim(CORRUPT) != ""))
-    return union_extracts(extracts)
+    return union_by_name(extracts)
 
 
 def parse_archive(archive: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwise.frames import union_by_name
 from tillwise.operators.cleaning import deduplicate
 from tillwise.operators.quality import validate_rows
 from tillwise.operators.seller_records import TRADING_YEARS, parse_records, record_rules
@@ -22,7 +23,7 @@ _RECORD_FIELDS = (
 
 @dataclass(frozen=True)
 class RecordCuration:
-    """Stores each ``extract_id`` exactly once: in ``curated``, or with its raw text in ``quarantine``.
+    """Stores each ``extract_id`` once: in ``curated``, or with its raw text in ``quarantine``.
 
     A copy may arrive any time later, so streaming state would have to keep every id forever.
     Instead each batch is checked against the ids that earlier batches stored. Every batch writes to
@@ -43,11 +44,10 @@ class RecordCuration:
 
     def _read(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromDDL(_RECORD_FIELDS)
-        curated, quarantined = (
-            read_stored(spark, f"{self.folder}/{name}", schema).withColumn("destination", F.lit(name))
-            for name in ("curated", "quarantine")
+        return union_by_name(
+            read_stored(spark, f"{self.folder}/{to}", schema).withColumn("destination", F.lit(to))
+            for to in ("curated", "quarantine")
         )
-        return curated.union(quarantined)
 
     def _store(self, records: DataFrame, batch: int) -> None:
         # Ids are numbered as sent, so bounding them lets the scan skip most stored files.

@@ -56,7 +56,7 @@ class DailyTotals:
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         # Lines only ever add up, so of two versions of a total the one with more lines is newer.
-        upsert(self._table(changed), changed, ["order_date", *self.by], ["lines"])
+        upsert(self._table(changed), changed, ["order_year", "order_date", *self.by], ["lines"])
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,8 @@ class SalesAlerts:
 
     def stored(self) -> DataFrame:
         """The alerts as of the last finished batch."""
-        schema = StructType([*self.sales.select(*self.by).schema, *StructType.fromDDL(_ALERT_FIELDS)])
+        groups = self.sales.select(*self.by).schema
+        schema = StructType([*groups, *StructType.fromDDL(_ALERT_FIELDS)])
         return read_stored(self.sales.sparkSession, f"{self.folder}/alerts", schema)
 
     def _store(self, all_days: DataFrame, batch: int) -> None:

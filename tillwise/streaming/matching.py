@@ -51,7 +51,8 @@ class OrderMatching:
         """
         spark = self.lines.sparkSession
         names = [name for batch in (0, 1) for name in folders.names_in(spark, self._carry(batch))]
-        done = [int(name.removeprefix(_BATCH_MARK)) for name in names if name.startswith(_BATCH_MARK)]
+        marks = [name for name in names if name.startswith(_BATCH_MARK)]
+        done = [int(mark.removeprefix(_BATCH_MARK)) for mark in marks]
         if done:
             carried = read_stored(spark, self._carry(max(done)), self._arrivals().schema)
             self._append(self._match(carried), max(done) + 1)
@@ -83,7 +84,8 @@ class OrderMatching:
 
     def _settle(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The lines whose outcome is final, and the lines and headers that may still meet."""
-        is_line, is_matched, loaded = F.col("is_line"), F.col("is_matched"), F.unix_micros("loaded_at")
+        is_line, is_matched = F.col("is_line"), F.col("is_matched")
+        loaded = F.unix_micros("loaded_at")
         newest = [F.max(F.when(side, loaded)) for side in (is_line, ~is_line)]
         line_clock, header_clock = rows.agg(*newest).first()
 

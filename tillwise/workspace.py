@@ -43,13 +43,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows that grow with the data: Parquet is faster to read back."""
+    """Like :func:`materialize`, for rows that grow with the data: Parquet reads back faster."""
     return write_table(df, fresh_folder(df.sparkSession, "stage"))
 
 
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """:func:`stage` for the length of a block, so that a job that runs for ever leaves no litter."""
+    """:func:`stage` for the length of a block, so that a long-running job leaves no litter."""
     folder = StagingFolder(df.sparkSession, shared_folder(df.sparkSession))
     try:
         yield write_table(df, folder.path)
