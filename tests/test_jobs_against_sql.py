@@ -105,25 +105,21 @@ STATEMENTS = {
     streams.stream_curate_extracts: streams_sql.SORTED_RECORDS,
     streams.stream_match_orders: streams_sql.MATCHED_LINES,
 }
-SERIES_JOBS = [job for job in STATEMENTS if job.__module__ in (trends.__name__, forecasts.__name__)]
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_ordinary_shop(spark, small_shop, job):
-    assert_matches_sql(job(spark, small_shop), small_shop, STATEMENTS[job])
+def cases():
+    """Each job on its shops in turn, so that Spark can reuse the code it generated for the job."""
+    for job in STATEMENTS:
+        needs_history = job.__module__ in (trends.__name__, forecasts.__name__)
+        for shop in ("small_shop", "young_shop", "odd_shop", "empty_shop"):
+            if shop != "young_shop" or needs_history:
+                yield job, shop
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_odd_shop_on_the_paths_of_large_data(spark, odd_shop, as_if_large, configure, job):
-    configure("spark.sql.session.timeZone", "Asia/Kolkata")
-    assert_matches_sql(job(spark, odd_shop), odd_shop, STATEMENTS[job])
-
-
-@pytest.mark.parametrize("job", SERIES_JOBS)
-def test_short_history(spark, young_shop, job):
-    assert_matches_sql(job(spark, young_shop), young_shop, STATEMENTS[job])
-
-
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_empty_shop(spark, empty_shop, job):
-    assert_matches_sql(job(spark, empty_shop), empty_shop, STATEMENTS[job])
+@pytest.mark.parametrize("job, shop_name", list(cases()))
+def test_job_matches_its_statement(spark, request, configure, job, shop_name):
+    if shop_name == "odd_shop":
+        request.getfixturevalue("as_if_large")
+        configure("spark.sql.session.timeZone", "Asia/Kolkata")
+    shop = request.getfixturevalue(shop_name)
+    assert_matches_sql(job(spark, shop), shop, STATEMENTS[job])
