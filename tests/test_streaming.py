@@ -48,6 +48,15 @@ def test_a_batch_that_was_stored_but_not_committed_can_be_repeated(
     assert_matches_sql(backfill(spark, young_shop, tmp_path), young_shop, statement)
 
 
+def test_a_rerun_takes_in_only_the_lines_that_arrived_since(spark, shop_of, tmp_path):
+    lines = [line(n, date(2024, 1, 1 + n // 2), gross=Decimal(n)) for n in range(40)]
+    late = line(99, date(2024, 1, 1), gross=Decimal(5), loaded_at=START + timedelta(days=90))
+    streams.stream_daily_sales(spark, shop_of(order_lines=lines[:20]), tmp_path, deliveries=1)
+    grown = shop_of(order_lines=[*lines, late])
+    totals = streams.stream_daily_sales(spark, grown, tmp_path, deliveries=2)
+    assert_matches_sql(totals, grown, streams_sql.DAILY_TOTALS)
+
+
 def test_copies_are_stored_once_however_late_they_come(spark, odd_shop, tmp_path):
     feed = Feed(spark, "order_extracts", f"{tmp_path}/in", files_per_batch=1)
     records = read_table(spark, odd_shop, "order_extracts").coalesce(1)

@@ -1,6 +1,6 @@
 """Arithmetic on short arrays, such as the monthly values of one series."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def constant_array(values: Iterable[float]) -> Column:
+    """An array of finite doubles, sent to Spark in one call however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -11,7 +11,7 @@ from statistics import fmean
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import array_sum, bind
+from tillwise.functions.arrays import array_sum, bind, constant_array
 
 Forecaster = Callable[[Column, int, int, int], Column]
 
@@ -42,23 +42,21 @@ def trend_seasonal(history: Column, length: int, season: int, horizon: int) -> C
     """
     if length < 2 * season:
         return no_forecast(horizon)
-    spread = sum((t - fmean(range(t % season, length, season))) ** 2 for t in range(length))
+    peers = [range(t % season, length, season) for t in range(length + horizon)]
+    distances = [t - fmean(same_position) for t, same_position in enumerate(peers)]
+    spread = sum(distance**2 for distance in distances[:length])
+    past, ahead = constant_array(distances[:length]), constant_array(distances[length:])
 
-    def occurrences(t: Column) -> Column:
-        return F.floor((length - 1 - t % season) / season) + 1
-
-    def from_middle(t: Column) -> Column:
-        return t - t % season - (occurrences(t) - 1) * (season / 2)
+    def position_mean(values: Column, step: Column) -> Column:
+        same_position = F.sequence((step + length) % season, F.lit(length - 1), F.lit(season))
+        return array_sum(F.transform(same_position, lambda t: values[t])) / F.size(same_position)
 
     def extend(values: Column) -> Column:
-        def position_mean(t: Column) -> Column:
-            same_position = F.sequence(t % season, F.lit(length - 1), F.lit(season))
-            return array_sum(F.transform(same_position, lambda i: values[i])) / occurrences(t)
-
-        ahead = F.sequence(F.lit(length), F.lit(length + horizon - 1))
         return bind(
-            array_sum(F.transform(values, lambda y, t: y * from_middle(t))) / spread,
-            lambda slope: F.transform(ahead, lambda t: position_mean(t) + slope * from_middle(t)),
+            array_sum(F.zip_with(values, past, lambda y, distance: y * distance)) / spread,
+            lambda slope: F.transform(
+                ahead, lambda distance, step: position_mean(values, step) + slope * distance
+            ),
         )
 
     return bind(history, extend)

@@ -111,7 +111,7 @@ class Learner:
     @property
     def level(self) -> Column:
         """What a prediction of 0 stands for."""
-        return F.col("mean_3") if self.relative else F.lit(0.0)
+        return (F.col("lag_1") + F.col("mean_3")) / 2 if self.relative else F.lit(0.0)
 
     @property
     def scale(self) -> Column:
@@ -149,13 +149,13 @@ def forest(seed: int, max_depth: int = 6, trees: int = 12) -> Learner:
     return Learner(regressor, RandomForestRegressionModel, relative=True)
 
 
-def boosted(seed: int, max_depth: int = 4, trees: int = 10) -> Learner:
-    """Gradient-boosted trees."""
+def boosted(seed: int, max_depth: int = 3, trees: int = 10) -> Learner:
+    """Gradient-boosted trees, shallow and with large leaves so that they chase no single spike."""
     regressor = GBTRegressor(
         maxIter=trees,
         maxDepth=max_depth,
         stepSize=0.2,
-        minInstancesPerNode=3,
+        minWeightFractionPerNode=0.03,
         weightCol="weight",
         seed=seed,
     )

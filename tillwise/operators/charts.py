@@ -11,10 +11,11 @@ from tillwise.functions.measures import or_zero, ratio
 from tillwise.operators.joins import lookup
 from tillwise.operators.quantiles import (
     QUARTILES,
-    fences,
+    crossed_fence,
     quantiles,
     quantiles_of_counts,
     value_counts,
+    with_fences,
 )
 from tillwise.workspace import materialize, stage
 
@@ -59,9 +60,7 @@ def box_stats(
     else:
         values, weight = stage(value_counts(df, column, by)), F.col("occurrences")
         quartiles = quantiles_of_counts(values, column, QUARTILES, by)
-    lower, upper = fences(F.col("q1"), F.col("q3"))
-    boxes = materialize(quartiles.withColumns({"_lower": lower, "_upper": upper}))
-    is_inside = value.between(F.col("_lower"), F.col("_upper"))
+    boxes, is_inside = materialize(with_fences(quartiles)), crossed_fence(column).isNull()
     figures = lookup(values, boxes, by, match_nulls=True).groupBy(*by, *QUARTILES).agg(
         F.sum(weight).alias("count"),
         F.min(F.when(is_inside, value)).alias("whisker_low"),

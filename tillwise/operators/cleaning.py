@@ -10,11 +10,12 @@ from tillwise.functions.parsing import normalize_label
 from tillwise.operators.joins import aggregate, lookup
 from tillwise.operators.quantiles import (
     QUARTILES,
+    crossed_fence,
     estimates,
-    fences,
     quantiles,
     quantiles_of_counts,
     value_counts,
+    with_fences,
 )
 from tillwise.workspace import materialize, stage
 
@@ -89,12 +90,11 @@ def treat_outliers(
     """
     if action not in OUTLIER_ACTIONS:
         raise ValueError(f"action must be one of {', '.join(OUTLIER_ACTIONS)}, not {action!r}")
-    lower, upper = fences(F.col("q1"), F.col("q3"), k)
     quartiles = quantiles(df, column, {"q1": 0.25, "q3": 0.75}, by, approx)
-    limits = quartiles.select(*by, lower.alias("lower_fence"), upper.alias("upper_fence"))
+    limits = with_fences(quartiles, k).drop("q1", "q3")
     fenced = lookup(df, materialize(limits), by, match_nulls=True)
 
-    crossed = _crossed_fence(F.col(column), F.col("lower_fence"), F.col("upper_fence"))
+    crossed = crossed_fence(column)
     if action == "drop":
         return fenced.where(crossed.isNull()).select(*df.columns)
     flagged = fenced.withColumn("is_outlier", crossed.isNotNull())
@@ -115,19 +115,17 @@ def fill_and_cap(df: DataFrame, column: str, by: Sequence[str], k: float = 1.5)
         borrowed = lookup(without_values, quantiles(df, column, QUARTILES, approx=True), [])
         quartiles = quartiles.where(F.col("median").isNotNull()).unionByName(borrowed)
 
-    crossed = _crossed_fence(F.col(column), *fences(F.col("q1"), F.col("q3"), k))
+    crossed = crossed_fence(column)
     was_filled = F.col(column).isNull() & F.col("median").isNotNull()
     treatment = F.when(was_filled, "filled").when(crossed.isNotNull(), "capped").otherwise("kept")
-    return lookup(df, quartiles, by, match_nulls=True).withColumns(
-        {f"{column}_clean": F.coalesce(crossed, column, "median"), "treatment": treatment}
+    return lookup(df, with_fences(quartiles, k), by, match_nulls=True).select(
+        *df.columns,
+        *QUARTILES,
+        F.coalesce(crossed, column, "median").alias(f"{column}_clean"),
+        treatment.alias("treatment"),
     )
 
 
-def _crossed_fence(value: Column, lower: Column, upper: Column) -> Column:
-    """The fence that the value lies beyond, or null."""
-    return F.when(value < lower, lower).when(value > upper, upper)
-
-
 def _statistic(
     df: DataFrame, column: str, strategy: str, by: Sequence[str], output: str
 ) -> DataFrame:

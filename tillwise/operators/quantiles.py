@@ -60,10 +60,17 @@ def quantiles_of_counts(
     return placed.where(beside_a_quantile).groupBy(*by).agg(*blends)
 
 
-def fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
-    """The limits ``k`` interquartile ranges below the first quartile and above the third."""
+def with_fences(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
+    """Add ``lower_fence`` and ``upper_fence``, ``k`` times ``q3 - q1`` beyond the quartiles."""
+    q1, q3 = F.col("q1"), F.col("q3")
     reach = (q3 - q1) * Decimal(str(k))
-    return q1 - reach, q3 + reach
+    return quartiles.withColumns({"lower_fence": q1 - reach, "upper_fence": q3 + reach})
+
+
+def crossed_fence(column: str) -> Column:
+    """The one of :func:`with_fences` that the value lies strictly beyond, or null."""
+    value, lower, upper = F.col(column), F.col("lower_fence"), F.col("upper_fence")
+    return F.when(value < lower, lower).when(value > upper, upper)
 
 
 def _share_of_quantile(level: float) -> Column:

@@ -1,7 +1,8 @@
-"""Jobs that backfill the streaming tables from the stored history.
+"""Jobs that bring the streaming tables up to date with the stored shop tables.
 
-The history is delivered to landing folders in arrival order. After each delivery the streaming job
-resumes from its checkpoint, catches up and stops, just as it would when run on a schedule.
+Rows are delivered to landing folders in arrival order. After each delivery the streaming job
+resumes from its checkpoint, catches up and stops. The first run into an output folder is a
+backfill; a later one handles only the rows that have arrived since.
 """
 
 from collections.abc import Sequence

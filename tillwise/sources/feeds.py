@@ -3,13 +3,15 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.frames import union_by_name
 from tillwise.sources import folders
 from tillwise.sources.tables import SCHEMAS
 
+_SUPPLIED = "_supplied_through_"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,11 +35,8 @@ class Feed:
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def deliver(self, rows: DataFrame, name: str) -> None:
-        """Add rows in a subfolder, unless the delivery of that name has been made already."""
-        receipt = f"{self.folder}/{name}/_DELIVERED"
-        if not folders.exists(self.spark, receipt):
-            rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
-            folders.mark(self.spark, receipt)
+        """Add rows in a subfolder of their own. Trying again replaces what a failed try left."""
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
 
 
 def replay(
@@ -45,16 +44,24 @@ def replay(
 ) -> Iterator[tuple[Feed, ...]]:
     """Deliver stored tables to their feeds in equal spans of ``arrival`` time.
 
-    Yields the feeds after each delivery. Replaying the same history again delivers only what is
-    missing, so a stopped backfill can be started over.
+    Yields the feeds after each delivery. A feed remembers how far it has been supplied, so a later
+    replay, after a stop or of tables that have grown, delivers only the rows that arrived since.
     """
     micros = F.unix_micros(arrival).alias("micros")
     times = union_by_name(rows.select(micros) for rows in history.values())
     first, last = (time or 0 for time in times.agg(F.min("micros"), F.max("micros")).first())
-    span = (last - first) // deliveries + 1
-    for number in range(deliveries):
-        start, stop = (F.timestamp_micros(F.lit(first + n * span)) for n in (number, number + 1))
-        is_due = (F.col(arrival) >= start) & (F.col(arrival) < stop)
+    for number in range(1, deliveries + 1):
+        through = first + (last - first) * number // deliveries
         for feed, rows in history.items():
-            feed.deliver(rows.where(is_due), f"replay-{number}")
+            _supply(feed, rows, F.col(arrival), through)
         yield tuple(history)
+
+
+def _supply(feed: Feed, rows: DataFrame, arrival: Column, through: int) -> None:
+    supplied = folders.highest_mark(feed.spark, feed.folder, _SUPPLIED)
+    if supplied is None or supplied < through:
+        due = rows.where(arrival <= F.timestamp_micros(F.lit(through)))
+        if supplied is not None:
+            due = due.where(arrival > F.timestamp_micros(F.lit(supplied)))
+        feed.deliver(due, "first" if supplied is None else f"after_{supplied}")
+        folders.mark(feed.spark, f"{feed.folder}/{_SUPPLIED}{through}")

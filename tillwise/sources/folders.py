@@ -30,6 +30,12 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def highest_mark(spark: SparkSession, folder: str, prefix: str) -> int | None:
+    """The highest number among a folder's marks named ``<prefix><number>``, if there are any."""
+    marks = [name for name in names_in(spark, folder) if name.startswith(prefix)]
+    return max((int(name.removeprefix(prefix)) for name in marks), default=None)
+
+
 class StagingFolder:
     """A folder with a new, unique name for a run's own files, and a flag that they are complete."""
 

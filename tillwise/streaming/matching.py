@@ -50,12 +50,11 @@ class OrderMatching:
         They are written in the next batch's place, so resuming the streams takes them back.
         """
         spark = self.lines.sparkSession
-        names = [name for batch in (0, 1) for name in folders.names_in(spark, self._carry(batch))]
-        marks = [name for name in names if name.startswith(_BATCH_MARK)]
-        done = [int(mark.removeprefix(_BATCH_MARK)) for mark in marks]
-        if done:
-            carried = read_stored(spark, self._carry(max(done)), self._arrivals().schema)
-            self._append(self._match(carried), max(done) + 1)
+        marks = [folders.highest_mark(spark, self._carry(turn), _BATCH_MARK) for turn in (0, 1)]
+        last = max((batch for batch in marks if batch is not None), default=None)
+        if last is not None:
+            carried = read_stored(spark, self._carry(last), self._arrivals().schema)
+            self._append(self._match(carried), last + 1)
 
     def stored(self) -> DataFrame:
         """One row per settled line. ``wait_seconds`` is negative if the header came first."""
