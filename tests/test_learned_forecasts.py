@@ -119,6 +119,12 @@ def test_series_of_zeros_are_forecast_as_zero(spark, monthly_shop):
         assert set(bag(job(spark, shop, horizon=1).select("yhat"))) == {(0,)}
 
 
+def test_a_series_that_has_only_just_begun_to_sell_gets_a_forecast(spark):
+    examples = Examples.of(series_of(spark, {"late": [0] * 34 + [4, 6]}), horizon=3)
+    rows = PooledModel.train(examples, forest(1, trees=2), 35).forecast(examples, [35]).collect()
+    assert len(rows) == 3 and all(math.isfinite(row.yhat) for row in rows)
+
+
 @pytest.mark.parametrize("name, forecasts", [("young_shop", {(None,)}), ("empty_shop", set())])
 def test_nothing_is_learned_from_too_short_a_history(spark, request, name, forecasts):
     shop = request.getfixturevalue(name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, column
 from tillwise.operators.quantiles import quantiles
-from tillwise.operators.ranking import abc_classes, running_sums
+from tillwise.operators.ranking import abc_classes, running_sums, top_n
 
 LEVELS = {"least": 0, "eighth": 0.125, "fifth": 0.2, "median": 0.5, "high": 0.99, "greatest": 1}
 
@@ -34,6 +34,13 @@ def test_running_sums_over_slices_equal_those_of_one_window(values, as_if_large,
     assert bag(running_sums(rows, by, order, {"sum": F.col("value")})) == bag(expected)
 
 
+def test_a_long_top_list_equals_the_one_from_a_window(values, as_if_large, configure):
+    order = [F.desc("value"), F.asc("id")]
+    from_window = bag(top_n(values, order, 700, ["group"]))
+    configure("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    assert bag(top_n(values, order, 700, ["group"])) == from_window
+
+
 def test_exact_quantiles_equal_those_of_numpy(values, as_if_large):
     present = values.dropna(subset="value").collect()
     found = quantiles(values, "value", LEVELS, ["group"]).collect()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
@@ -46,9 +47,15 @@ def test_uploaded_files_can_be_preprocessed_directly(spark, empty_shop, tmp_path
     assert bag(rows.select("order_id", "revision", "amount", "priority")) == {(1, 2, 7, "LOW"): 1}
 
 
-def test_files_restored_in_many_parts_read_like_the_archive(spark, odd_shop, tmp_path):
-    archive, folder = read_table(spark, odd_shop, "csv_lines"), str(tmp_path / "restored")
-    uploads.restore_uploads(archive.repartition(5), folder, lines_per_part=16)
-    restored = uploads.read_uploads(spark, folder, "\n")
-    assert bag(restored) == bag(uploads.parse_archive(archive).drop("layout"))
-    assert max(len(part.read_bytes().splitlines()) for part in tmp_path.rglob("part-*")) <= 17
+def test_an_export_in_many_files_reads_like_the_archive(spark, odd_shop, tmp_path):
+    archive = read_table(spark, odd_shop, "csv_lines")
+    uploads.export_archive(archive.repartition(5), str(tmp_path))
+    exported = uploads.read_export(spark, str(tmp_path))
+    assert bag(exported) == bag(uploads.parse_archive(archive).drop("layout"))
+    first_lines = [file.read_bytes().split(b"\n")[0] for file in tmp_path.glob("layout=1/part-*")]
+    assert first_lines == [b"upload,order_id,date_raw,amount_raw"] * 5
+
+
+def test_a_mistyped_upload_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        uploads.read_uploads(spark, f"{tmp_path}/missing")

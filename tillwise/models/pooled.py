@@ -210,8 +210,9 @@ def _training_rows(examples: Examples, learner: Learner, origin: int) -> DataFra
     rows = examples.rows.where(F.col("t").between(WARM_UP, origin))
     # Rows of zeros say only that a series exists, which may come to light after the origin.
     is_active = learner.scale > 1
-    count, active = rows.agg(F.count("*"), F.count_if(is_active)).first()
-    if learner.relative and active:
+    serves_all_steps = F.bool_or(is_active & (F.col("t") + examples.steps[-1] - 1 <= origin))
+    count, active, suffice = rows.agg(F.count("*"), F.count_if(is_active), serves_all_steps).first()
+    if learner.relative and suffice:
         rows, count = rows.where(is_active), active
     identity = *examples.keys, "t"
     tasks = count // _ROWS_PER_TASK + 1

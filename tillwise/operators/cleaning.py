@@ -57,17 +57,8 @@ def impute_missing(
     """
     fills = {name: how for name, how in strategies.items() if isinstance(how, Column)}
     learned = {name: how for name, how in strategies.items() if name not in fills}
-    rows = df
-    if learned:
-        names = {name: f"_fill_{name}" for name in learned}
-        parts = [_statistic(df, name, how, by, names[name]) for name, how in learned.items()]
-        merges = dict.fromkeys(names.values(), F.max)
-        statistics = stage(aggregate(union_by_name(parts), ["_overall", *by], merges))
-        overall = [F.col(fill).alias(f"{fill}_overall") for fill in names.values()]
-        own = statistics.where(~F.col("_overall")).drop("_overall")
-        rows = lookup(rows, own, by, match_nulls=True)
-        rows = lookup(rows, statistics.where("_overall").select(*overall), [])
-        fills |= {name: F.coalesce(fill, f"{fill}_overall") for name, fill in names.items()}
+    rows = _with_statistics(df, learned, by) if learned else df
+    fills |= {name: F.coalesce(f"_own_{name}", f"_overall_{name}") for name in learned}
     flags = {
         f"{name}_imputed": F.col(name).isNull() & fills[name].isNotNull() for name in strategies
     }
@@ -126,6 +117,18 @@ def fill_and_cap(df: DataFrame, column: str, by: Sequence[str], k: float = 1.5)
     )
 
 
+def _with_statistics(df: DataFrame, strategies: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Add each statistic of the row's group, ``_own_<column>``, and ``_overall_<column>``."""
+    parts = [_statistic(df, name, how, by, f"_own_{name}") for name, how in strategies.items()]
+    side_by_side = {f"_own_{name}": F.max for name in strategies}
+    statistics = stage(aggregate(union_by_name(parts), ["_overall", *by], side_by_side))
+    per_group = statistics.where(~F.col("_overall")).drop("_overall")
+    overall = statistics.where("_overall").select(
+        *[F.col(f"_own_{name}").alias(f"_overall_{name}") for name in strategies]
+    )
+    return lookup(lookup(df, per_group, by, match_nulls=True), overall, [])
+
+
 def _statistic(
     df: DataFrame, column: str, strategy: str, by: Sequence[str], output: str
 ) -> DataFrame:

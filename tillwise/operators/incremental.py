@@ -71,7 +71,7 @@ def refresh_months(
     summary = summarize(lines.where(in_months & (loaded <= F.timestamp_micros(reached))))
     marked = summary.withColumn("was_refreshed", F.lit(earlier_runs > 0))
     one_file_each = marked.repartition(spark.sparkContext.defaultParallelism, "period")
-    stored = write_curated(one_file_each, f"{folder}/summary", ["period"])
+    write_curated(one_file_each, f"{folder}/summary", ["period"])
     record = spark.range(1, numPartitions=1).select(reached.alias("loaded_through_micros"))
     record.write.mode("append").parquet(progress_path)
-    return stored
+    return read_stored(spark, f"{folder}/summary", marked.schema)

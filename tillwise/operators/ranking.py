@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.frames import cast_columns
 from tillwise.functions.measures import or_zero, ratio
 from tillwise.operators.joins import join_groups
 from tillwise.workspace import stage
@@ -80,10 +81,16 @@ def abc_classes(
 def top_n(df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of each group, numbered by ``rank_no``. ``order`` must leave no ties.
 
-    Spark applies the limit on the map side too, so each task ships ``n`` rows per group at most.
+    Spark applies a modest limit on the map side too, so each task ships ``n`` rows per group at
+    most. For longer lists it would sort each group in one task, so those use running sums.
     """
-    ranked = df.withColumn("rank_no", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col("rank_no") <= n)
+    if n <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rank_no = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    else:
+        df = running_sums(df, by, order, {"_rows": F.lit(1)}).drop("_rows_total")
+        rank_no = F.col("_rows_before") + 1
+    listed = df.withColumn("rank_no", rank_no).where(F.col("rank_no") <= n)
+    return cast_columns(listed, "int", "rank_no").drop("_rows_before")
 
 
 def top_movers(

@@ -25,7 +25,7 @@ from tillwise.operators.forecasting import BASELINE_MODELS, SMOOTHING_GRID
 from tillwise.operators.promotions import promoted_days
 from tillwise.operators.series import Series
 from tillwise.plans.shop import BRAND, CATEGORY, PRODUCT, Shop
-from tillwise.sources.sinks import write_curated
+from tillwise.sources.sinks import read_stored, write_curated
 from tillwise.sources.tables import read_all_columns
 from tillwise.workspace import fresh_folder, stage
 
@@ -52,7 +52,8 @@ def forecast_sales(
     origin = series.calendar.first_day(series.calendar.origin())
 
     def publish(table: DataFrame, name: str) -> DataFrame:
-        stored = write_curated(table, f"{output_dir}/{name}", ["origin"])
+        write_curated(table, f"{output_dir}/{name}", ["origin"])
+        stored = read_stored(spark, f"{output_dir}/{name}", table.schema)
         return stored.where(F.col("origin") == origin)
 
     errors = forecasting.backtest(series, BASELINE_MODELS, [holdout], holdout)

@@ -41,13 +41,13 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str = "order_li
 def read_raw_csv(spark: SparkSession, data_dir: str, uploads_dir: str | None = None) -> DataFrame:
     """The sellers' CSV files as text columns, with malformed lines kept in ``corrupt_record``.
 
-    Reads the files in ``uploads_dir``, or else the archived ones, restored from ``csv_lines``.
+    Reads the files in ``uploads_dir``, or else the archived ones, exported from ``csv_lines``.
     """
     if uploads_dir is not None:
         return uploads.read_uploads(spark, uploads_dir)
-    restored = fresh_folder(spark, "uploads")
-    uploads.restore_uploads(read_all_columns(spark, data_dir, "csv_lines"), restored)
-    return uploads.read_uploads(spark, restored, line_break="\n")
+    exported = fresh_folder(spark, "uploads")
+    uploads.export_archive(read_all_columns(spark, data_dir, "csv_lines"), exported)
+    return uploads.read_export(spark, exported)
 
 
 def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def build_sales_fact(
     """
     output_dir = output_dir or fresh_folder(spark, "sales-fact")
     fact = Shop.open(spark, data_dir).confirmed().sales(*SALES_FACT_COLUMNS)
-    return sinks.write_curated(fact, f"{output_dir}/sales_fact", ["order_year"])
+    sinks.write_curated(fact, f"{output_dir}/sales_fact", ["order_year"])
+    return sinks.read_stored(spark, f"{output_dir}/sales_fact", fact.schema)
 
 
 def write_curated(
@@ -117,7 +118,7 @@ def write_curated(
     is_recent = F.col("order_date") >= date(rerun_from_year, 1, 1)
     for run_no, is_held in enumerate([F.col("loaded_at") < first_load_before, is_recent], 1):
         run = lines.where(is_held).withColumn("run_no", F.lit(run_no))
-        stored = sinks.write_curated(run, path, ["order_year"])
-    return stored.groupBy("order_year", "run_no").agg(
+        sinks.write_curated(run, path, ["order_year"])
+    return sinks.read_stored(spark, path, run.schema).groupBy("order_year", "run_no").agg(
         F.count("*").alias("lines"), F.sum("revenue").alias("revenue")
     )

@@ -11,7 +11,7 @@ from tillwise.models.concurrency import concurrently
 from tillwise.models.pooled import Examples, Learner, PooledModel, boosted, forest, linear
 from tillwise.operators.forecasting import error_metrics, mark_best
 from tillwise.plans.shop import BRAND, Shop
-from tillwise.sources.sinks import write_curated, write_table
+from tillwise.sources.sinks import read_stored, write_curated, write_table
 from tillwise.workspace import fresh_folder, materialize
 
 # The fewest whole months from which a pooled model is trained.
@@ -60,7 +60,9 @@ def forecast_ml(
     examples = _examples(spark, data_dir, keys, horizon)
     origins = [examples.calendar.origin(back) for back in (horizon, 0)]
     forecasts = _saved_forecasts(examples, boosted(seed), origins, output_dir, train)
-    stored = write_curated(forecasts.drop("yhat_naive"), f"{output_dir}/forecasts", ["origin"])
+    table = forecasts.drop("yhat_naive")
+    write_curated(table, f"{output_dir}/forecasts", ["origin"])
+    stored = read_stored(spark, f"{output_dir}/forecasts", table.schema)
     return stored.where(F.col("origin").isin([examples.calendar.first_day(t) for t in origins]))
 
 

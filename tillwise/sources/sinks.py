@@ -31,11 +31,10 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return read_stored(df.sparkSession, path, df.schema)
 
 
-def write_curated(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that ``df`` holds, and return the whole table as stored."""
+def write_curated(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` holds, and leave all others as they are."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
-    return read_stored(df.sparkSession, path, df.schema)
 
 
 @dataclass(frozen=True)

@@ -3,13 +3,13 @@
 An upload folder has one subfolder per layout, ``layout=1`` and so on. Everything is read as text
 under a declared schema. A line that does not fit its layout is kept whole in ``corrupt_record``.
 
-Past uploads are archived line by line in a table ``(file_name, line_no, layout, raw_line)``, which
-can be parsed as it is or restored to an upload folder for reprocessing.
+Past uploads are archived line by line in a table ``(file_name, line_no, layout, raw_line)``. It can
+be parsed where it lies, or exported as CSV files to go through the same reader as new uploads.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,6 +34,9 @@ _CSV_OPTIONS = {
     "columnPruning": "false",
 }
 
+# A monotonically increasing id counts the rows of each partition in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
+
 
 def read_raw_csv(
     spark: SparkSession, path: str, columns: Sequence[str], line_break: str | None = None
@@ -48,21 +51,38 @@ def read_raw_csv(
     fields = [F.when(~is_corrupt, F.col(name)).alias(name) for name in columns]
     # Spark refuses a scan of nothing but the corrupt record, so that column also names a field.
     whole_line = F.when(is_corrupt, F.coalesce(CORRUPT, columns[0]))
-    return raw.select(_file_name(raw), *fields, whole_line.alias(CORRUPT))
+    return raw.select("_metadata.file_name", *fields, whole_line.alias(CORRUPT))
 
 
-def read_uploads(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Read an upload folder into one table. Every line of an unknown layout is corrupt."""
-    known = {f"layout={layout}": columns for layout, columns in LAYOUTS.items()}
-    extracts = [no_rows(spark, _text_schema(["file_name", *FIELDS]))]
-    for name in folders.names_in(spark, folder):
-        if name in known:
-            extracts.append(read_raw_csv(spark, f"{folder}/{name}", known[name], line_break))
-        elif name.startswith("layout="):
-            text = spark.read.text(f"{folder}/{name}", lineSep=line_break)
-            lines = text.select(_file_name(text), F.col("value").alias(CORRUPT))
-            extracts.append(lines.where(F.trim(CORRUPT) != ""))
-    return union_by_name(extracts)
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"there is no upload folder at {folder}")
+    return _read_layouts(spark, folder)
+
+
+def export_archive(archive: DataFrame, folder: str) -> None:
+    """Write archived lines to a new folder as CSV files with headers, without a shuffle.
+
+    A file per upload would mean countless tiny files and a few huge ones. Instead each task writes
+    one file, and a leading ``upload`` column keeps the name of the file that a line came in.
+    """
+    lines, layout = _data_lines(archive), F.col("layout")
+    text = F.concat_ws(",", F.url_encode("file_name"), "raw_line")
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    for number, columns in LAYOUTS.items():
+        header = F.when(opens_file, ",".join(("upload", *columns)))
+        files = lines.where(layout == number).select(F.concat_ws("\n", header, text))
+        files.write.option("maxRecordsPerFile", 0).text(f"{folder}/layout={number}")
+    lines.where(~layout.isin(*LAYOUTS)).select(text).write.text(f"{folder}/layout=unknown")
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what :func:`export_archive` wrote, as :func:`read_uploads` would read the originals."""
+    rows = _read_layouts(spark, folder, leading=["upload"], line_break="\n")
+    upload = F.substring_index(F.coalesce("upload", CORRUPT, F.lit("")), ",", 1)
+    own_text = F.substr(CORRUPT, F.length(upload) + 2)
+    return rows.select(F.url_decode(upload).alias("file_name"), *FIELDS, own_text.alias(CORRUPT))
 
 
 def parse_archive(archive: DataFrame) -> DataFrame:
@@ -82,30 +102,19 @@ def parse_archive(archive: DataFrame) -> DataFrame:
     return lines.select("file_name", F.inline(F.array(record)), "layout")
 
 
-def restore_uploads(archive: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
-    """Write archived lines to a new upload folder, with ``\\n`` as the line break.
-
-    Each file becomes one or more parts with a header, so that no task has to write a huge file.
-    Lines of nothing but tabs or control characters go with the unknown layouts, where they are
-    reported as corrupt; the CSV reader would skip them silently.
-    """
-    header = F.coalesce(
-        *[F.when(F.col("layout") == layout, ",".join(names)) for layout, names in LAYOUTS.items()]
-    )
-    is_csv = header.isNotNull() & F.col("raw_line").rlike(r"[^\x00-\x20]")
-    part = F.floor(F.col("line_no") / lines_per_part).cast("string")
-    placed = _data_lines(archive).select(
-        F.when(is_csv, F.col("layout").cast("string")).otherwise("unknown").alias("layout"),
-        F.concat(F.url_encode("file_name"), F.lit(".part"), part).alias("upload"),
-        F.when(is_csv, header).alias("header"),
-        "line_no",
-        "raw_line",
-    )
-    is_first = F.row_number().over(Window.partitionBy("layout", "upload").orderBy("line_no")) == 1
-    text = placed.withColumn("text", F.concat_ws("\n", F.when(is_first, placed.header), "raw_line"))
-    ordered = text.sortWithinPartitions("layout", "upload", "line_no")
-    writer = ordered.select("layout", "upload", "text").write.option("maxRecordsPerFile", 0)
-    writer.partitionBy("layout", "upload").text(folder)
+def _read_layouts(
+    spark: SparkSession, folder: str, leading: Sequence[str] = (), line_break: str | None = None
+) -> DataFrame:
+    known = {f"layout={layout}": (*leading, *columns) for layout, columns in LAYOUTS.items()}
+    extracts = [no_rows(spark, _text_schema(["file_name", *leading, *FIELDS]))]
+    for name in folders.names_in(spark, folder):
+        if name in known:
+            extracts.append(read_raw_csv(spark, f"{folder}/{name}", known[name], line_break))
+        elif name.startswith("layout="):
+            text = spark.read.text(f"{folder}/{name}", lineSep=line_break)
+            lines = text.select("_metadata.file_name", F.col("value").alias(CORRUPT))
+            extracts.append(lines.where(F.trim(CORRUPT) != ""))
+    return union_by_name(extracts)
 
 
 def _text_schema(columns: Sequence[str]) -> StructType:
@@ -114,10 +123,3 @@ def _text_schema(columns: Sequence[str]) -> StructType:
 
 def _data_lines(archive: DataFrame) -> DataFrame:
     return archive.where((F.col("line_no") != 1) & (F.trim("raw_line") != ""))
-
-
-def _file_name(files: DataFrame) -> Column:
-    """The name a file was uploaded under, which a restored part carries in its folder's name."""
-    if "upload" in files.columns:
-        return F.url_decode(F.regexp_replace("upload", r"\.part[^.]*$", "")).alias("file_name")
-    return F.col("_metadata.file_name").alias("file_name")
