@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 
+from tests.helpers import AS_IF_LARGE
 from tests.shops import monthly_tables, odd_tables, write_shop
 from tillwise.session import build_session
 
@@ -39,9 +40,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

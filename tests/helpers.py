@@ -16,6 +16,12 @@ from tillwise.operators.series import Series
 from tillwise.plans import shop_sql
 from tillwise.sources.tables import SCHEMAS
 
+# Settings that make small tables take the paths of large ones: no broadcasts, many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:

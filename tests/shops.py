@@ -32,7 +32,7 @@ DIRTY_LABELS = (
 )
 BROKEN_LINES = (
     *("", "   ", "\t", "TOTAL,3 rows", '17,"cut off, he', "1,2,3,4,5,6,7,8", ",,", ",,,,", "#REF"),
-    *('18,2020-03-04,"1,200', "19,2020-03-04,a\\b", "order_id,date_raw,amount_raw"),
+    *('18,2020-03-04,"1,200', "19,2020-03-04,a\\b", "order_id,date_raw,amount_raw", "," * 30_000),
 )
 
 

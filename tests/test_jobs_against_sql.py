@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql
+from tillwise.models.concurrency import concurrently
 from tillwise.plans import (
     charts,
     charts_sql,
@@ -107,19 +108,25 @@ STATEMENTS = {
 }
 
 
-def cases():
-    """Each job on its shops in turn, so that Spark can reuse the code it generated for the job."""
-    for job in STATEMENTS:
-        needs_history = job.__module__ in (trends.__name__, forecasts.__name__)
-        for shop in ("small_shop", "young_shop", "odd_shop", "empty_shop"):
-            if shop != "young_shop" or needs_history:
-                yield job, shop
+@pytest.fixture(scope="module")
+def unusual_session(spark):
+    """Takes the paths of large data, in a time zone where the day changes at another moment."""
+    session = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kolkata"}.items():
+        session.conf.set(key, value)
+    return session
 
 
-@pytest.mark.parametrize("job, shop_name", list(cases()))
-def test_job_matches_its_statement(spark, request, configure, job, shop_name):
-    if shop_name == "odd_shop":
-        request.getfixturevalue("as_if_large")
-        configure("spark.sql.session.timeZone", "Asia/Kolkata")
-    shop = request.getfixturevalue(shop_name)
-    assert_matches_sql(job(spark, shop), shop, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_statement(
+    spark, unusual_session, small_shop, young_shop, empty_shop, odd_shop, job
+):
+    def check(shop):
+        try:
+            result = job(unusual_session if shop == odd_shop else spark, shop)
+            assert_matches_sql(result, shop, STATEMENTS[job])
+        except Exception as failure:
+            failure.add_note(f"on the shop in {shop}")
+            raise
+
+    concurrently(spark, check, [small_shop, young_shop, empty_shop, odd_shop])

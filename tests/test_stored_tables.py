@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -158,6 +159,12 @@ def test_a_job_needs_only_the_columns_that_it_uses(spark, shop_of):
     assert trends.category_growth_report(spark, shop).count() == 0
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with workspace.staged(spark.range(3)) as rows:
         (file, *_) = (name.removeprefix("file://") for name in rows.inputFiles())

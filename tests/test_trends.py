@@ -9,6 +9,7 @@ from tests.helpers import bag, brand_histories, column, series_of
 from tests.shops import line
 from tillwise.functions.calendar import QUARTER, YEAR
 from tillwise.operators import trends
+from tillwise.plans import forecasts
 from tillwise.plans import trends as jobs
 
 SEASON = (-3, 1, 4, -2)
@@ -109,3 +110,4 @@ def test_a_filtered_report_covers_only_the_days_of_its_own_sales(spark, shop_of)
 def test_a_series_may_have_no_keys_at_all(spark, monthly_shop):
     shop = monthly_shop({"Avo": range(0, 24), "Bela": range(0, 48, 2)})
     assert jobs.linear_trend(spark, shop, keys=[]).first() == pytest.approx((24, 3, 0, 1))
+    assert forecasts.forecast_sales(spark, shop, keys=[], horizon=2).count() == 2

@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
@@ -32,6 +33,8 @@ def find_jobs() -> dict[str, Job]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, writing its result under ``--output-dir`` or else showing its first rows."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillwise").setLevel(logging.INFO)
     jobs = find_jobs()
     options = vars(_build_parser(jobs).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")

@@ -1,5 +1,6 @@
 """Updates of stored tables that touch only the partitions concerned and can be repeated safely."""
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -13,6 +14,8 @@ from tillwise.operators.joins import join_groups
 from tillwise.sources.sinks import UpdatableTable, read_stored, write_curated
 from tillwise.workspace import staged
 
+_log = logging.getLogger(__name__)
+
 _PROGRESS = StructType([StructField("loaded_through_micros", LongType())])
 
 
@@ -63,6 +66,7 @@ def refresh_months(
     arrived = lines if loaded_before is None else lines.where(loaded < loaded_before)
     fresh = arrived if done is None else arrived.where(loaded > F.timestamp_micros(F.lit(done)))
     months, newest = fresh.agg(F.collect_set(month), F.unix_micros(F.max(loaded))).first()
+    _log.info("summarizing %d months for %s", len(months), folder)
     reached = F.lit(newest).cast("bigint")
 
     # The date range repeats the month list in a form that lets the scan skip files.

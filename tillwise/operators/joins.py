@@ -4,6 +4,7 @@ A dimension is broadcast only after it has been measured against the session's b
 Beyond the limit, the large side is either aggregated per key first or has its hot keys salted.
 """
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField
 
+_log = logging.getLogger(__name__)
+
 # An aggregate such as sum, min or max, which can be applied again to its own partial results.
 Merge = Callable[[str], Column]
 
@@ -30,7 +33,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join on grouping keys, where null is a group like any other. Keeps the left side's keys."""
+    """Join on grouping keys, where null is a group like any other. Keeps the left side's keys.
+
+    Without keys there is just one group, and the right side's single row is added to every row.
+    """
+    if not keys:
+        return _with_constants(left, right)
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -52,13 +60,15 @@ def lookup(
     in ``keys_like`` if the facts themselves are a stream or are costly to compute twice.
     """
     if not keys:
-        return _with_constants(facts, dimension)
+        return join_groups(facts, dimension, keys)
     join = join_groups if match_nulls else DataFrame.join
     if fits_broadcast(dimension):
         return join(facts, F.broadcast(dimension), list(keys), how)
 
     fingerprint = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    is_hot = fingerprint.isin(_commonest(facts if keys_like is None else keys_like, fingerprint))
+    hot = _commonest(facts if keys_like is None else keys_like, fingerprint)
+    _log.info("join on %s is too large to broadcast; salting %d keys", ", ".join(keys), len(hot))
+    is_hot = fingerprint.isin(hot)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a hash of the row, the input partition also spreads exact copies; unlike a random
     # number, it is the same when a task is retried.

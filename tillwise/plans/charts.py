@@ -20,7 +20,10 @@ def histogram(
     bins: int = 40,
     by: Sequence[str] = CATEGORY,
 ) -> DataFrame:
-    """Counts of line amounts in equal-width bins, with the empty bins and one at either end."""
+    """Counts of line amounts in equal-width bins, with the empty bins and one at either end.
+
+    Bin 0 holds the amounts below ``low``, and the last bin those from ``high`` on.
+    """
     amounts = Shop.open(spark, data_dir).sales(*by, "gross")
     counts = charts.histogram(amounts, "gross", low, high, bins, by)
     return cast_columns(counts, AMOUNT, "bin_low", "bin_high").withColumnRenamed("count", "lines")
@@ -29,7 +32,11 @@ def histogram(
 def box_stats(
     spark: SparkSession, data_dir: str, by: Sequence[str] = ("category", "order_year")
 ) -> DataFrame:
-    """Box plot figures of line amounts, from exact quartiles."""
+    """Box plot figures of line amounts, from exact quartiles.
+
+    One row per group: its lines, quartiles, whiskers and the number of outliers beyond the
+    whiskers.
+    """
     boxes = charts.box_stats(Shop.open(spark, data_dir).sales(*by, "gross"), "gross", by)
     return cast_columns(boxes, "double", *QUARTILES).withColumnRenamed("count", "lines")
 
@@ -37,13 +44,19 @@ def box_stats(
 def box_stats_approx(
     spark: SparkSession, data_dir: str, by: Sequence[str] = BRAND
 ) -> DataFrame:
-    """Box plot figures of line amounts, from estimated quartiles."""
+    """Box plot figures of line amounts, from estimated quartiles.
+
+    Each quartile is a real amount of nearly the right rank, and the other figures are exact for it.
+    """
     amounts = Shop.open(spark, data_dir).sales(*by, "gross")
     return charts.box_stats(amounts, "gross", by, approx=True).withColumnRenamed("count", "lines")
 
 
 def heatmap(spark: SparkSession, data_dir: str, measure: str = "revenue") -> DataFrame:
-    """A matrix with a row per year and the columns ``m01`` to ``m12``."""
+    """A matrix with a row per year and the columns ``m01`` to ``m12``.
+
+    It shows growth down the rows and seasons across them. A month without lines is null.
+    """
     sales = Shop.open(spark, data_dir).sales("order_year", measure, month=F.month("order_date"))
     headings = {month: f"m{month:02d}" for month in range(1, 13)}
     return charts.heatmap(sales, "order_year", "month", measure, headings)
@@ -54,5 +67,9 @@ def correlation_matrix(
     data_dir: str,
     measures: Sequence[str] = ("quantity", "gross", "discount", "list_price", "ship_days"),
 ) -> DataFrame:
-    """Pearson correlations between the numeric measures of order lines."""
+    """Pearson correlations between the numeric measures of order lines.
+
+    One row per ordered pair, over the lines that have both measures, in the long form that a heat
+    map takes.
+    """
     return charts.correlation_matrix(Shop.open(spark, data_dir).sales(*measures), measures)

@@ -16,7 +16,11 @@ from tillwise.sources.tables import read_all_columns, read_table
 def parse_dates(
     spark: SparkSession, data_dir: str, formats: Sequence[str] = parsing.DATE_FORMATS
 ) -> DataFrame:
-    """The date of each seller record, and the format in which it was written."""
+    """The date of each seller record, and the format in which it was written.
+
+    Both are null unless the whole text, spaces at the ends aside, names a real day. The null
+    formats show what a new seller's dates would need.
+    """
     return _raw_text(spark, data_dir, "date_raw").withColumns(
         {
             "order_date": parsing.parse_date("date_raw", formats),
@@ -28,27 +32,43 @@ def parse_dates(
 def parse_amounts(
     spark: SparkSession, data_dir: str, marks: Sequence[str] = parsing.CURRENCY_MARKS
 ) -> DataFrame:
-    """The amount of each seller record as an exact decimal."""
+    """The amount of each seller record as an exact decimal.
+
+    Currency marks and digit grouping are ignored. Any other text gives a null ``amount`` rather
+    than a guess.
+    """
     amount = parsing.parse_amount("amount_raw", marks)
     return _raw_text(spark, data_dir, "amount_raw").withColumn("amount", amount)
 
 
 def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The priority of each seller record in its one agreed spelling."""
+    """The priority of each seller record in its one agreed spelling.
+
+    Case and spaces are evened out, then ``label_aliases`` is applied. Unknown spellings stay, so
+    they can be found and added.
+    """
     aliases = read_all_columns(spark, data_dir, "label_aliases")
     typed = _raw_text(spark, data_dir, "priority_raw")
     return cleaning.standardize_labels(typed, "priority_raw", "priority", aliases)
 
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest seller record of each order. Those without an order id only lose their copies."""
+    """The newest seller record of each order. Those without an order id only lose their copies.
+
+    Newest means the greatest ``revision``, then the greatest ``extract_id``, since a correction may
+    arrive before its original.
+    """
     own_id_if_orphan = F.when(F.col("order_id").isNull(), F.col("extract_id"))
     records = read_all_columns(spark, data_dir, "order_extracts")
     return cleaning.deduplicate(records, ["order_id", own_id_if_orphan], ["revision", "extract_id"])
 
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines with their gaps filled from the same product's other lines, and marked."""
+    """Order lines with their gaps filled from the same product's other lines, and marked.
+
+    Amounts take the median, quantities the commonest value, shipping days the mean and discounts 0.
+    ``<column>_imputed`` lets a reader leave the filled cells out again.
+    """
     strategies = {
         "gross": "median",
         "quantity": "mode",
@@ -61,14 +81,22 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def treat_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
-    """Order lines with amounts outside their category's interquartile fences flagged and capped."""
+    """Order lines with amounts outside their category's interquartile fences flagged and capped.
+
+    Mistyped amounts can be a hundred times too large. Each line keeps its ``gross`` and gains its
+    fences, ``is_outlier`` and ``gross_capped``.
+    """
     lines = Shop.open(spark, data_dir).sales("order_id", "product_id", "category", "gross")
     capped = cleaning.treat_outliers(lines, "gross", ["category"], k, action="cap")
     return cast_columns(capped, "double", "lower_fence", "upper_fence", "gross_capped")
 
 
 def clean_amounts_approx(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
-    """Order lines with amounts filled and capped from their category's estimated quartiles."""
+    """Order lines with amounts filled and capped from their category's estimated quartiles.
+
+    A cheaper stand-in for imputing and capping exactly. ``gross_clean`` is the result, and
+    ``treatment`` says what happened to the line.
+    """
     lines = Shop.open(spark, data_dir).sales("order_id", "product_id", "category", "gross")
     cleaned = cleaning.fill_and_cap(lines, "gross", ["category"], k)
     return cast_columns(cleaned, MONEY, "gross_clean")

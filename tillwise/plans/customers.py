@@ -16,7 +16,10 @@ from tillwise.workspace import fresh_folder
 def customer_insights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``customer_profiles``: each buyer's value, buying rhythm and favourite category."""
+    """Write ``customer_profiles``: each buyer's value, buying rhythm and favourite category.
+
+    One row per customer who has ordered, with or without an account. A rerun replaces the table.
+    """
     output_dir = output_dir or fresh_folder(spark, "customers")
     shop = Shop.open(spark, data_dir)
     sales = shop.sales(*RFM_INPUTS)
@@ -34,7 +37,11 @@ def customer_insights(
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer scored from 1 to 5 on recency, frequency and revenue, by exact quintiles."""
+    """Every customer scored from 1 to 5 on recency, frequency and revenue, by exact quintiles.
+
+    5 is best on each scale, and recency is counted back from the last order date in the data. The
+    scores are meant for choosing whom to address.
+    """
     shop = Shop.open(spark, data_dir)
     return customers.rfm_scores(shop.sales(*RFM_INPUTS), shop.coverage.last)
 
@@ -46,14 +53,21 @@ def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's first-time buyers who buy again in each later month."""
+    """The share of each month's first-time buyers who buy again in each later month.
+
+    One row per ``cohort`` and ``months_since`` in which any of them bought.
+    """
     sales = Shop.open(spark, data_dir).sales("customer_id", "order_date")
     retention = customers.cohort_retention(sales, MONTH)
     return retention.withColumnRenamed("periods_since", "months_since")
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a new customer is worth: the revenue per head as each quarter's cohort ages."""
+    """What a new customer is worth: the revenue per head as each quarter's cohort ages.
+
+    ``value_per_customer`` adds up over the whole quarters since the cohort's first, and counts
+    those who never came back.
+    """
     shop = Shop.open(spark, data_dir)
     sales = shop.sales("customer_id", "order_date", "revenue")
     curves = customers.lifetime_value(sales, shop.coverage.whole(QUARTER))
@@ -63,7 +77,10 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_flow(
     spark: SparkSession, data_dir: str, year_before: int = 2023, year_after: int = 2024
 ) -> DataFrame:
-    """The customers of two years, labelled retained, lost or gained."""
+    """The customers of two years, labelled retained, lost or gained.
+
+    Other years play no part, so a gained customer may have bought long ago.
+    """
     sales = Shop.open(spark, data_dir).sales("customer_id", "order_date")
     before, after = (in_years("order_date", year, year) for year in (year_before, year_after))
     return customers.customer_flow(sales, before, after)
@@ -72,7 +89,11 @@ def customer_flow(
 def new_and_returning_revenue(
     spark: SparkSession, data_dir: str, dormant_months: int = 12
 ) -> DataFrame:
-    """Monthly revenue split among new, returning, reactivated and guest buyers."""
+    """Monthly revenue split among new, returning, reactivated and guest buyers.
+
+    It shows whether growth comes from winning customers or keeping them. A buyer is reactivated
+    after more than ``dormant_months`` away.
+    """
     sales = Shop.open(spark, data_dir).sales("order_date", *HEADLINE_INPUTS)
     split = customers.revenue_by_buyer_type(sales, dormant_months)
     return split.select("period", "buyer_type", "customers", "orders", "revenue", "share")
@@ -81,7 +102,10 @@ def new_and_returning_revenue(
 def active_customers_approx(
     spark: SparkSession, data_dir: str, by: Sequence[str] = CATEGORY
 ) -> DataFrame:
-    """Estimated distinct customers per month, over the trailing year and since the start."""
+    """Estimated distinct customers per month, over the trailing year and since the start.
+
+    One row per group and month, accurate to about 1%.
+    """
     shop = Shop.open(spark, data_dir)
     sales = shop.sales(*by, "customer_id", "order_date")
     spans = {"customers_month": 1, "customers_12m": 12, "customers_to_date": None}

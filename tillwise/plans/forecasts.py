@@ -72,7 +72,10 @@ def forecast_features(
     lags: Sequence[int] = (1, 2, 3, 12),
     windows: Sequence[int] = (3, 12),
 ) -> DataFrame:
-    """Monthly units with lag, trailing-mean and season features that cannot see the future."""
+    """Monthly units with lag, trailing-mean and season features that cannot see the future.
+
+    One row per key and month, as training data for models outside this library.
+    """
     series = Shop.open(spark, data_dir).series("units", keys)
     return forecasting.forecast_features(series, lags, windows)
 
@@ -84,7 +87,10 @@ def time_splits(
     months_back: Sequence[int] = YEARLY_ORIGINS,
     horizon: int = 6,
 ) -> DataFrame:
-    """Monthly units marked as training or test months, for each of several rolling origins."""
+    """Monthly units marked as training or test months, for each of several rolling origins.
+
+    Testing on the months after an origin, never on random ones, keeps the future out of training.
+    """
     series = Shop.open(spark, data_dir).series("units", keys)
     splits = forecasting.time_splits(series, months_back, horizon)
     return splits.select(*keys, "origin", "period", "t", "y", "split")
@@ -93,7 +99,10 @@ def time_splits(
 def forecast_naive(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT, horizon: int = 18
 ) -> DataFrame:
-    """The two baselines for monthly units: repeat the last month, or repeat the last year."""
+    """The two baselines for monthly units: repeat the last month, or repeat the last year.
+
+    Any other model has to beat these to be worth its keep.
+    """
     series = Shop.open(spark, data_dir).series("units", keys)
     return forecasting.forecast(series, {"naive": naive, "seasonal_naive": seasonal_naive}, horizon)
 
@@ -101,7 +110,10 @@ def forecast_naive(
 def forecast_trend_seasonal(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT, horizon: int = 12
 ) -> DataFrame:
-    """Monthly revenue forecast from a linear trend with a level for each calendar month."""
+    """Monthly revenue forecast from a linear trend with a level for each calendar month.
+
+    It needs two years of history, and can forecast below zero for a falling series.
+    """
     return _forecast(Shop.open(spark, data_dir).series("revenue", keys), trend_seasonal, horizon)
 
 
@@ -114,7 +126,11 @@ def forecast_holt_winters(
     beta: float = 0.1,
     gamma: float = 0.2,
 ) -> DataFrame:
-    """Monthly units forecast by additive Holt-Winters smoothing."""
+    """Monthly units forecast by additive Holt-Winters smoothing.
+
+    ``alpha``, ``beta`` and ``gamma`` say how fast level, slope and season follow new values. It
+    needs two years of history.
+    """
     series = Shop.open(spark, data_dir).series("units", keys)
     return _forecast(series, holt_winters(alpha, beta, gamma), horizon)
 
@@ -122,14 +138,21 @@ def forecast_holt_winters(
 def forecast_intermittent(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT, horizon: int = 3
 ) -> DataFrame:
-    """Monthly units forecast as a demand rate, which suits products that sell now and then."""
+    """Monthly units forecast as a demand rate, which suits products that sell now and then.
+
+    The rate is the same for all months ahead, and fades towards 0 for a product that has stopped
+    selling.
+    """
     return _forecast(Shop.open(spark, data_dir).series("units", keys), demand_rate(), horizon)
 
 
 def forecast_daily_units(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = CATEGORY, horizon: int = 56
 ) -> DataFrame:
-    """Daily units forecast from weekday, time of year and the promotions already planned."""
+    """Daily units forecast from weekday, time of year and the promotions already planned.
+
+    It is meant for staffing and stock over the coming weeks, and needs two years of history.
+    """
     series = Shop.open(spark, data_dir).series("units", keys, DAY)
     days = series.calendar
     span = Coverage(days.start, days.first_day(days.origin() + horizon))
@@ -143,7 +166,10 @@ def tune_holt_winters(
     keys: Sequence[str] = BRAND,
     grid: Sequence[float] = SMOOTHING_GRID,
 ) -> DataFrame:
-    """The smoothing weights that best predict each key's units one month ahead."""
+    """The smoothing weights that best predict each key's units one month ahead.
+
+    Every combination from ``grid`` is tried; ``sse`` is the winner's summed squared error.
+    """
     return forecasting.tune_holt_winters(Shop.open(spark, data_dir).series("units", keys), grid)
 
 
@@ -154,7 +180,11 @@ def forecast_intervals(
     horizon: int = 6,
     confidence: float = 0.8,
 ) -> DataFrame:
-    """The last-month forecast of units, with a range taken from its own past errors."""
+    """The last-month forecast of units, with a range taken from its own past errors.
+
+    The range makes no assumption about how errors are distributed, and is null with fewer than
+    twelve of them.
+    """
     series = Shop.open(spark, data_dir).series("units", keys)
     ranges = forecasting.naive_intervals(series, horizon, confidence)
     return ranges.select(*keys, "origin", "period", "h", "n", "yhat", "yhat_low", "yhat_high")
@@ -186,7 +216,10 @@ def backtest(
     months_back: Sequence[int] = YEARLY_ORIGINS,
     horizon: int = 12,
 ) -> DataFrame:
-    """Three models of monthly units refitted at rolling origins and scored, the best one marked."""
+    """Three models of monthly units refitted at rolling origins and scored, the best one marked.
+
+    One row per key and model, with the errors of all origins together. The lowest ``rmse`` wins.
+    """
     series = Shop.open(spark, data_dir).series("units", keys)
     scores = forecasting.backtest(series, BASELINE_MODELS, months_back, horizon)
     return forecasting.mark_best(scores.select(*keys, "model", "mae", "rmse", "bias", "wape"), keys)

@@ -51,7 +51,11 @@ def read_raw_csv(spark: SparkSession, data_dir: str, uploads_dir: str | None = N
 
 
 def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seller feed and the well-formed CSV lines of all layouts, stacked by column name."""
+    """The seller feed and the well-formed CSV lines of all layouts, stacked by column name.
+
+    One raw, all-text table to search across sources. ``extract_kind`` says where a row came from,
+    and a column that its source lacks is null.
+    """
     archive = uploads.parse_archive(read_all_columns(spark, data_dir, "csv_lines"))
     kind = F.concat(F.lit("csv_"), F.col("layout").cast("string")).alias("extract_kind")
     files = archive.where(F.col(uploads.CORRUPT).isNull()).select(kind, *uploads.FIELDS)

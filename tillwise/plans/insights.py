@@ -22,7 +22,11 @@ BUSINESS_SEGMENTS = ("Small Business", "Wholesale")
 def segment_customers(
     spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Customers clustered by recency, frequency and revenue; segment 1 is the least valuable."""
+    """Customers clustered by recency, frequency and revenue; segment 1 is the least valuable.
+
+    The measures are standardized first. An extreme customer, such as a reseller, may form a segment
+    alone.
+    """
     shop = Shop.open(spark, data_dir)
     measures = rfm_measures(shop.sales(*RFM_INPUTS), shop.coverage.last)
     return clusters.segment_customers(measures, k, seed)
@@ -35,14 +39,21 @@ def cluster_season_profiles(
     k: int = 4,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Keys grouped by the months in which their units peak, to be planned together."""
+    """Keys grouped by the months in which their units peak, to be planned together.
+
+    Only the shape of the year counts, not the size of the key. Cluster 1 is the largest.
+    """
     series = Shop.open(spark, data_dir).series("units", keys)
     clustered = clusters.cluster_season_profiles(series, k, seed)
     return clustered.withColumnRenamed("peak_position", "peak_month")
 
 
 def sales_drivers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """What predicts the quantity of an order line, ranked by importance in a random forest."""
+    """What predicts the quantity of an order line, ranked by importance in a random forest.
+
+    The importances add up to 1. Lines that lack the quantity or a feature are left out, and
+    ``rows_used`` counts the rest.
+    """
     measures = "discount", "list_price", "weight_g"
     timing = {"order_month": F.month("order_date"), "iso_weekday": iso_weekday("order_date")}
     sales = Shop.open(spark, data_dir).sales("quantity", "segment", *measures, **timing)
@@ -65,7 +76,10 @@ def predict_repeat_purchase(
 
 
 def insight_digest(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The weightiest trends, breaks and shifts among categories, brands, regions and segments."""
+    """The weightiest trends, breaks and shifts among categories, brands, regions and segments.
+
+    A short ranked list to read first. Each row has its figures and a ``finding`` in plain words.
+    """
     shop = Shop.open(spark, data_dir)
 
     def monthly(*dimensions: str) -> DataFrame:

@@ -74,7 +74,11 @@ def forecast_ml_linear(
     horizon: int = 3,
     train: bool = True,
 ) -> DataFrame:
-    """Forecasts from the last month by pooled least squares, made with the saved ``models``."""
+    """Forecasts from the last month by pooled least squares, made with the saved ``models``.
+
+    Pooling lets short or noisy series borrow from the others. With ``train`` off, an earlier run's
+    models in ``output_dir`` are used.
+    """
     output_dir = output_dir or fresh_folder(spark, "linear-forecast")
     examples = _examples(spark, data_dir, keys, horizon)
     origins = [examples.calendar.origin()]

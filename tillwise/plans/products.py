@@ -18,7 +18,11 @@ def abc_classes(
     by: Sequence[str] = CATEGORY,
     cuts: Sequence[float] = ABC_CUTS,
 ) -> DataFrame:
-    """Products classed A, B or C by their cumulative share of their group's revenue."""
+    """Products classed A, B or C by their cumulative share of their group's revenue.
+
+    The best sellers that make up the first cut are A and the long tail beyond the second is C,
+    which tells planners where their attention pays.
+    """
     totals = _product_revenue(Shop.open(spark, data_dir), by)
     return ranking.abc_classes(totals, "product_id", "revenue", by, cuts)
 
@@ -26,7 +30,11 @@ def abc_classes(
 def abc_migration(
     spark: SparkSession, data_dir: str, cuts: Sequence[float] = ABC_CUTS
 ) -> DataFrame:
-    """How many products move between the shop-wide revenue classes from year to year."""
+    """How many products move between the shop-wide revenue classes from year to year.
+
+    One row per whole year and pair of classes, with the revenue that the move gained or lost. The
+    class ``none`` marks launches and retirements.
+    """
     shop = Shop.open(spark, data_dir)
     return year_on_year.abc_migration(_product_revenue(shop, ["order_year"]), shop.coverage, cuts)
 
@@ -34,7 +42,11 @@ def abc_migration(
 def top_n(
     spark: SparkSession, data_dir: str, n: int = 10, by: Sequence[str] = ("order_year", "category")
 ) -> DataFrame:
-    """The ``n`` best and ``n`` worst products by revenue in each group."""
+    """The ``n`` best and ``n`` worst products by revenue in each group.
+
+    ``rank_no`` counts from the extreme on either ``side``. A product is ranked only where it has
+    lines.
+    """
     totals = _product_revenue(Shop.open(spark, data_dir), by)
     sides = totals.withColumn("side", F.explode(F.lit(["best", "worst"])))
     merit = F.when(F.col("side") == "best", F.col("revenue")).otherwise(-F.col("revenue"))
@@ -49,7 +61,10 @@ def top_movers(
     year_before: int = 2023,
     year_after: int = 2024,
 ) -> DataFrame:
-    """The ``n`` products whose revenue rose or fell most between two years."""
+    """The ``n`` products whose revenue rose or fell most between two years.
+
+    Gains and losses share one list, and a year without lines counts as 0.
+    """
     sales = Shop.open(spark, data_dir).sales("product_id", "order_date", "revenue")
     before, after = (in_years("order_date", year, year) for year in (year_before, year_after))
     movers = ranking.top_movers(_with_product(sales), "product_id", before, after, n)
@@ -60,26 +75,42 @@ def top_movers(
 def price_volume_bridge(
     spark: SparkSession, data_dir: str, by: Sequence[str] = CATEGORY
 ) -> DataFrame:
-    """Each group's yearly revenue change, explained by volume, price and the product range."""
+    """Each group's yearly revenue change, explained by volume, price and the product range.
+
+    The three effects add up to the change from ``revenue_before`` to ``revenue_after``. Only whole
+    years are compared.
+    """
     shop = Shop.open(spark, data_dir)
     yearly = shop.totals(["product_id", *by, "order_year"], ["revenue", "units"])
     return year_on_year.price_volume_bridge(yearly, by, shop.coverage)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """The product pairs that share orders, with confidence and lift, for cross-selling."""
+    """The product pairs that share orders, with confidence and lift, for cross-selling.
+
+    Confidence is the part of one product's orders that hold the other. A ``lift`` above 1 means
+    that they meet more often than chance would have it.
+    """
     return bought_together(Shop.open(spark, data_dir).sales("order_id", "product_id"), min_orders)
 
 
 def classify_demand(spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT) -> DataFrame:
-    """Monthly demand classed by how rare and how uneven it is, to choose a way to forecast it."""
+    """Monthly demand classed by how rare and how uneven it is, to choose a way to forecast it.
+
+    Smooth and erratic series suit the trend and season models; intermittent and lumpy ones suit
+    ``forecast_intermittent``.
+    """
     return demand.classify_demand(Shop.open(spark, data_dir).series("units", keys))
 
 
 def discount_elasticity(
     spark: SparkSession, data_dir: str, by: Sequence[str] = CATEGORY
 ) -> DataFrame:
-    """How strongly the quantity on a line goes with its discount, comparing like with like."""
+    """How strongly the quantity on a line goes with its discount, comparing like with like.
+
+    An ``elasticity`` of -1 means 1% more units on a line for each 1% off the price. It says nothing
+    about the number of orders.
+    """
     sales = Shop.open(spark, data_dir).sales("product_id", *by, "quantity", "discount")
     return demand.discount_elasticity(sales, by)
 
@@ -87,7 +118,10 @@ def discount_elasticity(
 def product_life_cycle(
     spark: SparkSession, data_dir: str, by: Sequence[str] = CATEGORY
 ) -> DataFrame:
-    """The units that a product sells in each month of its life, to plan launches and clearances."""
+    """The units that a product sells in each month of its life, to plan launches and clearances.
+
+    Products without a launch date, and sales before the launch month, are left out.
+    """
     shop = Shop.open(spark, data_dir)
     sold = shop.sales(*by, "launch_date", "units", period=MONTH.start("order_date"))
     catalog = shop.table("products", *by, "launch_date")

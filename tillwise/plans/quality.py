@@ -24,7 +24,11 @@ _LINKS = (
 def validate_rows(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = TRADING_YEARS
 ) -> DataFrame:
-    """Every order line with the names of the rules that it fails."""
+    """Every order line with the names of the rules that it fails.
+
+    No line is dropped, so that callers can decide which failures they can live with. A rule that
+    meets a null counts as failed.
+    """
     columns = "order_id", "product_id", "order_date", "ship_date", "quantity", "gross", "discount"
     rules = {
         "date_in_range": in_years("order_date", *years),
@@ -38,13 +42,20 @@ def validate_rows(
 
 
 def profile_columns(spark: SparkSession, data_dir: str, table: str = "order_lines") -> DataFrame:
-    """The nulls, distinct values and numeric range of every column of a table."""
+    """The nulls, distinct values and numeric range of every column of a table.
+
+    A first look at a new load: one row per column, with exact counts.
+    """
     rows = read_table(spark, data_dir, table)
     return quality.profile_columns(rows, rows.columns)
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order, product and customer ids that lack a partner, in either direction."""
+    """The order, product and customer ids that lack a partner, in either direction.
+
+    One row per ``check_name`` and ``unmatched_id``, with the number of rows that carry the id. Rows
+    without an id are reported under a null one.
+    """
     shop = Shop.open(spark, data_dir)
     checks = [
         quality.unmatched_ids(shop.sales(key), shop.table(table, key), key, check, reverse)
@@ -56,7 +67,11 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_order_totals(
     spark: SparkSession, data_dir: str, tolerance: float = 0.01
 ) -> DataFrame:
-    """The orders whose charged total disagrees with their lines, or that lack a part."""
+    """The orders whose charged total disagrees with their lines, or that lack a part.
+
+    One row per order with a ``problem``: no_header, no_lines, no_total or mismatch. ``difference``
+    is what was charged beyond the lines and the delivery fee.
+    """
     shop = Shop.open(spark, data_dir)
     summed = shop.totals(["order_id"], ["lines", "revenue"])
     headers = shop.table("order_headers", "order_id", "order_total", "delivery_fee")

@@ -34,7 +34,8 @@ _DERIVED: dict[str, tuple[Callable[[], Column], Sequence[str]]] = {
     "ship_days": (lambda: F.datediff("ship_date", "order_date"), ["ship_date", "order_date"]),
 }
 
-# Columns that are looked up: by join key, the table and what it offers. Accounts lead on to states.
+# Columns that are looked up: by join key, the table and what it offers, largest table first.
+# Accounts lead on to states.
 _TERRITORY = ("state_name", "region_name")
 _DIMENSIONS = {
     "order_id": ("order_headers", ("sales_channel",)),
@@ -96,7 +97,10 @@ class Shop:
 
     def sales(self, *names: str, **computed: Column) -> DataFrame:
         """One row per line, with the named columns and some computed from its stored columns."""
-        joins = self._joins(names)
+        needed = self._joins(names)
+        # Joins that filter go first, smallest table first, so that fewer lines reach the others.
+        filters = [join for join in reversed(needed) if join.how == "inner"]
+        joins = filters + [join for join in needed if join.how == "left"]
         rows = self._look_up(self._own_columns(names, joins, computed), joins)
         return rows.select(*names, *computed)
 

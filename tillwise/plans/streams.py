@@ -33,7 +33,10 @@ def stream_daily_sales(
     by: Sequence[str] = CATEGORY,
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Daily totals, kept current from arriving order lines however late they come."""
+    """Daily totals, kept current from arriving order lines however late they come.
+
+    Returns the stored ``totals``: one row per order date and group.
+    """
     output_dir = output_dir or fresh_folder(spark, "daily-sales")
     history = _history(spark, data_dir, output_dir, "order_lines")
     for (lines,) in replay(history, "loaded_at", deliveries):
@@ -49,7 +52,11 @@ def stream_sales_alerts(
     by: Sequence[str] = CATEGORY,
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Unusual sales days, raised as lines arrive and withdrawn when late lines make them untrue."""
+    """Unusual sales days, raised as lines arrive and withdrawn when late lines make them untrue.
+
+    Returns the stored ``alerts``: the days over three standard deviations from the mean of the four
+    weeks before.
+    """
     output_dir = output_dir or fresh_folder(spark, "sales-alerts")
     history = _history(spark, data_dir, output_dir, "order_lines")
     for (lines,) in replay(history, "loaded_at", deliveries):
@@ -61,7 +68,11 @@ def stream_sales_alerts(
 def stream_curate_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Arriving seller records, each stored exactly once as curated or quarantined."""
+    """Arriving seller records, each stored exactly once as curated or quarantined.
+
+    Returns the stored records with their ``failed_rules`` and ``destination``. All revisions of an
+    order are kept.
+    """
     output_dir = output_dir or fresh_folder(spark, "curation")
     history = _history(spark, data_dir, output_dir, "order_extracts")
     for (records,) in replay(history, "received_at", deliveries):
@@ -73,7 +84,11 @@ def stream_curate_extracts(
 def stream_match_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Arriving order lines, each with its header if that was loaded within a day of it."""
+    """Arriving order lines, each with its header if that was loaded within a day of it.
+
+    Returns the stored ``matches``: one row per line. Unmatched lines point to headers that the
+    checkout lost or delayed.
+    """
     output_dir = output_dir or fresh_folder(spark, "order-matching")
     history = _history(spark, data_dir, output_dir, "order_lines", "order_headers")
     for lines, headers in replay(history, "loaded_at", deliveries):

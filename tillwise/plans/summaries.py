@@ -26,7 +26,11 @@ def filter_sales(
     categories: Sequence[str] = ("Phones", "Home & Kitchen", "Décor"),
     regions: Sequence[str] = ("South", "West"),
 ) -> DataFrame:
-    """The lines from ``start`` to before ``end`` in the chosen categories and regions."""
+    """The lines from ``start`` to before ``end`` in the chosen categories and regions.
+
+    This is the drill-down behind a dashboard's filters. Labels must match exactly, and an unknown
+    product or region matches nothing.
+    """
     members = {"category": categories, "region_name": regions}
     ids = "order_id", "order_date", "customer_id", "product_id"
     chosen = Shop.open(spark, data_dir).sliced(start, end, members)
@@ -36,7 +40,10 @@ def filter_sales(
 def add_calendar(
     spark: SparkSession, data_dir: str, fiscal_start_month: int = FISCAL_START_MONTH
 ) -> DataFrame:
-    """Every order line with the calendar and fiscal attributes of its order date."""
+    """Every order line with the calendar and fiscal attributes of its order date.
+
+    Weeks and weekdays follow ISO 8601, and a fiscal year is named by the year in which it starts.
+    """
     lines = Shop.open(spark, data_dir).sales("order_id", "product_id", "order_date")
     return slicing.add_calendar(lines, "order_date", fiscal_start_month)
 
@@ -47,7 +54,11 @@ def sales_by_period(
     grains: Sequence[str] = tuple(GRAINS),
     by: Sequence[str] = CATEGORY,
 ) -> DataFrame:
-    """Revenue, units, orders and customers by day, week, month, quarter and year."""
+    """Revenue, units, orders and customers by day, week, month, quarter and year.
+
+    One row per ``grain``, ``period`` and group with sales. ``is_complete`` is false for a period
+    that the data covers only in part.
+    """
     shop = Shop.open(spark, data_dir)
     sales = shop.sales("order_date", *by, *HEADLINE_INPUTS)
     return summaries.sales_by_period(sales, [GRAINS[name] for name in grains], shop.coverage, by)
@@ -59,7 +70,11 @@ def sales_rollup(
     hierarchy: Sequence[str] = ("category", "brand", "product_id"),
     mode: str = "rollup",
 ) -> DataFrame:
-    """Revenue and units down a hierarchy, with a subtotal at every step."""
+    """Revenue and units down a hierarchy, with a subtotal at every step.
+
+    ``level`` has a bit for each column that is totalled away, which tells a subtotal from a missing
+    label.
+    """
     finest = Shop.open(spark, data_dir).totals(hierarchy, ["revenue", "units"])
     return summaries.sales_rollup(finest, hierarchy, mode)
 
@@ -67,14 +82,20 @@ def sales_rollup(
 def kpi_summary(
     spark: SparkSession, data_dir: str, by: Sequence[str] = ("segment", "sales_channel")
 ) -> DataFrame:
-    """Exact headline figures per group, with the revenue per order and per customer."""
+    """Exact headline figures per group, with the revenue per order and per customer.
+
+    Guests bring revenue and orders but do not count as customers.
+    """
     return summaries.kpi_summary(Shop.open(spark, data_dir).sales(*by, *HEADLINE_INPUTS), by)
 
 
 def kpi_summary_approx(
     spark: SparkSession, data_dir: str, by: Sequence[str] = ("order_year", "state_name")
 ) -> DataFrame:
-    """Headline figures per group, with the orders and customers estimated to about 1%."""
+    """Headline figures per group, with the orders and customers estimated to about 1%.
+
+    Revenue and units stay exact. Use it where counting distinct ids would cost too much.
+    """
     sales = Shop.open(spark, data_dir).sales(*by, *HEADLINE_INPUTS)
     return summaries.kpi_summary(sales, by, approx=True)
 
@@ -102,7 +123,10 @@ def discount_bands(
     edges: Sequence[float] = DISCOUNT_EDGES,
     by: Sequence[str] = CATEGORY,
 ) -> DataFrame:
-    """Quantity, revenue and discount given per discount band. It describes and claims no cause."""
+    """Quantity, revenue and discount given per discount band. It describes and claims no cause.
+
+    ``band`` counts the edges at or below a line's discount, so band 0 holds the negative ones.
+    """
     totals = Shop.open(spark, data_dir).totals(
         [*by, "band"],
         ["lines", "units", "with_quantity", "revenue", "discount_given"],

@@ -44,14 +44,22 @@ def category_growth_report(
 
 
 def fill_gaps(spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT) -> DataFrame:
-    """Monthly revenue with its gaps filled three ways: by null, by 0 and by the last value."""
+    """Monthly revenue with its gaps filled three ways: by null, by 0 and by the last value.
+
+    One row per key and month of the whole date range, also before the key's first sale. A month
+    whose lines sum to 0 is no gap.
+    """
     series = Shop.open(spark, data_dir).series("revenue", keys, partial=True)
     rows = series.fill_gaps(y_null=("y", "null"), y_zero=("y", "zero"), y_last=("y", "last"))
     return rows.select("*", series.is_complete)
 
 
 def period_growth(spark: SparkSession, data_dir: str, keys: Sequence[str] = BRAND) -> DataFrame:
-    """The change of monthly revenue against the month before and against a year before."""
+    """The change of monthly revenue against the month before and against a year before.
+
+    One row per key and month. A change is an amount, and a growth is that change as a fraction of
+    the earlier value.
+    """
     series = Shop.open(spark, data_dir).series("revenue", keys, partial=True)
     growth = trends.period_growth(series, {"mom": 1, "yoy": 12})
     return growth.drop("t").select("*", series.is_complete)
@@ -60,7 +68,10 @@ def period_growth(spark: SparkSession, data_dir: str, keys: Sequence[str] = BRAN
 def moving_stats(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = CATEGORY, days: int = 28
 ) -> DataFrame:
-    """Daily revenue with its trailing mean and standard deviation."""
+    """Daily revenue with its trailing mean and standard deviation.
+
+    Whole weeks in the window even out the weekdays. Both are null until the window is full.
+    """
     series = Shop.open(spark, data_dir).series("revenue", keys, DAY)
     return trends.moving_stats(series, days).drop("t")
 
@@ -68,7 +79,10 @@ def moving_stats(
 def running_total(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = ("state_id",)
 ) -> DataFrame:
-    """Daily revenue summed up since the start, since New Year and since the quarter began."""
+    """Daily revenue summed up since the start, since New Year and since the quarter began.
+
+    One row per key and day, days without sales included, for progress against a target.
+    """
     series = Shop.open(spark, data_dir).series("revenue", keys, DAY)
     restarts = {"total_to_date": None, "year_to_date": YEAR, "quarter_to_date": QUARTER}
     return trends.running_totals(series, restarts).drop("t")
@@ -80,20 +94,29 @@ def fiscal_year_to_date(
     keys: Sequence[str] = ("category", "region_name"),
     fiscal_start_month: int = FISCAL_START_MONTH,
 ) -> DataFrame:
-    """Fiscal year-to-date revenue at each month's end, against the same stretch a year before."""
+    """Fiscal year-to-date revenue at each month's end, against the same stretch a year before.
+
+    Only whole months are reported, and a fiscal year that began before the data has no total.
+    """
     series = Shop.open(spark, data_dir).series("revenue", keys)
     totals = trends.fiscal_year_to_date(series, fiscal_start_month).drop("t", "y")
     return totals.withColumnsRenamed({"ytd": "ytd_revenue", "prior_ytd": "prior_ytd_revenue"})
 
 
 def share_of_total(spark: SparkSession, data_dir: str, keys: Sequence[str] = BRAND) -> DataFrame:
-    """Each key's share of quarterly revenue, and how that share moved."""
+    """Each key's share of quarterly revenue, and how that share moved.
+
+    A rising share shows a key that outgrows the shop, whatever the season does to both.
+    """
     series = Shop.open(spark, data_dir).series("revenue", keys, QUARTER, partial=True)
     return trends.share_of_total(series).drop("t", "total").select("*", series.is_complete)
 
 
 def payment_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment method's share of the year's orders, after cleaning how it was typed."""
+    """Each payment method's share of the year's orders, after cleaning how it was typed.
+
+    One row per method and UTC year, with 0 orders for a year in which the method was not used.
+    """
     headers = read_table(spark, data_dir, "order_headers", ["placed_at", "payment_raw"])
     aliases = read_all_columns(spark, data_dir, "label_aliases")
     # Counting comes first, so that each spelling is cleaned once a year instead of once per order.
@@ -112,31 +135,48 @@ def payment_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_trend(spark: SparkSession, data_dir: str, keys: Sequence[str] = PRODUCT) -> DataFrame:
-    """The least-squares line through each key's monthly revenue."""
+    """The least-squares line through each key's monthly revenue.
+
+    ``slope`` is the change per month, ``intercept`` the line's value in the first whole month and
+    ``r2`` the part of the variation that it explains.
+    """
     series = Shop.open(spark, data_dir).series("revenue", keys)
     return trends.linear_trend(series).withColumnRenamed("periods", "months")
 
 
 def robust_trend(spark: SparkSession, data_dir: str, keys: Sequence[str] = BRAND) -> DataFrame:
-    """A line through each key's monthly revenue that spikes and mistyped amounts barely move."""
+    """A line through each key's monthly revenue that spikes and mistyped amounts barely move.
+
+    It minimizes absolute instead of squared errors; ``abs_error`` is their sum.
+    """
     series = Shop.open(spark, data_dir).series("revenue", keys)
     return trends.robust_trend(series).withColumnRenamed("periods", "months")
 
 
 def compound_growth(spark: SparkSession, data_dir: str, keys: Sequence[str] = BRAND) -> DataFrame:
-    """The compound annual growth of revenue from the first to the last complete year."""
+    """The compound annual growth of revenue from the first to the last complete year.
+
+    ``cagr`` is a fraction, and is null for a key without positive revenue in both years.
+    """
     growth = trends.compound_growth(Shop.open(spark, data_dir).series("revenue", keys, YEAR))
     return growth.withColumnsRenamed({"first_value": "first_revenue", "last_value": "last_revenue"})
 
 
 def seasonal_index(spark: SparkSession, data_dir: str, keys: Sequence[str] = BRAND) -> DataFrame:
-    """How far the units of each calendar month lie above or below the usual."""
+    """How far the units of each calendar month lie above or below the usual.
+
+    An index of 1.2 is a month 20% above the key's average month. No trend is taken out first.
+    """
     series = Shop.open(spark, data_dir).series("units", keys)
     return trends.seasonal_index(series).withColumnRenamed("position", "month_of_year")
 
 
 def decompose(spark: SparkSession, data_dir: str, keys: Sequence[str] = BRAND) -> DataFrame:
-    """Monthly units split into trend, seasonal part and residual."""
+    """Monthly units split into trend, seasonal part and residual.
+
+    The three add up to ``y``. The trend is a centred yearly average, so the first and last six
+    months have none.
+    """
     return trends.decompose(Shop.open(spark, data_dir).series("units", keys)).drop("t")
 
 
@@ -147,13 +187,20 @@ def detect_anomalies(
     weeks: int = 12,
     threshold: float = 3.0,
 ) -> DataFrame:
-    """Weekly revenue, flagged where it departs sharply from the weeks before."""
+    """Weekly revenue, flagged where it departs sharply from the weeks before.
+
+    ``z`` is the distance from the baseline's mean in its standard deviations. Only whole weeks from
+    Monday to Sunday are judged.
+    """
     series = Shop.open(spark, data_dir).series("revenue", keys, WEEK)
     return trends.detect_anomalies(series, weeks, threshold).drop("t")
 
 
 def tag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line with the promotion that ran on its order date."""
+    """Every order line with the promotion that ran on its order date.
+
+    Where promotions overlap, the one that started last wins, so no line is counted twice.
+    """
     shop = Shop.open(spark, data_dir)
     sales = shop.sales("order_id", "product_id", "order_date", "revenue")
     ranges = read_all_columns(spark, data_dir, "promotions")
@@ -163,7 +210,11 @@ def tag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_lift(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = CATEGORY, lookback_days: int = 28
 ) -> DataFrame:
-    """Daily revenue during each promotion against the ordinary days just before it."""
+    """Daily revenue during each promotion against the ordinary days just before it.
+
+    A ``lift`` of 1.5 is half as much again as the baseline. Days of other promotions are kept out
+    of the baseline.
+    """
     daily = Shop.open(spark, data_dir).series("revenue", keys, DAY)
     ranges = read_all_columns(spark, data_dir, "promotions")
     return promotions.promotion_lift(daily, ranges, lookback_days)

@@ -39,7 +39,10 @@ def merge_order_revisions(
     output_dir: str | None = None,
     first_load_before: datetime = datetime(2023, 11, 15, tzinfo=UTC),
 ) -> DataFrame:
-    """Store a first load of the seller feed, then merge in all later records."""
+    """Store a first load of the seller feed, then merge in all later records.
+
+    Returns the stored ``orders``, one row each with its newest revision; see ``merge_records``.
+    """
     output_dir = output_dir or fresh_folder(spark, "orders")
     records = read_all_columns(spark, data_dir, "order_extracts")
     is_first = F.col("received_at") < first_load_before
@@ -66,7 +69,11 @@ def refresh_monthly_sales(
     output_dir: str | None = None,
     first_load_before: datetime = datetime(2024, 11, 5, tzinfo=UTC),
 ) -> DataFrame:
-    """Store a first monthly summary, then rewrite only the months that later loads touch."""
+    """Store a first monthly summary, then rewrite only the months that later loads touch.
+
+    Returns the stored ``summary`` per month and category; ``was_refreshed`` marks the rewritten
+    months.
+    """
     output_dir = output_dir or fresh_folder(spark, "monthly-sales")
     shop = Shop.open(spark, data_dir)
     refresh_summary(shop, output_dir, first_load_before)

@@ -1,5 +1,6 @@
 """Parquet output that can be written again without doubling or losing rows."""
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,6 +13,8 @@ from tillwise.frames import no_rows
 from tillwise.sources import folders
 from tillwise.sources.folders import StagingFolder
 
+_log = logging.getLogger(__name__)
+
 PartitionValue = int | date | None
 
 # The name that Spark gives the partition of null values.
@@ -62,6 +65,7 @@ class UpdatableTable:
 
     def rewrite(self, partitions: Collection[PartitionValue], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``partitions``; one that gets no rows is left empty."""
+        _log.info("rewriting %d partitions of %s", len(partitions), self.path)
         staging = StagingFolder(self.spark, self._rewrites)
         rows.write.partitionBy(self.partition_by).parquet(f"{staging.path}/rows")
         filled = folders.names_in(self.spark, f"{staging.path}/rows")
@@ -78,6 +82,7 @@ class UpdatableTable:
         names = folders.names_in(self.spark, self._rewrites)
         for name in names:
             if name + StagingFolder.READY_SUFFIX in names and f"{name}.done" not in names:
+                _log.warning("finishing an interrupted rewrite of %s", self.path)
                 self._publish(f"{self._rewrites}/{name}")
                 folders.mark(self.spark, f"{self._rewrites}/{name}.done")
 

@@ -26,12 +26,13 @@ FIELDS = ("order_id", "revision", "date_raw", "amount_raw", "priority_raw", "not
 CORRUPT = "corrupt_record"
 
 # Quotes are escaped by doubling. Column pruning is off because the parser only notices a wrong
-# number of fields when it reads all of them.
+# number of fields when it reads all of them. A line with over maxColumns fields fails the job.
 _CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "escape": '"',
     "columnPruning": "false",
+    "maxColumns": "1000000",
 }
 
 # A monotonically increasing id counts the rows of each partition in its lower 33 bits.
