@@ -57,6 +57,13 @@ def test_a_rerun_takes_in_only_the_lines_that_arrived_since(spark, shop_of, tmp_
     assert_matches_sql(totals, grown, streams_sql.DAILY_TOTALS)
 
 
+def test_the_state_stays_in_few_partitions(spark, young_shop, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "500")
+    streams.stream_sales_alerts(spark, young_shop, tmp_path, deliveries=1)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == SalesAlerts.partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_copies_are_stored_once_however_late_they_come(spark, odd_shop, tmp_path):
     feed = Feed(spark, "order_extracts", f"{tmp_path}/in", files_per_batch=1)
     records = read_table(spark, odd_shop, "order_extracts").coalesce(1)

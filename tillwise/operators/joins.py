@@ -75,6 +75,9 @@ def lookup(
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
+    if facts.isStreaming:
+        # A stream may run with few shuffle partitions to suit its state. The join needs them all.
+        salted = [side.repartition(salts, *keys, "_salt") for side in salted]
     return join(*salted, [*keys, "_salt"], how).drop("_salt")
 
 

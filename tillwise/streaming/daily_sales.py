@@ -1,7 +1,8 @@
 """Daily totals and alerts from a stream of sales.
 
 There is no watermark, because a line counts towards its order date however late it comes. The
-state is still small: one row per day and group, whatever the number of lines.
+state is still small: one row per day and group, whatever the number of lines. A few ``partitions``
+hold it; ask for more before the first start if there are very many groups.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from tillwise.operators.incremental import upsert
 from tillwise.operators.series import Series
 from tillwise.operators.trends import detect_anomalies
 from tillwise.sources.sinks import UpdatableTable, read_stored, write_table
-from tillwise.streaming.runner import start_job
+from tillwise.streaming.runner import start_job, state_partitions
 from tillwise.workspace import staged
 
 _ALERT_FIELDS = (
@@ -33,10 +34,12 @@ class DailyTotals:
     sales: DataFrame
     by: Sequence[str]
     folder: str
+    partitions: int = 4
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Upsert the totals that each batch changes."""
-        return start_job(self._totals(), self._store, self.folder, "update", every)
+        with state_partitions(self.sales.sparkSession, self.partitions):
+            return start_job(self._totals(), self._store, self.folder, "update", every)
 
     def stored(self) -> DataFrame:
         """The totals as of the last finished batch."""
@@ -73,12 +76,14 @@ class SalesAlerts:
     folder: str
     days: int = 28
     threshold: float = 3.0
+    partitions: int = 4
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Replace the stored alerts after each batch."""
         period = F.col("order_date").alias("period")
         daily = self.sales.groupBy(*self.by, period).agg(F.sum("revenue").alias("y"))
-        return start_job(daily, self._store, self.folder, "complete", every)
+        with state_partitions(self.sales.sparkSession, self.partitions):
+            return start_job(daily, self._store, self.folder, "complete", every)
 
     def stored(self) -> DataFrame:
         """The alerts as of the last finished batch."""

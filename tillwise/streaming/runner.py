@@ -1,10 +1,15 @@
 """Starting a streaming job."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_setting_lock = threading.Lock()
+
 
 def start_job(
     stream: DataFrame,
@@ -26,3 +31,20 @@ def start_job(
         .foreachBatch(store)
         .start()
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that is started in this block ``count`` state partitions.
+
+    Spark would keep one per shuffle partition and commit them all in every batch, which for a small
+    state costs far more than the batch. A stream copies the settings as it starts, so the session
+    gets its own value back at once.
+    """
+    with _setting_lock:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
