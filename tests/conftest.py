@@ -6,6 +6,7 @@ import pytest
 from tests.helpers import AS_IF_LARGE
 from tests.shops import monthly_tables, odd_tables, write_shop
 from tillwise.session import build_session
+from tillwise.workspace import discard_scratch
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +22,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("tillwise tests", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    discard_scratch()
 
 
 @pytest.fixture

@@ -16,6 +16,10 @@ from tillwise.operators.series import Series
 from tillwise.plans import shop_sql
 from tillwise.sources.tables import SCHEMAS
 
+# Three years of quarters: a straight line plus a repeating pattern.
+SEASON = (-3, 1, 4, -2)
+LINE_WITH_SEASON = [100 + 10 * t + SEASON[t % 4] for t in range(12)]
+
 # Settings that make small tables take the paths of large ones: no broadcasts, many partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

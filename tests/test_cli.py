@@ -1,7 +1,7 @@
 import pytest
 
 from tests.helpers import bag
-from tillwise import cli
+from tillwise import cli, workspace
 
 
 def test_help_lists_every_job(capsys):
@@ -31,3 +31,12 @@ def test_a_publishing_job_writes_its_own_tables(spark, small_shop, tmp_path):
 def test_without_an_output_folder_the_result_is_shown(spark, small_shop, capsys):
     cli.main(["top_movers", small_shop, "--n", "3"])
     assert "revenue_change" in capsys.readouterr().out
+
+
+def test_a_run_removes_its_own_scratch_and_nothing_else(spark, small_shop, tmp_path, monkeypatch):
+    foreign = tmp_path / "shared/stage-of-another-run"
+    foreign.mkdir(parents=True)
+    monkeypatch.setattr(workspace, "shared_folder", lambda session: str(foreign.parent))
+    cli.main(["abc_classes", small_shop, "--output-dir", f"{tmp_path}/out"])
+    assert list(foreign.parent.iterdir()) == [foreign]
+    assert spark.read.parquet(f"{tmp_path}/out/abc_classes").count() > 0

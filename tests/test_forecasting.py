@@ -4,8 +4,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.helpers import bag, brand_histories, column, series_of
-from tests.test_trends import LINE_WITH_SEASON
+from tests.helpers import LINE_WITH_SEASON, bag, brand_histories, column, series_of
 from tillwise.functions.calendar import DAY, QUARTER
 from tillwise.functions.fitting import daily_regression, holt_winters
 from tillwise.functions.forecasters import demand_rate, naive, seasonal_naive, trend_seasonal

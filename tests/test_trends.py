@@ -5,16 +5,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.helpers import bag, brand_histories, column, series_of
+from tests.helpers import LINE_WITH_SEASON, SEASON, bag, brand_histories, column, series_of
 from tests.shops import line
 from tillwise.functions.calendar import QUARTER, YEAR
 from tillwise.operators import trends
 from tillwise.plans import forecasts
 from tillwise.plans import trends as jobs
 
-SEASON = (-3, 1, 4, -2)
-LINE_WITH_SEASON = [100 + 10 * t + SEASON[t % 4] for t in range(12)]
-
 
 def test_gaps_are_filled_three_ways(spark):
     series = series_of(spark, {None: [None, 100, None, 0, None]})

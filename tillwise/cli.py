@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tillwise import plans
 from tillwise.session import build_session
 from tillwise.sources.sinks import write_table
+from tillwise.workspace import discard_scratch
 
 Job = Callable[..., DataFrame]
 
@@ -39,12 +40,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_build_parser(jobs).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
     job, spark = jobs[name], build_session(f"tillwise {name}")
-    if output_dir is None:
-        job(spark, **options).show(truncate=False)
-    elif "output_dir" in _parameters(job):
-        job(spark, output_dir=output_dir, **options)
-    else:
-        write_table(job(spark, **options), f"{output_dir}/{name}")
+    try:
+        if output_dir is None:
+            job(spark, **options).show(truncate=False)
+        elif "output_dir" in _parameters(job):
+            job(spark, output_dir=output_dir, **options)
+        else:
+            write_table(job(spark, **options), f"{output_dir}/{name}")
+    finally:
+        discard_scratch()
 
 
 def _parameters(job: Job) -> Mapping[str, inspect.Parameter]:

@@ -84,7 +84,8 @@ def preprocess_extracts(
     raw, is_corrupt = read_raw_csv(spark, data_dir, uploads_dir), F.col(uploads.CORRUPT).isNotNull()
     records = clean_records(raw.where(~is_corrupt), aliases, years)
 
-    sinks.write_table(raw.where(is_corrupt), f"{output_dir}/quarantine")
+    malformed = raw.where(is_corrupt).select("file_name", uploads.CORRUPT)
+    sinks.write_table(malformed, f"{output_dir}/quarantine")
     sinks.write_table(records.where(~F.col("is_valid")).drop("is_valid"), f"{output_dir}/rejects")
     valid = records.where("is_valid").drop("is_valid", "failed_rules")
     by_year = valid.withColumn("order_year", F.year("order_date"))

@@ -58,6 +58,8 @@ class Shop:
     A column name may be a stored column of the lines, a derived one such as ``revenue``, or an
     attribute of the line's header, customer or product. Only the tables that are needed are read
     and checked. A line with an unknown partner stays, with null attributes.
+
+    ``lines`` may be a stream. Hot join keys are then looked for in the stored lines ``keys_like``.
     """
 
     folder: str
@@ -77,7 +79,11 @@ class Shop:
         """Only the lines from ``start`` to before ``end`` whose columns have the allowed values."""
         members = members or {}
         own = {name: allowed for name, allowed in members.items() if name not in _ATTRIBUTES}
-        looked_up = {name: allowed for name, allowed in members.items() if name in _ATTRIBUTES}
+        looked_up = {
+            name: [value for value in allowed if value in self.members.get(name, allowed)]
+            for name, allowed in members.items()
+            if name in _ATTRIBUTES
+        }
         derived = {name: _DERIVED[name][0]() for name in own if name in _DERIVED}
         lines = filter_sales(self.lines.withColumns(derived), start, end, own)
         return replace(self, lines=lines, members={**self.members, **looked_up})

@@ -28,12 +28,11 @@ def category_growth_report(
     ``is_complete`` warns of a year that the sales cover only in part, which looks like a slump.
     """
     shop = Shop.open(spark, data_dir).confirmed().sliced(start, end, members)
-    day = F.col("order_date")
     # The first and last day ride along with the sums, so that the joins run only once.
-    merges = {"revenue": F.sum, "order_date": F.min, "last_day": F.max}
-    totals = shop.totals(["category", "period"], merges, period=YEAR.start(day), last_day=day)
+    day, merges = F.col("order_date"), {"revenue": F.sum, "first": F.min, "last": F.max}
+    totals = shop.totals([*CATEGORY, "period"], merges, period=YEAR.start(day), first=day, last=day)
     yearly = materialize(totals.withColumnRenamed("revenue", "y"))
-    series = Series(yearly, CATEGORY, Coverage.of(yearly, "order_date", "last_day").touched(YEAR))
+    series = Series(yearly, CATEGORY, Coverage.of(yearly, "first", "last").touched(YEAR))
     return trends.period_growth(series, {"yoy": 1}).select(
         F.year("period").alias("order_year"),
         "category",

@@ -41,9 +41,9 @@ class StagingFolder:
 
     READY_SUFFIX = ".ready"
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, purpose: str = "stage"):
         self._spark = spark
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
     def mark_ready(self) -> None:
         """Record that everything is staged."""

@@ -1,7 +1,6 @@
 """Intermediate results, kept in storage that outlives any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.sources.folders import StagingFolder
 from tillwise.sources.sinks import write_table
 
+_fresh_folders: list[StagingFolder] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -30,7 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = StagingFolder(spark, shared_folder(spark), purpose)
+    _fresh_folders.append(folder)
+    return folder.path
+
+
+def discard_scratch() -> None:
+    """Remove the fresh folders that this process made, once no DataFrame needs them any more."""
+    while _fresh_folders:
+        _fresh_folders.pop().discard()
 
 
 def materialize(df: DataFrame) -> DataFrame:
