@@ -11,7 +11,7 @@ from tillwise.operators.baskets import bought_together
 FIELDS = "order_id bigint, product_id bigint"
 
 
-@pytest.mark.parametrize("min_orders, bulk_size", [(3, 4), (2, 1), (1, 6)])
+@pytest.mark.parametrize("min_orders, bulk_size", [(3, 4), (3, 8), (2, 1), (1, 6)])
 def test_bulk_orders_count_as_if_they_had_been_paired_in_full(spark, min_orders, bulk_size):
     rng = random.Random(min_orders)
     baskets = [rng.sample(range(40), rng.choice((1, 2, 3, 4, 9, 9, 25))) for _ in range(50)]

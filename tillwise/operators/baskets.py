@@ -24,19 +24,27 @@ def bought_together(sales: DataFrame, min_orders: int = 3, bulk_size: int = 256)
     """Every pair ``product_a < product_b`` in at least ``min_orders`` orders, with its strength.
 
     Returns ``orders_both``, each product's own ``orders_a`` and ``orders_b``, the confidence in
-    each direction and the ``lift``. ``bulk_size`` divides the work and never changes the result.
+    each direction and the ``lift``. Orders of over ``bulk_size`` lines are bulk orders; the
+    limit divides the work and never changes the result.
     """
-    items = stage(sales.select(*_ITEM).dropna().distinct())
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    is_bulk = F.col("size") > bulk_size
-    baskets, bulk_baskets = sizes.agg(F.count("*"), F.count_if(is_bulk)).first()
-    if bulk_baskets:
-        pairs = _count_with_bulk(items, stage(sizes.where(is_bulk)), min_orders, bulk_size)
+    lines = sales.select(*_ITEM).dropna()
+    bulk_orders = stage(lines.groupBy("order_id").count().where(F.col("count") > bulk_size))
+    ordinary = lookup(lines, bulk_orders, ["order_id"], "left_anti").groupBy("order_id")
+    baskets = stage(ordinary.agg(F.sort_array(F.collect_set("product_id")).alias("products")))
+    items, pairs = baskets.select(F.explode("products").alias("product_id")), _pair_up(baskets)
+    bulk_count = bulk_orders.count()
+    if bulk_count:
+        bulk = stage(lookup(lines, bulk_orders, ["order_id"], "left_semi").distinct())
+        items = items.union(bulk.select("product_id"))
+        counts = _count_with_bulk(pairs, bulk, min_orders, bulk_size)
     else:
-        pairs = _count(_pair_small_baskets(items))
+        counts = _count(pairs)
+    frequent = stage(counts.where(F.col("orders_both") >= min_orders))
+    return _with_strength(frequent, items, baskets.count() + bulk_count)
 
-    scored = frequent = stage(pairs.where(F.col("orders_both") >= min_orders))
-    popularity = stage(items.groupBy("product_id").count())
+
+def _with_strength(frequent: DataFrame, items: DataFrame, baskets: int) -> DataFrame:
+    scored, popularity = frequent, stage(items.groupBy("product_id").count())
     for product, orders in zip(_PAIR, ("orders_a", "orders_b")):
         scored = lookup(scored, popularity.toDF(product, orders), [product], keys_like=frequent)
     return scored.select(
@@ -54,23 +62,22 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.count("*").alias("orders_both"))
 
 
-def _pair_small_baskets(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("all"))
-    firsts = baskets.select("all", F.posexplode("all").alias("position", "product_a"))
-    later = F.slice("all", F.col("position") + 2, F.size("all"))
+def _pair_up(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.select("products", F.posexplode("products").alias("position", "product_a"))
+    later = F.slice("products", F.col("position") + 2, F.size("products"))
     return firsts.select("product_a", F.explode(later).alias("product_b"))
 
 
 def _count_with_bulk(
-    items: DataFrame, bulk_sizes: DataFrame, min_orders: int, tile_size: int
+    pairs: DataFrame, bulk_items: DataFrame, min_orders: int, tile_size: int
 ) -> DataFrame:
-    """Exact counts for all pairs that can reach ``min_orders``."""
-    small = lookup(items, bulk_sizes, ["order_id"], "left_anti")
-    bulk = stage(lookup(items, bulk_sizes, ["order_id"], "inner"))
+    """Count the ordinary ``pairs`` and the bulk orders, for all that can reach the minimum."""
+    sizes = stage(bulk_items.groupBy("order_id").agg(F.count("*").alias("size")))
+    bulk = lookup(bulk_items, sizes, ["order_id"])
     held_back = top_n(bulk, [F.desc("size"), F.asc("order_id")], min_orders - 1, ["product_id"])
     offered = bulk.join(held_back, _ITEM, "left_anti")
-    met = stage(_count(_pair_small_baskets(small).union(_pair_in_tiles(offered, tile_size))))
-    also_shared = _count(_shared_held_back(met, held_back, bulk))
+    met = stage(_count(pairs.union(_pair_in_tiles(offered, tile_size))))
+    also_shared = _count(_shared_held_back(met, held_back, bulk_items))
     return aggregate(met.union(also_shared), _PAIR, {"orders_both": F.sum})
 
 
@@ -95,4 +102,4 @@ def _shared_held_back(pairs: DataFrame, held_back: DataFrame, bulk: DataFrame) -
     questions = listed.withColumn("order_id", F.explode(F.array_union(held_a, held_b))).select(
         *_PAIR, "order_id", partner.otherwise(F.col("product_a")).alias("product_id")
     )
-    return lookup(questions, bulk.select(*_ITEM), _ITEM, "left_semi")
+    return lookup(questions, bulk, _ITEM, "left_semi")

@@ -74,16 +74,16 @@ def crossed_fence(column: str) -> Column:
 
 
 def _share_of_quantile(level: float) -> Column:
-    """The weight of a row's value in the quantile, or null if it has no part in it."""
+    """The weight of a row's value in the quantile, or null if it has no part in it.
+
+    The weight falls from 1 to 0 with the value's distance from the quantile's position. Positions
+    are counted in steps of the level's last digit, so that every row is judged in whole numbers.
+    """
     exact_level = Decimal(str(level))
     digits = max(-exact_level.as_tuple().exponent, 0)
-    position = (F.col("_count_total") - 1) * exact_level
-    lower = F.floor(position).cast("bigint")
-    fraction = (position - lower).cast(f"decimal({digits + 1},{digits})")
-    first = F.col("_count_before")
-    last = first + F.col("occurrences") - 1
-    return (
-        F.when((first <= lower) & (lower < last), Decimal(1))
-        .when(last == lower, Decimal(1) - fraction)
-        .when(first == lower + 1, fraction)
-    )
+    steps = 10**digits
+    position = (F.col("_count_total") - 1) * int(exact_level * steps)
+    first = F.col("_count_before") * steps
+    last = first + (F.col("occurrences") - 1) * steps
+    nearness = steps - F.greatest(first - position, position - last, F.lit(0))
+    return F.when(nearness > 0, nearness.cast(f"decimal({digits + 1},0)") * (1 / Decimal(steps)))
