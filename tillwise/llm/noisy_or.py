@@ -43,7 +43,7 @@ def probability(hazards: np.ndarray | float) -> np.ndarray:
 def fit_noisy_or(
     bags: Bags, feature_count: int, penalty: float, steps: int
 ) -> tuple[np.ndarray, float, float]:
-    """The weights, bias and leak of the highest likelihood, less ``penalty`` times the weights.
+    """The weights, bias and leak of the highest likelihood, under an elastic net ``penalty``.
 
     Weights are not negative, so that no padding can hide an instance's evidence. The steps follow
     only the gradient's signs (Rprop), which treats rare and common features alike.
@@ -53,7 +53,7 @@ def fit_noisy_or(
     sizes, previous = np.full(len(values), 0.1), np.zeros(len(values))
     for _ in range(steps):
         gradient = _gradient(bags, values[:-2], *values[-2:])
-        gradient[:-2] += penalty
+        gradient[:-2] += penalty * (1 + values[:-2])
         direction = np.sign(gradient)
         turned = direction * previous < 0
         sizes = np.clip(sizes * np.where(turned, 0.5, 1.2), 1e-4, 0.5)

@@ -1,6 +1,6 @@
 """Whole batches of text as NumPy arrays of bytes or hashed words, without a loop over words."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from unicodedata import category
 
@@ -67,18 +67,22 @@ class Words:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def hashes(self, letters: int | None = None) -> np.ndarray:
-        """A 64-bit polynomial hash of each word, or of its stem of so many ``letters``."""
-        ends = self.ends if letters is None else np.minimum(self.ends, self.starts + letters)
-        hashed = np.empty(len(ends), np.uint64)
-        for first in range(0, len(ends), _WORDS_AT_ONCE):
+    def hashes(self) -> np.ndarray:
+        """A 64-bit polynomial hash of each word."""
+        return self.stem_hashes([len(self.characters)])[0]
+
+    def stem_hashes(self, lengths: Sequence[int]) -> np.ndarray:
+        """For each length, a row with the hashes of all words' first letters, up to that many."""
+        hashed = np.empty((len(lengths), len(self.starts)), np.uint64)
+        for first in range(0, len(self.starts), _WORDS_AT_ONCE):
             part = slice(first, first + _WORDS_AT_ONCE)
             origin = self.starts[first]
-            start, end = self.starts[part] - origin, ends[part] - origin
+            start, end = self.starts[part] - origin, self.ends[part] - origin
             powers = np.full(end[-1], _HASH_BASE, np.uint64).cumprod()
             sums = np.zeros(end[-1] + 1, np.uint64)
             np.cumsum(self._folded[origin : origin + end[-1]] * powers, out=sums[1:])
             # Raising every word to the same power, then dividing by it, removes its position.
-            unshift = np.uint64(pow(int(powers[-1]), -1, 2**64))
-            hashed[part] = (sums[end] - sums[start]) * powers[::-1][start] * unshift
+            unshift = powers[::-1][start] * np.uint64(pow(int(powers[-1]), -1, 2**64))
+            stops = np.minimum(end, start + np.array(lengths)[:, None])
+            hashed[:, part] = (sums.take(stops) - sums.take(start)) * unshift
         return hashed.view(np.int64)

@@ -27,9 +27,9 @@ _log = logging.getLogger(__name__)
 VERDICT_SCHEMA = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
 
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？।"]
-_STEM_LETTERS = 5
-# A G statistic that a feature unrelated to the label reaches about once in a thousand times.
-_MIN_EVIDENCE = 10.8
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A G statistic that a feature unrelated to the label reaches about once in 200 times.
+_MIN_EVIDENCE = 7.9
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def train_toxicity(
     max_docs_per_class: int = 15_000,
     max_features: int = 50_000,
     max_occurrences: int = 5_000_000,
-    penalty: float = 0.2,
+    penalty: float = 0.1,
     steps: int = 150,
 ) -> ToxicityModel:
     """Learn sentence scores from documents whose label is 1 (toxic) or 0.
@@ -130,8 +130,13 @@ class _Sentences:
         self.text_of = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
         self.starts = words.starts[bounds[:-1]] - words.origins[self.text_of]
         self.ends = words.ends[bounds[1:] - 1] - words.origins[self.text_of]
-        self.features = np.concatenate([words.hashes(), ~words.hashes(_STEM_LETTERS)])
-        self.holders = np.tile(np.cumsum(opens[:-1]) - 1, 2)
+
+        hashes = words.stem_hashes([len(words.characters), *_STEM_LENGTHS])
+        # A whole word is another feature than the stem that is spelled like it.
+        hashes[0] = ~hashes[0]
+        present = np.flatnonzero(words.ends - words.starts >= np.c_[[0, *_STEM_LENGTHS]])
+        self.features = hashes.take(present)
+        self.holders = np.tile(np.cumsum(opens[:-1]) - 1, len(hashes)).take(present)
 
     def known_features(self, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence's number and a feature's place in the vocabulary."""
