@@ -56,6 +56,11 @@ def medium_shop():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_shop():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory):
     """Six years of nulls, copies, ties and hot keys, beginning and ending in mid-month."""
