@@ -21,6 +21,9 @@ from tillwise.llm.suffix_dedup import remove_repeats
 from tillwise.llm.toxicity import ToxicityModel, train_toxicity
 from tillwise.sources.tables import read_table
 
+# A site uses dozens of templates, so each footer or advert is on only a small share of its pages.
+BOILERPLATE_RATIO = 0.01
+BOILERPLATE_MIN_PAGES = 5
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 TOXICITY_THRESHOLD = 0.5
@@ -72,9 +75,10 @@ def audit_chat_examples(turns: DataFrame) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible text of every page, without the lines on over half of its host's pages."""
+    """The visible text of every page, without the lines that its host repeats on too many pages."""
     pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
-    return remove_boilerplate(pages.select("page_id", "url", visible_text("html").alias("text")))
+    texts = pages.select("page_id", "url", visible_text("html").alias("text"))
+    return remove_boilerplate(texts, max_ratio=BOILERPLATE_RATIO, min_pages=BOILERPLATE_MIN_PAGES)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

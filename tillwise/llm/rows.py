@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.frames import quoted
 from tillwise.workspace import stage
 
 
@@ -19,11 +20,6 @@ def packed(df: DataFrame, replaced: tuple[str, ...], **working: Column) -> DataF
     return stage(df.select(*columns, row, F.struct(*kept).alias("record")))
 
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def uniform(*columns: Column | str) -> Column:
     """A number above 0 and up to 1 that looks random, but depends only on the given values."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1) / float(2**53)
