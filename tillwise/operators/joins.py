@@ -7,10 +7,18 @@ Beyond the limit, the large side is either aggregated per key first or has its h
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DecimalType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -23,11 +31,45 @@ _HOT_KEY_PROBE_FRACTION = 0.01
 _ROW_OVERHEAD_BYTES = 16
 
 
+class HotKeys:
+    """The commonest values of several ``keys`` of some rows, estimated in one pass when first asked.
+
+    An estimate decides only where rows go, never which rows match.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Mapping[str, Column]):
+        self._rows, self._keys = rows, keys
+
+    def __getitem__(self, name: str) -> list[int]:
+        return [row.value for row in self._commonest if row.key == name]
+
+    @cached_property
+    def _commonest(self) -> list[Row]:
+        hashes = self._rows.select(*[key.alias(name) for name, key in self._keys.items()])
+        probe = hashes.sample(_HOT_KEY_PROBE_FRACTION, seed=0).unpivot([], None, "key", "value")
+        repeated = probe.groupBy("key", "value").count().where(F.col("count") > 1)
+        return repeated.orderBy(F.desc("count")).take(_HOT_KEY_COUNT * len(self._keys))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, fit ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(df.sparkSession)
+    if limit <= 0:
+        return False
+    # Counting a stored table reads only its footers, and settles the matter for a large one.
+    looks_large = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit
+    if looks_large and df.count() * (_ROW_OVERHEAD_BYTES + 8 * len(df.columns)) > limit:
+        return False
     row_bytes = sum(map(_field_bytes, df.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    return limit > 0 and (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def narrow_to(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, leave out the rows that no fact refers to, if the facts' keys are few."""
+    wanted = facts.select(key).distinct()
+    if fits_broadcast(dimension) or not fits_broadcast(wanted):
+        return dimension
+    return dimension.join(F.broadcast(wanted), key, "left_semi")
 
 
 def join_groups(
@@ -51,13 +93,13 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join facts to a dimension that has at most one row per key.
 
     ``how`` is left, inner, left_semi or left_anti. With ``match_nulls`` a null key matches a null
     key. Without keys, the dimension's single row is added to every fact. Hot keys are looked for
-    in ``keys_like`` if the facts themselves are a stream or are costly to compute twice.
+    in ``keys_like`` if the facts themselves are costly to compute twice.
     """
     if not keys:
         return join_groups(facts, dimension, keys)
@@ -66,8 +108,11 @@ def lookup(
         return join(facts, F.broadcast(dimension), list(keys), how)
 
     fingerprint = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    hot = _commonest(facts if keys_like is None else keys_like, fingerprint)
-    _log.info("join on %s is too large to broadcast; salting %d keys", ", ".join(keys), len(hot))
+    name = ", ".join(keys)
+    if not isinstance(keys_like, HotKeys):
+        keys_like = HotKeys(facts if keys_like is None else keys_like, {name: fingerprint})
+    hot = keys_like[name]
+    _log.info("join on %s is too large to broadcast; salting %d keys", name, len(hot))
     is_hot = fingerprint.isin(hot)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a hash of the row, the input partition also spreads exact copies; unlike a random
@@ -75,9 +120,6 @@ def lookup(
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
-    if facts.isStreaming:
-        # A stream may run with few shuffle partitions to suit its state. The join needs them all.
-        salted = [side.repartition(salts, *keys, "_salt") for side in salted]
     return join(*salted, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -112,18 +154,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, ArrayType)):
+    if isinstance(field.dataType, (StringType, BinaryType, ArrayType, StructType)):
         return 16 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return F.lit(24 if isinstance(field.dataType, DecimalType) else 8)
 
 
-def _commonest(df: DataFrame, value: Column) -> list[int]:
-    """Estimate the commonest values. The estimate decides where rows go, never which rows match."""
-    probe = df.select(value.alias("value")).sample(_HOT_KEY_PROBE_FRACTION, seed=0)
-    repeated = probe.groupBy("value").count().where(F.col("count") > 1)
-    return [row.value for row in repeated.orderBy(F.desc("count")).take(_HOT_KEY_COUNT)]
-
-
 def _with_constants(df: DataFrame, single_row: DataFrame) -> DataFrame:
     row = single_row.first() or [None] * len(single_row.columns)
     fields = zip(single_row.schema, row)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import MONTH, YEAR, Grain, fiscal_year
 from tillwise.functions.fitting import least_absolute_line
 from tillwise.functions.measures import or_zero, ratio
-from tillwise.operators.joins import join_groups
+from tillwise.operators.joins import join_groups, lookup
 from tillwise.operators.series import Series
 
 # A value must exceed a limit by more than rounding noise to count as beyond it.
@@ -65,15 +65,16 @@ def fiscal_year_to_date(series: Series, start_month: int) -> DataFrame:
 
 def share_of_total(series: Series, within: Sequence[str] = ()) -> DataFrame:
     """Add the period's ``total``, each key's ``share`` of it and the ``share_change`` since the
-    period before. ``within`` names keys with a handful of values that are totalled separately.
+    period before. ``within`` names keys that are totalled separately.
     """
     # Totals are as few as the periods. A window by period would put all its keys into one task.
     totals = series.observed.groupBy(*within, "period").agg(F.sum("y").alias("total"))
-    return (
-        join_groups(series.rows(), F.broadcast(totals), [*within, "period"])
-        .withColumn("share", ratio("y", "total"))
-        .withColumn("share_change", F.col("share") - F.lag("share").over(series.in_time))
-    )
+    if within:
+        joined = lookup(series.rows(), totals, [*within, "period"], match_nulls=True)
+    else:
+        joined = join_groups(series.rows(), F.broadcast(totals), ["period"])
+    shares = joined.withColumn("share", ratio("y", "total"))
+    return shares.withColumn("share_change", F.col("share") - F.lag("share").over(series.in_time))
 
 
 def linear_trend(series: Series) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import MONTH, Coverage, Grain
 from tillwise.functions.measures import discount_given, or_zero, revenue
-from tillwise.operators.joins import Merge, aggregate, aggregate_through, lookup
+from tillwise.operators.joins import HotKeys, Merge, aggregate, aggregate_through, lookup, narrow_to
 from tillwise.operators.series import Series
 from tillwise.operators.slicing import Members, filter_sales
 from tillwise.sources.tables import read_table, require_columns
@@ -59,14 +59,15 @@ class Shop:
     attribute of the line's header, customer or product. Only the tables that are needed are read
     and checked. A line with an unknown partner stays, with null attributes.
 
-    ``lines`` may be a stream. Hot join keys are then looked for in the stored lines ``keys_like``.
+    If ``lines`` are only a small batch, say ``is_batch``: large tables are then cut down to the rows
+    that these lines refer to, rather than shuffled.
     """
 
     folder: str
     lines: DataFrame
     members: Members = field(default_factory=dict)
     needs_header: bool = False
-    keys_like: DataFrame | None = None
+    is_batch: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Shop":
@@ -155,6 +156,8 @@ class Shop:
             is_filter = bool(allowed) or (key == "order_id" and self.needs_header)
             if wanted or is_filter:
                 dimension = filter_sales(self._dimension(table, key, wanted), members=allowed)
+                if self.is_batch:
+                    dimension = narrow_to(dimension, self.lines, key)
                 joins.append(_Join(dimension, key, "inner" if is_filter else "left"))
         return joins
 
@@ -168,7 +171,7 @@ class Shop:
         return lookup(accounts, states, ["state_id"]).select(key, *wanted)
 
     def _look_up(self, rows: DataFrame, joins: Sequence[_Join]) -> DataFrame:
-        keys_like = self.lines if self.keys_like is None else self.keys_like
+        hot_keys = HotKeys(self.lines, {join.key: F.xxhash64(join.key) for join in joins})
         for dimension, key, how in joins:
-            rows = lookup(rows, dimension, [key], how, keys_like=keys_like)
+            rows = lookup(rows, dimension, [key], how, keys_like=hot_keys)
         return rows

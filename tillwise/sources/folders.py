@@ -36,21 +36,33 @@ def highest_mark(spark: SparkSession, folder: str, prefix: str) -> int | None:
     return max((int(name.removeprefix(prefix)) for name in marks), default=None)
 
 
-class StagingFolder:
-    """A folder with a new, unique name for a run's own files, and a flag that they are complete."""
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each data file directly inside a folder; Spark ignores names like ``_*``."""
+    file_system, location = _locate(spark, folder)
+    found = {entry.getPath().getName(): entry for entry in file_system.listStatus(location)}
+    return {name: entry.getLen() for name, entry in found.items() if name[0] not in "_."}
+
+
+def move(spark: SparkSession, file: str, folder: str) -> None:
+    """Publish a staged file by moving it into a table's folder."""
+    (file_system, source), (_, target) = _locate(spark, file), _locate(spark, folder)
+    if not (file_system.mkdirs(target) and file_system.rename(source, target)):
+        raise OSError(f"could not move {file} to {folder}")
+
 
-    READY_SUFFIX = ".ready"
+class OwnPath:
+    """A file or folder that this run is about to write for itself, and may therefore remove."""
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str = "stage"):
+    def __init__(self, spark: SparkSession, parent: str, name: str):
         self._spark = spark
-        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{name}"
 
-    def mark_ready(self) -> None:
-        """Record that everything is staged."""
-        mark(self._spark, self.path + self.READY_SUFFIX)
+    @classmethod
+    def unique(cls, spark: SparkSession, parent: str, purpose: str) -> "OwnPath":
+        """One with a new name that no other run uses."""
+        return cls(spark, parent, f"{purpose}-{uuid.uuid4().hex}")
 
     def discard(self) -> None:
-        """Remove the flag and then the folder, so that half of a folder never counts as ready."""
-        for own_path in (self.path + self.READY_SUFFIX, self.path):
-            file_system, location = _locate(self._spark, own_path)
-            file_system.delete(location, True)
+        """Remove what this run wrote."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)

@@ -4,28 +4,32 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.frames import no_rows
+from tillwise.frames import no_rows, quoted
 from tillwise.sources import folders
-from tillwise.sources.folders import StagingFolder
+from tillwise.sources.folders import OwnPath
 
 _log = logging.getLogger(__name__)
 
-PartitionValue = int | date | None
+PartitionValue = int | date | str | None
 
 # The name that Spark gives the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The size that published files aim at. One of under a quarter of it is worth merging.
+FILE_BYTES = 128 << 20
+
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that a job wrote. One that was never written has no rows."""
     if not folders.exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -35,7 +39,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_curated(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that ``df`` holds, and leave all others as they are."""
+    """Replace the partitions that ``df`` holds, and leave all others as they are.
+
+    The rows are rebalanced first, so that a partition gets files by its size, not one per task.
+    """
+    replace_partitions(df.hint("rebalance", *map(F.col, partition_by)), path, partition_by)
+
+
+def write_exactly(df: DataFrame, path: str, partition_by: str, partitions: Collection[int]) -> None:
+    """Like :func:`write_curated`, but any of ``partitions`` that gets no rows loses its old ones."""
+    write_curated(df, path, [partition_by])
+    for value in set(partitions) - set(df.agg(F.collect_set(partition_by)).first()[0]):
+        if folders.exists(df.sparkSession, folder := f"{path}/{partition_by}={value}"):
+            write_table(df.drop(partition_by).limit(0), folder)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """:func:`write_curated` for rows that are already laid out as their files should be."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
 
@@ -46,52 +66,122 @@ class UpdatableTable:
 
     Overwriting such a table in place would lose rows if the job stopped midway. The new rows are
     therefore staged in full under ``_rewrites`` and published from there, and the next writer
-    finishes a publication that was cut short. There must be one writer at a time.
+    finishes a publication that was cut short. Every rewrite stages in the same place, so stops never
+    pile up copies. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str
+    file_bytes: int = FILE_BYTES
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """The stored rows: all of them, or those of some partitions."""
-        stored = read_stored(self.spark, self.path, self.schema)
+        """The stored rows: all of them, or those of some partitions without listing any other."""
         if partitions is None:
-            return stored
-        column = F.col(self.partition_by)
-        named = column.isin([value for value in partitions if value is not None])
-        return stored.where(named | column.isNull() if None in partitions else named)
+            return read_stored(self.spark, self.path, self.schema)
+        wanted = (f"{self.path}/{self._folder_name(value)}" for value in partitions)
+        present = [folder for folder in wanted if folders.exists(self.spark, folder)]
+        if not present:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*present).select(*self.schema.names)
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each data file, by the value of its partition as the folder spells it."""
+        return self._file_sizes(self.path)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a stream's batch as files of their own, once however often it is tried.
+
+        They are staged in full and then moved in one by one. A repeat moves only what is left.
+        """
+        self.recover()
+        incoming = f"{self.path}/_incoming"
+        if not folders.exists(self.spark, is_staged := f"{incoming}/_batch-{batch}"):
+            self._stage(rows.hint("rebalance", F.col(self.partition_by)), incoming)
+            folders.mark(self.spark, is_staged)
+        for name in self._partition_folders(incoming):
+            for file in folders.file_sizes(self.spark, f"{incoming}/{name}"):
+                folders.move(self.spark, f"{incoming}/{name}/{file}", f"{self.path}/{name}")
 
     def rewrite(self, partitions: Collection[PartitionValue], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``partitions``; one that gets no rows is left empty."""
         _log.info("rewriting %d partitions of %s", len(partitions), self.path)
-        staging = StagingFolder(self.spark, self._rewrites)
-        rows.write.partitionBy(self.partition_by).parquet(f"{staging.path}/rows")
-        filled = folders.names_in(self.spark, f"{staging.path}/rows")
-        for value in partitions:
-            name = f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
-            if name not in filled:
-                folders.mark(self.spark, f"{staging.path}/emptied/{name}")
-        staging.mark_ready()
-        self._publish(staging.path)
+        staging = OwnPath(self.spark, self._rewrites, "rows")
+        self._stage(rows, staging.path)
+        emptied = set(map(self._folder_name, partitions)) - {*self._partition_folders(staging.path)}
+        for name in emptied:
+            folders.mark(self.spark, f"{staging.path}/_emptied/{name}")
+        ready = OwnPath.unique(self.spark, self._rewrites, "ready")
+        folders.mark(self.spark, ready.path)
+        self._publish()
+        # The flag goes first, so that half of a folder never counts as ready.
+        ready.discard()
         staging.discard()
 
-    def recover(self) -> None:
-        """Finish a rewrite that was staged but not fully published. Call this before updating."""
-        names = folders.names_in(self.spark, self._rewrites)
+    def compact(self) -> None:
+        """Rewrite the partitions that hold several small files, and those of a stopped rewrite."""
+        due = set(self.recover())
+        for value, sizes in self.file_sizes().items():
+            small_files = sum(size < self.file_bytes / 4 for size in sizes)
+            if small_files > 1 or (len(sizes) > 1 and self._file_count(sizes) == 1):
+                due.add(value)
+        if due:
+            self.rewrite(due, self.read(due))
+
+    def recover(self) -> list[str]:
+        """Finish a rewrite that was staged but not fully published, and return its partitions.
+
+        Call this before reading the rows that an update is computed from.
+        """
+        names, published = folders.names_in(self.spark, self._rewrites), []
         for name in names:
-            if name + StagingFolder.READY_SUFFIX in names and f"{name}.done" not in names:
+            if name.startswith("ready-") and f"done-{name}" not in names:
                 _log.warning("finishing an interrupted rewrite of %s", self.path)
-                self._publish(f"{self._rewrites}/{name}")
-                folders.mark(self.spark, f"{self._rewrites}/{name}.done")
+                published = self._publish()
+                folders.mark(self.spark, f"{self._rewrites}/done-{name}")
+        return published
 
     @property
     def _rewrites(self) -> str:
         return f"{self.path}/_rewrites"
 
-    def _publish(self, staged: str) -> None:
-        rows = read_stored(self.spark, f"{staged}/rows", self.schema)
-        write_curated(rows, self.path, [self.partition_by])
-        for name in folders.names_in(self.spark, f"{staged}/emptied"):
+    def _folder_name(self, value: PartitionValue) -> str:
+        return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
+
+    def _partition_folders(self, table: str) -> list[str]:
+        names = folders.names_in(self.spark, table)
+        return [name for name in names if name.startswith(self._folder_name(""))]
+
+    def _file_sizes(self, table: str) -> dict[str, list[int]]:
+        return {
+            name.partition("=")[2]: [*folders.file_sizes(self.spark, f"{table}/{name}").values()]
+            for name in self._partition_folders(table)
+        }
+
+    def _file_count(self, sizes: Sequence[int]) -> int:
+        return max(1, round(sum(sizes) / self.file_bytes))
+
+    def _stage(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(self.partition_by).parquet(folder)
+
+    def _publish(self) -> list[str]:
+        """Copy the staged partitions into the table, each as files of about ``file_bytes``."""
+        staged = f"{self._rewrites}/rows"
+        rows = read_stored(self.spark, staged, self.schema)
+        counts = {value: self._file_count(own) for value, own in self._file_sizes(staged).items()}
+        if counts:
+            spelled = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+            place = F.array_position(F.lit(list(counts)), spelled) - 1
+            first = F.lit([0, *accumulate(counts.values())])[place]
+            count = F.lit(list(counts.values()))[place]
+            # Numbering the rows of a file scan gives the same numbers when a task is retried.
+            file_no = first + F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)
+            numbered = rows.withColumn("_file_no", file_no.cast("int"))
+            laid_out = numbered.repartitionById(sum(counts.values()), "_file_no").drop("_file_no")
+            replace_partitions(laid_out, self.path, [self.partition_by])
+        for name in folders.names_in(self.spark, f"{staged}/_emptied"):
             write_table(rows.drop(self.partition_by).limit(0), f"{self.path}/{name}")
+        return list(counts)

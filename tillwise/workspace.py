@@ -6,10 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.folders import StagingFolder
+from tillwise.sources.folders import OwnPath
 from tillwise.sources.sinks import write_table
 
-_fresh_folders: list[StagingFolder] = []
+_fresh_folders: list[OwnPath] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    folder = StagingFolder(spark, shared_folder(spark), purpose)
+    folder = OwnPath.unique(spark, shared_folder(spark), purpose)
     _fresh_folders.append(folder)
     return folder.path
 
@@ -59,7 +59,7 @@ def stage(df: DataFrame) -> DataFrame:
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """:func:`stage` for the length of a block, so that a long-running job leaves no litter."""
-    folder = StagingFolder(df.sparkSession, shared_folder(df.sparkSession))
+    folder = OwnPath.unique(df.sparkSession, shared_folder(df.sparkSession), "stage")
     try:
         yield write_table(df, folder.path)
     finally:
