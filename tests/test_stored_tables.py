@@ -2,7 +2,9 @@
 
 import os
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.helpers import assert_matches_sql, bag
+from tests.shops import line
 from tillwise import workspace
 from tillwise.operators import incremental
 from tillwise.plans import customers, forecasts, ingestion, summaries, trends, upkeep, upkeep_sql
@@ -60,11 +63,25 @@ def test_a_publication_that_was_cut_short_is_finished_by_the_next_writer(table,
 
     upsert(table, (1, 1, 2020), (2, 1, 2020))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(sinks, "write_curated", stop_after_clearing_a_partition)
+        patch.setattr(sinks, "replace_partitions", stop_after_clearing_a_partition)
         upsert(table, (2, 2, 2021))
     upsert(table, (3, 1, 2020))
     upsert(table, (2, 2, 2021))
     assert bag(table.read()) == Counter([(1, 1, 2020), (2, 2, 2021), (3, 1, 2020)])
+    assert not files_in(Path(table.path, "_rewrites"))
+
+
+def test_a_partition_gets_files_by_its_size_and_not_one_per_task(spark, tmp_path):
+    rows = spark.range(800, numPartitions=8).withColumn("year", F.col("id") % 3)
+    sinks.write_curated(rows, str(tmp_path), ["year"])
+    assert len(files_in(tmp_path)) == 3
+
+
+def test_a_refresh_takes_in_the_rest_of_a_load_that_it_saw_in_part(spark, shop_of, tmp_path):
+    lines = [line(n, date(2024, 1, 1), gross=Decimal(gross)) for n, gross in enumerate([10, 5])]
+    for seen, revenue in ((1, 10), (2, 15)):
+        shop = Shop.open(spark, shop_of(order_lines=lines[:seen]))
+        assert bag(upkeep.refresh_summary(shop, tmp_path).select("revenue")) == {(revenue,): 1}
 
 
 def test_merged_orders_do_not_depend_on_the_batches(spark, odd_shop, tmp_path):

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -22,6 +23,11 @@ def deliver(feed, name, rows):
     feed.deliver(feed.spark.createDataFrame(rows, SCHEMAS[feed.table]).coalesce(1), name)
 
 
+def alerts_job(feed, shop, folder):
+    by = ["category"]
+    return SalesAlerts(feed.stream(), streams.daily_summary(shop, by), by, folder)
+
+
 @pytest.mark.parametrize(
     "backfill, job_type, statement",
     [
@@ -57,11 +63,62 @@ def test_a_rerun_takes_in_only_the_lines_that_arrived_since(spark, shop_of, tmp_
     assert_matches_sql(totals, grown, streams_sql.DAILY_TOTALS)
 
 
-def test_the_state_stays_in_few_partitions(spark, young_shop, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", "500")
-    streams.stream_sales_alerts(spark, young_shop, tmp_path, deliveries=1)
-    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == SalesAlerts.partitions
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+@pytest.mark.parametrize(
+    "backfill, statement",
+    [
+        (streams.stream_daily_sales, streams_sql.DAILY_TOTALS),
+        (streams.stream_sales_alerts, streams_sql.SALES_ALERTS),
+        (streams.stream_curate_extracts, streams_sql.SORTED_RECORDS),
+        (streams.stream_match_orders, streams_sql.MATCHED_LINES),
+    ],
+    ids=["totals", "alerts", "curation", "matching"],
+)
+def test_a_load_that_a_run_saw_in_part_is_completed(spark, shop_of, tmp_path, backfill, statement):
+    load = START + timedelta(days=40)
+    days = [*range(32), 30, 30]
+    lines = [line(n, date(2024, 1, 1) + timedelta(n), gross=Decimal(9), loaded_at=load) for n in days]
+    records = [{"extract_id": n, "order_id": n, "received_at": load} for n in range(4)]
+    headers = [{"order_id": n, "placed_at": load, "loaded_at": load} for n in range(4)]
+    tables = {"order_lines": lines, "order_extracts": records, "order_headers": headers}
+    in_part = shop_of(**{name: rows[:-2] for name, rows in tables.items()})
+    backfill(spark, in_part, tmp_path, deliveries=1)
+    whole = shop_of(**tables)
+    assert_matches_sql(backfill(spark, whole, tmp_path, deliveries=1), whole, statement)
+
+
+def test_a_batch_does_not_shuffle_a_large_catalog(spark, medium_shop, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    lines = read_table(spark, medium_shop, "order_lines")
+    batch = lines.where(F.col("order_date") == date(2024, 3, 1))
+    totals = streams.daily_summary(medium_shop, ["category"])(batch)
+    assert sum(row.lines for row in totals.collect()) == batch.count() > 0
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", final_plan(totals, capsys))
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, young_shop, tmp_path):
+    feed = Feed(spark, "order_lines", f"{tmp_path}/in", files_per_batch=1)
+    lines, quarter = read_table(spark, young_shop, "order_lines"), F.quarter("order_date")
+    is_late = F.col("order_id") % 50 == 7
+    for name, due in enumerate([quarter == 2, quarter == 4, quarter.isin(1, 3)]):
+        feed.deliver(lines.where(due & ~is_late).coalesce(1), str(name))
+    feed.deliver(lines.where(is_late).coalesce(1), "late")
+    job = alerts_job(feed, young_shop, tmp_path)
+    job.start().awaitTermination()
+    assert_matches_sql(job.stored(), young_shop, streams_sql.SALES_ALERTS)
+
+
+def test_a_batch_of_records_leaves_other_id_ranges_alone(spark, tmp_path):
+    def run(name, ids):
+        deliver(feed, name, [{"extract_id": n, "received_at": START} for n in ids])
+        job = RecordCuration(feed.stream(), tmp_path)
+        job.start().awaitTermination()
+        return bag(job.stored().select("extract_id"))
+
+    feed = Feed(spark, "order_extracts", f"{tmp_path}/in")
+    run("first", [-1, 2**30, 2**40])
+    (between,) = tmp_path.glob("seen/id_range=16/*.parquet")
+    between.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    assert run("second", [-1, 2**40, 2**40 + 1]) == {(n,): 1 for n in (-1, 2**30, 2**40, 2**40 + 1)}
 
 
 def test_copies_are_stored_once_however_late_they_come(spark, odd_shop, tmp_path):
@@ -81,14 +138,15 @@ def test_a_late_line_withdraws_an_alert(spark, empty_shop, tmp_path):
     lines = [line(n, date(2024, 1, 1) + timedelta(n), gross=Decimal("0.1")) for n in range(32)]
     feed = Feed(spark, "order_lines", f"{tmp_path}/in")
     deliver(feed, "on time", lines[:29] + lines[30:])
-    sales = streams.arriving_sales(feed, empty_shop, ["category"])
-    job = SalesAlerts(sales, ["category"], tmp_path)
+    job = alerts_job(feed, empty_shop, tmp_path)
     job.start().awaitTermination()
     assert bag(job.stored().select("order_date", "direction")) == {(date(2024, 1, 30), "low"): 1}
 
+    opened_earlier = job.stored()
     deliver(feed, "late", [lines[29]])
     job.start().awaitTermination()
     assert job.stored().isEmpty()
+    assert opened_earlier.count() == 1
 
 
 def test_lines_and_headers_find_each_other_across_batches(spark, tmp_path):

@@ -1,22 +1,23 @@
 """Updates of stored tables that touch only the partitions concerned and can be repeated safely."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillwise.functions.calendar import MONTH
 from tillwise.operators.cleaning import deduplicate
-from tillwise.operators.joins import join_groups
+from tillwise.operators.joins import Merge, aggregate, join_groups
 from tillwise.sources.sinks import UpdatableTable, read_stored, write_curated
 from tillwise.workspace import staged
 
 _log = logging.getLogger(__name__)
 
-_PROGRESS = StructType([StructField("loaded_through_micros", LongType())])
+# The newest load that a run has seen, and how many of that load's lines had arrived by then.
+_PROGRESS = StructType([StructField(name, LongType()) for name in ("load_micros", "load_lines")])
 
 
 def upsert(
@@ -40,6 +41,27 @@ def upsert(
             table.rewrite(partitions, merged)
 
 
+def accumulate(
+    table: UpdatableTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    merges: Mapping[str, Merge],
+    batch: int,
+) -> None:
+    """Merge a batch's partial results into those stored per key, once however often it is tried.
+
+    The table's column ``batch`` holds the last batch that changed each row. A rewrite is all or
+    nothing, so if any row shows this batch, all of it is in. ``changes`` is read twice.
+    """
+    table.recover()
+    partitions = [value for (value,) in changes.select(table.partition_by).distinct().collect()]
+    stored = table.read(partitions)
+    if partitions and stored.where(F.col("batch") >= batch).isEmpty():
+        both = stored.unionByName(changes.withColumn("batch", F.lit(batch).cast("bigint")))
+        merged = aggregate(both, [table.partition_by, *keys], {**merges, "batch": F.max})
+        table.rewrite(partitions, merged)
+
+
 def append_missing(rows: DataFrame, path: str, key: str) -> None:
     """Append one row for each ``key`` that the table lacks, so that a repeat adds nothing."""
     stored = read_stored(rows.sparkSession, path, rows.schema)
@@ -57,25 +79,32 @@ def refresh_months(
     ``summarize`` turns lines into rows with a ``period``. Months that got lines since the last run
     are summarized again in full, because distinct counts cannot be added to; ``was_refreshed``
     marks them. How far loading has come is recorded last, so a stopped run is simply done again.
+    The lines of one load share their ``loaded_at``, and a run may see only part of them, so the
+    newest load counts as new again whenever it has grown.
     """
     spark, progress_path = lines.sparkSession, f"{folder}/progress"
     loaded, month = F.col("loaded_at"), MONTH.start("order_date")
     progress = read_stored(spark, progress_path, _PROGRESS)
-    earlier_runs, done = progress.agg(F.count("*"), F.max("loaded_through_micros")).first()
+    earlier_runs, done = progress.agg(F.count("*"), F.max(F.struct(*_PROGRESS.names))).first()
 
     arrived = lines if loaded_before is None else lines.where(loaded < loaded_before)
-    fresh = arrived if done is None else arrived.where(loaded > F.timestamp_micros(F.lit(done)))
-    months, newest = fresh.agg(F.collect_set(month), F.unix_micros(F.max(loaded))).first()
+    load = F.struct(*_PROGRESS.names)
+    is_new = F.lit(True)
+    if done is not None and done.load_micros is not None:
+        arrived = arrived.where(loaded >= F.timestamp_micros(F.lit(done.load_micros)))
+        is_new = (load.load_micros > done.load_micros) | (load.load_lines > done.load_lines)
+    parts = arrived.groupBy(F.unix_micros(loaded).alias("load_micros"), month.alias("month")).count()
+    loads = parts.withColumn("load_lines", F.sum("count").over(Window.partitionBy("load_micros")))
+    months, newest = loads.where(is_new).agg(F.collect_set("month"), F.max(load)).first()
     _log.info("summarizing %d months for %s", len(months), folder)
-    reached = F.lit(newest).cast("bigint")
+    reached, lines_seen = (F.lit(value).cast("bigint") for value in newest or (None, None))
 
     # The date range repeats the month list in a form that lets the scan skip files.
     first, last = F.lit(min(months, default=None)), F.last_day(F.lit(max(months, default=None)))
     in_months = F.col("order_date").between(first, last) & month.isin(months)
     summary = summarize(lines.where(in_months & (loaded <= F.timestamp_micros(reached))))
     marked = summary.withColumn("was_refreshed", F.lit(earlier_runs > 0))
-    one_file_each = marked.repartition(spark.sparkContext.defaultParallelism, "period")
-    write_curated(one_file_each, f"{folder}/summary", ["period"])
-    record = spark.range(1, numPartitions=1).select(reached.alias("loaded_through_micros"))
+    write_curated(marked, f"{folder}/summary", ["period"])
+    record = spark.range(1, numPartitions=1).select(reached, lines_seen).toDF(*_PROGRESS.names)
     record.write.mode("append").parquet(progress_path)
     return read_stored(spark, f"{folder}/summary", marked.schema)

@@ -1,29 +1,38 @@
 """Jobs that bring the streaming tables up to date with the stored shop tables.
 
 Rows are delivered to landing folders in arrival order. After each delivery the streaming job
-resumes from its checkpoint, catches up and stops. The first run into an output folder is a
-backfill; a later one handles only the rows that have arrived since.
+resumes from its checkpoint, catches up in batches of up to ``files_per_batch`` files, and stops. The
+first run into an output folder is a backfill; a later one handles only the rows that came since.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.plans.shop import CATEGORY, Shop
 from tillwise.sources.feeds import Feed, replay
+from tillwise.sources.sinks import FILE_BYTES, UpdatableTable
 from tillwise.sources.tables import read_all_columns
 from tillwise.streaming.curation import RecordCuration
-from tillwise.streaming.daily_sales import DailyTotals, SalesAlerts
+from tillwise.streaming.daily_sales import DAILY_MERGES, DailyTotals, SalesAlerts
+from tillwise.streaming.line_archive import LineArchive
 from tillwise.streaming.matching import OrderMatching
 from tillwise.workspace import fresh_folder
 
 DELIVERIES = 3
+FILES_PER_BATCH = 1000
 
 
-def arriving_sales(lines: Feed, data_dir: str, by: Sequence[str]) -> DataFrame:
-    """A stream of arriving order lines, with attributes from the stored tables in ``data_dir``."""
-    shop = Shop(data_dir, lines.stream(), keys_like=lines.landed())
-    return shop.sales("order_date", *by, "revenue", "units", "loaded_at")
+def daily_summary(data_dir: str, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that sums a batch of lines per day, by attributes from the tables in a folder."""
+
+    def summarize(lines: DataFrame) -> DataFrame:
+        shop = Shop(data_dir, lines, is_batch=True)
+        return shop.totals(["order_date", *by], DAILY_MERGES, last_loaded_at=F.col("loaded_at"))
+
+    return summarize
 
 
 def stream_daily_sales(
@@ -32,15 +41,16 @@ def stream_daily_sales(
     output_dir: str | None = None,
     by: Sequence[str] = CATEGORY,
     deliveries: int = DELIVERIES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Daily totals, kept current from arriving order lines however late they come.
 
     Returns the stored ``totals``: one row per order date and group.
     """
     output_dir = output_dir or fresh_folder(spark, "daily-sales")
-    history = _history(spark, data_dir, output_dir, "order_lines")
+    history = _history(spark, data_dir, output_dir, ["order_lines"], files_per_batch)
     for (lines,) in replay(history, "loaded_at", deliveries):
-        job = DailyTotals(arriving_sales(lines, data_dir, by), by, output_dir)
+        job = DailyTotals(lines.stream(), daily_summary(data_dir, by), by, output_dir)
         job.start().awaitTermination()
     return job.stored()
 
@@ -51,6 +61,7 @@ def stream_sales_alerts(
     output_dir: str | None = None,
     by: Sequence[str] = CATEGORY,
     deliveries: int = DELIVERIES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Unusual sales days, raised as lines arrive and withdrawn when late lines make them untrue.
 
@@ -58,15 +69,19 @@ def stream_sales_alerts(
     weeks before.
     """
     output_dir = output_dir or fresh_folder(spark, "sales-alerts")
-    history = _history(spark, data_dir, output_dir, "order_lines")
+    history = _history(spark, data_dir, output_dir, ["order_lines"], files_per_batch)
     for (lines,) in replay(history, "loaded_at", deliveries):
-        job = SalesAlerts(arriving_sales(lines, data_dir, by), by, output_dir)
+        job = SalesAlerts(lines.stream(), daily_summary(data_dir, by), by, output_dir)
         job.start().awaitTermination()
     return job.stored()
 
 
 def stream_curate_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Arriving seller records, each stored exactly once as curated or quarantined.
 
@@ -74,7 +89,7 @@ def stream_curate_extracts(
     order are kept.
     """
     output_dir = output_dir or fresh_folder(spark, "curation")
-    history = _history(spark, data_dir, output_dir, "order_extracts")
+    history = _history(spark, data_dir, output_dir, ["order_extracts"], files_per_batch)
     for (records,) in replay(history, "received_at", deliveries):
         job = RecordCuration(records.stream(), output_dir)
         job.start().awaitTermination()
@@ -87,10 +102,10 @@ def stream_match_orders(
     """Arriving order lines, each with its header if that was loaded within a day of it.
 
     Returns the stored ``matches``: one row per line. Unmatched lines point to headers that the
-    checkout lost or delayed.
+    checkout lost or delayed. Matching needs time order, so here each delivery is one batch.
     """
     output_dir = output_dir or fresh_folder(spark, "order-matching")
-    history = _history(spark, data_dir, output_dir, "order_lines", "order_headers")
+    history = _history(spark, data_dir, output_dir, ["order_lines", "order_headers"])
     for lines, headers in replay(history, "loaded_at", deliveries):
         job = OrderMatching(lines.stream(), headers.stream(), output_dir)
         job.start().awaitTermination()
@@ -98,8 +113,44 @@ def stream_match_orders(
     return job.stored()
 
 
+def compact_stream_output(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_load_before: datetime = datetime(2024, 7, 1, tzinfo=UTC),
+    deliveries: int = DELIVERIES,
+    files_per_batch: int = FILES_PER_BATCH,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Archive a first load of arriving lines, merge their small files, and do so again for the rest.
+
+    Returns the stored ``lines``. ``files_before`` and ``files_after`` count the files of a line's
+    year around the last compaction, which leaves years without small files untouched.
+    """
+    output_dir = output_dir or fresh_folder(spark, "line-archive")
+    history = _history(spark, data_dir, output_dir, ["order_lines"], files_per_batch)
+    for is_loaded in (F.col("loaded_at") < first_load_before, F.lit(True)):
+        loaded = {feed: rows.where(is_loaded) for feed, rows in history.items()}
+        for (lines,) in replay(loaded, "loaded_at", deliveries):
+            job = LineArchive(lines.stream(), output_dir, file_bytes)
+            job.start().awaitTermination()
+        files_before = _files_in_year(job.table)
+        job.table.compact()
+    counts = {"files_before": files_before, "files_after": _files_in_year(job.table)}
+    return job.table.read().withColumns(counts)
+
+
+def _files_in_year(table: UpdatableTable) -> Column:
+    counts = [(F.col("order_year") == int(y), len(files)) for y, files in table.file_sizes().items()]
+    return F.coalesce(*[F.when(*case) for case in counts], F.lit(0)).cast("bigint")
+
+
 def _history(
-    spark: SparkSession, data_dir: str, output_dir: str, *tables: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    tables: Sequence[str],
+    files_per_batch: int | None = None,
 ) -> dict[Feed, DataFrame]:
-    feeds = [Feed(spark, table, f"{output_dir}/landing/{table}") for table in tables]
+    feeds = [Feed(spark, name, f"{output_dir}/landing/{name}", files_per_batch) for name in tables]
     return {feed: read_all_columns(spark, data_dir, feed.table) for feed in feeds}

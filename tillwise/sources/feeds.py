@@ -10,7 +10,8 @@ from tillwise.frames import union_by_name
 from tillwise.sources import folders
 from tillwise.sources.tables import SCHEMAS
 
-_SUPPLIED = "_supplied_through_"
+# A finished delivery leaves the mark ``_supplied_<number>_<latest arrival in microseconds>``.
+_SUPPLIED = "_supplied_"
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,10 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
-    def landed(self) -> DataFrame:
-        """The rows that have arrived so far."""
+    def landed(self, *names: str) -> DataFrame:
+        """The rows of some deliveries."""
         reader = self.spark.read.schema(SCHEMAS[self.table])
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+        return reader.parquet(*[f"{self.folder}/{name}" for name in names])
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Add rows in a subfolder of their own. Trying again replaces what a failed try left."""
@@ -46,10 +47,13 @@ def replay(
 
     Yields the feeds after each delivery. A feed remembers how far it has been supplied, so a later
     replay, after a stop or of tables that have grown, delivers only the rows that arrived since.
+    That includes the rest of a load of which the earlier replay saw only a part.
     """
     micros = F.unix_micros(arrival).alias("micros")
     times = union_by_name(rows.select(micros) for rows in history.values())
     first, last = (time or 0 for time in times.agg(F.min("micros"), F.max("micros")).first())
+    for feed, rows in history.items():
+        _complete_last_load(feed, rows, F.col(arrival))
     for number in range(1, deliveries + 1):
         through = first + (last - first) * number // deliveries
         for feed, rows in history.items():
@@ -57,11 +61,32 @@ def replay(
         yield tuple(history)
 
 
+def _supplied(feed: Feed) -> list[int]:
+    """The latest arrival that each finished delivery covers, in the order of the deliveries."""
+    marks = [name for name in folders.names_in(feed.spark, feed.folder) if _SUPPLIED in name]
+    numbers = sorted([*map(int, name.removeprefix(_SUPPLIED).split("_"))] for name in marks)
+    return [through for _, through in numbers]
+
+
 def _supply(feed: Feed, rows: DataFrame, arrival: Column, through: int) -> None:
-    supplied = folders.highest_mark(feed.spark, feed.folder, _SUPPLIED)
-    if supplied is None or supplied < through:
+    supplied = _supplied(feed)
+    if not supplied or supplied[-1] < through:
         due = rows.where(arrival <= F.timestamp_micros(F.lit(through)))
-        if supplied is not None:
-            due = due.where(arrival > F.timestamp_micros(F.lit(supplied)))
-        feed.deliver(due, "first" if supplied is None else f"after_{supplied}")
-        folders.mark(feed.spark, f"{feed.folder}/{_SUPPLIED}{through}")
+        if supplied:
+            due = due.where(arrival > F.timestamp_micros(F.lit(supplied[-1])))
+        _deliver(feed, due, len(supplied), through)
+
+
+def _complete_last_load(feed: Feed, rows: DataFrame, arrival: Column) -> None:
+    """Deliver the rows that share the latest instant supplied, but came after their fellows."""
+    if supplied := _supplied(feed):
+        is_last = arrival == F.timestamp_micros(F.lit(supplied[-1]))
+        names = [f"delivery_{n}" for n, through in enumerate(supplied) if through == supplied[-1]]
+        missing = rows.where(is_last).exceptAll(feed.landed(*names).where(is_last))
+        if not missing.isEmpty():
+            _deliver(feed, missing, len(supplied), supplied[-1])
+
+
+def _deliver(feed: Feed, rows: DataFrame, number: int, through: int) -> None:
+    feed.deliver(rows, f"delivery_{number}")
+    folders.mark(feed.spark, f"{feed.folder}/{_SUPPLIED}{number}_{through}")

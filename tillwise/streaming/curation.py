@@ -2,23 +2,27 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwise.frames import union_by_name
 from tillwise.operators.cleaning import deduplicate
+from tillwise.operators.incremental import accumulate
 from tillwise.operators.quality import validate_rows
 from tillwise.operators.seller_records import TRADING_YEARS, parse_records, record_rules
-from tillwise.sources.sinks import read_stored, write_curated
+from tillwise.sources.sinks import UpdatableTable, read_stored, write_curated
 from tillwise.streaming.runner import start_job
 from tillwise.workspace import staged
 
 _RECORD_FIELDS = (
     "extract_id bigint, order_id bigint, revision int, order_date date, amount decimal(18,2), "
-    "failed_rules array<string>, batch bigint"
+    "failed_rules array<string>"
 )
+_SEEN_FIELDS = "word bigint, bits bigint, batch bigint, id_range bigint"
+# Ids are numbered as sent. A word covers 64 of them, and a range about 67 million.
+_WORD_BITS, _RANGE_BITS = 6, 26
 
 
 @dataclass(frozen=True)
@@ -26,8 +30,9 @@ class RecordCuration:
     """Stores each ``extract_id`` once: in ``curated``, or with its raw text in ``quarantine``.
 
     A copy may arrive any time later, so streaming state would have to keep every id forever.
-    Instead each batch is checked against the ids that earlier batches stored. Every batch writes to
-    partitions of its own, which a repeat of the batch replaces.
+    Instead the ids seen so far are stored as one bit each, in ranges, and a batch reads and rewrites
+    only the ranges that its own ids fall in. Every batch writes its records to partitions of its
+    own, which a repeat of the batch replaces, and records its ids last.
     """
 
     records: DataFrame
@@ -36,25 +41,29 @@ class RecordCuration:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Parse, validate and store the new records of each batch."""
-        return start_job(self.records, self._store, self.folder, every=every)
+        return start_job(self.records, self._store, self.folder, every)
 
     def stored(self) -> DataFrame:
         """The records of both folders, with their ``destination``."""
-        return self._read(self.records.sparkSession).drop("batch")
-
-    def _read(self, spark: SparkSession) -> DataFrame:
-        schema = StructType.fromDDL(_RECORD_FIELDS)
+        spark, schema = self.records.sparkSession, StructType.fromDDL(_RECORD_FIELDS)
         return union_by_name(
             read_stored(spark, f"{self.folder}/{to}", schema).withColumn("destination", F.lit(to))
             for to in ("curated", "quarantine")
         )
 
     def _store(self, records: DataFrame, batch: int) -> None:
-        # Ids are numbered as sent, so bounding them lets the scan skip most stored files.
-        lowest, highest = records.agg(F.min("extract_id"), F.max("extract_id")).first()
-        could_clash = (F.col("batch") < batch) & F.col("extract_id").between(lowest, highest)
-        seen = self._read(records.sparkSession).where(could_clash)
-        new = deduplicate(records, ["extract_id"], ["received_at"]).join(seen, "extract_id", "anti")
+        schema = StructType.fromDDL(_SEEN_FIELDS)
+        seen = UpdatableTable(records.sparkSession, f"{self.folder}/seen", schema, "id_range")
+        place = F.col("extract_id").bitwiseAND((1 << _WORD_BITS) - 1).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        word = F.shiftright("extract_id", _WORD_BITS).alias("word")
+        id_range = F.shiftright("extract_id", _RANGE_BITS).alias("id_range")
+
+        seen.recover()
+        known = seen.read(records.agg(F.collect_set(id_range)).first()[0]).select("word", "bits")
+        firsts = deduplicate(records, ["extract_id"], ["received_at"]).select("*", word)
+        is_new = F.coalesce(F.col("bits").bitwiseAND(bit) == 0, F.lit(True))
+        new = firsts.join(known, "word", "left").where(is_new).select(*records.columns)
 
         checked = validate_rows(parse_records(new), record_rules(self.years))
         with staged(checked.withColumn("batch", F.lit(batch).cast("bigint"))) as numbered:
@@ -63,3 +72,5 @@ class RecordCuration:
             write_curated(by_year, f"{self.folder}/curated", ["order_year", "batch"])
             invalid = numbered.where(~F.col("is_valid")).drop("is_valid")
             write_curated(invalid, f"{self.folder}/quarantine", ["batch"])
+            ids = numbered.select(word, bit.alias("bits"), id_range)
+            accumulate(seen, ids, ["word"], {"bits": F.bit_or}, batch)

@@ -1,110 +1,146 @@
-"""Daily totals and alerts from a stream of sales.
+"""Daily totals and alerts from a stream of order lines.
 
-There is no watermark, because a line counts towards its order date however late it comes. The
-state is still small: one row per day and group, whatever the number of lines. A few ``partitions``
-hold it; ask for more before the first start if there are very many groups.
+A line counts towards its order date however late it comes, so streaming state could never be
+dropped. The stored totals are the state instead: each batch is summed by itself and added to the
+years that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillwise.functions.calendar import DAY, Coverage
-from tillwise.operators.incremental import upsert
+from tillwise.frames import no_rows
+from tillwise.functions.calendar import DAY, NO_COVERAGE, Coverage
+from tillwise.operators.incremental import accumulate
 from tillwise.operators.series import Series
 from tillwise.operators.trends import detect_anomalies
+from tillwise.sources import folders
 from tillwise.sources.sinks import UpdatableTable, read_stored, write_table
-from tillwise.streaming.runner import start_job, state_partitions
+from tillwise.streaming.runner import start_job
 from tillwise.workspace import staged
 
+# How the totals of two batches combine.
+DAILY_MERGES = {"lines": F.sum, "revenue": F.sum, "units": F.sum, "last_loaded_at": F.max}
+
 _ALERT_FIELDS = (
     "order_date date, y decimal(38,4), baseline_mean double, baseline_stddev double, "
     "direction string"
 )
+_BATCH_MARK, _FIRST_DAY_MARK, _LAST_DAY_MARK = "_batch-", "_first-day-", "_last-day-"
 
 
 @dataclass(frozen=True)
 class DailyTotals:
-    """Keeps ``lines``, ``revenue``, ``units`` and ``last_loaded_at`` per order date and group."""
+    """Keeps ``lines``, ``revenue``, ``units`` and ``last_loaded_at`` per order date and group.
+
+    ``summarize`` gives these figures, by ``order_date`` and ``by``, for one batch of ``lines``.
+    """
 
-    sales: DataFrame
+    lines: DataFrame
+    summarize: Callable[[DataFrame], DataFrame]
     by: Sequence[str]
     folder: str
-    partitions: int = 4
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Upsert the totals that each batch changes."""
-        with state_partitions(self.sales.sparkSession, self.partitions):
-            return start_job(self._totals(), self._store, self.folder, "update", every)
+        """Add each batch to the stored totals."""
+        return start_job(self.lines, self._store, self.folder, every)
 
     def stored(self) -> DataFrame:
         """The totals as of the last finished batch."""
-        return self._table(self._totals()).read().drop("order_year")
+        shape = self.summarize(no_rows(self.lines.sparkSession, self.lines.schema))
+        return self._table(shape).read().select(*shape.columns)
 
-    def _totals(self) -> DataFrame:
-        totals = self.sales.groupBy("order_date", *self.by).agg(
-            F.count("*").alias("lines"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("units").alias("units"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        return totals.withColumn("order_year", F.year("order_date"))
+    def _table(self, totals: DataFrame) -> UpdatableTable:
+        schema = StructType([*totals.schema, *StructType.fromDDL("batch bigint, order_year int")])
+        return UpdatableTable(totals.sparkSession, f"{self.folder}/totals", schema, "order_year")
 
-    def _table(self, like: DataFrame) -> UpdatableTable:
-        return UpdatableTable(like.sparkSession, f"{self.folder}/totals", like.schema, "order_year")
+    def _store(self, lines: DataFrame, batch: int) -> None:
+        with staged(self.summarize(lines)) as changes:
+            self._apply(changes, batch)
 
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        # Lines only ever add up, so of two versions of a total the one with more lines is newer.
-        upsert(self._table(changed), changed, ["order_year", "order_date", *self.by], ["lines"])
+    def _apply(self, changes: DataFrame, batch: int) -> None:
+        by_year = changes.withColumn("order_year", F.year("order_date"))
+        accumulate(self._table(changes), by_year, ["order_date", *self.by], DAILY_MERGES, batch)
 
 
 @dataclass(frozen=True)
-class SalesAlerts:
-    """Keeps the days whose revenue is over ``threshold`` deviations from the ``days`` before.
+class SalesAlerts(DailyTotals):
+    """Also keeps the days whose revenue is over ``threshold`` deviations from the ``days`` before.
 
-    A late line changes its own day and the baselines of the days after it, and may even move the
-    start of the series. So all days are judged anew after each batch, which also withdraws alerts.
-    The newest day is still filling up and is not judged.
+    A line changes its own day and the baselines of the ``days`` after it. Only those are judged
+    anew, which also withdraws alerts. The newest day is still filling up and is not judged. Batches
+    take turns with two folders, so the alerts that a reader sees are always a finished version.
     """
 
-    sales: DataFrame
-    by: Sequence[str]
-    folder: str
     days: int = 28
     threshold: float = 3.0
-    partitions: int = 4
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Replace the stored alerts after each batch."""
-        period = F.col("order_date").alias("period")
-        daily = self.sales.groupBy(*self.by, period).agg(F.sum("revenue").alias("y"))
-        with state_partitions(self.sales.sparkSession, self.partitions):
-            return start_job(daily, self._store, self.folder, "complete", every)
 
     def stored(self) -> DataFrame:
         """The alerts as of the last finished batch."""
-        groups = self.sales.select(*self.by).schema
-        schema = StructType([*groups, *StructType.fromDDL(_ALERT_FIELDS)])
-        return read_stored(self.sales.sparkSession, f"{self.folder}/alerts", schema)
-
-    def _store(self, all_days: DataFrame, batch: int) -> None:
-        with staged(all_days) as daily:
-            write_table(self._alerts(daily), f"{self.folder}/alerts")
-
-    def _alerts(self, daily: DataFrame) -> DataFrame:
-        coverage = Coverage.of(daily, "period")
-        series = Series(daily, self.by, coverage.touched(DAY))
-        judged = detect_anomalies(series, self.days, self.threshold)
+        spark = self.lines.sparkSession
+        marks = [folders.highest_mark(spark, self._version(turn), _BATCH_MARK) for turn in (0, 1)]
+        newest = self._version(max(batch or 0 for batch in marks))
+        return read_stored(spark, newest, self._schema(super().stored()))
+
+    def _version(self, batch: int) -> str:
+        return f"{self.folder}/alerts/{batch % 2}"
+
+    def _schema(self, totals: DataFrame) -> StructType:
+        return StructType([*totals.select(*self.by).schema, *StructType.fromDDL(_ALERT_FIELDS)])
+
+    def _apply(self, changes: DataFrame, batch: int) -> None:
+        super()._apply(changes, batch)
+        spark, old, new = changes.sparkSession, self._version(batch - 1), self._version(batch)
+        if folders.highest_mark(spark, new, _BATCH_MARK) == batch:
+            return
+        changed = set(changes.agg(F.collect_set("order_date")).first()[0])
+        known = _stored_coverage(spark, old)
+        ends = changed | ({known.first, known.last} if known != NO_COVERAGE else set())
+        coverage = Coverage(min(ends), max(ends)) if ends else NO_COVERAGE
+
+        closed = _closed_days(coverage)
+        fresh = changed | (closed - _closed_days(known))
+        due = {day + timedelta(ahead) for day in fresh for ahead in range(self.days + 1)} & closed
+        alerts = read_stored(spark, old, self._schema(changes))
+        if due := {day for day in due if (day - coverage.first).days >= self.days}:
+            alerts = self._rejudge(alerts, self._table(changes), due)
+        write_table(alerts, new)
+        folders.mark(spark, f"{new}/{_FIRST_DAY_MARK}{coverage.first.toordinal()}")
+        folders.mark(spark, f"{new}/{_LAST_DAY_MARK}{coverage.last.toordinal()}")
+        folders.mark(spark, f"{new}/{_BATCH_MARK}{batch}")
+
+    def _rejudge(self, alerts: DataFrame, totals: UpdatableTable, due: set[date]) -> DataFrame:
+        """Replace the alerts of the ``due`` days, reading only them and their baselines.
+
+        Those days are moved together on a calendar of their own, as ``period``, so that the years
+        between a late line and today cost nothing.
+        """
+        needed = sorted({day - timedelta(back) for day in due for back in range(self.days + 1)})
+        periods = [needed[0] + timedelta(place) for place in range(len(needed))]
+        columns = {"order_date": needed, "period": periods, "is_due": [d in due for d in needed]}
+        days = F.broadcast(alerts.sparkSession.createDataFrame(pa.table(columns)))
+
+        daily = totals.read({day.year for day in needed}).join(days, "order_date")
+        observed = daily.select(*self.by, "period", F.col("revenue").alias("y"))
+        series = Series(observed, self.by, Coverage(periods[0], periods[-1]).touched(DAY))
+        unusual = detect_anomalies(series, self.days, self.threshold).where("is_anomaly")
         direction = F.when(F.col("y") > F.col("baseline_mean"), "high").otherwise("low")
-        return judged.where(F.col("is_anomaly") & (F.col("period") < coverage.last)).select(
-            *self.by,
-            F.col("period").alias("order_date"),
-            "y",
-            "baseline_mean",
-            "baseline_stddev",
-            direction.alias("direction"),
-        )
+        raised = unusual.join(days.where("is_due"), "period").withColumn("direction", direction)
+        standing = alerts.join(days.where("is_due"), "order_date", "left_anti")
+        return raised.select(*alerts.columns).unionByName(standing)
+
+
+def _stored_coverage(spark: SparkSession, version: str) -> Coverage:
+    ends = [folders.highest_mark(spark, version, end) for end in (_FIRST_DAY_MARK, _LAST_DAY_MARK)]
+    return NO_COVERAGE if None in ends else Coverage(*map(date.fromordinal, ends))
+
+
+def _closed_days(coverage: Coverage) -> set[date]:
+    """All covered days but the last."""
+    return {coverage.first + timedelta(n) for n in range((coverage.last - coverage.first).days)}

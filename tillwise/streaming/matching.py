@@ -42,7 +42,7 @@ class OrderMatching:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Append the lines whose outcome each batch settles."""
-        return start_job(self._arrivals(), self._store, self.folder, every=every)
+        return start_job(self._arrivals(), self._store, self.folder, every)
 
     def close(self) -> None:
         """Once the job has stopped, store the lines that still wait as unmatched.

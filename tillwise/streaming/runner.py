@@ -1,22 +1,13 @@
 """Starting a streaming job."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_setting_lock = threading.Lock()
-
 
 def start_job(
-    stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
-    folder: str,
-    output_mode: str = "append",
-    every: str | None = None,
+    stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Pass each batch and its number to ``store``, resuming where the last run in ``folder`` ended.
 
@@ -24,27 +15,5 @@ def start_job(
     has arrived and stops. After a stop the last batch may come again, which ``store`` must bear.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(store)
-        .start()
-    )
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a stream that is started in this block ``count`` state partitions.
-
-    Spark would keep one per shuffle partition and commit them all in every batch, which for a small
-    state costs far more than the batch. A stream copies the settings as it starts, so the session
-    gets its own value back at once.
-    """
-    with _setting_lock:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**trigger).foreachBatch(store).start()
