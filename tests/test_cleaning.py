@@ -72,3 +72,12 @@ def test_unclear_requests_are_refused(spark):
         cleaning.impute_missing(df, {"value": "guess"})
     with pytest.raises(ValueError, match="action"):
         cleaning.treat_outliers(df, "value", action="hide")
+
+
+@pytest.mark.parametrize("unused", [0, 500])
+def test_few_and_many_aliases_are_applied_alike(spark, unused):
+    pairs = [("HI", "HIGH"), ("HIGH", "TOP"), *((f"X{n}", "X") for n in range(unused))]
+    aliases = spark.createDataFrame(pairs, "raw_label string, clean_label string")
+    typed = spark.createDataFrame([(" hi",), ("low",), (None,)], "raw string")
+    labelled = cleaning.standardize_labels(typed, "raw", "label", aliases)
+    assert dict(labelled.collect()) == {" hi": "HIGH", "low": "LOW", None: None}

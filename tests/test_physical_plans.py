@@ -1,11 +1,12 @@
 """Properties of the plans that matter only at scale, so that small tests would not miss them."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tests.helpers import final_plan
-from tillwise.plans import cleaning, customers, forecasts, products, summaries, trends
+from tillwise.plans import cleaning, customers, forecasts, ingestion, products, summaries, trends
 
 
 @pytest.fixture
@@ -14,6 +15,28 @@ def plan_of(spark, small_shop, configure, capsys):
     return lambda job: final_plan(job(spark, small_shop), capsys)
 
 
+@pytest.fixture
+def scans_of(spark, small_shop, configure):
+    """Run a job with broadcasts off, and count the scans of each file or folder in all its plans."""
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.ui.explainMode", "simple")
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return {run.executionId(): run for run in map(latest.apply, range(latest.size()))}
+
+    def count(job):
+        earlier = executions()
+        job(spark, small_shop).collect()
+        plans = [run.physicalPlanDescription() for n, run in executions().items() if n not in earlier]
+        finals = "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+        return Counter(re.findall(r"FileScan .*?Location: .*?/([^/]+?)\], ", finals))
+
+    return count
+
+
 @pytest.mark.parametrize(
     "job", [summaries.filter_sales, customers.customer_flow, products.top_movers]
 )
@@ -57,3 +80,16 @@ def test_an_overall_top_list_needs_no_full_sort(plan_of):
 @pytest.mark.parametrize("job", [summaries.sales_by_period, trends.share_of_total])
 def test_the_lines_are_summed_in_one_scan(plan_of, job):
     assert len(re.findall(r"FileScan .*order_lines", plan_of(job))) == 1
+
+
+def test_imputing_counts_all_columns_in_one_scan(scans_of):
+    assert 0 < scans_of(cleaning.impute_missing)["order_lines.parquet"] <= 4
+
+
+def test_the_hot_keys_of_all_joins_are_found_in_one_scan(scans_of):
+    assert scans_of(ingestion.build_sales_fact)["order_lines.parquet"] == 2
+
+
+def test_preprocessing_reads_the_archive_once_and_parses_each_file_once(scans_of):
+    scans = scans_of(ingestion.preprocess_extracts)
+    assert [scans[name] for name in ("csv_lines.parquet", "layout=1", "layout=3")] == [1, 1, 1]

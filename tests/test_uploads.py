@@ -59,3 +59,18 @@ def test_an_export_in_many_files_reads_like_the_archive(spark, odd_shop, tmp_pat
 def test_a_mistyped_upload_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         uploads.read_uploads(spark, f"{tmp_path}/missing")
+
+
+def test_cut_off_quotes_and_endless_lines_read_alike_from_files_and_in_place(spark, shop_of):
+    endless = "," * 1_000_005
+    texts = ["header", '1,2020-01-01,"', '2,,"a""', '3,"",""""', endless, '4,"' + "x," * 600_000]
+    lines = [
+        {"file_name": "a.csv", "line_no": n, "layout": 1, "raw_line": text}
+        for n, text in enumerate(texts, 1)
+    ]
+    shop, shown = shop_of(csv_lines=lines), ("order_id", "date_raw", "amount_raw")
+    well_formed = Counter([("1", "2020-01-01", None), ("2", None, 'a"'), ("3", None, '"')])
+    assert bag(ingestion.union_extracts(spark, shop).select(*shown)) == well_formed
+    raw = ingestion.read_raw_csv(spark, shop)
+    assert bag(raw.select(*shown)) == well_formed + Counter({(None,) * 3: 2})
+    assert bag(raw.select("corrupt_record").dropna()) == {(endless,): 1, (texts[-1],): 1}

@@ -1,6 +1,8 @@
 """Repairs of dirty rows: labels, copies, missing values and outliers."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,20 +16,28 @@ from tillwise.operators.quantiles import (
     estimates,
     quantiles,
     quantiles_of_counts,
-    value_counts,
     with_fences,
 )
 from tillwise.workspace import materialize, stage
 
+LEARNED_STRATEGIES = ("mean", "median", "approx_median", "mode")
 OUTLIER_ACTIONS = ("flag", "cap", "drop")
 
+# Up to this many aliases are written into the plan, so that labels need no join at all.
+_INLINE_ALIASES = 100
+
 
 def standardize_labels(df: DataFrame, column: str, output: str, aliases: DataFrame) -> DataFrame:
     """Add ``output``: the normalized label, replaced once if ``aliases`` has that raw label."""
     normalized = df.withColumn(output, normalize_label(column))
     known = aliases.select(F.col("raw_label").alias(output), F.col("clean_label").alias("_clean"))
-    labelled = lookup(normalized, known, [output]).withColumn(output, F.coalesce("_clean", output))
-    return labelled.select(*normalized.columns)
+    listed = known.take(_INLINE_ALIASES + 1)
+    if len(listed) <= _INLINE_ALIASES:
+        spellings = F.create_map(*[F.lit(label) for pair in listed for label in pair])
+        labelled = normalized.withColumn("_clean", F.try_element_at(spellings, output))
+    else:
+        labelled = lookup(normalized, known, [output])
+    return labelled.withColumn(output, F.coalesce("_clean", output)).select(*normalized.columns)
 
 
 def deduplicate(
@@ -118,36 +128,60 @@ def fill_and_cap(df: DataFrame, column: str, by: Sequence[str], k: float = 1.5)
 
 
 def _with_statistics(df: DataFrame, strategies: Mapping[str, str], by: Sequence[str]) -> DataFrame:
-    """Add each statistic of the row's group, ``_own_<column>``, and ``_overall_<column>``."""
-    parts = [_statistic(df, name, how, by, f"_own_{name}") for name, how in strategies.items()]
+    """Add the statistics ``_own_<column>``, of the row's group, and ``_overall_<column>``.
+
+    Only the rows that have a null are joined to them. All others pass through without a shuffle.
+    """
+    if unknown := set(strategies.values()) - set(LEARNED_STRATEGIES):
+        raise ValueError(f"unknown strategy {unknown.pop()!r}")
+    exact = [name for name, how in strategies.items() if how != "approx_median"]
+    tallies = stage(_tally(df, exact, by)) if exact else None
+    parts = [
+        _exact_statistic(tallies, name, how, by) if name in exact else _median_sketch(df, name, by)
+        for name, how in strategies.items()
+    ]
     side_by_side = {f"_own_{name}": F.max for name in strategies}
     statistics = stage(aggregate(union_by_name(parts), ["_overall", *by], side_by_side))
     per_group = statistics.where(~F.col("_overall")).drop("_overall")
     overall = statistics.where("_overall").select(
         *[F.col(f"_own_{name}").alias(f"_overall_{name}") for name in strategies]
     )
-    return lookup(lookup(df, per_group, by, match_nulls=True), overall, [])
+    has_gap = reduce(or_, [F.col(name).isNull() for name in strategies])
+    looked_up = lookup(lookup(df.where(has_gap), per_group, by, match_nulls=True), overall, [])
+    return union_by_name([df.where(~has_gap), looked_up])
 
 
-def _statistic(
-    df: DataFrame, column: str, strategy: str, by: Sequence[str], output: str
-) -> DataFrame:
-    """The statistic of each group and, in one more row marked ``_overall``, of all rows."""
+def _tally(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The ``occurrences`` of each column's values per group, all from one scan.
 
-    def both(per_group: DataFrame, overall: DataFrame) -> DataFrame:
-        marked = per_group.withColumn("_overall", F.lit(False))
-        return union_by_name([marked, overall.withColumn("_overall", F.lit(True))])
+    A row of the result has a value in just one of the columns.
+    """
+    each = df.withColumn("_column", F.explode(F.lit(list(range(len(columns))))))
+    alone = [F.when(F.col("_column") == n, F.col(c)).alias(c) for n, c in enumerate(columns)]
+    return each.groupBy(*by, *alone).agg(F.count("*").alias("occurrences"))
 
-    direct = {
-        "mean": F.avg(F.col(column).cast("double")).alias(output),
-        "approx_median": estimates(column, {output: 0.5})[0],
-    }
-    if strategy in direct:
-        return both(df.groupBy(*by).agg(direct[strategy]), df.agg(direct[strategy]))
-    counts = both(value_counts(df, column, by), value_counts(df, column))
+
+def _exact_statistic(
+    tallies: DataFrame, column: str, strategy: str, by: Sequence[str]
+) -> DataFrame:
+    own = tallies.select(*by, column, "occurrences").where(F.col(column).isNotNull())
+    counts = _stack_levels(own, aggregate(own, [column], {"occurrences": F.sum}))
+    groups, output, occurrences = ["_overall", *by], f"_own_{column}", F.col("occurrences")
     if strategy == "median":
-        return quantiles_of_counts(counts, column, {output: 0.5}, ["_overall", *by])
-    if strategy == "mode":
-        commonest = F.min(F.struct((-F.col("occurrences")).alias("_rarity"), column))
-        return counts.groupBy("_overall", *by).agg(commonest[column].alias(output))
-    raise ValueError(f"unknown strategy {strategy!r} for column {column}")
+        return quantiles_of_counts(counts, column, {output: 0.5}, groups)
+    statistic = {
+        "mean": F.sum(F.col(column).cast("double") * occurrences) / F.sum(occurrences),
+        "mode": F.min(F.struct((-occurrences).alias("_rarity"), column))[column],
+    }
+    return counts.groupBy(*groups).agg(statistic[strategy].alias(output))
+
+
+def _median_sketch(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    median = estimates(column, {f"_own_{column}": 0.5})
+    return _stack_levels(df.groupBy(*by).agg(*median), df.agg(*median))
+
+
+def _stack_levels(per_group: DataFrame, overall: DataFrame) -> DataFrame:
+    """The rows of the groups and, marked ``_overall``, those that stand for all rows."""
+    marked = per_group.withColumn("_overall", F.lit(False))
+    return union_by_name([marked, overall.withColumn("_overall", F.lit(True))])

@@ -8,7 +8,6 @@ from tillwise.functions.measures import AMOUNT
 from tillwise.functions.parsing import parse_amount, parse_date, parse_whole_number
 from tillwise.operators.cleaning import deduplicate, impute_missing, standardize_labels
 from tillwise.operators.quality import validate_rows
-from tillwise.workspace import stage
 
 # The first and last year in which an order date is believed.
 TRADING_YEARS = (2015, 2025)
@@ -30,23 +29,26 @@ def record_rules(years: tuple[int, int] = TRADING_YEARS) -> dict[str, Column]:
     }
 
 
-def clean_records(
-    raw: DataFrame, aliases: DataFrame, years: tuple[int, int] = TRADING_YEARS
-) -> DataFrame:
-    """Turn all-text records into typed, deduplicated, imputed and validated ones.
+def newest_records(raw: DataFrame, aliases: DataFrame, *carried: Column | str) -> DataFrame:
+    """Turn all-text records into typed ones, and keep the newest of each order.
 
-    Copies go before imputing, so that a record sent twice does not weigh twice in a median.
     Records without an order id cannot be told to be copies, so they all stay.
     """
     numbers = {name: parse_whole_number(name) for name in ("order_id", "revision")}
-    labelled = standardize_labels(raw, "priority_raw", "priority", aliases)
+    own_key = F.when(F.col("order_id").isNull(), F.monotonically_increasing_id())
+    typed = parse_records(raw).withColumns(numbers).withColumn("_own_key", own_key)
+    labelled = standardize_labels(typed, "priority_raw", "priority", aliases)
     values = ["revision", "order_date", "amount", "priority"]
-    typed = stage(parse_records(labelled).withColumns(numbers).select("order_id", *values))
+    narrow = labelled.select("order_id", *values, *carried, "_own_key")
+    return deduplicate(narrow, ["order_id", "_own_key"], values).drop("_own_key")
 
-    has_id = F.col("order_id").isNotNull()
-    newest = deduplicate(typed.where(has_id), ["order_id"], values)
-    kept = stage(newest.unionByName(typed.where(~has_id)))
-    filled = impute_missing(kept, {"amount": "median"}, ["priority"])
+
+def fill_and_validate(records: DataFrame, years: tuple[int, int] = TRADING_YEARS) -> DataFrame:
+    """Fill the missing amounts of :func:`newest_records`, and check them against the rules.
+
+    Copies are gone by then, so that a record sent twice does not weigh twice in a median.
+    """
+    filled = impute_missing(records, {"amount": "median"}, ["priority"])
     rounded = filled.withColumn("amount", F.col("amount").cast(AMOUNT))
     marked = rounded.withColumnRenamed("amount_imputed", "was_imputed")
     return validate_rows(marked, record_rules(years))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwise.frames import union_by_name
 from tillwise.functions.measures import revenue
-from tillwise.operators.seller_records import TRADING_YEARS, clean_records
+from tillwise.operators.seller_records import TRADING_YEARS, fill_and_validate, newest_records
 from tillwise.plans.shop import Shop
 from tillwise.sources import sinks, uploads
 from tillwise.sources.tables import read_all_columns, read_table
-from tillwise.workspace import fresh_folder
+from tillwise.workspace import fresh_folder, stage
 
 SALES_FACT_COLUMNS = (
     "order_id",
@@ -82,9 +82,12 @@ def preprocess_extracts(
     output_dir = output_dir or fresh_folder(spark, "preprocessed")
     aliases = read_all_columns(spark, data_dir, "label_aliases")
     raw, is_corrupt = read_raw_csv(spark, data_dir, uploads_dir), F.col(uploads.CORRUPT).isNotNull()
-    records = clean_records(raw.where(~is_corrupt), aliases, years)
+    # Malformed lines have no order id, so they pass through, and each file is parsed just once.
+    file_name = F.when(is_corrupt, F.col("file_name")).alias("file_name")
+    parsed = stage(newest_records(raw, aliases, file_name, uploads.CORRUPT))
+    malformed = parsed.where(is_corrupt).select("file_name", uploads.CORRUPT)
+    records = stage(fill_and_validate(parsed.where(~is_corrupt).drop(*malformed.columns), years))
 
-    malformed = raw.where(is_corrupt).select("file_name", uploads.CORRUPT)
     sinks.write_table(malformed, f"{output_dir}/quarantine")
     sinks.write_table(records.where(~F.col("is_valid")).drop("is_valid"), f"{output_dir}/rejects")
     valid = records.where("is_valid").drop("is_valid", "failed_rules")

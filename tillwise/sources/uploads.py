@@ -7,13 +7,15 @@ Past uploads are archived line by line in a table ``(file_name, line_no, layout,
 be parsed where it lies, or exported as CSV files to go through the same reader as new uploads.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.frames import no_rows, union_by_name
+from tillwise.functions.arrays import bind
 from tillwise.sources import folders
 
 # The columns of each file layout, in file order.
@@ -25,15 +27,11 @@ LAYOUTS = {
 FIELDS = ("order_id", "revision", "date_raw", "amount_raw", "priority_raw", "note")
 CORRUPT = "corrupt_record"
 
-# Quotes are escaped by doubling. Column pruning is off because the parser only notices a wrong
-# number of fields when it reads all of them. A line with over maxColumns fields fails the job.
-_CSV_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "escape": '"',
-    "columnPruning": "false",
-    "maxColumns": "1000000",
-}
+# A field is quoted, with doubled quotes inside, or runs to the next comma. An unclosed quote runs
+# to the end of the line. The quantifiers never backtrack, so any line takes linear time.
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_CLOSED_FIELD = rf'(?>{_OPEN_FIELD}"[^,]*+|(?!")[^,]*+)'
+_CSV_OPTIONS = {"escape": '"'}
 
 # A monotonically increasing id counts the rows of each partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
@@ -46,13 +44,11 @@ def read_raw_csv(
 
     Without a ``line_break``, lines may end in any of the usual ways.
     """
-    reader = spark.read.schema(_text_schema(columns)).options(**_CSV_OPTIONS)
-    raw = reader.csv(path, header=True, lineSep=line_break)
-    is_corrupt = F.col(CORRUPT).isNotNull()
-    fields = [F.when(~is_corrupt, F.col(name)).alias(name) for name in columns]
-    # Spark refuses a scan of nothing but the corrupt record, so that column also names a field.
-    whole_line = F.when(is_corrupt, F.coalesce(CORRUPT, columns[0]))
-    return raw.select("_metadata.file_name", *fields, whole_line.alias(CORRUPT))
+    # With a separator that no file holds, the reader only skips headers and blank lines.
+    reader = spark.read.schema("raw_line string").options(sep=f"\x1f{uuid.uuid4().hex}", quote="")
+    lines = reader.csv(path, header=True, lineSep=line_break)
+    record = _parse(columns, wanted=columns)
+    return lines.select("_metadata.file_name", F.inline(F.array(record)))
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,19 +59,24 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_archive(archive: DataFrame, folder: str) -> None:
-    """Write archived lines to a new folder as CSV files with headers, without a shuffle.
+    """Write archived lines to a new folder as CSV files with headers, in one pass and no shuffle.
 
     A file per upload would mean countless tiny files and a few huge ones. Instead each task writes
-    one file, and a leading ``upload`` column keeps the name of the file that a line came in.
+    one file per layout, and a leading ``upload`` column keeps the name that a line came in under.
     """
-    lines, layout = _data_lines(archive), F.col("layout")
+    layout = F.when(F.col("layout").isin(*LAYOUTS), F.col("layout").cast("string"))
     text = F.concat_ws(",", F.url_encode("file_name"), "raw_line")
-    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    for number, columns in LAYOUTS.items():
-        header = F.when(opens_file, ",".join(("upload", *columns)))
-        files = lines.where(layout == number).select(F.concat_ws("\n", header, text))
-        files.write.option("maxRecordsPerFile", 0).text(f"{folder}/layout={number}")
-    lines.where(~layout.isin(*LAYOUTS)).select(text).write.text(f"{folder}/layout=unknown")
+    own = F.array(F.struct(layout.otherwise("unknown"), F.lit(False), text))
+    headers = [
+        F.struct(F.lit(str(number)), F.lit(True), F.lit(",".join(("upload", *columns))))
+        for number, columns in LAYOUTS.items()
+    ]
+    opens_files = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    lines = _data_lines(archive).withColumn("opens_files", opens_files)
+    written = F.when(F.col("opens_files"), F.concat(F.array(*headers), own)).otherwise(own)
+    rows = lines.select(F.inline(written)).toDF("layout", "is_header", "text")
+    ordered = rows.sortWithinPartitions("layout", F.desc("is_header")).drop("is_header")
+    ordered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("layout").text(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,26 +89,43 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_archive(archive: DataFrame) -> DataFrame:
     """Parse archived lines where they lie, in one pass: :func:`read_uploads` plus ``layout``."""
-    missing = F.lit(None).cast("string")
-    record = F.struct(*[missing.alias(name) for name in FIELDS], F.col("raw_line").alias(CORRUPT))
-    parsed = {}
+    record = _corrupt(FIELDS)
     for layout, columns in LAYOUTS.items():
-        schema = F.lit(_text_schema(columns).simpleString())
-        in_layout, row = F.col("layout") == layout, F.col(f"layout_{layout}")
-        parsed[f"layout_{layout}"] = F.when(in_layout, F.from_csv("raw_line", schema, _CSV_OPTIONS))
-        fields = [(row[name] if name in columns else missing).alias(name) for name in FIELDS]
-        well_formed = F.struct(*fields, missing.alias(CORRUPT))
-        record = F.when(in_layout & row[CORRUPT].isNull(), well_formed).otherwise(record)
+        record = F.when(F.col("layout") == layout, _parse(columns, FIELDS)).otherwise(record)
     # Unpacking through a generator keeps later filters from parsing each line a second time.
-    lines = _data_lines(archive).withColumns(parsed)
-    return lines.select("file_name", F.inline(F.array(record)), "layout")
+    return _data_lines(archive).select("file_name", F.inline(F.array(record)), "layout")
+
+
+def _parse(columns: Sequence[str], wanted: Sequence[str]) -> Column:
+    """``raw_line``, which should hold ``columns``, as a struct of ``wanted`` and the corrupt record.
+
+    The fields are counted first, so the CSV parser sees no line that could make it fail.
+    """
+    line, missing = F.col("raw_line"), F.lit(None).cast("string")
+    leading = rf"\A(?:{_CLOSED_FIELD},){{{len(columns) - 1}}}"
+    is_whole, is_cut_off = (line.rlike(rf"{leading}{end}\z") for end in (_CLOSED_FIELD, _OPEN_FIELD))
+    fitting = F.when(is_whole, line).when(is_cut_off, F.concat(line, F.lit('"')))
+    schema = ", ".join(f"`{name}` string" for name in columns)
+
+    def arranged(row: Column) -> Column:
+        fields = [(row[name] if name in columns else missing).alias(name) for name in wanted]
+        well_formed = F.struct(*fields, missing.alias(CORRUPT))
+        return F.when(row.isNotNull(), well_formed).otherwise(_corrupt(wanted))
+
+    return bind(F.from_csv(fitting, schema, _CSV_OPTIONS), arranged)
+
+
+def _corrupt(columns: Sequence[str]) -> Column:
+    missing = [F.lit(None).cast("string").alias(name) for name in columns]
+    return F.struct(*missing, F.col("raw_line").alias(CORRUPT))
 
 
 def _read_layouts(
     spark: SparkSession, folder: str, leading: Sequence[str] = (), line_break: str | None = None
 ) -> DataFrame:
     known = {f"layout={layout}": (*leading, *columns) for layout, columns in LAYOUTS.items()}
-    extracts = [no_rows(spark, _text_schema(["file_name", *leading, *FIELDS]))]
+    names = "file_name", *leading, *FIELDS, CORRUPT
+    extracts = [no_rows(spark, StructType([StructField(name, StringType()) for name in names]))]
     for name in folders.names_in(spark, folder):
         if name in known:
             extracts.append(read_raw_csv(spark, f"{folder}/{name}", known[name], line_break))
@@ -118,9 +136,5 @@ def _read_layouts(
     return union_by_name(extracts)
 
 
-def _text_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*columns, CORRUPT)])
-
-
 def _data_lines(archive: DataFrame) -> DataFrame:
     return archive.where((F.col("line_no") != 1) & (F.trim("raw_line") != ""))
