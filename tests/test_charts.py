@@ -1,7 +1,12 @@
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, column
+from tillwise.frames import union_by_name
 from tillwise.operators import charts
+from tillwise.operators.demand import discount_elasticity
 
 
 def numbers(spark, *values):
@@ -30,3 +35,16 @@ def test_a_column_that_is_constant_on_the_pairs_has_no_correlation(spark):
     of_x = charts.correlation_matrix(df, ["x", "y"]).where("column_a = 'x'")
     assert column(of_x, "pairs", "column_b") == [3, 2]
     assert column(of_x, "correlation", "column_b") == pytest.approx([1, None])
+
+
+@pytest.mark.parametrize("sizes", [(3001, 6003, 12288, 7000), (3, 5, 7, 11, 13), (999,) * 4])
+def test_a_constant_stays_constant_however_the_rows_are_split(spark, sizes):
+    ids = union_by_name(spark.range(size, numPartitions=1) for size in sizes)
+    sales = ids.select(
+        F.lit(1).alias("product_id"),
+        (F.col("id") % 7 + F.col("id") / 100 + 1).alias("quantity"),
+        F.when(F.col("id") >= 0, Decimal("0.10")).alias("discount"),
+    )
+    matrix = charts.correlation_matrix(sales, ["discount", "quantity"])
+    assert column(matrix.where("column_a = 'discount'"), "correlation", "column_b") == [None, None]
+    assert bag(discount_elasticity(sales, []).select("elasticity")) == {(None,): 1}

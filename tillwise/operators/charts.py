@@ -86,29 +86,20 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null with fewer than two pairs or if either column is constant on them.
     """
-    cells = list(combinations_with_replacement(columns, 2))
     numbers = df.select(*[F.col(name).cast("double") for name in columns])
-    points = numbers.select(
-        F.stack(
-            F.lit(len(cells)),
-            *[part for cell, (a, b) in enumerate(cells) for part in (F.lit(cell), a, b)],
-        ).alias("cell", "a", "b")
-    )
-    moments = points.dropna().groupBy("cell").agg(
-        F.count("*").alias("pairs"),
-        ratio(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b"))).alias("correlation"),
-    )
-    found = F.map_from_entries(F.collect_list(F.struct("cell", F.struct("pairs", "correlation"))))
-    both_ways = {order: cell for cell, pair in enumerate(cells) for order in (pair, pair[::-1])}
-    layout = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.lit(cell).alias("cell"))
-        for (a, b), cell in both_ways.items()
+    cells, layout = [], {}
+    for cell, pair in enumerate(combinations_with_replacement(columns, 2)):
+        is_complete = F.col(pair[0]).isNotNull() & F.col(pair[1]).isNotNull()
+        a, b = (F.when(is_complete, F.col(name)) for name in pair)
+        # The variance of equal values is rounding residue rather than 0, so compare the extremes.
+        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        correlation = ratio(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
+        figures = F.count(a).alias("pairs"), F.when(both_vary, correlation).alias("correlation")
+        cells.append(F.struct(*figures).alias(f"cell_{cell}"))
+        layout |= {order: F.col(f"cell_{cell}").alias("cell") for order in (pair, pair[::-1])}
+    matrix = [
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), cell)
+        for (a, b), cell in layout.items()
     ]
-    matrix = moments.agg(found.alias("found")).select("found", F.inline(F.array(*layout)))
-    own = F.col("found")[F.col("cell")]
-    return matrix.select(
-        "column_a",
-        "column_b",
-        or_zero(own["pairs"]).alias("pairs"),
-        own["correlation"].alias("correlation"),
-    )
+    rows = numbers.agg(*cells).select(F.inline(F.array(*matrix)))
+    return rows.select("column_a", "column_b", "cell.*")

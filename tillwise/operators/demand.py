@@ -48,10 +48,12 @@ def discount_elasticity(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     usable = (F.col("quantity") > 0) & (F.col("discount") >= 0) & (F.col("discount") < 1)
     lines = sales.where(usable & F.col("product_id").isNotNull())
     price, quantity = F.log1p(-F.col("discount").cast("double")), F.log("quantity")
+    # With a single discount the sums of squares are rounding residue, which must count as 0.
+    varies = F.min("discount") < F.max("discount")
     products = lines.groupBy(*by, "product_id").agg(
         F.count("*").alias("lines"),
-        F.regr_sxx(quantity, price).alias("sxx"),
-        F.regr_sxy(quantity, price).alias("sxy"),
+        F.when(varies, F.regr_sxx(quantity, price)).otherwise(0.0).alias("sxx"),
+        F.when(varies, F.regr_sxy(quantity, price)).otherwise(0.0).alias("sxy"),
         F.regr_syy(quantity, price).alias("syy"),
     )
     elasticity = ratio(F.sum("sxy"), F.sum("sxx"))
