@@ -80,6 +80,22 @@ def test_nothing_after_the_origin_changes_its_forecasts(spark, learner):
     assert forecasts(past) == forecasts(future | {"newcomer": [None] * 37 + [5] * 4})
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_months_after_a_year_without_sales_are_learned_from(spark, partitions):
+    values = {f"revived {n}": [0] * (12 + n) + [9] * (24 - n) for n in range(8)}
+    examples = Examples.of(series_of(spark, values | {"asleep": [9] * 24 + [0] * 12}), horizon=1)
+    model = PooledModel.train(examples, forest(1, trees=5), 35, partitions)
+    (asleep,) = model.forecast(examples, [35]).where(F.col("key") == "asleep").collect()
+    assert 0.2 < asleep.yhat < 9
+
+
+def test_a_boosted_forecast_replaces_only_its_own_origins(spark, monthly_shop, tmp_path):
+    for months, units in ((20, 1), (21, 2)):
+        jobs.forecast_ml(spark, monthly_shop({"Avo": [units] * months}), tmp_path, horizon=1)
+    stored = spark.read.parquet(f"{tmp_path}/forecasts").select("origin", "y")
+    assert bag(stored) == {(month(18), 1): 1, (month(19), 2): 1, (month(20), None): 1}
+
+
 def test_reloaded_models_predict_as_before(spark, tmp_path):
     examples = Examples.of(series_of(spark, noisy_seasons(36, seed=2)), horizon=2)
     model = PooledModel.train(examples, boosted(1, trees=3), 35)

@@ -46,6 +46,21 @@ def _smooth(values: np.ndarray, season: int, weights: Weights) -> tuple[np.ndarr
     return level, slope, seasonal, squared_error
 
 
+def _extend(values: np.ndarray, season: int, weights: Weights, horizon: int) -> np.ndarray:
+    """Holt-Winters forecasts per series. A weight is one number, or an array with one per series."""
+    level, slope, seasonal, _ = _smooth(values, season, weights)
+    steps = np.arange(1, horizon + 1)
+    line = level[:, None] + slope[:, None] * steps
+    return line + seasonal[:, (values.shape[1] - 1 + steps) % season]
+
+
+def _best_weights(values: np.ndarray, season: int, candidates: Sequence[Weights]) -> pd.DataFrame:
+    values = np.asfortranarray(values)
+    errors = np.stack([_smooth(values, season, weights)[-1] for weights in candidates])
+    best = np.array(candidates, dtype=float)[errors.argmin(axis=0)]
+    return pd.DataFrame(best, columns=["alpha", "beta", "gamma"]).assign(sse=errors.min(axis=0))
+
+
 def holt_winters(alpha: float = 0.3, beta: float = 0.1, gamma: float = 0.2) -> Forecaster:
     """Additive Holt-Winters with these weights for level, slope and season.
 
@@ -59,10 +74,7 @@ def holt_winters(alpha: float = 0.3, beta: float = 0.1, gamma: float = 0.2) -> F
 
         @F.pandas_udf("array<double>")
         def extend(batch: pd.Series) -> pd.Series:
-            level, slope, seasonal, _ = _smooth(np.stack(batch), season, (alpha, beta, gamma))
-            steps = np.arange(1, horizon + 1)
-            line = level[:, None] + slope[:, None] * steps
-            return pd.Series(list(line + seasonal[:, (length - 1 + steps) % season]))
+            return pd.Series(list(_extend(np.stack(batch), season, (alpha, beta, gamma), horizon)))
 
         return extend(history)
 
@@ -79,14 +91,25 @@ def best_smoothing_weights(
 
     @F.pandas_udf(fields)
     def search(batch: pd.Series) -> pd.DataFrame:
-        values = np.asfortranarray(np.stack(batch))
-        errors = np.stack([_smooth(values, season, weights)[-1] for weights in candidates])
-        best = np.array(candidates, dtype=float)[errors.argmin(axis=0)]
-        return pd.DataFrame(best, columns=["alpha", "beta", "gamma"]).assign(sse=errors.min(axis=0))
+        return _best_weights(np.stack(batch), season, candidates)
 
     return search(history)
 
 
+def tuned_holt_winters(
+    history: Column, season: int, horizon: int, candidates: Sequence[Weights]
+) -> Column:
+    """The best ``alpha, beta, gamma`` for a history of two seasons or more, and its ``forecasts``."""
+
+    @F.pandas_udf("struct<alpha:double,beta:double,gamma:double,forecasts:array<double>>")
+    def tune(batch: pd.Series) -> pd.DataFrame:
+        values = np.stack(batch)
+        best = _best_weights(values, season, candidates).drop(columns="sse")
+        return best.assign(forecasts=list(_extend(values, season, best.to_numpy().T, horizon)))
+
+    return tune(history)
+
+
 def least_absolute_line(history: Column, length: int) -> Column:
     """The ``slope`` and ``intercept`` with the least summed distance, ``abs_error``, to the values.
 

@@ -31,11 +31,14 @@ from tillwise.workspace import materialize, stage
 # The first month that has all of its features.
 WARM_UP = 12
 
+# Trees sample by partition, so their number is a setting and never follows the data. Allow one for
+# each few hundred thousand months of all series together.
+TRAINING_PARTITIONS = 4
+
 _LAGS = (1, 2, 3, 10, 11, 12)
 _WINDOWS = (3, 12)
 _SEASON_TERMS = ("season_sin", "season_cos")
 _LINEAR_INPUTS = ("lag_1", "lag_2", "lag_3", "lag_12", "mean_12", *_SEASON_TERMS)
-_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,8 @@ class Examples:
     """Per series and month ``t``: features of the months before, and targets from ``t`` on.
 
     ``target_<h>`` is the value of month ``t + h - 1``, null beyond the calendar. There is also a
-    row for the month after the calendar, from which the future is forecast.
+    row for the month after the calendar, from which the future is forecast. ``first_seen`` is the
+    month in which the series became known.
     """
 
     rows: DataFrame
@@ -55,9 +59,10 @@ class Examples:
     def of(cls, series: Series, horizon: int) -> "Examples":
         """Compute the examples once, for any number of origins and learners."""
         calendar, steps = series.calendar, range(1, horizon + 1)
-        extended = replace(series, calendar=replace(calendar, length=calendar.length + 1))
+        longer = replace(calendar, length=calendar.length + 1)
+        extended = replace(series.with_first_seen(), calendar=longer)
         known = F.when(F.col("t") < calendar.length, F.col("y"))
-        targets = {f"target_{h}": F.lead(known, h - 1).over(series.in_time) for h in steps}
+        targets = {f"target_{h}": F.lead(known, h - 1).over(extended.in_time) for h in steps}
         rows = forecast_features(extended, _LAGS, _WINDOWS).withColumns(targets).drop("y")
         return cls(stage(rows), series.keys, calendar, steps)
 
@@ -170,9 +175,11 @@ class PooledModel:
     models: Sequence[RegressionModel]
 
     @classmethod
-    def train(cls, examples: Examples, learner: Learner, origin: int) -> "PooledModel":
-        """Fit on all targets up to and including the month numbered ``origin``."""
-        rows = _training_rows(examples, learner, origin)
+    def train(
+        cls, examples: Examples, learner: Learner, origin: int, partitions: int = TRAINING_PARTITIONS
+    ) -> "PooledModel":
+        """Fit on all targets up to the month numbered ``origin``, of all series known by then."""
+        rows = _training_rows(examples, learner, origin, partitions)
 
         def fit(h: int) -> RegressionModel:
             known = rows.where(F.col("t") + h - 1 <= origin)
@@ -205,18 +212,12 @@ class PooledModel:
         return examples.forecast_table(rows, forecasts)
 
 
-def _training_rows(examples: Examples, learner: Learner, origin: int) -> DataFrame:
+def _training_rows(examples: Examples, learner: Learner, origin: int, partitions: int) -> DataFrame:
     """The rows up to the origin, laid out so that nothing after it can affect even the sampling."""
-    rows = examples.rows.where(F.col("t").between(WARM_UP, origin))
-    # Rows of zeros say only that a series exists, which may come to light after the origin.
-    is_active = learner.scale > 1
-    serves_all_steps = F.bool_or(is_active & (F.col("t") + examples.steps[-1] - 1 <= origin))
-    count, active, suffice = rows.agg(F.count("*"), F.count_if(is_active), serves_all_steps).first()
-    if learner.relative and suffice:
-        rows, count = rows.where(is_active), active
+    is_known = F.col("t").between(WARM_UP, origin) & (F.col("first_seen") <= origin)
     identity = *examples.keys, "t"
-    tasks = count // _ROWS_PER_TASK + 1
-    ordered = rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
+    rows = examples.rows.where(is_known)
+    ordered = rows.repartition(partitions, *identity).sortWithinPartitions(*identity)
     labels = [
         ((F.col(f"target_{h}") - learner.level) / learner.scale).alias(f"label_{h}")
         for h in examples.steps

@@ -37,6 +37,12 @@ class Series:
         """Whether the data covers a row's period from start to end."""
         return self.calendar.coverage.holds(self.calendar.grain, "period").alias("is_complete")
 
+    def with_first_seen(self) -> "Series":
+        """The same series with one more key: ``first_seen``, the number of its earliest period."""
+        first_seen = F.min(self.calendar.index("period")).over(Window.partitionBy(*self.keys))
+        observed = self.observed.withColumn("first_seen", first_seen)
+        return Series(observed, [*self.keys, "first_seen"], self.calendar)
+
     def rows(self) -> DataFrame:
         """The keys, ``period``, its number ``t`` and ``y``, with 0 in the gaps."""
         return self.fill_gaps(y=("y", "zero"))

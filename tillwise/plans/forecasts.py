@@ -20,6 +20,7 @@ from tillwise.functions.forecasters import (
 )
 from tillwise.functions.measures import or_zero
 from tillwise.operators import forecasting
+from tillwise.operators.automatic import choose_methods
 from tillwise.operators.cleaning import deduplicate
 from tillwise.operators.forecasting import BASELINE_MODELS, SMOOTHING_GRID
 from tillwise.operators.promotions import promoted_days
@@ -65,6 +66,26 @@ def forecast_sales(
     return publish(forecasts.select(*columns), "forecasts")
 
 
+def forecast_products_auto(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 6
+) -> DataFrame:
+    """Forecast each product's monthly units, with 80% ranges, by a method that suits its demand.
+
+    It forecasts from the last month, and from ``horizon`` months before as a check. Writes the
+    chosen ``methods`` with their weights and the ``forecasts``; a rerun replaces its own origins.
+    """
+    output_dir = output_dir or fresh_folder(spark, "product-forecast")
+    series = Shop.open(spark, data_dir).series("units", PRODUCT)
+    origins = [series.calendar.origin(back) for back in (horizon, 0)]
+    chosen = stage(choose_methods(series, origins, horizon))
+    steps = chosen.select(*PRODUCT, "origin", "method", F.inline("steps"))
+    columns = "period", "h", F.col("y").cast("bigint"), "method", "yhat", "yhat_low", "yhat_high"
+    forecasts = steps.select(*PRODUCT, "origin", *columns)
+    write_curated(chosen.drop("steps"), f"{output_dir}/methods", ["origin"])
+    write_curated(forecasts, f"{output_dir}/forecasts", ["origin"])
+    return forecasts
+
+
 def forecast_features(
     spark: SparkSession,
     data_dir: str,

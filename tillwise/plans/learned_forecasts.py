@@ -1,6 +1,10 @@
-"""Jobs that forecast monthly units with models pooled over all series."""
+"""Jobs that forecast monthly units with models pooled over all series.
+
+Each fit is spread over ``partitions`` tasks; raise it for many series, such as one per product.
+"""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,16 @@ from pyspark.sql import functions as F
 from tillwise.frames import union_by_name
 from tillwise.models import DEFAULT_SEED
 from tillwise.models.concurrency import concurrently
-from tillwise.models.pooled import Examples, Learner, PooledModel, boosted, forest, linear
+from tillwise.models.launches import forecast_launches, opening_units
+from tillwise.models.pooled import (
+    TRAINING_PARTITIONS,
+    Examples,
+    Learner,
+    PooledModel,
+    boosted,
+    forest,
+    linear,
+)
 from tillwise.operators.forecasting import error_metrics, mark_best
 from tillwise.plans.shop import BRAND, Shop
 from tillwise.sources.sinks import read_stored, write_curated, write_table
@@ -18,12 +31,18 @@ from tillwise.workspace import fresh_folder, materialize
 MIN_MONTHS = 36
 
 
-def train_models(examples: Examples, learner: Learner, origins: Sequence[int], folder: str) -> None:
+def train_models(
+    examples: Examples,
+    learner: Learner,
+    origins: Sequence[int],
+    folder: str,
+    partitions: int = TRAINING_PARTITIONS,
+) -> None:
     """Train a model for each origin and save it in ``folder`` under the origin's date."""
     spark = examples.rows.sparkSession
 
     def train(origin: int) -> None:
-        model = PooledModel.train(examples, learner, origin)
+        model = PooledModel.train(examples, learner, origin, partitions)
         model.save(spark, f"{folder}/{examples.calendar.first_day(origin)}")
 
     concurrently(spark, train, origins)
@@ -50,6 +69,7 @@ def forecast_ml(
     horizon: int = 3,
     seed: int = DEFAULT_SEED,
     train: bool = True,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Boosted-tree forecasts from the last month, and from ``horizon`` months before as a check.
 
@@ -59,7 +79,7 @@ def forecast_ml(
     output_dir = output_dir or fresh_folder(spark, "boosted-forecast")
     examples = _examples(spark, data_dir, keys, horizon)
     origins = [examples.calendar.origin(back) for back in (horizon, 0)]
-    forecasts = _saved_forecasts(examples, boosted(seed), origins, output_dir, train)
+    forecasts = _saved_forecasts(examples, boosted(seed), origins, output_dir, train, partitions)
     table = forecasts.drop("yhat_naive")
     write_curated(table, f"{output_dir}/forecasts", ["origin"])
     stored = read_stored(spark, f"{output_dir}/forecasts", table.schema)
@@ -73,6 +93,7 @@ def forecast_ml_linear(
     keys: Sequence[str] = BRAND,
     horizon: int = 3,
     train: bool = True,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Forecasts from the last month by pooled least squares, made with the saved ``models``.
 
@@ -82,7 +103,8 @@ def forecast_ml_linear(
     output_dir = output_dir or fresh_folder(spark, "linear-forecast")
     examples = _examples(spark, data_dir, keys, horizon)
     origins = [examples.calendar.origin()]
-    return _saved_forecasts(examples, linear(), origins, output_dir, train).drop("y", "yhat_naive")
+    forecasts = _saved_forecasts(examples, linear(), origins, output_dir, train, partitions)
+    return forecasts.drop("y", "yhat_naive")
 
 
 def backtest_ml(
@@ -93,6 +115,7 @@ def backtest_ml(
     months_back: Sequence[int] = (12, 24),
     horizon: int = 3,
     seed: int = DEFAULT_SEED,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """A random forest refitted at rolling origins, beside the last-value baseline and the truth.
 
@@ -102,7 +125,8 @@ def backtest_ml(
     examples = _examples(spark, data_dir, keys, horizon)
 
     def trial(origin: int) -> DataFrame:
-        return PooledModel.train(examples, forest(seed), origin).forecast(examples, [origin])
+        model = PooledModel.train(examples, forest(seed), origin, partitions)
+        return model.forecast(examples, [origin])
 
     trials = [examples.without_forecasts([])]
     if examples.calendar.length - max(months_back) >= MIN_MONTHS:
@@ -124,6 +148,7 @@ def tune_forecast_model(
     depths: Sequence[int] = (3, 6, 9),
     holdout: int = 12,
     seed: int = DEFAULT_SEED,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Score forests of several depths one step ahead on the latest months, and mark the best.
 
@@ -137,7 +162,7 @@ def tune_forecast_model(
     def trial(depth: int) -> DataFrame:
         forecasts = examples.without_forecasts([])
         if examples.calendar.length - holdout >= MIN_MONTHS:
-            model = PooledModel.train(examples, forest(seed, depth), last_trained)
+            model = PooledModel.train(examples, forest(seed, depth), last_trained, partitions)
             forecasts = model.forecast(examples, range(last_trained, last))
         return forecasts.withColumn("max_depth", F.lit(depth))
 
@@ -151,19 +176,39 @@ def tune_forecast_model(
     )
     (best,) = scores.agg(F.min_by("max_depth", F.struct("mae", "max_depth"))).first()
     if best is not None:
-        train_models(examples, forest(seed, best), [last], f"{output_dir}/models")
+        train_models(examples, forest(seed, best), [last], f"{output_dir}/models", partitions)
     return scores.withColumn("is_best", F.col("max_depth") == best)
 
 
+def forecast_new_products(
+    spark: SparkSession, data_dir: str, days: int = 90, holdout_days: int = 365
+) -> DataFrame:
+    """The units that each new product will sell in its first ``days``, learned from earlier launches.
+
+    Products count as new if they are launched in or after the last ``holdout_days`` of the data,
+    and no sale of that time informs ``yhat``. ``y`` is what really sold, once all the days are over.
+    """
+    shop = Shop.open(spark, data_dir)
+    sales = shop.sales("product_id", "order_date", "launch_date", "units")
+    catalog = shop.table("products", "product_id", "launch_date", "category", "list_price")
+    cutoff = shop.coverage.last - timedelta(days=holdout_days)
+    return forecast_launches(opening_units(sales, catalog, shop.coverage, days), cutoff, days)
+
+
 def _examples(spark: SparkSession, data_dir: str, keys: Sequence[str], horizon: int) -> Examples:
     return Examples.of(Shop.open(spark, data_dir).series("units", keys), horizon)
 
 
 def _saved_forecasts(
-    examples: Examples, learner: Learner, origins: Sequence[int], output_dir: str, train: bool
+    examples: Examples,
+    learner: Learner,
+    origins: Sequence[int],
+    output_dir: str,
+    train: bool,
+    partitions: int,
 ) -> DataFrame:
     if examples.calendar.length < MIN_MONTHS:
         return examples.without_forecasts(origins)
     if train:
-        train_models(examples, learner, origins, f"{output_dir}/models")
+        train_models(examples, learner, origins, f"{output_dir}/models", partitions)
     return forecast_from_saved(examples, learner, origins, f"{output_dir}/models")
