@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, bag, brand_histories, column
-from tests.shops import month
+from tests.helpers import assert_matches_sql, bag, brand_histories, column, run_sql
+from tests.shops import line, month
 from tillwise.models import clusters
 from tillwise.models.importance import feature_importance
 from tillwise.models.repeat_purchase import predict_repeat_purchase
@@ -105,6 +105,16 @@ def test_repeat_purchases_are_ranked_and_calibrated_on_held_out_days(spark, medi
     assert rows.probability.mean() == pytest.approx(rows.bought_again.mean(), abs=0.05)
 
 
+@pytest.mark.parametrize("days", [350, 450, 500])
+def test_repeat_purchases_are_calibrated_on_short_histories(spark, large_shop, days):
+    shop = Shop.open(spark, large_shop)
+    recent = shop.sliced(start=shop.coverage.last - timedelta(days - 1)).lines
+    rows = predict_repeat_purchase(recent, shop.coverage.last - timedelta(180), 180).toPandas()
+    by_recency = area_under_roc(-rows.recency_days, rows.bought_again)
+    assert area_under_roc(rows.probability, rows.bought_again) > by_recency
+    assert rows.probability.mean() == pytest.approx(rows.bought_again.mean(), abs=0.1)
+
+
 def test_sales_after_the_cutoff_do_not_inform_the_probabilities(spark, small_shop):
     def probabilities(sales):
         rows = predict_repeat_purchase(sales, cutoff, 180).select("customer_id", "probability")
@@ -153,9 +163,43 @@ def test_the_digest_finds_what_was_planted_and_nothing_else(spark, monthly_shop)
     assert all(row.finding.startswith(f"brand {row.member} ") for row in rows)
 
 
+def test_only_the_wanted_number_limits_the_digest(spark, monthly_shop):
+    slopes = {f"brand {n}": (n + 5) * (-1) ** n for n in range(14)}
+    shop = monthly_shop({brand: range(2000, 2000 + 48 * s, s) for brand, s in slopes.items()})
+    assert column(insights.insight_digest(spark, shop, n=12), "rank_no", "rank_no") == [*range(1, 13)]
+
+
+def test_returns_are_ranked_and_calibrated_on_the_held_out_year(spark, medium_shop):
+    rows = insights.predict_returns(spark, medium_shop).dropna(subset="returned").toPandas()
+    by_category = """
+        SELECT returned, avg(CAST(returned AS INT)) FILTER (order_date <= cutoff)
+                             OVER (PARTITION BY category) AS rate
+        FROM (SELECT *, max(order_date) OVER () - 365 AS cutoff FROM order_lines)
+        LEFT JOIN products USING (product_id)
+        QUALIFY order_date > cutoff AND returned IS NOT NULL
+    """
+    baseline = run_sql(medium_shop, by_category).to_pandas()
+    assert len(rows) == len(baseline)
+    wanted = area_under_roc(baseline.rate, baseline.returned) - 0.02
+    assert area_under_roc(rows.probability, rows.returned) > wanted
+    assert rows.probability.mean() == pytest.approx(rows.returned.mean(), abs=0.02)
+
+
+def test_return_rates_come_from_earlier_lines_alone(spark, shop_of):
+    past = [line(n, date(2022, 1, 1), product_id=n % 2, returned=n % 4 == 0) for n in range(400)]
+    present = [line(n, date(2024, 1, 1), product_id=n, returned=True) for n in (0, 1, 2, 9)]
+    products = [{"product_id": n, "category": name} for n, name in enumerate("ABA")]
+    shop = shop_of(order_lines=past + present, products=products)
+    found = column(insights.predict_returns(spark, shop), "probability", "product_id")
+    assert found == pytest.approx([0.5, 0, 0.5, 0.25], abs=0.01)
+    unlearned = insights.predict_returns(spark, shop_of(order_lines=present))
+    assert bag(unlearned.select("probability")) == {(None,): 4}
+
+
 @pytest.mark.parametrize(
     "job",
     [
+        insights.predict_returns,
         insights.segment_customers,
         insights.cluster_season_profiles,
         insights.sales_drivers,

@@ -1,29 +1,37 @@
 """The chance that a customer buys again."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.customers import known_customers
 from tillwise.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
+_SNAPSHOTS = 4
+_DAYS_PER_YEAR = 365
+
 
 def predict_repeat_purchase(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Estimate, for each customer known by ``cutoff``, the ``probability`` of another purchase.
 
-    A logistic regression learns from two earlier snapshots of the customers, one and two horizons
-    back, whose outcomes are complete by the cutoff; with half-year horizons they span all seasons.
-    Sales after the cutoff only fill ``bought_again``, by which the estimates can be checked.
+    A logistic regression learns from earlier snapshots of the customers, whose outcomes end by the
+    cutoff. They are spread over the seasons, or over as much history as there is. Sales after the
+    cutoff only fill ``bought_again``, by which the estimates can be checked.
+
+    If so far everybody or nobody has come back, there is nothing to learn from. That is logged, and
+    the estimate then just fades with the time away.
     """
-    snapshots = [cutoff - timedelta(days=horizon_days * back) for back in range(3)]
-    histories = materialize(_histories(sales, snapshots, horizon_days))
-    counts = "recency_days", "tenure_days", "buying_days", "recent_days", "last_year_days"
-    inputs = F.array(F.sqrt("recency_days"), *map(F.log1p, counts))
-    examples = histories.withColumn("features", array_to_vector(inputs))
+    first_day = min(sales.agg(F.min("order_date")).first()[0] or cutoff, cutoff)
+    snapshots = [cutoff - timedelta(back) for back in _days_back(cutoff - first_day, horizon_days)]
+    histories = materialize(_histories(sales, snapshots, cutoff, horizon_days))
+    examples = histories.withColumn("features", _features(first_day, horizon_days))
     past, present = (examples.where(c) for c in (F.col("as_of") < cutoff, F.col("as_of") == cutoff))
 
     if past.select("bought_again").distinct().count() == 2:
@@ -31,17 +39,49 @@ def predict_repeat_purchase(sales: DataFrame, cutoff: date, horizon_days: int) -
         model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(labelled)
         present, probability = model.transform(present), vector_to_array("probability")[1]
     else:
-        # There is nothing to learn from yet, so the estimate just fades with the time away.
+        _log.warning("the sales up to %s do not show both outcomes; nothing was learned", cutoff)
         probability = horizon_days / (F.col("recency_days") + 2 * horizon_days)
     columns = "customer_id", "recency_days", "bought_again"
     return present.select(*columns, probability.alias("probability"))
 
 
-def _histories(sales: DataFrame, snapshots: Sequence[date], horizon_days: int) -> DataFrame:
-    """Per snapshot ``as_of`` and customer known by then: the history so far, and the outcome."""
+def _days_back(history: timedelta, horizon_days: int) -> list[int]:
+    """0 for the cutoff, and how long before it each training snapshot is taken."""
+    nearest = min(horizon_days, history.days // 4)
+    seasons = _DAYS_PER_YEAR * (_SNAPSHOTS - 1) // _SNAPSHOTS
+    spread = min(horizon_days + seasons, history.days * 2 // 3) - nearest
+    return sorted({0, *(nearest + spread * k // (_SNAPSHOTS - 1) for k in range(_SNAPSHOTS))})
+
+
+def _features(first_day: date, horizon_days: int) -> Column:
+    """Buying rates per outcome window, which mean the same however much history a snapshot saw."""
+    window, seen = F.col("window_days"), F.datediff("as_of", F.lit(first_day)) + 1
+
+    def rate(count: str, days: int) -> Column:
+        return F.log1p(F.col(count) * window / F.least(seen, F.lit(days)))
+
+    inputs = F.array(
+        F.sqrt(F.col("recency_days") / window),
+        F.col("tenure_days") / seen,
+        F.log(F.col("buying_days") * window / seen),
+        rate("recent_days", horizon_days),
+        rate("last_year_days", _DAYS_PER_YEAR),
+        F.log1p("buying_days"),
+    )
+    return array_to_vector(inputs)
+
+
+def _histories(
+    sales: DataFrame, snapshots: Sequence[date], cutoff: date, horizon_days: int
+) -> DataFrame:
+    """Per snapshot ``as_of`` and customer known by then: the history so far, and the outcome.
+
+    The outcome covers ``window_days``: the horizon, or less if the cutoff comes before its end.
+    """
     buying_days = known_customers(sales).select("customer_id", "order_date").distinct()
     ago = F.datediff("as_of", "order_date")
     past = F.when(ago >= 0, ago)
+    window = F.least(F.nullifzero(F.datediff(F.lit(cutoff), "as_of")), F.lit(horizon_days))
     return (
         buying_days.repartition("customer_id")
         .withColumn("as_of", F.explode(F.lit(list(snapshots))))
@@ -51,8 +91,9 @@ def _histories(sales: DataFrame, snapshots: Sequence[date], horizon_days: int) -
             F.max(past).alias("tenure_days"),
             F.count(past).alias("buying_days"),
             F.count_if(past < horizon_days).alias("recent_days"),
-            F.count_if(past < 365).alias("last_year_days"),
-            F.bool_or(ago.between(-horizon_days, -1)).alias("bought_again"),
+            F.count_if(past < _DAYS_PER_YEAR).alias("last_year_days"),
+            F.bool_or(ago.between(-window, -1)).alias("bought_again"),
         )
         .where(F.col("buying_days") > 0)
+        .withColumn("window_days", window)
     )

@@ -13,6 +13,9 @@ from tillwise.operators.ranking import top_n
 from tillwise.operators.series import Series
 from tillwise.operators.trends import share_of_total
 
+# The t statistic from which a finding counts.
+MIN_STRENGTH = 3.5
+
 # Floors the standard error of a share, so that a change without any noise has a finite strength.
 _LEAST_ERROR = 1e-9
 
@@ -32,17 +35,14 @@ _SENTENCES = {
 }
 
 
-def digest(
-    slices: Series, n: int = 20, per_dimension: int = 8, min_strength: float = 3.5
-) -> DataFrame:
+def digest(slices: Series, n: int = 20, min_strength: float = MIN_STRENGTH) -> DataFrame:
     """The ``n`` weightiest findings in monthly revenue keyed by ``dimension`` and ``member``.
 
     A finding's ``kind`` is a ``trend`` (share moved the same way in each of the last three years),
     a ``shift`` (the last year differs from the one before) or a ``break`` (share stepped to a new
     level at any time). Its ``strength``, a t statistic, must reach ``min_strength``. Its weight
     is its ``revenue_impact``, the yearly revenue won or lost against keeping pace with the shop.
-    Each slice offers one finding and each dimension lists ``per_dimension``, so that neither the
-    many brands nor the few large regions crowd out the rest.
+    One movement often fits several kinds, so a slice's finding is the weightiest that fits.
     """
     shares = share_of_total(slices, within=["dimension"])
     months = shares.withColumns(
@@ -61,7 +61,7 @@ def digest(
     best_timed = top_n(found, [F.desc("fit"), F.asc("since")], 1, [*slices.keys, "kind"])
     weightiest = [F.abs("revenue_impact").desc(), *map(F.asc, [*slices.keys, "kind"])]
     offered = top_n(best_timed, weightiest, 1, slices.keys)
-    ranked = top_n(top_n(offered, weightiest, per_dimension, ["dimension"]), weightiest, n)
+    ranked = top_n(offered, weightiest, n)
     figures = "kind", "since", "share_before", "share_after", "revenue_impact", "strength"
     return ranked.select("rank_no", *slices.keys, *figures, _sentence().alias("finding"))
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import MONTH, iso_weekday
 from tillwise.models import DEFAULT_SEED, clusters, repeat_purchase
 from tillwise.models.importance import feature_importance
+from tillwise.models.returns import with_return_probability
 from tillwise.operators.customers import RFM_INPUTS, rfm_measures
-from tillwise.operators.findings import digest
+from tillwise.operators.findings import MIN_STRENGTH, digest
 from tillwise.operators.series import Series
 from tillwise.plans.shop import BRAND, Shop
 from tillwise.workspace import stage
@@ -75,7 +76,23 @@ def predict_repeat_purchase(
     return repeat_purchase.predict_repeat_purchase(sales, cutoff, horizon_days)
 
 
-def insight_digest(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def predict_returns(spark: SparkSession, data_dir: str, holdout_days: int = 365) -> DataFrame:
+    """The chance of a return for each line of the last ``holdout_days``, beside what happened.
+
+    It is learned by category and product from all earlier lines whose outcome is known.
+    """
+    shop, hierarchy = Shop.open(spark, data_dir), ["category", "product_id"]
+    first_held_out = shop.coverage.last - timedelta(days=holdout_days - 1)
+    decided = shop.sliced(end=first_held_out, members={"returned": [False, True]})
+    outcomes = decided.totals(hierarchy, ["lines", "returns"], returns=F.col("returned").cast("int"))
+    shown = "order_id", "product_id", "order_date", "returned"
+    held_out = shop.sliced(start=first_held_out).sales(*shown, "category")
+    return with_return_probability(held_out, outcomes, hierarchy).select(*shown, "probability")
+
+
+def insight_digest(
+    spark: SparkSession, data_dir: str, n: int = 20, min_strength: float = MIN_STRENGTH
+) -> DataFrame:
     """The weightiest trends, breaks and shifts among categories, brands, regions and segments.
 
     A short ranked list to read first. Each row has its figures and a ``finding`` in plain words.
@@ -89,4 +106,4 @@ def insight_digest(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     keys = ["dimension", "member"]
     parts = monthly("category", "brand").union(monthly("region_name", "segment"))
     slices = stage(parts.groupBy(*keys, "period").agg(F.sum("revenue").alias("y")))
-    return digest(Series(slices, keys, shop.coverage.whole(MONTH)), n)
+    return digest(Series(slices, keys, shop.coverage.whole(MONTH)), n, min_strength)
