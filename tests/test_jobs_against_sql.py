@@ -43,6 +43,7 @@ STATEMENTS = {
     cleaning.standardize_labels: cleaning_sql.STANDARD_PRIORITIES,
     cleaning.deduplicate: cleaning_sql.NEWEST_RECORDS,
     cleaning.impute_missing: cleaning_sql.IMPUTED_LINES,
+    cleaning.repair_order_lines: cleaning_sql.REPAIRED_LINES,
     cleaning.treat_outliers: cleaning_sql.CAPPED_OUTLIERS,
     quality.validate_rows: quality_sql.VALIDATED_LINES,
     quality.profile_columns: quality_sql.COLUMN_PROFILES,
@@ -54,6 +55,7 @@ STATEMENTS = {
     summaries.sales_rollup: summaries_sql.PRODUCT_ROLLUP,
     summaries.kpi_summary: summaries_sql.KPIS_BY_SEGMENT_AND_CHANNEL,
     summaries.dashboard_tables: summaries_sql.DASHBOARD_CUBE,
+    summaries.filtered_sales_report: summaries_sql.DASHBOARD_PAGE,
     summaries.discount_bands: summaries_sql.DISCOUNT_BANDS,
     summaries.shipping_and_returns: summaries_sql.SHIPPING_AND_RETURNS,
     trends.category_growth_report: trends_sql.CATEGORY_GROWTH,
@@ -85,6 +87,7 @@ STATEMENTS = {
     products.abc_migration: products_sql.ABC_MIGRATION,
     products.top_n: products_sql.BEST_AND_WORST_PRODUCTS,
     products.top_movers: products_sql.TOP_MOVERS,
+    products.net_revenue_after_returns: products_sql.NET_REVENUE,
     products.price_volume_bridge: products_sql.PRICE_VOLUME_BRIDGE,
     products.products_bought_together: products_sql.PRODUCT_PAIRS,
     products.classify_demand: products_sql.DEMAND_CLASSES,

@@ -60,6 +60,14 @@ def quantiles_of_counts(
     return placed.where(beside_a_quantile).groupBy(*by).agg(*blends)
 
 
+def lower_medians(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's middle value, or the lower of the middle two, so that it is a real value."""
+    counts = value_counts(df, column, by)
+    placed = running_sums(counts, by, [F.asc(column)], {"_count": F.col("occurrences")})
+    offset = F.floor((F.col("_count_total") - 1) / 2) - F.col("_count_before")
+    return placed.where((offset >= 0) & (offset < F.col("occurrences"))).select(*by, column)
+
+
 def with_fences(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
     """Add ``lower_fence`` and ``upper_fence``, ``k`` times ``q3 - q1`` beyond the quartiles."""
     q1, q3 = F.col("q1"), F.col("q3")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.frames import cast_columns
 from tillwise.functions.measures import or_zero, ratio
-from tillwise.operators.joins import join_groups
+from tillwise.operators.joins import join_groups, lookup
 from tillwise.workspace import stage
 
 # Items are class A while those ranked before them hold under 80% of the value, and B under 95%.
@@ -53,6 +53,14 @@ def running_sums(
     return join_groups(sliced, F.broadcast(carries), piece).withColumns(sums).drop("_slice")
 
 
+def with_shared_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank_no``: 1 plus the group's rows with a greater value. ``df`` is read repeatedly."""
+    ties = df.groupBy(*by, value).agg(F.count("*").alias("_ties"))
+    placed = running_sums(ties, by, [F.desc(value)], {"_rows": F.col("_ties")})
+    ranks = stage(placed.select(*by, value, (F.col("_rows_before") + 1).alias("rank_no")))
+    return lookup(df, ranks, [*by, value], match_nulls=True)
+
+
 def abc_classes(
     totals: DataFrame,
     item: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import Coverage, Grain
 from tillwise.functions.measures import or_zero, ratio
+from tillwise.operators.joins import aggregate
 
 # The columns of a sales table that the headline figures are computed from.
 HEADLINE_INPUTS = ("order_id", "customer_id", "revenue", "units")
@@ -15,6 +16,8 @@ HEADLINE_INPUTS = ("order_id", "customer_id", "revenue", "units")
 # Sketches of 2**14 registers, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_SUMS = ("revenue", "units")
+
 
 def headline(sales: DataFrame, by: Sequence[str] = (), approx: bool = False) -> DataFrame:
     """``revenue``, ``units`` and the distinct ``orders`` and ``customers`` of each group.
@@ -72,6 +75,28 @@ def sales_by_period(
     return figures.withColumn("is_complete", F.coalesce(*covered))
 
 
+def dashboard_page(sales: DataFrame, top_products: int, bin_width: int) -> DataFrame:
+    """``lines`` and the exact :func:`headline` figures for each ``panel`` and ``label`` of a page.
+
+    Products are ranked by revenue, ties to the lower id. A bin is labelled with its lowest amount.
+    """
+    product = F.col("product_id")
+    by_product = sales.where(product.isNotNull()).groupBy(product).agg(F.sum("revenue").alias("sum"))
+    best = [row.product_id for row in by_product.orderBy(F.desc("sum"), product).take(top_products)]
+    labels = {
+        "total": F.lit("all"),
+        "month": F.format_string("%04d-%02d", F.year("order_date"), F.month("order_date")),
+        "category": F.col("category"),
+        "top_product": F.when(product.isin(best), product.cast("string")),
+        "amount_bin": (F.floor(F.col("gross") / bin_width) * bin_width).cast("string"),
+    }
+    panels = [F.struct(F.lit(name).alias("panel"), F.col(name).alias("label")) for name in labels]
+    sums = ["lines", *_SUMS]
+    words = _id_words(sales.withColumns({**labels, "lines": F.lit(1)}), list(labels), sums)
+    figures = _regroup(words, panels, ["panel", "label"], sums)
+    return figures.where((F.col("panel") != "top_product") | F.col("label").isNotNull())
+
+
 def sales_rollup(sales: DataFrame, dimensions: Sequence[str], mode: str = "rollup") -> DataFrame:
     """Revenue and units with the subtotals of a ``rollup`` or ``cube``.
 
@@ -91,11 +116,11 @@ def band(value: Column | str, edges: Sequence[float]) -> Column:
     return sum((or_zero(value) >= Decimal(str(edge))).cast("int") for edge in edges)
 
 
-def _id_words(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+def _id_words(sales: DataFrame, by: Sequence[str], sums: Sequence[str] = _SUMS) -> DataFrame:
     """Each group's order and customer ids as words of 64 bits, one bit per id.
 
     Unlike counts, words can be merged into coarser groups exactly, and neighbouring ids share a
-    row. The words of a large group spread over all tasks. Revenue and units ride along with the
+    row. The words of a large group spread over all tasks. The ``sums`` ride along with the
     order words, so the sales are read once.
     """
     is_order = F.col("_is_order")
@@ -106,36 +131,33 @@ def _id_words(sales: DataFrame, by: Sequence[str]) -> DataFrame:
         "_is_order",
         F.shiftright(entity, 6).alias("_word"),
         bit.alias("_bits"),
-        F.when(is_order, F.col("revenue")).alias("revenue"),
-        F.when(is_order, F.col("units")).alias("units"),
+        *[F.when(is_order, F.col(name)).alias(name) for name in sums],
     )
-    return _merge_words(words, by)
+    return _merge_words(words, by, sums)
 
 
-def _merge_words(words: DataFrame, by: Sequence[str]) -> DataFrame:
-    return words.groupBy(*by, "_is_order", "_word").agg(
-        F.bit_or("_bits").alias("_bits"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("units").alias("units"),
-    )
+def _merge_words(words: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    merges = {"_bits": F.bit_or, **dict.fromkeys(sums, F.sum)}
+    return aggregate(words, [*by, "_is_order", "_word"], merges)
 
 
-def _count_ids(words: DataFrame, by: Sequence[str]) -> DataFrame:
+def _count_ids(words: DataFrame, by: Sequence[str], sums: Sequence[str] = _SUMS) -> DataFrame:
     ids, is_order = F.bit_count("_bits"), F.col("_is_order")
     return words.groupBy(*by).agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("units").alias("units"),
+        *[F.sum(name).alias(name) for name in sums],
         or_zero(F.sum(F.when(is_order, ids))).alias("orders"),
         or_zero(F.sum(F.when(~is_order, ids))).alias("customers"),
     )
 
 
-def _regroup(words: DataFrame, groups: Sequence[Column], names: Sequence[str]) -> DataFrame:
+def _regroup(
+    words: DataFrame, groups: Sequence[Column], names: Sequence[str], sums: Sequence[str] = _SUMS
+) -> DataFrame:
     """Count each word towards several coarser groups, given as structs with the fields ``names``.
 
     Equal words meet first, so the copies are made and merged within a task and never shuffled.
     """
     together = words.repartition("_is_order", "_word")
-    carried = "_is_order", "_word", "_bits", "revenue", "units"
+    carried = "_is_order", "_word", "_bits", *sums
     copies = together.select(F.inline(F.array(*groups)), *carried)
-    return _count_ids(_merge_words(copies, names), names)
+    return _count_ids(_merge_words(copies, names, sums), names, sums)

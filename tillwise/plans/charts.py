@@ -1,6 +1,11 @@
-"""Jobs that reduce the order lines to the table behind a chart."""
+"""Jobs that reduce the order lines to the table behind a chart.
+
+A job that takes ``start``, ``end`` and ``members`` covers only the lines from ``start`` to before
+``end`` whose columns have the allowed values.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +14,7 @@ from tillwise.frames import cast_columns
 from tillwise.functions.measures import AMOUNT
 from tillwise.operators import charts
 from tillwise.operators.quantiles import QUARTILES
+from tillwise.operators.slicing import Members
 from tillwise.plans.shop import BRAND, CATEGORY, Shop
 
 
@@ -19,45 +25,69 @@ def histogram(
     high: float = 20_000,
     bins: int = 40,
     by: Sequence[str] = CATEGORY,
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
 ) -> DataFrame:
     """Counts of line amounts in equal-width bins, with the empty bins and one at either end.
 
     Bin 0 holds the amounts below ``low``, and the last bin those from ``high`` on.
     """
-    amounts = Shop.open(spark, data_dir).sales(*by, "gross")
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    amounts = shop.sales(*by, "gross")
     counts = charts.histogram(amounts, "gross", low, high, bins, by)
     return cast_columns(counts, AMOUNT, "bin_low", "bin_high").withColumnRenamed("count", "lines")
 
 
 def box_stats(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("category", "order_year")
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("category", "order_year"),
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
 ) -> DataFrame:
     """Box plot figures of line amounts, from exact quartiles.
 
     One row per group: its lines, quartiles, whiskers and the number of outliers beyond the
     whiskers.
     """
-    boxes = charts.box_stats(Shop.open(spark, data_dir).sales(*by, "gross"), "gross", by)
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    boxes = charts.box_stats(shop.sales(*by, "gross"), "gross", by)
     return cast_columns(boxes, "double", *QUARTILES).withColumnRenamed("count", "lines")
 
 
 def box_stats_approx(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = BRAND
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = BRAND,
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
 ) -> DataFrame:
     """Box plot figures of line amounts, from estimated quartiles.
 
     Each quartile is a real amount of nearly the right rank, and the other figures are exact for it.
     """
-    amounts = Shop.open(spark, data_dir).sales(*by, "gross")
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    amounts = shop.sales(*by, "gross")
     return charts.box_stats(amounts, "gross", by, approx=True).withColumnRenamed("count", "lines")
 
 
-def heatmap(spark: SparkSession, data_dir: str, measure: str = "revenue") -> DataFrame:
+def heatmap(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = "revenue",
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
+) -> DataFrame:
     """A matrix with a row per year and the columns ``m01`` to ``m12``.
 
     It shows growth down the rows and seasons across them. A month without lines is null.
     """
-    sales = Shop.open(spark, data_dir).sales("order_year", measure, month=F.month("order_date"))
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    sales = shop.sales("order_year", measure, month=F.month("order_date"))
     headings = {month: f"m{month:02d}" for month in range(1, 13)}
     return charts.heatmap(sales, "order_year", "month", measure, headings)
 
@@ -66,10 +96,14 @@ def correlation_matrix(
     spark: SparkSession,
     data_dir: str,
     measures: Sequence[str] = ("quantity", "gross", "discount", "list_price", "ship_days"),
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
 ) -> DataFrame:
     """Pearson correlations between the numeric measures of order lines.
 
     One row per ordered pair, over the lines that have both measures, in the long form that a heat
     map takes.
     """
-    return charts.correlation_matrix(Shop.open(spark, data_dir).sales(*measures), measures)
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    return charts.correlation_matrix(shop.sales(*measures), measures)

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwise.frames import cast_columns
 from tillwise.functions import parsing
-from tillwise.functions.measures import FRACTION, MONEY
+from tillwise.functions.measures import AMOUNT, FRACTION, MONEY
 from tillwise.operators import cleaning
+from tillwise.operators.repairs import repair_lines
 from tillwise.plans.shop import Shop
+from tillwise.sources.sinks import write_exactly
 from tillwise.sources.tables import read_all_columns, read_table
+from tillwise.workspace import fresh_folder, stage
 
 
 def parse_dates(
@@ -80,6 +83,30 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_columns(filled, "double", "gross")
 
 
+def repair_order_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Mend misplaced decimal points and missing amounts or quantities from the usual price.
+
+    Lines that end up with a positive amount and quantity go to ``curated``, with their values before
+    the repair, and the others unchanged to ``quarantine``. Both are partitioned by order year, and a
+    rerun replaces the years that it holds. Returns every line with its ``destination``.
+    """
+    output_dir = output_dir or fresh_folder(spark, "repaired")
+    lines = read_all_columns(spark, data_dir, "order_lines")
+    lines = lines.withColumn("order_year", F.year("order_date"))
+    is_usable = F.coalesce((F.col("gross") > 0) & (F.col("quantity") > 0), F.lit(False))
+    repaired = stage(repair_lines(lines))
+    unusable = cast_columns(repaired.where(~is_usable).select(*lines.columns), AMOUNT, "gross")
+    years = repaired.agg(F.collect_set("order_year")).first()[0]
+    for name, rows in (("curated", repaired.where(is_usable)), ("quarantine", unusable)):
+        write_exactly(rows, f"{output_dir}/{name}", "order_year", years)
+
+    destination = F.when(is_usable, "curated").otherwise("quarantine").alias("destination")
+    values = "quantity", "gross", "usual_price", "repair"
+    return repaired.select("order_id", "product_id", "order_date", *values, destination)
+
+
 def treat_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """Order lines with amounts outside their category's interquartile fences flagged and capped.
 

@@ -100,3 +100,39 @@ SELECT order_id, product_id, category, gross,
            AS gross_capped
 FROM fenced
 """
+
+# DuckDB divides decimals as doubles, so amounts are rounded here in whole cents.
+REPAIRED_LINES = """
+WITH lines AS (
+    SELECT *, year(order_date) AS order_year,
+           CAST(CAST(gross AS DECIMAL(30,2)) * 100 AS HUGEINT) AS cents
+    FROM order_lines
+),
+prices AS (
+    SELECT product_id, order_year,
+           list_sort(list((2 * cents + quantity) // (2 * quantity)))[(count(*) + 1) // 2] AS usual
+    FROM lines WHERE cents > 0 AND quantity > 0 GROUP BY ALL
+),
+diagnosed AS (
+    SELECT *,
+           CASE WHEN (usual > 0) IS NOT TRUE THEN NULL
+                WHEN quantity > 0 AND cents BETWEEN 50 * usual * quantity AND 200 * usual * quantity
+                    THEN 'decimal_point'
+                WHEN quantity > 0 AND coalesce(cents, 0) = 0 THEN 'gross'
+                WHEN cents > 0 AND coalesce(quantity, 0) = 0 THEN 'quantity' END AS repair
+    FROM lines LEFT JOIN prices USING (product_id, order_year)
+),
+mended AS (
+    SELECT *,
+           CASE repair WHEN 'decimal_point' THEN (cents + 50) // 100
+                       WHEN 'gross' THEN usual * quantity ELSE cents END AS final_cents,
+           CASE repair WHEN 'quantity' THEN greatest((2 * cents + usual) // (2 * usual), 1)
+                       ELSE quantity END AS units
+    FROM diagnosed
+)
+SELECT order_id, product_id, order_date, CAST(units AS BIGINT) AS quantity,
+       CAST(CAST(final_cents AS DECIMAL(30,0)) * 0.01 AS DECIMAL(38,2)) AS gross,
+       CAST(CAST(usual AS DECIMAL(30,0)) * 0.01 AS DECIMAL(18,2)) AS usual_price, repair,
+       CASE WHEN final_cents > 0 AND units > 0 THEN 'curated' ELSE 'quarantine' END AS destination
+FROM mended
+"""

@@ -1,15 +1,20 @@
 """Jobs about the product range: what earns the revenue, what moves and what sells together."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import MONTH, in_years
+from tillwise.functions.measures import or_zero, ratio, revenue
 from tillwise.operators import demand, ranking, year_on_year
 from tillwise.operators.baskets import bought_together
+from tillwise.operators.joins import aggregate
 from tillwise.operators.ranking import ABC_CUTS
+from tillwise.operators.slicing import Members
 from tillwise.plans.shop import CATEGORY, PRODUCT, Shop
+from tillwise.workspace import stage
 
 
 def abc_classes(
@@ -40,14 +45,21 @@ def abc_migration(
 
 
 def top_n(
-    spark: SparkSession, data_dir: str, n: int = 10, by: Sequence[str] = ("order_year", "category")
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 10,
+    by: Sequence[str] = ("order_year", "category"),
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
 ) -> DataFrame:
     """The ``n`` best and ``n`` worst products by revenue in each group.
 
     ``rank_no`` counts from the extreme on either ``side``. A product is ranked only where it has
     lines.
     """
-    totals = _product_revenue(Shop.open(spark, data_dir), by)
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    totals = _product_revenue(shop, by)
     sides = totals.withColumn("side", F.explode(F.lit(["best", "worst"])))
     merit = F.when(F.col("side") == "best", F.col("revenue")).otherwise(-F.col("revenue"))
     listed = ranking.top_n(sides, [merit.desc(), F.asc("product_id")], n, [*by, "side"])
@@ -72,6 +84,29 @@ def top_movers(
     return movers.select("rank_no", "product_id", *figures)
 
 
+def net_revenue_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue net of returns per category, brand and product, ranked by what is lost.
+
+    ``loss_rate`` leaves out the revenue of lines whose outcome is unknown. Equal losses share a
+    rank.
+    """
+    outcome, measures = F.col("returned"), ["revenue", "returned_revenue", "unknown_revenue"]
+    finest = Shop.open(spark, data_dir).totals(
+        ["order_year", "category", "brand", "product_id"],
+        measures,
+        returned_revenue=or_zero(F.when(outcome, revenue())),
+        unknown_revenue=or_zero(F.when(outcome.isNull(), revenue())),
+    )
+    dimensions = ["category", "brand", F.col("product_id").cast("string").alias("product")]
+    members = finest.unpivot(["order_year", *measures], dimensions, "dimension", "member")
+    within = ["order_year", "dimension"]
+    totals = aggregate(members, [*within, "member"], dict.fromkeys(measures, F.sum))
+    sold, lost, unknown = map(F.col, measures)
+    loss_rate = F.when(sold > unknown, ratio(lost, sold - unknown))
+    net = stage(totals.withColumns({"net_revenue": sold - lost, "loss_rate": loss_rate}))
+    return ranking.with_shared_ranks(net, "returned_revenue", within)
+
+
 def price_volume_bridge(
     spark: SparkSession, data_dir: str, by: Sequence[str] = CATEGORY
 ) -> DataFrame:

@@ -133,3 +133,25 @@ FROM products p JOIN calendar c ON launch_date <= last_day(c.period)
 LEFT JOIN observed o ON o.product_id = p.product_id AND o.period = c.period
 GROUP BY category, months_since_launch
 """
+
+NET_REVENUE = f"""
+WITH {SALES},
+members AS (
+    SELECT order_year, revenue AS amount, returned,
+           unnest(['category', 'brand', 'product']) AS dimension,
+           unnest([category, brand, CAST(product_id AS VARCHAR)]) AS member
+    FROM sales
+),
+totals AS (
+    SELECT order_year, dimension, member, sum(amount) AS revenue,
+           coalesce(sum(amount) FILTER (returned), 0) AS returned_revenue,
+           coalesce(sum(amount) FILTER (returned IS NULL), 0) AS unknown_revenue
+    FROM members GROUP BY ALL
+)
+SELECT *, revenue - returned_revenue AS net_revenue,
+       CASE WHEN revenue > unknown_revenue
+            THEN CAST(returned_revenue AS DOUBLE) / CAST(revenue - unknown_revenue AS DOUBLE)
+       END AS loss_rate,
+       rank() OVER (PARTITION BY order_year, dimension ORDER BY returned_revenue DESC) AS rank_no
+FROM totals
+"""

@@ -1,4 +1,8 @@
-"""Jobs that slice and total sales: the figures on a dashboard."""
+"""Jobs that slice and total sales: the figures on a dashboard.
+
+A job that takes ``start``, ``end`` and ``members`` covers only the lines from ``start`` to before
+``end`` whose columns have the allowed values.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,14 +13,21 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import GRAINS
 from tillwise.functions.measures import or_zero, ratio
 from tillwise.operators import slicing, summaries
+from tillwise.operators.slicing import Members
 from tillwise.operators.summaries import HEADLINE_INPUTS
 from tillwise.plans.shop import CATEGORY, FISCAL_START_MONTH, Shop
 from tillwise.sources.sinks import write_table
-from tillwise.workspace import fresh_folder
+from tillwise.workspace import fresh_folder, staged
 
 # The lower edges of the discount bands.
 DISCOUNT_EDGES = (0.0, 0.05, 0.10, 0.20, 0.30, 0.50, 1.00)
 
+# The filters that the dashboard page opens with.
+PAGE_MEMBERS = {
+    "category": ("Clothing", "Grocery", "Sports, Outdoors"),
+    "region_name": ("North", "West"),
+}
+
 
 def filter_sales(
     spark: SparkSession,
@@ -53,13 +64,16 @@ def sales_by_period(
     data_dir: str,
     grains: Sequence[str] = tuple(GRAINS),
     by: Sequence[str] = CATEGORY,
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
 ) -> DataFrame:
     """Revenue, units, orders and customers by day, week, month, quarter and year.
 
     One row per ``grain``, ``period`` and group with sales. ``is_complete`` is false for a period
     that the data covers only in part.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
     sales = shop.sales("order_date", *by, *HEADLINE_INPUTS)
     return summaries.sales_by_period(sales, [GRAINS[name] for name in grains], shop.coverage, by)
 
@@ -69,34 +83,50 @@ def sales_rollup(
     data_dir: str,
     hierarchy: Sequence[str] = ("category", "brand", "product_id"),
     mode: str = "rollup",
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
 ) -> DataFrame:
     """Revenue and units down a hierarchy, with a subtotal at every step.
 
     ``level`` has a bit for each column that is totalled away, which tells a subtotal from a missing
     label.
     """
-    finest = Shop.open(spark, data_dir).totals(hierarchy, ["revenue", "units"])
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    finest = shop.totals(hierarchy, ["revenue", "units"])
     return summaries.sales_rollup(finest, hierarchy, mode)
 
 
 def kpi_summary(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("segment", "sales_channel")
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("segment", "sales_channel"),
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
 ) -> DataFrame:
     """Exact headline figures per group, with the revenue per order and per customer.
 
     Guests bring revenue and orders but do not count as customers.
     """
-    return summaries.kpi_summary(Shop.open(spark, data_dir).sales(*by, *HEADLINE_INPUTS), by)
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    return summaries.kpi_summary(shop.sales(*by, *HEADLINE_INPUTS), by)
 
 
 def kpi_summary_approx(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("order_year", "state_name")
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("order_year", "state_name"),
+    start: date | None = None,
+    end: date | None = None,
+    members: Members | None = None,
 ) -> DataFrame:
     """Headline figures per group, with the orders and customers estimated to about 1%.
 
     Revenue and units stay exact. Use it where counting distinct ids would cost too much.
     """
-    sales = Shop.open(spark, data_dir).sales(*by, *HEADLINE_INPUTS)
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    sales = shop.sales(*by, *HEADLINE_INPUTS)
     return summaries.kpi_summary(sales, by, approx=True)
 
 
@@ -117,6 +147,29 @@ def dashboard_tables(
     return write_table(table, f"{output_dir}/dashboard")
 
 
+def filtered_sales_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date | None = date(2022, 4, 15),
+    end: date | None = date(2025, 4, 15),
+    members: Members | None = PAGE_MEMBERS,
+    top_products: int = 10,
+    bin_width: int = 500,
+) -> DataFrame:
+    """Write ``panels``: a whole dashboard page, with all its figures from the same filtered lines.
+
+    One row per ``panel`` and ``label``: the ``total``, each ``month`` and ``category``, each
+    ``top_product`` and each ``amount_bin``. A rerun replaces the page.
+    """
+    output_dir = output_dir or fresh_folder(spark, "dashboard-page")
+    shop = Shop.open(spark, data_dir).sliced(start, end, members)
+    columns = "order_date", "category", "product_id", "gross", *HEADLINE_INPUTS
+    with staged(shop.sales(*columns)) as sales:
+        page = summaries.dashboard_page(sales, top_products, bin_width)
+        return write_table(page, f"{output_dir}/panels")
+
+
 def discount_bands(
     spark: SparkSession,
     data_dir: str,

@@ -77,3 +77,26 @@ SELECT order_year, region_name, count(*) AS lines,
        avg(CAST(returned AS INTEGER)) AS return_rate
 FROM sales GROUP BY order_year, region_name
 """
+
+DASHBOARD_PAGE = f"""
+WITH {SALES},
+kept AS (
+    SELECT * FROM sales
+    WHERE order_date >= DATE '2022-04-15' AND order_date < DATE '2025-04-15'
+      AND category IN ('Clothing', 'Grocery', 'Sports, Outdoors')
+      AND region_name IN ('North', 'West')
+),
+best AS (
+    SELECT product_id FROM kept GROUP BY product_id ORDER BY sum(revenue) DESC, product_id LIMIT 10
+),
+labelled AS (
+    SELECT 'total' AS panel, 'all' AS label, * FROM kept
+    UNION ALL SELECT 'month', strftime(order_date, '%Y-%m'), * FROM kept
+    UNION ALL SELECT 'category', category, * FROM kept
+    UNION ALL SELECT 'top_product', CAST(product_id AS VARCHAR), * FROM kept
+              WHERE product_id IN (FROM best)
+    UNION ALL SELECT 'amount_bin', CAST(CAST(floor(gross / 500) AS BIGINT) * 500 AS VARCHAR), *
+              FROM kept
+)
+SELECT panel, label, count(*) AS lines, {HEADLINE} FROM labelled GROUP BY panel, label
+"""
