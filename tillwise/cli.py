@@ -32,11 +32,11 @@ def find_jobs() -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, writing its result under ``--output-dir`` or else showing its first rows."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(_build_parser(jobs).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
     job, spark = jobs[name], build_session(f"tillwise {name}")
@@ -56,13 +56,13 @@ def _parameters(job: Job) -> Mapping[str, inspect.Parameter]:
 
 
 def _build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillwise", description="Run a sales analytics job on Spark.")
+    parser = argparse.ArgumentParser("tillwise", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder of shop tables")
+        command.add_argument("data_dir", help="the folder of tables")
         command.add_argument("--output-dir", help="the folder to write to")
         for parameter in _parameters(job).values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
