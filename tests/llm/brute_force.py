@@ -28,7 +28,7 @@ def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
 def simhash(text: str | None, width: int = 3) -> int:
     words = WORD.findall((text or "").encode().lower().decode())
     shingles = [" ".join(words[i : i + width]) for i in range(max(len(words) - width, 0) + 1)]
-    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles if shingle]
+    hashes = [xxhash.xxh64(joined.encode(), seed=42).intdigest() for joined in shingles if joined]
     columns = zip(*(f"{value:064b}" for value in hashes))
     return int("0" + "".join("01"[2 * bits.count("1") > len(hashes)] for bits in columns), 2)
 

@@ -13,7 +13,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def test_each_reply_is_trained_once_with_all_that_came_before(spark):
-    said = [("user", "Hi"), ("assistant", "Hé 🙂"), ("user", "Go"), ("assistant", "Ok"), ("user", "?")]
+    said = zip(["user", "assistant"] * 3, ["Hi", "Hé 🙂", "Go", "Ok", "?"])
     turns = frame(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     first, second = expand_replies(with_clashes(turns, "n_turns")).orderBy("n_turns").collect()
     assert first.text == "### user: Hi</turn>\n### assistant: Hé 🙂</turn>\n"
@@ -24,7 +24,7 @@ def test_each_reply_is_trained_once_with_all_that_came_before(spark):
 
 def test_any_text_and_role_can_be_read_back(spark):
     rng = random.Random(0)
-    pieces = ["\\", "#", "###", "### ", "</turn>", "</tur", "\n", ": ", "\\b", "\\h", "\\e", "c", "é"]
+    pieces = ["\\", "#", "###", "### ", "</turn>", "</tur", "\n", ": ", r"\b", r"\h", r"\e", *"cé"]
 
     def nasty():
         return "".join(rng.choices(pieces, k=rng.randrange(8)))

@@ -21,9 +21,10 @@ def test_block_max_wand_retrieves_what_scoring_every_entry_would(threshold):
     frequency = 1 / np.arange(2, 152) ** 0.7
     weights = (rng.random((90, 150)) < frequency) * rng.random((90, 150)) / frequency
     impacts = weights / weights.sum(axis=1, keepdims=True)
-    queries = (rng.random((90, 150)) < 3 * frequency) | (impacts > 0) & (rng.random((90, 150)) < 0.9)
+    copied = (impacts > 0) & (rng.random((90, 150)) < 0.9)
+    queries = copied | (rng.random((90, 150)) < 3 * frequency)
     scores = queries @ impacts.T
-    expected = {(q, entry): scores[q, entry] for q, entry in np.argwhere(scores >= threshold - 1e-9)}
+    expected = {(q, no): scores[q, no] for q, no in np.argwhere(scores >= threshold - 1e-9)}
 
     entries, terms = np.nonzero(impacts)
     index = BlockMaxIndex(terms, entries, impacts[entries, terms], threshold)
@@ -81,4 +82,5 @@ def test_questions_and_answers_are_verified_separately(spark):
 
 
 def test_an_empty_benchmark_leaks_nothing(spark):
-    assert leaked_ids(with_leaks(frame(spark, [(1, "some words")]), frame(spark, [], ITEMS))) == [[]]
+    marked = with_leaks(frame(spark, [(1, "some words")]), frame(spark, [], ITEMS))
+    assert leaked_ids(marked) == [[]]

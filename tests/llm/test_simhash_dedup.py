@@ -18,7 +18,7 @@ def clustered_values(count, seed):
     """Values that lie a few flipped bits from one of three centres, and some that lie anywhere."""
     rng = random.Random(seed)
     centres = [0, 2**64 - 1, 0x7FFF_0000_AAAA_5555]
-    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(count)]
+    flips = [sum(1 << n for n in rng.sample(range(64), rng.randint(0, 4))) for _ in range(count)]
     near = {rng.choice(centres) ^ flipped for flipped in flips}
     return np.array(sorted(near | {rng.getrandbits(64) for _ in range(count // 4)}), np.uint64)
 
@@ -62,7 +62,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert any(prints[a] != prints[b] for a, b in close)
 
     groups = simhash_groups(with_clashes(frame(spark, rows), "fingerprint", "component_id"))
-    assert bag(groups.select("doc_id", "component_id")) == Counter((id, least[id]) for id, _ in rows)
+    assert bag(groups.drop("fingerprint")) == Counter((id, least[id]) for id, _ in rows)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -17,7 +17,7 @@ def assert_equals_brute_force(spark, rows, min_length, **settings):
     found = remove_repeats(docs, min_length=min_length, **settings).collect()
 
     def comparable(results):
-        return Counter((id, n, tuple(map(tuple, runs)), bytes(kept)) for id, n, runs, kept in results)
+        return Counter((id, n, *map(tuple, runs), bytes(kept)) for id, n, runs, kept in results)
 
     assert comparable(found) == comparable(brute_force.repeated_bytes(rows, min_length))
 

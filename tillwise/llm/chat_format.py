@@ -32,7 +32,7 @@ def expand_replies(
     keep_unanswered: bool = False,
     examples_per_task: int = 16,
 ) -> DataFrame:
-    """One row per example: the id, ``n_turns``, ``text``, ``loss_start``, ``loss_end``, ``is_last``.
+    """One row per example: id, ``n_turns``, ``text``, ``loss_start``, ``loss_end``, ``is_last``.
 
     The loss covers the code points from ``loss_start`` up to ``loss_end``. ``is_last`` marks a
     conversation's longest example. With ``keep_unanswered``, a conversation that does not end in a
@@ -42,7 +42,7 @@ def expand_replies(
 
     Turns are ordered by ``order_col`` with nulls last, and ties by role and then text. Null roles
     and texts are empty, repeated rows are repeated turns, and rows with a null id are one
-    conversation. Long texts stay whole. Other columns are ignored.
+    conversation. Long texts stay whole. Other columns are ignored, and no turns give no examples.
     """
     turn = F.struct(
         F.col(order_col).isNull().alias("is_unplaced"),

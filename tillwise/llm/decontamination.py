@@ -67,7 +67,8 @@ def with_leaks(
 
     Every row is judged alone and in full, whatever its other columns hold, and a column ``leaks``
     is replaced. Null and empty texts hold no leak. An item without words matches nothing, a null or
-    empty question or answer takes the other's overlap, and repeated items count once.
+    empty question or answer takes the other's overlap, and repeated items count once. No items
+    give no leaks, and no documents no rows.
     """
     pieces_per_pass = max(1, max_index_words // rules.stride)
     catalog = _catalog(items, item_id_col, question_col, answer_col, rules.stride)

@@ -42,7 +42,7 @@ def embedding_groups(
     A row links with nothing if its ``within`` is null, or its vector is null, empty, zero or has a
     null or non-finite component. Vectors of different lengths are never compared. Repeated rows
     link with each other and share their result. A null id is never the smallest and never kept.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     vector, group = F.col(vector_col), F.col(within) if within else F.lit(0)
     is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)

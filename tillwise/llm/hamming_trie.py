@@ -31,12 +31,14 @@ def near_links(values: DataFrame, max_distance: int, subtrie_size: int) -> DataF
     Tasks pass on a spanning forest of the pairs that they find rather than the pairs. A task holds
     two subtries of up to ``subtrie_size`` values at a time.
     """
+    if subtrie_size < 1 << _LEAST_STEP_BITS:
+        raise ValueError(f"a subtrie must be able to hold {1 << _LEAST_STEP_BITS} values")
     zero = F.col("id")
     pairs = values.sparkSession.range(0, 1, 1, 1).select(zero, zero, zero).toDF("a", "b", "errors")
     values, depth, largest, settled = values.select("node"), 0, max(values.count(), 1), []
     while largest:
         needed = math.ceil(math.log2(largest / subtrie_size))
-        step = min(max(needed, _LEAST_STEP_BITS), _MOST_STEP_BITS, 64 - depth)
+        step = min(max(needed, _LEAST_STEP_BITS), _MOST_STEP_BITS)
         depth += step
         values = values.withColumn("prefix", F.shiftrightunsigned("node", 64 - depth))
         pairs = stage(_descend(pairs, values.groupBy("prefix").count(), step, max_distance))

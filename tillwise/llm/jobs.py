@@ -39,6 +39,12 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(embeddings, within="label", min_cosine=0.98)
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fine-tuning example for every reply of the assistant, with the span to train on."""
+    columns = ["conv_id", "turn", "role", "text"]
+    return chat_format.expand_replies(read_table(spark, data_dir, "conversations", columns))
+
+
 def audit_chat_examples(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what can be read back from each one's examples.
 
@@ -55,8 +61,8 @@ def audit_chat_examples(turns: DataFrame) -> DataFrame:
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     digest = F.sha2(F.array_join(lines, ""), 256).alias("digest")
-    digested = read_back.select("conv_id", "target", "chars", digest, F.array_size("turns"))
-    gathered = digested.toDF("conv_id", "target", "chars", "digest", "turns").groupBy("conv_id").agg(
+    digested = read_back.select("*", digest).withColumn("turns", F.array_size("turns"))
+    gathered = digested.groupBy("conv_id").agg(
         F.max("turns").cast("bigint").alias("n_turns"),
         F.max("digest").alias("turns_sha256"),
         F.array_join(F.sort_array(F.collect_list("target"))["text"], "").alias("loss"),

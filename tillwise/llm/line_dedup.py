@@ -5,8 +5,6 @@ hashes of lines are counted and joined, and each text is shuffled once, by its p
 built-in Spark.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +54,7 @@ def remove_boilerplate(
     A null text stays null and, like an empty one, has no lines but counts as a page. A page without
     a host is left as it is. Rows that are equal in id, URL and text count as one page and each get
     its result; ids may otherwise be null or repeat. Long texts are read in full. Other columns are
-    ignored.
+    ignored, and an empty table gives no rows.
     """
     keyed = pages.select(
         F.col(id_col).alias("id"),
@@ -102,7 +100,9 @@ def visible_text(html: Column | str) -> Column:
     bare = F.regexp_replace(F.regexp_replace(html, _LINE_BREAKING, "\n"), _OTHER_TAG, "")
 
     def decoded(line: Column) -> Column:
-        plain = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), ENTITIES.items(), line)
+        plain = line
+        for entity, character in ENTITIES.items():
+            plain = F.replace(plain, F.lit(entity), F.lit(character))
         return F.btrim(F.when(line.contains("&"), plain).otherwise(line), F.lit(_BLANKS))
 
     return F.array_join(F.array_remove(F.transform(F.split(bare, "\n"), decoded), ""), "\n")

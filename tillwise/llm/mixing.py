@@ -78,7 +78,7 @@ def mix_sources(
     A null source is a source, and one that a mapping leaves out weighs 0. A null or negative size
     is 0, and such a document is never taken. Repeated rows are separate documents, and ids may be
     null or repeat; rows equal in id, source and size are interchangeable. Input columns named like
-    one that the mix adds are left out.
+    one that the mix adds are left out. No documents give an empty mix.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     place = F.xxhash64(F.lit(seed), id_col)
@@ -131,7 +131,7 @@ def _source_sizes(rows: DataFrame) -> tuple[list[str | None], list[int]]:
 
 
 def _take(rows: DataFrame, block_size: int) -> DataFrame:
-    """Each ``row`` and ``epoch`` whose middle lies before the target, and the middle's ``block``."""
+    """Each ``row`` and ``epoch`` whose middle lies before the target, and in which ``block``."""
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
     sized = rows.where(size > 0).drop("record", "source")
     laid = running_sums(sized, ["source_no"], [F.col("place"), size, F.col("row")], {"laid": size})

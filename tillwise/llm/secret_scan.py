@@ -76,7 +76,8 @@ def scan_secrets(
     without one, just the trigrams that the rules ask for are indexed.
 
     A null text is empty, and long texts are scanned in full. Ids may be null or repeat, since the
-    index only narrows the search and each row is verified by itself. Other columns are ignored.
+    index only narrows the search and each row is verified by itself. Other columns are ignored,
+    and an empty table gives no rows.
     """
     text = F.coalesce(text_col, F.lit(""))
     texts = docs.select(F.col(id_col), _number(id_col), text).toDF("id", "number", "text")
@@ -89,7 +90,8 @@ def scan_secrets(
             index = trigram_index.build_index(texts, number, text, asked)
         found = stage(trigram_index.search_index(index, queries))
         found = found.hint("broadcast" if fits_broadcast(found) else "shuffle_hash")
-        texts = texts.withColumn("block", trigram_index.block_of(number)).join(found, "block", "left")
+        in_blocks = texts.withColumn("block", trigram_index.block_of(number))
+        texts = in_blocks.join(found, "block", "left")
 
     def verified(rule_no: int, rule: Rule) -> Column:
         spans = _spans(text, rule_no, rule)

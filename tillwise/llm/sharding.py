@@ -46,7 +46,8 @@ def assign_shards(
 
     Null keys sort as 0, and a size that is null or below 1 counts as 1. Ids may be null or repeat,
     and repeated rows each get a slot. A record is never cut, so a few huge ones can leave shards
-    empty. Input columns named ``shard`` or ``slot`` are replaced, and all others are kept.
+    empty. Input columns named ``shard`` or ``slot`` are replaced, and all others are kept. An
+    empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -36,7 +36,8 @@ def simhash_groups(
 
     A null, empty or blank text has the fingerprint 0 and is linked like any other. Long texts count
     in full. Repeated rows and rows that share an id each get a row. A null id is never the
-    smallest, so only a group without any id has a null ``component_id``. Other columns are ignored.
+    smallest, so only a group without any id has a null ``component_id``. Other columns are ignored,
+    and an empty table gives no rows.
     """
     hashed = fingerprint(text_col, shingle_words).alias("node")
     rows = _grouped(docs.select(F.col(id_col).alias("id"), hashed), max_distance, subtrie_size)

@@ -31,9 +31,9 @@ class SpillForest:
     """``trees`` trees, in which the share ``spill`` of a node's vectors goes to both children.
 
     Leaves hold up to ``leaf_size`` vectors and cells up to ``cell_size``. Above the cells, the cuts
-    of a node are fitted on about ``cut_sample`` of its vectors, and then applied to all. At a cosine
-    of 0.98, the defaults part a pair in about one of 45 splits, and so find 99% of such pairs even
-    in trees of 30 levels.
+    of a node are fitted on about ``cut_sample`` of its vectors, and then applied to all. At a
+    cosine of 0.98, the defaults part a pair in about one of 45 splits, and so find 99% of such
+    pairs even in trees of 30 levels.
     """
 
     trees: int = 8
@@ -45,7 +45,7 @@ class SpillForest:
 
     def __post_init__(self):
         if not (0 <= self.spill <= 0.3 and min(self.leaf_size, self.cell_size) >= 8):
-            raise ValueError("spill must be from 0 to 0.3, and leaves and cells must hold 8 or more")
+            raise ValueError("spill must be from 0 to 0.3, and leaves and cells of size 8 or more")
 
     def links(self, vectors: DataFrame, min_cosine: float) -> DataFrame:
         """Verified links between rows of one ``group``, given as ``node`` and ``vector``.

@@ -26,7 +26,7 @@ _FEISTEL_PASSES = 4
 
 
 class Node(NamedTuple):
-    """The shards from ``low`` up to ``high`` get ``quotas`` draws per source, from ``firsts`` on."""
+    """The shards from ``low`` up to ``high`` get ``quotas`` draws per source, from ``firsts``."""
 
     low: int
     high: int
@@ -91,7 +91,7 @@ def _as_batch(node: Node) -> pa.RecordBatch:
 def _descendants(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[Node]:
     for batch in batches:
         for low, high, firsts, quotas in zip(*batch.columns):
-            node = Node(low.as_py(), high.as_py(), firsts.values.to_numpy(), quotas.values.to_numpy())
+            node = Node(low.as_py(), high.as_py(), np.array(firsts.values), np.array(quotas.values))
             yield from split(node, _LEVELS_PER_TASK, seed)
 
 

@@ -50,16 +50,17 @@ def remove_repeats(
 
     Texts count as UTF-8 bytes, and are all judged as they came in. There is one row per input row:
     its integer id, ``n_bytes``, ``spans`` (the maximal removed runs as ``start`` and exclusive
-    ``end``) and ``kept``, the other bytes. A cut can fall inside a character, so ``kept`` is binary.
+    ``end``) and ``kept``, the other bytes. A cut can fall inside a character, so ``kept`` is
+    binary.
 
     A task sorts the suffixes of about ``bucket_bytes`` of text, in some 30 times that much memory.
-    The suffixes take about five times the space of the text. They are shuffled in ``passes`` key
+    The suffixes take about four times the space of the text. They are shuffled in ``passes`` key
     ranges, one after the other, each of which reads the texts again and needs only its share of
     that scratch space. Neither setting changes the result.
 
     A null text is empty, and long texts are compared in full. Repeats within a document stay, and
     so do those between rows that share an id, repeated rows included. A null id comes after all
-    others. Other columns are ignored.
+    others. Other columns are ignored, and an empty table gives no rows.
     """
     layout = SuffixLayout(min_length)
     content = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
@@ -196,7 +197,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 @contextmanager
 def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -95,7 +95,8 @@ def train_toxicity(
     many of the sample's whole documents as hold ``max_occurrences`` of those.
 
     Null labels and null ids teach nothing, an id with both labels is toxic, and repeated rows count
-    once. Without any toxic example every score is near 0. Other columns are ignored.
+    once. Without any toxic example, as with empty tables, every score is 0. Other columns are
+    ignored.
     """
     marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") > 0).alias("y"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

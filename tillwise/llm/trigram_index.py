@@ -36,7 +36,7 @@ class Query:
     def bitmap(self, postings: Mapping[str, Column]) -> Column:
         """The bitmap of the documents that satisfy the query, given that of each trigram."""
         parts = sorted(self.parts, key=str)
-        maps = [postings[part] if isinstance(part, str) else part.bitmap(postings) for part in parts]
+        maps = [postings[p] if isinstance(p, str) else p.bitmap(postings) for p in parts]
         return reduce(lambda a, b: a.bitwiseAND(b) if self.needs_all else a.bitwiseOR(b), maps)
 
 
@@ -58,7 +58,8 @@ def build_index(
     """
     wanted = "..." if only is None else _alternatives(sorted(only))
     found = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?is)(?=({wanted}))"), 1))
-    held = docs.select(block_of(number), bit_of(number), F.explode(found)).toDF("block", "bit", "raw")
+    place = block_of(number).alias("block"), bit_of(number).alias("bit")
+    held = docs.select(*place, F.explode(found).alias("raw"))
     return held.groupBy(F.lower("raw").alias("trigram"), "block").agg(F.bit_or("bit").alias("bits"))
 
 
@@ -67,7 +68,7 @@ def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     trigrams = sorted(set().union(*(query.trigrams() for query in queries.values())))
     lists = F.map_from_entries(F.collect_list(F.struct("trigram", "bits"))).alias("lists")
     blocks = index.where(F.col("trigram").isin(trigrams)).groupBy("block").agg(lists)
-    postings = {key: F.coalesce(F.try_element_at("lists", F.lit(key)), F.lit(0)) for key in trigrams}
+    postings = {key: F.zeroifnull(F.try_element_at("lists", F.lit(key))) for key in trigrams}
     bitmaps = [query.bitmap(postings).alias(name) for name, query in queries.items()]
     has_any = reduce(or_, [F.col(name) != 0 for name in queries])
     return blocks.select("block", *bitmaps).where(has_any)
