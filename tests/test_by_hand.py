@@ -7,7 +7,16 @@ from decimal import Decimal
 import pytest
 
 from tests.shops import line, month, write_shop
-from tillwise.plans import charts, cleaning, customers, forecasts, products, quality, summaries, trends
+from tillwise.plans import (
+    charts,
+    cleaning,
+    customers,
+    forecasts,
+    products,
+    quality,
+    summaries,
+    trends,
+)
 
 # Order, day, customer, product, quantity, gross, discount, days to ship and whether it came back.
 # The revenues are 90, 50, 50 and 20 in 2023, and 240, 30, 0 and 5 in 2024.
@@ -337,7 +346,11 @@ def test_price_volume_bridge(spark, shop):
     assert_rows(
         products.price_volume_bridge(spark, shop),
         "category revenue_before revenue_after volume_effect price_effect range_effect",
-        [("Toys", 190, 270, 90 - 50, 60 - 20, 0), ("Books", 20, 0, 0, 0, -20), (None, 0, 5, 0, 0, 5)],
+        [
+            ("Toys", 190, 270, 90 - 50, 60 - 20, 0),
+            ("Books", 20, 0, 0, 0, -20),
+            (None, 0, 5, 0, 0, 5),
+        ],
     )
 
 
@@ -348,7 +361,8 @@ def test_net_revenue_after_returns(spark, shop):
         "member revenue returned_revenue unknown_revenue net_revenue loss_rate rank_no",
         [
             *[("Avo", 110, 90, 20, 20, 1, 1), ("Bela", 100, 0, 0, 100, 0, 2)],
-            *[("1", 90, 90, 0, 0, 1, 1), ("2", 100, 0, 0, 100, 0, 2), ("3", 20, 0, 20, 20, None, 2)],
+            *[("1", 90, 90, 0, 0, 1, 1), ("2", 100, 0, 0, 100, 0, 2)],
+            ("3", 20, 0, 20, 20, None, 2),
         ],
     )
 
@@ -412,11 +426,13 @@ def test_forecast_top_down(spark, monthly_shop):
 
 
 def test_repair_order_lines_and_a_rerun_that_empties_the_quarantine(spark, shop_of, tmp_path):
-    typed = [(2, "20.01"), (1, 12), (1, 9), (3, "3000.50"), (4, None), (0, 26), (None, None), (-1, 5)]
+    typed = [(2, "20.01"), (1, 12), (1, 9), (3, "3000.50"), (4, None), (0, 26)]
+    typed += [(None, None), (-1, 5)]
     lines = [sale(n, YEAR_2023, 1, 1, *values, None) for n, values in enumerate(typed)]
     lines.append(sale(8, YEAR_2024, 1, 1, 1, 0, None))
+    repaired = cleaning.repair_order_lines(spark, shop_of(order_lines=lines), tmp_path)
     assert_rows(
-        cleaning.repair_order_lines(spark, shop_of(order_lines=lines), tmp_path).where("order_id > 1"),
+        repaired.where("order_id > 1"),
         "quantity gross usual_price repair destination",
         [
             (1, 9, 10.01, None, "curated"),

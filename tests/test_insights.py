@@ -166,7 +166,8 @@ def test_the_digest_finds_what_was_planted_and_nothing_else(spark, monthly_shop)
 def test_only_the_wanted_number_limits_the_digest(spark, monthly_shop):
     slopes = {f"brand {n}": (n + 5) * (-1) ** n for n in range(14)}
     shop = monthly_shop({brand: range(2000, 2000 + 48 * s, s) for brand, s in slopes.items()})
-    assert column(insights.insight_digest(spark, shop, n=12), "rank_no", "rank_no") == [*range(1, 13)]
+    digest = insights.insight_digest(spark, shop, n=12)
+    assert column(digest, "rank_no", "rank_no") == list(range(1, 13))
 
 
 def test_returns_are_ranked_and_calibrated_on_the_held_out_year(spark, medium_shop):

@@ -17,7 +17,7 @@ def plan_of(spark, small_shop, configure, capsys):
 
 @pytest.fixture
 def scans_of(spark, small_shop, configure):
-    """Run a job with broadcasts off, and count the scans of each file or folder in all its plans."""
+    """Run a job with broadcasts off, and count the scans of each table in all its plans."""
     configure("spark.sql.maxMetadataStringLength", "2000")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.ui.explainMode", "simple")
@@ -30,7 +30,8 @@ def scans_of(spark, small_shop, configure):
     def count(job):
         earlier = executions()
         job(spark, small_shop).collect()
-        plans = [run.physicalPlanDescription() for n, run in executions().items() if n not in earlier]
+        own = (run for number, run in executions().items() if number not in earlier)
+        plans = [run.physicalPlanDescription() for run in own]
         finals = "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
         return Counter(re.findall(r"FileScan .*?Location: .*?/([^/]+?)\], ", finals))
 

@@ -23,10 +23,10 @@ def test_each_kind_of_demand_gets_its_method(spark, monthly_shop, tmp_path):
     }
     rows = forecast_products_auto(spark, monthly_shop(demands), tmp_path).toPandas()
     assert rows.groupby("origin").product_id.nunique().to_dict() == {month(41): 3, month(47): 4}
-    assert ((0 <= rows.yhat_low) & (rows.yhat_low <= rows.yhat) & (rows.yhat <= rows.yhat_high)).all()
+    assert rows.yhat.between(rows.yhat_low, rows.yhat_high).all() and rows.yhat_low.min() >= 0
 
     latest = rows[rows.origin == month(47)].sort_values("h").groupby("product_id")
-    assert latest.method.first().tolist() == ["holt_winters", "demand_rate", "dormant", "demand_rate"]
+    assert list(latest.method.first()) == ["holt_winters", "demand_rate", "dormant", "demand_rate"]
     seasonal, now_and_then, retired, newcomer = latest.yhat.apply(list)
     assert seasonal == pytest.approx(SEASONAL[:6])
     assert now_and_then == pytest.approx([2.7] * 6, abs=0.05)
@@ -75,15 +75,18 @@ def test_new_products_beat_the_average_launch(spark, large_shop):
 
 
 def test_only_launches_that_were_over_by_the_cutoff_are_learned_from(spark, shop_of):
-    days = [date(2022, 1, 1), date(2023, 12, 1), date(2024, 3, 1), date(2024, 5, 1), date(2024, 12, 1)]
+    days = [date(2022, 1, 1), date(2023, 12, 1), *(date(2024, number, 1) for number in (3, 5, 12))]
+    sold = [(0, 0, 3), (0, 89, 4), (0, 90, 50), (1, 0, 99), (2, 5, 70), (4, 30, 1)]
     products = [
-        {"product_id": n, "launch_date": day, "list_price": Decimal(n)} for n, day in enumerate(days)
+        {"product_id": n, "launch_date": day, "list_price": Decimal(n)}
+        for n, day in enumerate(days)
     ]
     lines = [
         line(n, days[n] + timedelta(age), product_id=n, quantity=units)
-        for n, age, units in [(0, 0, 3), (0, 89, 4), (0, 90, 50), (1, 0, 99), (2, 5, 70), (4, 30, 1)]
+        for n, age, units in sold
     ]
-    rows = sorted(forecast_new_products(spark, shop_of(products=products, order_lines=lines)).collect())
+    shop = shop_of(products=products, order_lines=lines)
+    rows = sorted(forecast_new_products(spark, shop).collect())
     assert [(row.product_id, row.y) for row in rows] == [(2, 70), (3, 0), (4, None)]
     assert [row.yhat for row in rows] == pytest.approx([7] * 3)
 

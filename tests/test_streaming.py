@@ -76,7 +76,7 @@ def test_a_rerun_takes_in_only_the_lines_that_arrived_since(spark, shop_of, tmp_
 def test_a_load_that_a_run_saw_in_part_is_completed(spark, shop_of, tmp_path, backfill, statement):
     load = START + timedelta(days=40)
     days = [*range(32), 30, 30]
-    lines = [line(n, date(2024, 1, 1) + timedelta(n), gross=Decimal(9), loaded_at=load) for n in days]
+    lines = [line(n, START.date() + timedelta(n), gross=Decimal(9), loaded_at=load) for n in days]
     records = [{"extract_id": n, "order_id": n, "received_at": load} for n in range(4)]
     headers = [{"order_id": n, "placed_at": load, "loaded_at": load} for n in range(4)]
     tables = {"order_lines": lines, "order_extracts": records, "order_headers": headers}

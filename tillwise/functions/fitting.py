@@ -47,7 +47,7 @@ def _smooth(values: np.ndarray, season: int, weights: Weights) -> tuple[np.ndarr
 
 
 def _extend(values: np.ndarray, season: int, weights: Weights, horizon: int) -> np.ndarray:
-    """Holt-Winters forecasts per series. A weight is one number, or an array with one per series."""
+    """Holt-Winters forecasts per series. A weight is one number, or an array of one per series."""
     level, slope, seasonal, _ = _smooth(values, season, weights)
     steps = np.arange(1, horizon + 1)
     line = level[:, None] + slope[:, None] * steps
@@ -99,7 +99,7 @@ def best_smoothing_weights(
 def tuned_holt_winters(
     history: Column, season: int, horizon: int, candidates: Sequence[Weights]
 ) -> Column:
-    """The best ``alpha, beta, gamma`` for a history of two seasons or more, and its ``forecasts``."""
+    """The best ``alpha, beta, gamma`` and their ``forecasts``, from two seasons or more."""
 
     @F.pandas_udf("struct<alpha:double,beta:double,gamma:double,forecasts:array<double>>")
     def tune(batch: pd.Series) -> pd.DataFrame:

@@ -19,7 +19,7 @@ _SHRINKAGE = 10
 
 
 def opening_units(sales: DataFrame, catalog: DataFrame, coverage: Coverage, days: int) -> DataFrame:
-    """Add ``y`` to the catalog: the units of a product's first days, if the sales cover them all."""
+    """Add ``y`` to the catalog: the units of a product's first days, if all of them are covered."""
     age = F.datediff("order_date", "launch_date")
     opening = sales.where(age.between(0, days - 1)).groupBy("product_id")
     sold = catalog.join(opening.agg(F.sum("units").alias("y")), "product_id", "left")

@@ -176,7 +176,11 @@ class PooledModel:
 
     @classmethod
     def train(
-        cls, examples: Examples, learner: Learner, origin: int, partitions: int = TRAINING_PARTITIONS
+        cls,
+        examples: Examples,
+        learner: Learner,
+        origin: int,
+        partitions: int = TRAINING_PARTITIONS,
     ) -> "PooledModel":
         """Fit on all targets up to the month numbered ``origin``, of all series known by then."""
         rows = _training_rows(examples, learner, origin, partitions)

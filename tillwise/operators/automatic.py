@@ -97,7 +97,7 @@ def _noise(past: Column, season: int) -> Column:
     The mean distance between two independent draws is close to the half width of an 80% range. Two
     changes of 1 are added, so that a series with hardly any demand gets about Poisson noise.
     """
-    pairs = F.slice(past, -2 * season, 2 * season - 1), F.slice(past, 1 - 2 * season, 2 * season - 1)
+    pairs = [F.slice(past, shift - 2 * season, 2 * season - 1) for shift in (0, 1)]
     changes = array_sum(F.zip_with(*pairs, lambda before, after: F.abs(after - before)))
     levels = array_sum(F.zip_with(*pairs, lambda before, after: F.sqrt((before + after) / 2)))
     return (changes + 2) / (levels + 2)

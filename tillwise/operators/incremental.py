@@ -93,7 +93,8 @@ def refresh_months(
     if done is not None and done.load_micros is not None:
         arrived = arrived.where(loaded >= F.timestamp_micros(F.lit(done.load_micros)))
         is_new = (load.load_micros > done.load_micros) | (load.load_lines > done.load_lines)
-    parts = arrived.groupBy(F.unix_micros(loaded).alias("load_micros"), month.alias("month")).count()
+    load_micros = F.unix_micros(loaded).alias("load_micros")
+    parts = arrived.groupBy(load_micros, month.alias("month")).count()
     loads = parts.withColumn("load_lines", F.sum("count").over(Window.partitionBy("load_micros")))
     months, newest = loads.where(is_new).agg(F.collect_set("month"), F.max(load)).first()
     _log.info("summarizing %d months for %s", len(months), folder)

@@ -32,7 +32,7 @@ _ROW_OVERHEAD_BYTES = 16
 
 
 class HotKeys:
-    """The commonest values of several ``keys`` of some rows, estimated in one pass when first asked.
+    """The commonest values of several ``keys``, estimated in one pass when first asked for.
 
     An estimate decides only where rows go, never which rows match.
     """

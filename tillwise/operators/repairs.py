@@ -23,7 +23,7 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     keys = ["product_id", "order_year"]
     priced = lines.where((gross > 0) & (quantity > 0) & F.col("product_id").isNotNull())
     unit_price = F.round(F.try_divide(gross, quantity), 2).cast(AMOUNT)
-    prices = lower_medians(priced.select(*keys, unit_price.alias("usual_price")), "usual_price", keys)
+    prices = lower_medians(priced.withColumn("usual_price", unit_price), "usual_price", keys)
 
     expected = usual * quantity
     is_misplaced = gross.between(*[F.try_multiply(expected, F.lit(n)) for n in MISPLACED_POINT])

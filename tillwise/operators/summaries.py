@@ -81,8 +81,8 @@ def dashboard_page(sales: DataFrame, top_products: int, bin_width: int) -> DataF
     Products are ranked by revenue, ties to the lower id. A bin is labelled with its lowest amount.
     """
     product = F.col("product_id")
-    by_product = sales.where(product.isNotNull()).groupBy(product).agg(F.sum("revenue").alias("sum"))
-    best = [row.product_id for row in by_product.orderBy(F.desc("sum"), product).take(top_products)]
+    by_product = aggregate(sales.where(product.isNotNull()), ["product_id"], {"revenue": F.sum})
+    best = [key for key, _ in by_product.orderBy(F.desc("revenue"), product).take(top_products)]
     labels = {
         "total": F.lit("all"),
         "month": F.format_string("%04d-%02d", F.year("order_date"), F.month("order_date")),

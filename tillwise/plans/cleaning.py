@@ -88,9 +88,9 @@ def repair_order_lines(
 ) -> DataFrame:
     """Mend misplaced decimal points and missing amounts or quantities from the usual price.
 
-    Lines that end up with a positive amount and quantity go to ``curated``, with their values before
-    the repair, and the others unchanged to ``quarantine``. Both are partitioned by order year, and a
-    rerun replaces the years that it holds. Returns every line with its ``destination``.
+    Lines that end up with a positive amount and quantity go to ``curated``, with their values
+    before the repair, and the others unchanged to ``quarantine``. Both are partitioned by order
+    year, and a rerun replaces the years that it holds. Returns every line with its ``destination``.
     """
     output_dir = output_dir or fresh_folder(spark, "repaired")
     lines = read_all_columns(spark, data_dir, "order_lines")

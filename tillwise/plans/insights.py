@@ -84,7 +84,8 @@ def predict_returns(spark: SparkSession, data_dir: str, holdout_days: int = 365)
     shop, hierarchy = Shop.open(spark, data_dir), ["category", "product_id"]
     first_held_out = shop.coverage.last - timedelta(days=holdout_days - 1)
     decided = shop.sliced(end=first_held_out, members={"returned": [False, True]})
-    outcomes = decided.totals(hierarchy, ["lines", "returns"], returns=F.col("returned").cast("int"))
+    returns = F.col("returned").cast("int")
+    outcomes = decided.totals(hierarchy, ["lines", "returns"], returns=returns)
     shown = "order_id", "product_id", "order_date", "returned"
     held_out = shop.sliced(start=first_held_out).sales(*shown, "category")
     return with_return_probability(held_out, outcomes, hierarchy).select(*shown, "probability")

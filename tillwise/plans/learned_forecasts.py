@@ -183,10 +183,11 @@ def tune_forecast_model(
 def forecast_new_products(
     spark: SparkSession, data_dir: str, days: int = 90, holdout_days: int = 365
 ) -> DataFrame:
-    """The units that each new product will sell in its first ``days``, learned from earlier launches.
+    """The units that each new product will sell in its first ``days``, going by earlier launches.
 
     Products count as new if they are launched in or after the last ``holdout_days`` of the data,
-    and no sale of that time informs ``yhat``. ``y`` is what really sold, once all the days are over.
+    and no sale of that time informs ``yhat``. ``y`` is what really sold, once all the days are
+    over.
     """
     shop = Shop.open(spark, data_dir)
     sales = shop.sales("product_id", "order_date", "launch_date", "units")

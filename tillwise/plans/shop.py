@@ -59,8 +59,8 @@ class Shop:
     attribute of the line's header, customer or product. Only the tables that are needed are read
     and checked. A line with an unknown partner stays, with null attributes.
 
-    If ``lines`` are only a small batch, say ``is_batch``: large tables are then cut down to the rows
-    that these lines refer to, rather than shuffled.
+    If ``lines`` are only a small batch, say ``is_batch``: large tables are then cut down to the
+    rows that these lines refer to, rather than shuffled.
     """
 
     folder: str

@@ -1,8 +1,9 @@
 """Jobs that bring the streaming tables up to date with the stored shop tables.
 
 Rows are delivered to landing folders in arrival order. After each delivery the streaming job
-resumes from its checkpoint, catches up in batches of up to ``files_per_batch`` files, and stops. The
-first run into an output folder is a backfill; a later one handles only the rows that came since.
+resumes from its checkpoint, catches up in batches of up to ``files_per_batch`` files, and stops.
+The first run into an output folder is a backfill; a later one handles only the rows that came
+since.
 """
 
 from collections.abc import Callable, Sequence
@@ -122,7 +123,7 @@ def compact_stream_output(
     files_per_batch: int = FILES_PER_BATCH,
     file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
-    """Archive a first load of arriving lines, merge their small files, and do so again for the rest.
+    """Archive a first load of arriving lines and merge their small files, then likewise the rest.
 
     Returns the stored ``lines``. ``files_before`` and ``files_after`` count the files of a line's
     year around the last compaction, which leaves years without small files untouched.
@@ -141,7 +142,7 @@ def compact_stream_output(
 
 
 def _files_in_year(table: UpdatableTable) -> Column:
-    counts = [(F.col("order_year") == int(y), len(files)) for y, files in table.file_sizes().items()]
+    counts = [(F.col("order_year") == int(y), len(own)) for y, own in table.file_sizes().items()]
     return F.coalesce(*[F.when(*case) for case in counts], F.lit(0)).cast("bigint")
 
 

@@ -47,7 +47,7 @@ def write_curated(df: DataFrame, path: str, partition_by: Sequence[str]) -> None
 
 
 def write_exactly(df: DataFrame, path: str, partition_by: str, partitions: Collection[int]) -> None:
-    """Like :func:`write_curated`, but any of ``partitions`` that gets no rows loses its old ones."""
+    """Like :func:`write_curated`, but any of ``partitions`` that gets no rows is left empty."""
     write_curated(df, path, [partition_by])
     for value in set(partitions) - set(df.agg(F.collect_set(partition_by)).first()[0]):
         if folders.exists(df.sparkSession, folder := f"{path}/{partition_by}={value}"):
@@ -66,8 +66,8 @@ class UpdatableTable:
 
     Overwriting such a table in place would lose rows if the job stopped midway. The new rows are
     therefore staged in full under ``_rewrites`` and published from there, and the next writer
-    finishes a publication that was cut short. Every rewrite stages in the same place, so stops never
-    pile up copies. There must be one writer at a time.
+    finishes a publication that was cut short. Every rewrite stages in the same place, so stops
+    never pile up copies. There must be one writer at a time.
     """
 
     spark: SparkSession

@@ -97,13 +97,14 @@ def parse_archive(archive: DataFrame) -> DataFrame:
 
 
 def _parse(columns: Sequence[str], wanted: Sequence[str]) -> Column:
-    """``raw_line``, which should hold ``columns``, as a struct of ``wanted`` and the corrupt record.
+    """``raw_line``, which should hold ``columns``, as a struct of ``wanted`` and the corrupt line.
 
     The fields are counted first, so the CSV parser sees no line that could make it fail.
     """
     line, missing = F.col("raw_line"), F.lit(None).cast("string")
     leading = rf"\A(?:{_CLOSED_FIELD},){{{len(columns) - 1}}}"
-    is_whole, is_cut_off = (line.rlike(rf"{leading}{end}\z") for end in (_CLOSED_FIELD, _OPEN_FIELD))
+    is_whole = line.rlike(rf"{leading}{_CLOSED_FIELD}\z")
+    is_cut_off = line.rlike(rf"{leading}{_OPEN_FIELD}\z")
     fitting = F.when(is_whole, line).when(is_cut_off, F.concat(line, F.lit('"')))
     schema = ", ".join(f"`{name}` string" for name in columns)
 

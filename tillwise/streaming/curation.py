@@ -30,9 +30,9 @@ class RecordCuration:
     """Stores each ``extract_id`` once: in ``curated``, or with its raw text in ``quarantine``.
 
     A copy may arrive any time later, so streaming state would have to keep every id forever.
-    Instead the ids seen so far are stored as one bit each, in ranges, and a batch reads and rewrites
-    only the ranges that its own ids fall in. Every batch writes its records to partitions of its
-    own, which a repeat of the batch replaces, and records its ids last.
+    Instead the ids seen so far are stored as one bit each, in ranges, and a batch reads and
+    rewrites only the ranges that its own ids fall in. Every batch writes its records to partitions
+    of its own, which a repeat of the batch replaces, and records its ids last.
     """
 
     records: DataFrame

@@ -14,7 +14,8 @@ from tillwise.streaming.runner import start_job
 class LineArchive:
     """Appends each line exactly once to ``lines``, partitioned by ``order_year``.
 
-    Every batch leaves files of its own. Between runs of the stream, ``table.compact()`` merges them.
+    Every batch leaves files of its own. Between runs of the stream, ``table.compact()`` merges
+    them.
     """
 
     lines: DataFrame

@@ -7,7 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def start_job(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, every: str | None = None
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Pass each batch and its number to ``store``, resuming where the last run in ``folder`` ended.
 
