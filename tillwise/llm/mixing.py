@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.frames import union_by_name
 from tillwise.llm.rows import packed
 from tillwise.llm.splitting_tree import MAX_BLOCKS, deal_blocks
 from tillwise.operators.joins import join_groups
-from tillwise.operators.ranking import running_sums
+from tillwise.operators.ranking import running_sums, top_n
 from tillwise.workspace import stage
 
 # Weights by source, or a function that gives them for all sources in code point order, null last.
@@ -131,12 +132,21 @@ def _source_sizes(rows: DataFrame) -> tuple[list[str | None], list[int]]:
 
 
 def _take(rows: DataFrame, block_size: int) -> DataFrame:
-    """Each ``row`` and ``epoch`` whose middle lies before the target, and in which ``block``."""
-    size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
+    """Each ``row`` and ``epoch`` that is taken, with the ``block`` that its middle lies in.
+
+    Documents are taken in turn while they fit the target. Then the one that best fills the gap is.
+    """
+    size, source_size, target, start = map(F.col, ("size", "source_size", "target", "start"))
     sized = rows.where(size > 0).drop("record", "source")
     laid = running_sums(sized, ["source_no"], [F.col("place"), size, F.col("row")], {"laid": size})
     epochs = F.sequence(F.lit(0), F.floor(target / source_size).cast("int"))
-    middle = F.col("epoch") * source_size + F.col("laid_before") + size / 2
-    taken = laid.withColumn("epoch", F.explode(epochs)).where(middle < target)
-    luck, block = F.xxhash64("place", "source_no", middle), F.floor(middle / block_size)
+    turns = stage(laid).withColumn("epoch", F.explode(epochs))
+    turns = turns.withColumn("start", F.col("epoch") * source_size + F.col("laid_before"))
+
+    fits, gap = start + size <= target, target - F.col("gap_start")
+    gaps = turns.where((start < target) & ~fits).select("source_no", start.alias("gap_start"))
+    spare = turns.where(~fits).join(F.broadcast(gaps), "source_no").where(size < 2 * gap)
+    fillers = top_n(spare, [F.abs(size - gap), start], 1, ["source_no"])
+    taken = union_by_name([turns.where(fits), fillers.withColumn("start", F.col("gap_start"))])
+    luck, block = F.xxhash64("place", "source_no", start), F.floor((start + size / 2) / block_size)
     return taken.select("row", "epoch", "source_no", luck.alias("luck"), block.alias("block"))
