@@ -84,7 +84,7 @@ def remove_repeats(
     settled = findings.where(F.col("window").isNull())
     repeated = settled.unionByName(_compare_across(findings.where(F.col("window").isNotNull())))
     span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    spans = repeated.groupBy("doc", "version").agg(F.collect_list(span).alias("spans"))
+    spans = repeated.groupBy("doc", "version").agg(F.collect_set(span).alias("spans"))
 
     cut = F.arrow_udf(_cut, "spans array<struct<start: bigint, end: bigint>>, kept binary")
     n_bytes = F.length("bytes").cast("bigint").alias("n_bytes")
