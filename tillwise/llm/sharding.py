@@ -7,8 +7,8 @@ moves the records, and there a task gets a range, never a whole shard.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +56,17 @@ def assign_shards(
     rows = stored.withColumn("sort_key", F.concat(*map(_sortable_bytes, ("key", "tie", "row"))))
 
     splitters: list[bytes] = []
-    while True:
+    is_stuck = False
+    for attempt in count():
         ranged = rows.withColumn("range", _range_of(splitters))
         ranges = _measure(ranged)
         overfull = _overfull(ranges, shards, tolerance, max_range_size)
         if not overfull:
             break
-        splitters = sorted({*splitters, *_sample_splitters(ranged, overfull)})
+        # Row numbers follow the layout, so they enter a draw only to set repeated rows apart.
+        row = F.when((F.col("width") == _SORT_KEY.itemsize) | is_stuck, F.col("row"))
+        drawn = set(_sample_splitters(ranged, overfull, uniform(F.lit(attempt), "key", "tie", row)))
+        is_stuck, splitters = drawn <= set(splitters), sorted(drawn.union(splitters))
 
     places = _small_table(records, "range shard first_slot", _place(ranges, shards))
     in_range = Window.partitionBy("range").orderBy("key", "tie", "row")
@@ -88,16 +92,22 @@ def _range_of(splitters: Sequence[bytes]) -> Column:
     def find_range(sort_keys: pa.Array) -> pa.Array:
         return pa.array(bounds.searchsorted(byte_layout(sort_keys)[0].view(_SORT_KEY), "right"))
 
-    return find_range("sort_key") if splitters else F.lit(0).cast("bigint")
+    # Known not to be null, the range is not computed a second time for a join's null check.
+    return F.coalesce(find_range("sort_key"), F.lit(0))
 
 
 def _measure(ranged: DataFrame) -> list[Row]:
-    """The ranges in order. Their number follows from the shards and the largest range allowed."""
+    """The ranges in order. Their number follows from the shards and the largest range allowed.
+
+    ``width`` is how many bytes of the sort key it takes to tell some rows of a range apart.
+    """
+    has_keys, has_ids = (F.min(name) < F.max(name) for name in ("key", "tie"))
     measured = ranged.groupBy("range").agg(
         F.sum("size").alias("size"),
         F.max("size").alias("largest"),
         F.count("*").alias("rows"),
-        (F.min("key") == F.max("key")).alias("has_one_key"),
+        (~has_keys).alias("has_one_key"),
+        F.when(has_keys, 8).when(has_ids, 16).otherwise(24).alias("width"),
     )
     return sorted(measured.collect())
 
@@ -118,39 +128,36 @@ def _overfull(
         is_large = found.size > (max_range_size if found.has_one_key else limit)
         if found.rows > 1 and (overhangs or is_large):
             pieces = _MOST_PIECES if overhangs else min(_MOST_PIECES, 2 * found.size / limit)
-            overfull.append((found.range, found.size, math.ceil(pieces), int(found.has_one_key)))
+            overfull.append((found.range, found.size, math.ceil(pieces), found.width))
     return overfull
 
 
-def _sample_splitters(ranged: DataFrame, overfull: Sequence[tuple[int, ...]]) -> list[bytes]:
-    """Quantiles of a priority sample (Duffield, Lund and Thorup, 2007) of each overfull range."""
-    wanted = _small_table(ranged, "range range_size pieces has_one_key", overfull)
-    members = lookup(ranged.drop("record"), wanted, ["range"], "inner")
-    whole = Window.partitionBy("range")
-    priority = F.col("size") / uniform("key", "tie", "range_size")
-    draw_no = F.row_number().over(whole.orderBy(priority.desc(), F.xxhash64("row")))
-    sample = members.withColumn("draw_no", draw_no).where(F.col("draw_no") <= _SAMPLE_PER_RANGE)
+def _sample_splitters(
+    ranged: DataFrame, overfull: Sequence[tuple[int, ...]], draw: Column
+) -> Iterator[bytes]:
+    """Quantiles of a sample of each overfull range, in which a row's chance follows its size."""
+    wanted = _small_table(ranged, "range range_size pieces width", overfull)
+    members = lookup(ranged.drop("record"), wanted, ["range"], "inner").withColumn("draw", draw)
+    certain = F.ceil(F.col("range_size") / _SAMPLE_PER_RANGE)
+    drawn = members.where(F.col("draw") * certain <= F.col("size"))
+    sample = drawn.groupBy("range", "pieces", "width", "draw").agg(
+        F.min("sort_key").alias("sort_key"), F.sum(F.greatest("size", certain)).alias("weight")
+    )
 
-    is_complete = F.count("*").over(whole) < _SAMPLE_PER_RANGE
-    stands_for = F.when(~is_complete, F.floor(F.col("range_size") / _SAMPLE_PER_RANGE))
-    weighted = sample.withColumn("weight", F.greatest("size", stands_for))
+    whole = Window.partitionBy("range")
     middle = F.sum("weight").over(whole.orderBy("sort_key")) - F.col("weight") / 2
     piece = F.floor(middle / F.sum("weight").over(whole) * F.col("pieces"))
-    pieces = weighted.withColumn("piece", piece).groupBy("range", "has_one_key", "piece")
-    firsts = pieces.agg(F.min("sort_key").alias("first")).groupBy("range", "has_one_key")
-
-    splitters = []
-    for _, has_one_key, keys in firsts.agg(F.collect_list("first")).collect():
-        keys = sorted(map(bytes, keys))
-        splitters += keys[1:] if has_one_key else _between_keys(keys)
-    return splitters
+    pieces = sample.withColumn("piece", piece).groupBy("range", "width", "piece")
+    firsts = pieces.agg(F.min("sort_key").alias("first")).groupBy("range", "width")
+    for _, width, sort_keys in firsts.agg(F.collect_list("first")).collect():
+        yield from _cuts(sort_keys, width)
 
 
-def _between_keys(sort_keys: Sequence[bytes]) -> list[bytes]:
-    """Move splitters to where their keys begin. If they have just one key, cut around it."""
-    keys = sorted({int.from_bytes(sort_key[:8]) for sort_key in sort_keys})
-    cuts = keys[1:] or [keys[0], min(keys[0] + 1, 2**64 - 1)]
-    return [cut.to_bytes(8).ljust(_SORT_KEY.itemsize, b"\0") for cut in cuts]
+def _cuts(sort_keys: Sequence[bytes], width: int) -> list[bytes]:
+    """Cut between the distinct values of the first ``width`` bytes, or else around the only one."""
+    values = sorted({int.from_bytes(sort_key[:width]) for sort_key in sort_keys})
+    cuts = values[1:] or [values[0], min(values[0] + 1, 256**width - 1)]
+    return [cut.to_bytes(width).ljust(_SORT_KEY.itemsize, b"\0") for cut in cuts]
 
 
 def _place(ranges: Sequence[Row], shards: int) -> list[tuple[int, ...]]:
