@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, bag
+from tests.helpers import assert_matches_sql, bag, final_plan
 from tests.shops import line
 from tillwise.plans import streams, streams_sql
 from tillwise.sources.feeds import Feed
