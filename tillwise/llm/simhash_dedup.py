@@ -10,7 +10,7 @@ from tillwise.llm.arrays import ranges
 from tillwise.llm.components import with_component_ids
 from tillwise.llm.hamming_trie import near_links
 from tillwise.llm.texts import byte_layout, chunks
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import aggregate, lookup
 from tillwise.workspace import stage
 
 SHINGLE_SEED = 42
@@ -58,16 +58,18 @@ def drop_near_duplicates(
     It is the row with the smallest id. Where rows share that id, or none has one, a hash of the
     text decides, and one of any repeated rows stays.
     """
-    key = F.struct(F.xxhash64(text_col).alias("text"), F.xxhash64(id_col).alias("id")).alias("key")
-    hashed = fingerprint(text_col, shingle_words).alias("node")
-    rows = _grouped(docs.select(F.col(id_col).alias("id"), key, hashed), max_distance, subtrie_size)
+    hashes = F.xxhash64(text_col).alias("text_hash"), F.xxhash64(id_col).alias("id_hash")
+    key, node = ["text_hash", "id_hash"], fingerprint(text_col, shingle_words).alias("node")
+    named = docs.select(F.col(id_col).alias("id"), *hashes, node)
+    rows = _grouped(named, max_distance, subtrie_size)
     firsts = rows.where(F.col("id").eqNullSafe(F.col("component_id")))
-    keepers = firsts.groupBy("label").agg(F.min("key").alias("key")).select("key")
+    keepers = aggregate(firsts, ["label"], dict.fromkeys(key, F.min))
 
-    # Spark applies this limit before the shuffle too, so a much repeated row floods no task.
-    copy_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    records = docs.select(key, F.struct("*").alias("record")).withColumn("copy_no", copy_no)
-    return records.where(F.col("copy_no") == 1).join(keepers, "key", "left_semi").select("record.*")
+    # Spark applies this limit before the shuffle too, so a much repeated row floods no task. The
+    # join then finds the texts already partitioned by its key.
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    records = docs.select(*hashes, F.struct("*").alias("record")).withColumn("copy_no", copy_no)
+    return records.where(F.col("copy_no") == 1).join(keepers, key, "left_semi").select("record.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
