@@ -5,6 +5,7 @@ if any of its instances fires, or for no visible reason with probability ``sigmo
 hazards, ``-log(1 - p)``, express this noisy-or without losing precision in long bags.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,19 +42,21 @@ def probability(hazards: np.ndarray | float) -> np.ndarray:
 
 
 def fit_noisy_or(
-    bags: Bags, feature_count: int, penalty: float, steps: int
+    parts: Sequence[Bags], feature_count: int, penalty: float, steps: int
 ) -> tuple[np.ndarray, float, float]:
     """The weights, bias and leak of the highest likelihood, under an elastic net ``penalty``.
 
     Weights are not negative, so that no padding can hide an instance's evidence. The steps follow
-    only the gradient's signs (Rprop), which treats rare and common features alike.
+    only the gradient's signs (Rprop), which treats rare and common features alike. The bags come in
+    parts, so that the working arrays stay small.
     """
     values = np.append(np.full(feature_count, _START_WEIGHT), [_START_BIAS, _START_LEAK])
     lowest = np.append(np.zeros(feature_count), [-_MAX_LOG_ODDS, -_MAX_LOG_ODDS])
     sizes, previous = np.full(len(values), 0.1), np.zeros(len(values))
     for _ in range(steps):
-        gradient = _gradient(bags, values[:-2], *values[-2:])
-        gradient[:-2] += penalty * (1 + values[:-2])
+        gradient = np.append(penalty * (1 + values[:-2]), [0.0, 0.0])
+        for bags in parts:
+            gradient += _gradient(bags, values[:-2], *values[-2:])
         direction = np.sign(gradient)
         turned = direction * previous < 0
         sizes = np.clip(sizes * np.where(turned, 0.5, 1.2), 1e-4, 0.5)

@@ -30,6 +30,7 @@ _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？।"]
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A G statistic that a feature unrelated to the label reaches about once in 200 times.
 _MIN_EVIDENCE = 7.9
+_BAGS_PER_PART = 1000
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,7 @@ def train_toxicity(
         vocabulary = _select_features(sample, max_features)
         bags = _gather_bags(sample, vocabulary, population, max_occurrences)
     weights, bias, leak = fit_noisy_or(bags, len(vocabulary), penalty, steps)
-    if not bags.labels.any():
+    if not any(part.labels.any() for part in bags):
         _log.warning("no toxic example to learn from: every text will pass")
         bias = leak = -np.inf
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias, leak)
@@ -199,21 +200,27 @@ def _encode(batches: Iterable[pa.RecordBatch], vocabulary: pd.Index) -> Iterator
 
 def _gather_bags(
     sample: DataFrame, vocabulary: pd.Index, population: dict[bool, int], max_occurrences: int
-) -> Bags:
+) -> list[Bags]:
     schema = "draw bigint, y boolean, sentences bigint, pairs array<bigint>"
     with staged(sample.mapInArrow(partial(_encode, vocabulary=vocabulary), schema)) as encoded:
         sizes = encoded.select("draw", F.size("pairs").alias("size")).toArrow().sort_by("draw")
         beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_occurrences]
         taken = encoded.where(F.col("draw") < int(beyond[0])) if len(beyond) else encoded
-        table = taken.toArrow().sort_by("draw")
+        parts = taken.orderBy("draw").toArrow().to_batches(_BAGS_PER_PART)
 
-    lists = table["pairs"].combine_chunks()
-    pairs, counts = lists.flatten().to_numpy(), table["sentences"].to_numpy()
-    bag = np.repeat(np.arange(len(table)), lists.value_lengths().to_numpy())
+    drawn = sum(np.bincount(_labels(part), minlength=2) for part in parts)
+    stands_for = np.array([population.get(y, 1) for y in (False, True)]) / np.maximum(drawn, 1)
+    return [_as_bags(part, stands_for / stands_for.min()) for part in parts if len(part)]
+
+
+def _as_bags(part: pa.RecordBatch, stands_for: np.ndarray) -> Bags:
+    pairs, labels = part["pairs"].flatten().to_numpy(), _labels(part)
+    bag = np.repeat(np.arange(len(part)), part["pairs"].value_lengths().to_numpy())
     opens = run_starts(bag) | run_starts(pairs >> 32)
-    blanks = counts - np.bincount(bag[opens], minlength=len(table))
-    labels = table["y"].to_numpy().astype(np.int64)
-    class_sizes = np.array([population.get(False, 0), population.get(True, 0)])
-    stands_for = class_sizes[labels] / np.bincount(labels)[labels]
-    stands_for /= stands_for.min(initial=np.inf)
-    return Bags(pairs & 0xFFFFFFFF, np.cumsum(opens) - 1, bag[opens], blanks, labels, stands_for)
+    blanks = part["sentences"].to_numpy() - np.bincount(bag[opens], minlength=len(part))
+    numbers = (own.astype(np.int32) for own in (pairs & 0xFFFFFFFF, opens.cumsum() - 1, bag[opens]))
+    return Bags(*numbers, blanks, labels, stands_for[labels])
+
+
+def _labels(part: pa.RecordBatch) -> np.ndarray:
+    return part["y"].cast(pa.int64()).to_numpy()
