@@ -19,7 +19,8 @@ def turned(vector, cosine, rng):
     return unit * cosine + other / np.linalg.norm(other) * math.sqrt(1 - cosine**2)
 
 
-def test_groups_and_link_counts_equal_those_of_comparing_all_pairs(spark):
+def test_groups_and_link_counts_equal_those_of_comparing_all_pairs(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rng = np.random.default_rng(0)
     centre, start, *strangers = rng.standard_normal((60, 16))
     crowd = [turned(centre, cosine, rng) for cosine in rng.uniform(0.975, 1, 90)]
@@ -34,7 +35,7 @@ def test_groups_and_link_counts_equal_those_of_comparing_all_pairs(spark):
     rows = [(500 - id, *row) for id, row in enumerate([*labelled, (centre.tolist(), 1)])]
 
     embeddings = with_clashes(frame(spark, rows, VECTORS), "kept", "copies", "digest")
-    forest = SpillForest(leaf_size=32)
+    forest = SpillForest(leaf_size=32, cell_size=128)
     found = embedding_groups(embeddings, within="label", forest=forest, tile_size=25)
     expected = brute_force.cosine_groups(rows, 0.98).items()
     assert bag(found) == Counter((id, links, least, id == least) for id, (links, least) in expected)

@@ -47,10 +47,10 @@ def embedding_groups(
     vector, group = F.col(vector_col), F.col(within) if within else F.lit(0)
     is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
     is_usable = group.isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
-    halves = [F.xxhash64(F.lit(half), group, vector).alias(half) for half in ("high", "low")]
+    halves = [F.hex(F.xxhash64(F.lit(half), group, vector)) for half in ("high", "low")]
     rows = embeddings.select(
         F.col(id_col).alias("id"),
-        F.when(is_usable, F.struct(*halves)).alias("digest"),
+        F.when(is_usable, F.concat_ws("-", *halves)).alias("digest"),
         F.struct(group.alias("value"), F.size(vector).alias("length")).alias("group"),
         vector.alias("vector"),
     )
