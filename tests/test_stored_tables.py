@@ -102,7 +102,7 @@ def test_a_stopped_refresh_is_redone_for_its_own_months(spark, odd_shop, tmp_pat
     upkeep.refresh_summary(shop, tmp_path, datetime(2024, 11, 5, tzinfo=UTC))
     old_month = files_in(tmp_path / "summary/period=2020-01-01")
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(incremental, "write_curated", stop_after_some_months)
+        patch.setattr(incremental, "replace_partitions", stop_after_some_months)
         upkeep.refresh_summary(shop, tmp_path)
     upkeep.refresh_summary(shop, tmp_path)
     current = files_in(tmp_path / "summary")

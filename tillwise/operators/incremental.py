@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillwise.functions.calendar import MONTH
 from tillwise.operators.cleaning import deduplicate
 from tillwise.operators.joins import Merge, aggregate, join_groups
-from tillwise.sources.sinks import UpdatableTable, read_stored, write_curated
+from tillwise.sources.sinks import UpdatableTable, read_stored, replace_partitions
 from tillwise.workspace import staged
 
 _log = logging.getLogger(__name__)
@@ -105,7 +105,8 @@ def refresh_months(
     in_months = F.col("order_date").between(first, last) & month.isin(months)
     summary = summarize(lines.where(in_months & (loaded <= F.timestamp_micros(reached))))
     marked = summary.withColumn("was_refreshed", F.lit(earlier_runs > 0))
-    write_curated(marked, f"{folder}/summary", ["period"])
+    one_file_each = marked.repartition(spark.sparkContext.defaultParallelism, "period")
+    replace_partitions(one_file_each, f"{folder}/summary", ["period"])
     record = spark.range(1, numPartitions=1).select(reached, lines_seen).toDF(*_PROGRESS.names)
     record.write.mode("append").parquet(progress_path)
     return read_stored(spark, f"{folder}/summary", marked.schema)
