@@ -23,6 +23,16 @@ def test_bulk_orders_count_as_if_they_had_been_paired_in_full(spark, min_orders,
     assert bag(pairs.select("product_a", "product_b", "orders_both")) == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_rare_products_make_no_pairs_but_their_orders_count(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    # Product 5 reaches three orders only with the last one, which is a bulk order.
+    baskets = [[1, 3, 5], [3, 4, 5], [3, 9], [1, 9], [2, 3, 5, 6, 7]]
+    lines = [(order, item) for order, basket in enumerate(baskets) for item in basket]
+    pairs = bought_together(spark.createDataFrame(lines, FIELDS), bulk_size=4)
+    assert bag(pairs) == {(3, 5, 3, 4, 3, 0.75, 1, 0.75 * (5 / 3)): 1}
+
+
 def test_orders_of_the_whole_catalog_count_without_their_billions_of_pairs(spark):
     giants = spark.range(200_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
     ordinary = spark.createDataFrame([(2, 10), (2, 20), (3, 30)], FIELDS)

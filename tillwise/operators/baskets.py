@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import ratio
-from tillwise.operators.joins import aggregate, lookup
+from tillwise.operators.joins import aggregate, fits_broadcast, lookup
 from tillwise.operators.ranking import top_n
 from tillwise.workspace import stage
 
@@ -31,20 +31,20 @@ def bought_together(sales: DataFrame, min_orders: int = 3, bulk_size: int = 256)
     bulk_orders = stage(lines.groupBy("order_id").count().where(F.col("count") > bulk_size))
     ordinary = lookup(lines, bulk_orders, ["order_id"], "left_anti").groupBy("order_id")
     baskets = stage(ordinary.agg(F.sort_array(F.collect_set("product_id")).alias("products")))
-    items, pairs = baskets.select(F.explode("products").alias("product_id")), _pair_up(baskets)
-    bulk_count = bulk_orders.count()
-    if bulk_count:
+    items = baskets.select(F.explode("products").alias("product_id"))
+    if bulk_count := bulk_orders.count():
         bulk = stage(lookup(lines, bulk_orders, ["order_id"], "left_semi").distinct())
         items = items.union(bulk.select("product_id"))
-        counts = _count_with_bulk(pairs, bulk, min_orders, bulk_size)
-    else:
-        counts = _count(pairs)
+    popularity = stage(items.groupBy("product_id").count())
+
+    pairs = _pair_up(baskets, popularity.where(F.col("count") < min_orders).drop("count"))
+    counts = _count_with_bulk(pairs, bulk, min_orders, bulk_size) if bulk_count else _count(pairs)
     frequent = stage(counts.where(F.col("orders_both") >= min_orders))
-    return _with_strength(frequent, items, baskets.count() + bulk_count)
+    return _with_strength(frequent, popularity, baskets.count() + bulk_count)
 
 
-def _with_strength(frequent: DataFrame, items: DataFrame, baskets: int) -> DataFrame:
-    scored, popularity = frequent, stage(items.groupBy("product_id").count())
+def _with_strength(frequent: DataFrame, popularity: DataFrame, baskets: int) -> DataFrame:
+    scored = frequent
     for product, orders in zip(_PAIR, ("orders_a", "orders_b")):
         scored = lookup(scored, popularity.toDF(product, orders), [product], keys_like=frequent)
     return scored.select(
@@ -62,10 +62,22 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.count("*").alias("orders_both"))
 
 
-def _pair_up(baskets: DataFrame) -> DataFrame:
+def _pair_up(baskets: DataFrame, rare: DataFrame) -> DataFrame:
+    """The pairs in each basket. Those with a ``rare`` product can never reach the minimum.
+
+    They are left out here if that takes no shuffle, and else fall away once they are counted.
+    """
+    can_prune = fits_broadcast(rare)
+
+    def pruned(rows: DataFrame, product: str) -> DataFrame:
+        if not can_prune:
+            return rows
+        return rows.join(F.broadcast(rare.toDF(product)), product, "left_anti")
+
     firsts = baskets.select("products", F.posexplode("products").alias("position", "product_a"))
     later = F.slice("products", F.col("position") + 2, F.size("products"))
-    return firsts.select("product_a", F.explode(later).alias("product_b"))
+    pairs = pruned(firsts, "product_a").select("product_a", F.explode(later).alias("product_b"))
+    return pruned(pairs, "product_b").select(*_PAIR)
 
 
 def _count_with_bulk(
