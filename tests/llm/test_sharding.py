@@ -38,6 +38,17 @@ def test_small_groups_stay_together_whatever_the_layout(spark, tmp_path):
     assert slots and slots == list(range(len(slots)))
 
 
+def test_shuffled_slots_part_repeated_rows_within_their_shard(spark):
+    rows = [(id, id, 1) for id in range(1000)] * 3
+    sharded = shard(frame(spark, rows, RECORDS), 2, shuffle_slots=True)
+    placed = sharded.toPandas().sort_values(["shard", "slot"])
+
+    assert sorted(placed.doc_id) == sorted(id for id, _, _ in rows)
+    assert (placed.slot == placed.groupby("shard").cumcount()).all()
+    assert placed.sort_values("rank").shard.is_monotonic_increasing
+    assert (placed.doc_id.diff() == 0).mean() < 0.05
+
+
 def test_nulls_huge_records_and_clashing_columns(spark):
     rows = [(1, None, None), (2, -5, 0), (None, 3, 10**12)]
     records = with_clashes(frame(spark, rows, RECORDS), "size", "shard", "slot")

@@ -35,6 +35,7 @@ def assign_shards(
     *,
     tolerance: float = 0.005,
     max_range_size: int = 1 << 32,
+    shuffle_slots: bool = False,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, gapless from 0 in each shard; both rise with ``key``.
 
@@ -42,7 +43,8 @@ def assign_shards(
     times the mean shard size, or else half the largest record, of where it ideally would. Records
     with one key stay together unless that would break this bound. No task sorts more than
     ``max_range_size`` of one range. Without repeated ids the result does not depend on how the
-    input is laid out.
+    input is laid out. With ``shuffle_slots``, the records of each range fill its slots in a fixed
+    random order, so that a reader does not meet repeated rows back to back.
 
     Null keys sort as 0, and a size that is null or below 1 counts as 1. Ids may be null or repeat,
     and repeated rows each get a slot. A record is never cut, so a few huge ones can leave shards
@@ -69,9 +71,12 @@ def assign_shards(
         is_stuck, splitters = drawn <= set(splitters), sorted(drawn.union(splitters))
 
     places = _small_table(records, "range shard first_slot", _place(ranges, shards))
-    in_range = Window.partitionBy("range").orderBy("key", "tie", "row")
-    slot = F.col("first_slot") + F.row_number().over(in_range) - 1
-    placed = lookup(ranged, places, ["range"])
+    placed, in_range = lookup(ranged, places, ["range"]), Window.partitionBy("range")
+    if shuffle_slots:
+        by_record = in_range.orderBy("key", "tie")
+        copy_no = F.row_number().over(by_record) - F.rank().over(by_record)
+        placed = placed.withColumn("key", F.xxhash64("key", "tie", copy_no))
+    slot = F.col("first_slot") + F.row_number().over(in_range.orderBy("key", "tie", "row")) - 1
     return placed.select("record.*", F.col("shard").cast("int"), slot.alias("slot"))
 
 
