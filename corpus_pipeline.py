@@ -63,9 +63,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``shard`` and ``slot``, for shards of near-equal bytes; they replace any such columns.
 
-    Every row gets a slot, also repeated rows and those with null or empty texts.
+    Every row gets a slot, also repeated rows and those with null or empty texts. Slots are
+    shuffled, so that training does not see the mix's repeats of a document one after the other.
     """
-    return assign_shards(docs, jobs.SHARDS, F.xxhash64("text"), jobs.record_size())
+    key, size = F.xxhash64("text"), jobs.record_size()
+    return assign_shards(docs, jobs.SHARDS, key, size, shuffle_slots=True)
 
 
 STAGES = [
