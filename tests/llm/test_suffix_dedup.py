@@ -57,6 +57,16 @@ def test_a_passage_that_fills_many_buckets_is_compared_across_them(spark, as_if_
     assert_equals_brute_force(spark, rows, 14, bucket_bytes=500, passes=2)
 
 
+def test_thousands_of_cuts_inside_characters_keep_the_other_bytes(spark):
+    # The letters around each passage differ between the texts, but share the byte next to it.
+    passages = [f"{number:04d}" * 3 for number in range(3000)]
+    rows = [
+        (1, "|".join(f"é{passage}é" for passage in passages)),
+        (2, "/".join(f"ĩ{passage}è" for passage in passages)),
+    ]
+    assert_equals_brute_force(spark, rows, 14, passes=1)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(frame(spark, []), passes=2).collect() == []
 

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.frames import union_by_name
@@ -28,6 +28,7 @@ from tillwise.workspace import stage
 
 _log = logging.getLogger(__name__)
 
+_SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 _LAST_ID = 2**63 - 1
 _STRETCHES_PER_BUCKET = 16
 _WINDOWS_PER_STRETCH = 6
@@ -84,13 +85,16 @@ def remove_repeats(
     settled = findings.where(F.col("window").isNull())
     repeated = settled.unionByName(_compare_across(findings.where(F.col("window").isNotNull())))
     span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    spans = repeated.groupBy("doc", "version").agg(F.collect_set(span).alias("spans"))
-
-    cut = F.arrow_udf(_cut, "spans array<struct<start: bigint, end: bigint>>, kept binary")
-    n_bytes = F.length("bytes").cast("bigint").alias("n_bytes")
-    marked = texts.join(spans, ["doc", "version"], "left")
-    results = marked.select("id", n_bytes, cut("bytes", "spans").alias("cut"))
-    return results.select(F.col("id").alias(id_col), "n_bytes", "cut.*")
+    merged = F.arrow_udf(_merge, _SPANS_TYPE)(F.collect_set(span)).alias("spans")
+    found = repeated.groupBy("doc", "version").agg(merged)
+
+    spans = F.coalesce("spans", F.array().cast(_SPANS_TYPE))
+    return texts.join(found.hint("shuffle_hash"), ["doc", "version"], "left").select(
+        F.col("id").alias(id_col),
+        F.length("bytes").cast("bigint").alias("n_bytes"),
+        spans.alias("spans"),
+        _cut(F.col("bytes"), spans).alias("kept"),
+    )
 
 
 def _choose_splitters(
@@ -178,21 +182,30 @@ def _compare_across(unsettled: DataFrame) -> DataFrame:
     return matched.where(F.col("doc") > F.col("first")).drop("first")
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's spans, given as ``start << 32 | end``, and take them out of it."""
-    merged, kept = [], []
-    for text, own in zip(texts.to_pylist(), spans):
-        edges = []
-        if own.is_valid:
-            ordered = np.sort(own.values.to_numpy())
-            starts, ends = ordered >> 32, np.maximum.accumulate(ordered & 0xFFFFFFFF)
-            opens = np.append(True, starts[1:] > ends[:-1])
-            edges = np.column_stack([starts[opens], ends[np.roll(opens, -1)]]).ravel().tolist()
-        merged.append(list(zip(edges[::2], edges[1::2])))
-        gaps = zip([0, *edges[1::2]], [*edges[::2], len(text)])
-        kept.append(b"".join(text[start:end] for start, end in gaps))
-    span_lists = pa.array(merged, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
-    return pa.StructArray.from_arrays([span_lists, pa.array(kept, pa.binary())], ["spans", "kept"])
+def _merge(spans: pa.Array) -> pa.Array:
+    """The maximal runs that each row's spans, given as ``start << 32 | end``, cover."""
+    packed = spans.flatten().to_numpy()
+    # With the row's number in the high bits, no run reaches into the next row.
+    row = np.repeat(np.arange(len(spans)) << 32, spans.value_lengths().to_numpy())
+    starts, ends = np.sort(row | packed >> 32), np.sort(row | packed & 0xFFFFFFFF)
+    opens = np.append(True, starts[1:] > ends[:-1])
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    bounds = np.searchsorted(starts >> 32, np.arange(len(spans) + 1)).astype(np.int32)
+    runs = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+    return pa.ListArray.from_arrays(bounds, runs)
+
+
+def _cut(content: Column, spans: Column) -> Column:
+    """The bytes outside some ordered spans. Casts to strings and back leave any bytes intact."""
+
+    def outside(whole: Column) -> Column:
+        starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
+        ends = F.array_append(spans["start"], F.length(whole).cast("bigint"))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.substr(whole, start + 1, end - start))
+        return F.array_join(gaps.cast("array<string>"), "").cast("binary")
+
+    # As the argument of a function, the text is copied out of its row once, not once for each gap.
+    return F.transform(F.array(content), outside)[0]
 
 
 @contextmanager
