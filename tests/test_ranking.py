@@ -34,6 +34,22 @@ def test_running_sums_over_slices_equal_those_of_one_window(values, as_if_large,
     assert bag(running_sums(rows, by, order, {"sum": F.col("value")})) == bag(expected)
 
 
+def test_selecting_by_position_equals_filtering_afterwards(values, as_if_large):
+    order, weights = [F.desc("value"), F.asc("id")], {"rows": F.lit(1)}
+    third = F.floor(F.col("rows_total") / 3)
+    holds_third = third.between(F.col("rows_before"), F.col("rows_before") + F.col("rows") - 1)
+    found = bag(running_sums(values, ["group"], order, weights, only=holds_third))
+    expected = running_sums(values, ["group"], order, weights).where(F.col("rows_before") == third)
+    assert found == bag(expected) and found.total() == 5
+
+
+def test_a_quantile_may_fall_between_two_slices(spark, as_if_large):
+    levels = {f"at_{step}": step / 20 for step in range(21)}
+    squares = spark.range(8).select((F.col("id") * F.col("id")).alias("value"))
+    expected = np.quantile(np.arange(8) ** 2, list(levels.values()))
+    assert list(map(float, quantiles(squares, "value", levels).first())) == pytest.approx(expected)
+
+
 def test_a_long_top_list_equals_the_one_from_a_window(values, as_if_large, configure):
     order = [F.desc("value"), F.asc("id")]
     from_window = bag(top_n(values, order, 700, ["group"]))

@@ -53,19 +53,17 @@ def quantiles_of_counts(
     Running counts tell each distinct value which sorted positions it occupies, and the one or two
     values beside a quantile's position contribute their share of it.
     """
-    placed = running_sums(counts, by, [F.asc(column)], {"_count": F.col("occurrences")})
     shares = {name: _share_of_quantile(level) for name, level in levels.items()}
     beside_a_quantile = reduce(or_, [share.isNotNull() for share in shares.values()])
     blends = [F.sum(F.col(column) * share).alias(name) for name, share in shares.items()]
-    return placed.where(beside_a_quantile).groupBy(*by).agg(*blends)
+    return _placed(counts, column, by, beside_a_quantile).groupBy(*by).agg(*blends)
 
 
 def lower_medians(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's middle value, or the lower of the middle two, so that it is a real value."""
-    counts = value_counts(df, column, by)
-    placed = running_sums(counts, by, [F.asc(column)], {"_count": F.col("occurrences")})
     offset = F.floor((F.col("_count_total") - 1) / 2) - F.col("_count_before")
-    return placed.where((offset >= 0) & (offset < F.col("occurrences"))).select(*by, column)
+    holds_middle = (offset >= 0) & (offset < F.col("_count"))
+    return _placed(value_counts(df, column, by), column, by, holds_middle).select(*by, column)
 
 
 def with_fences(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
@@ -81,6 +79,11 @@ def crossed_fence(column: str) -> Column:
     return F.when(value < lower, lower).when(value > upper, upper)
 
 
+def _placed(counts: DataFrame, column: str, by: Sequence[str], only: Column) -> DataFrame:
+    placed = running_sums(counts, by, [F.asc(column)], {"_count": F.col("occurrences")}, only)
+    return placed.withColumnRenamed("occurrences", "_count")
+
+
 def _share_of_quantile(level: float) -> Column:
     """The weight of a row's value in the quantile, or null if it has no part in it.
 
@@ -92,6 +95,6 @@ def _share_of_quantile(level: float) -> Column:
     steps = 10**digits
     position = (F.col("_count_total") - 1) * int(exact_level * steps)
     first = F.col("_count_before") * steps
-    last = first + (F.col("occurrences") - 1) * steps
+    last = first + (F.col("_count") - 1) * steps
     nearness = steps - F.greatest(first - position, position - last, F.lit(0))
     return F.when(nearness > 0, nearness.cast(f"decimal({digits + 1},0)") * (1 / Decimal(steps)))

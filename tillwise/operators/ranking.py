@@ -16,15 +16,25 @@ ABC_CUTS = (0.80, 0.95)
 
 
 def running_sums(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], weights: Mapping[str, Column]
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    weights: Mapping[str, Column],
+    only: Column | None = None,
 ) -> DataFrame:
     """Add ``<name>_before`` and ``<name>_total`` for each weight: its sum over the group's earlier
-    rows and over the whole group. ``order`` must leave no ties, and weights must not be null.
+    rows and over the whole group. ``order`` must leave no ties, and a weight must neither be null
+    nor be named like a column.
 
     A window would sort each group in a single task. Here the rows are cut into ordered slices of
     about equal size, each slice is summed by itself, and a group that spans several slices carries
     the sums of its other slices in.
+
+    ``only`` selects rows by ``<name>_before``, ``<name>_total`` and their own weight ``<name>``. It
+    must hold for a run of rows, taken as one, whenever it holds for one of them. The slices of a
+    large group that fail it are then never sorted.
     """
+    only = F.lit(True) if only is None else only
     ranged = df.repartitionByRange(*by, *order)
     sliced = stage(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = [*by, "_slice"]
@@ -37,10 +47,10 @@ def running_sums(
     carried, sums = {}, {}
     for name, weight in weights.items():
         before, total = f"{name}_before", f"{name}_total"
-        carried[before] = F.sum(name).over(earlier_slices)
-        carried[total] = F.sum(name).over(slices) - F.col(name)
+        carried[before] = or_zero(F.sum(name).over(earlier_slices))
+        carried[total] = F.sum(name).over(slices)
         sums[before] = or_zero(before) + or_zero(F.sum(weight).over(earlier_rows))
-        sums[total] = or_zero(total) + F.sum(weight).over(all_rows)
+        sums[total] = F.coalesce(total, F.sum(weight).over(all_rows))
 
     # Only a slice's first and last group can reach beyond it: at most two rows per slice.
     carries = (
@@ -48,9 +58,11 @@ def running_sums(
         .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
         .withColumns({**carried, "_slices": F.count("*").over(slices)})
         .where(F.col("_slices") > 1)
-        .select(*piece, *carried)
+        .select(*piece, *carried, only.alias("_needed"))
     )
-    return join_groups(sliced, F.broadcast(carries), piece).withColumns(sums).drop("_slice")
+    joined = join_groups(sliced, F.broadcast(carries), piece)
+    summed = joined.where(F.coalesce("_needed", F.lit(True))).withColumns({**sums, **weights})
+    return summed.where(only).drop("_slice", "_needed", *weights)
 
 
 def with_shared_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
