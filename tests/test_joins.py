@@ -66,3 +66,13 @@ def test_null_keys_have_no_partner_and_hide_nothing(spark):
     other = spark.createDataFrame([(1,), (1,), (None,)], "key int")
     assert bag(check_references(df, other, ["key"])) == Counter([(2,), (None,)])
     assert bag(check_references(df, other, ["key"], keep="matched")) == {(1,): 2}
+
+
+def test_maps_are_measured_by_their_content_whatever_they_are_called(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+
+    def holding(length):
+        notes = F.create_map("id", F.repeat(F.lit("x"), length))
+        return spark.range(10).select(notes.alias("with.dot"))
+
+    assert fits_broadcast(holding(10)) and not fits_broadcast(holding(10_000))

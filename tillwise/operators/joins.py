@@ -15,11 +15,14 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     DecimalType,
+    MapType,
     StringType,
     StructField,
     StructType,
 )
 
+from tillwise.frames import quoted
+
 _log = logging.getLogger(__name__)
 
 # An aggregate such as sum, min or max, which can be applied again to its own partial results.
@@ -154,8 +157,8 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType, ArrayType, StructType)):
-        return 16 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+        return 16 + F.coalesce(F.octet_length(quoted(field.name).cast("string")), F.lit(0))
     return F.lit(24 if isinstance(field.dataType, DecimalType) else 8)
 
 
