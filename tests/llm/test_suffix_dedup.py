@@ -74,3 +74,11 @@ def test_no_documents_give_no_rows(spark):
 def test_a_length_that_anchors_cannot_serve_is_refused(spark):
     with pytest.raises(ValueError, match="shortest repeat"):
         remove_repeats(frame(spark, []), min_length=5)
+
+
+def test_as_text_removes_the_characters_that_a_cut_would_split(spark):
+    passage = prose(77, 30)
+    # The characters beside the passage share some of their bytes: é with ©, and the two faces.
+    rows = [(1, f"é{passage}😀"), (2, f"añ©{passage}😁ßc"), (3, f"©{passage}"), (4, None)]
+    found = remove_repeats(frame(spark, rows), as_text=True, passes=1).select("doc_id", "kept")
+    assert dict(found.collect()) == {1: rows[0][1], 2: "añßc", 3: "", 4: ""}

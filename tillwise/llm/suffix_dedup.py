@@ -35,6 +35,8 @@ _WINDOWS_PER_STRETCH = 6
 # This bounds the splitters that are sent to every task: 25 MB for repeats of 50 bytes.
 _MOST_BUCKETS_PER_PASS = 1 << 18
 _SUFFIX_BYTES_AT_ONCE = 1 << 23
+# In UTF-8, a character has up to four bytes, and all but its first lie in this range.
+_LONGEST_CHARACTER, _CONTINUATIONS = 4, (b"\x80", b"\xbf")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,6 +46,7 @@ def remove_repeats(
     text_col: str = "text",
     *,
     min_length: int = 50,
+    as_text: bool = False,
     bucket_bytes: int = 1 << 22,
     passes: int = 3,
 ) -> DataFrame:
@@ -52,7 +55,7 @@ def remove_repeats(
     Texts count as UTF-8 bytes, and are all judged as they came in. There is one row per input row:
     its integer id, ``n_bytes``, ``spans`` (the maximal removed runs as ``start`` and exclusive
     ``end``) and ``kept``, the other bytes. A cut can fall inside a character, so ``kept`` is
-    binary.
+    binary. With ``as_text`` it is a string, from which such a character is removed as a whole.
 
     A task sorts the suffixes of about ``bucket_bytes`` of text, in some 30 times that much memory.
     The suffixes take about four times the space of the text. They are shuffled in ``passes`` key
@@ -93,7 +96,7 @@ def remove_repeats(
         F.col("id").alias(id_col),
         F.length("bytes").cast("bigint").alias("n_bytes"),
         spans.alias("spans"),
-        _cut(F.col("bytes"), spans).alias("kept"),
+        _cut(F.col("bytes"), spans, as_text).alias("kept"),
     )
 
 
@@ -195,19 +198,29 @@ def _merge(spans: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, runs)
 
 
-def _cut(content: Column, spans: Column) -> Column:
+def _cut(content: Column, spans: Column, as_text: bool) -> Column:
     """The bytes outside some ordered spans. Casts to strings and back leave any bytes intact."""
 
     def outside(whole: Column) -> Column:
         starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
         ends = F.array_append(spans["start"], F.length(whole).cast("bigint"))
+        if as_text:
+            starts = F.transform(starts, lambda start: _between_characters(whole, start, 1))
+            ends = F.transform(ends, lambda end: _between_characters(whole, end, -1))
         gaps = F.zip_with(starts, ends, lambda start, end: F.substr(whole, start + 1, end - start))
-        return F.array_join(gaps.cast("array<string>"), "").cast("binary")
+        return F.array_join(gaps.cast("array<string>"), "").cast("string" if as_text else "binary")
 
     # As the argument of a function, the text is copied out of its row once, not once for each gap.
     return F.transform(F.array(content), outside)[0]
 
 
+def _between_characters(content: Column, position: Column, direction: int) -> Column:
+    """The nearest position, going one way, that is not inside a character."""
+    nearby = [position + direction * distance for distance in range(_LONGEST_CHARACTER)]
+    inside = [F.substr(content, place + 1, F.lit(1)).between(*_CONTINUATIONS) for place in nearby]
+    return F.coalesce(*[F.when(~splits, place) for splits, place in zip(inside, nearby)], position)
+
+
 @contextmanager
 def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
