@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of tables. Its result is written as Parquet, so a lost executor never costs an earlier stage.
+of tables. Its result is written as Parquet, so a lost executor never costs an earlier stage, and a
+run that was stopped can be resumed.
 """
 
 import logging
@@ -9,16 +10,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.cli import main
+from tillwise.frames import union_by_name
 from tillwise.llm import jobs
 from tillwise.llm.decontamination import with_leaks
 from tillwise.llm.mixing import mix_sources, word_count
 from tillwise.llm.sharding import assign_shards
 from tillwise.llm.simhash_dedup import drop_near_duplicates
+from tillwise.sources import folders
 from tillwise.sources.sinks import write_table
 from tillwise.sources.tables import read_table
 from tillwise.workspace import fresh_folder
 
-_log = logging.getLogger(__name__)
+_log = logging.getLogger("tillwise.corpus_pipeline")
+
+_RUN_MARK = "_run-"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,15 +85,62 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result.
 
     Each stage writes a folder of its name under ``output_dir``, or else under the shared scratch
     folder. Extra columns are carried along, and no documents give no rows.
+
+    With ``resume``, the latest run into ``output_dir`` goes on from its first unfinished stage. The
+    tables must not have changed since that run began.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
+    run_mark = _begin_run(spark, output_dir, resume)
     docs = read_table(spark, sf_dir, "documents", ["doc_id", "text", "source"])
     for name, apply_stage in STAGES:
-        _log.info("running the %s stage", name)
-        docs = write_table(apply_stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        folder = f"{output_dir}/{name}"
+        resume = resume and folders.exists(spark, f"{folder}/{run_mark}")
+        if resume:
+            _log.info("the %s stage is already done", name)
+            docs = spark.read.parquet(folder)
+        else:
+            _log.info("running the %s stage", name)
+            docs = write_table(apply_stage(spark, docs, sf_dir), folder)
+            folders.mark(spark, f"{folder}/{run_mark}")
     return docs
+
+
+def prepare_corpus(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Run all stages, and report how many documents and bytes each source has after each.
+
+    The report is written as ``funnel`` beside the stages. Its ``step`` 0 is the input, and a source
+    that has no documents left has no row.
+    """
+    output_dir = output_dir or fresh_folder(spark, "corpus")
+    run(spark, data_dir, output_dir, resume)
+    tables = {"input": read_table(spark, data_dir, "documents")}
+    tables |= {name: spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES}
+    size = F.zeroifnull(F.octet_length("text")).alias("bytes")
+    sizes = union_by_name(
+        docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source", size)
+        for step, (name, docs) in enumerate(tables.items())
+    )
+    totals = F.count("*").alias("documents"), F.sum("bytes").alias("bytes")
+    funnel = sizes.groupBy("step", "stage", "source").agg(*totals)
+    return write_table(funnel, f"{output_dir}/funnel").orderBy("step", "source")
+
+
+def _begin_run(spark: SparkSession, output_dir: str, resume: bool) -> str:
+    """The mark of this run's finished stages. It is numbered, so no older result passes for one."""
+    latest = folders.highest_mark(spark, output_dir, _RUN_MARK) or 0
+    run_mark = f"{_RUN_MARK}{latest if resume else latest + 1}"
+    folders.mark(spark, f"{output_dir}/{run_mark}")
+    return run_mark
+
+
+if __name__ == "__main__":
+    main(jobs={"prepare_corpus": prepare_corpus})

@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpora import frame, prose, with_clashes
 
@@ -46,6 +49,57 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sharded.select("shard", "slot").distinct().count() == mixed.total()
 
 
+class ToyStages:
+    """Stages that drop the ids 0, 1 and 2 in turn, note that they ran, and can be made to fail."""
+
+    def __init__(self):
+        self.ran, self.failing = [], None
+
+    def dropping(self, id):
+        def apply(spark, docs, sf_dir):
+            if id == self.failing:
+                raise InterruptedError
+            self.ran.append(id)
+            return docs.where(F.col("doc_id") != id)
+
+        return f"without_{id}", apply
+
+
+@pytest.fixture
+def toy(spark, tmp_path, monkeypatch):
+    documents = [(0, "é", None, "a"), (1, None, None, None), (2, "xyz", None, "a")]
+    write_corpus(spark, tmp_path, [*documents, (3, "z", None, "a")])
+    stages = ToyStages()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stages.dropping(id) for id in range(3)])
+    return stages
+
+
+def test_a_resumed_run_skips_its_own_finished_stages_but_not_an_older_runs(spark, tmp_path, toy):
+    def run(resume):
+        toy.ran.clear()
+        kept = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume)
+        return toy.ran, [row.doc_id for row in kept.collect()]
+
+    assert run(resume=True) == ([0, 1, 2], [3])
+    toy.failing = 1
+    with pytest.raises(InterruptedError):
+        run(resume=False)
+    toy.failing = None
+    assert run(resume=True) == ([1, 2], [3])
+    assert run(resume=True) == ([], [3])
+
+
+def test_the_funnel_counts_what_each_stage_leaves_of_each_source(spark, tmp_path, toy):
+    assert list(map(tuple, corpus_pipeline.prepare_corpus(spark, str(tmp_path)).collect())) == [
+        (0, "input", None, 1, 0),
+        (0, "input", "a", 3, 6),
+        (1, "without_0", None, 1, 0),
+        (1, "without_0", "a", 2, 4),
+        (2, "without_1", "a", 2, 4),
+        (3, "without_2", "a", 1, 1),
+    ]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     write_corpus(spark, tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
