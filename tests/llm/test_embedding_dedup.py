@@ -2,11 +2,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.helpers import bag
 from tests.llm import brute_force
 from tests.llm.corpora import frame, with_clashes
 from tillwise.llm.embedding_dedup import embedding_groups
+from tillwise.llm.link_counts import count_links, cut_into_blocks, plan_tiles
 from tillwise.llm.spill_forest import SpillForest
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -41,6 +43,41 @@ def test_groups_and_link_counts_equal_those_of_comparing_all_pairs(spark, config
     assert bag(found) == Counter((id, links, least, id == least) for id, (links, least) in expected)
 
 
+def test_a_large_group_that_is_all_core_counts_each_link_once(spark):
+    near_copies = 1 + np.random.default_rng(2).normal(0, 0.001, (60, 8))
+    rows = [(id, vector.tolist(), 0) for id, vector in enumerate(near_copies)]
+    found = embedding_groups(frame(spark, rows, VECTORS), tile_size=10)
+    assert bag(found.select("n_links", "component_id")) == {(59, 0): 60}
+
+
+@pytest.fixture
+def arc():
+    """One long group: two dense clusters, and a thin chain from one to the other."""
+    rng = np.random.default_rng(3)
+    angles = np.concatenate([rng.normal([0, 3], 0.01, (250, 2)).ravel(), np.linspace(0, 3, 300)])
+    return np.column_stack([np.cos(angles), np.sin(angles), rng.normal(0, 0.005, (800, 6))])
+
+
+def as_members(spark, vectors):
+    rows = [(node, 0, 1 + node % 3, len(vectors), own.tolist()) for node, own in enumerate(vectors)]
+    schema = "node bigint, label bigint, copies bigint, size bigint, vector array<double>"
+    return frame(spark, rows, schema)
+
+
+def test_links_in_a_long_group_equal_those_of_comparing_all_pairs(spark, arc):
+    units = arc / np.linalg.norm(arc, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.98) @ (1 + np.arange(len(arc)) % 3)
+    assert bag(count_links(as_members(spark, arc), 0.98, 16)) == Counter(enumerate(expected))
+
+
+def test_few_pairs_of_blocks_in_a_long_group_are_compared(spark, arc):
+    placed = cut_into_blocks(as_members(spark, arc), 0.98, 16)
+    sizes = bag(placed.select("is_core", "cell"))
+    assert sizes.total() == len(arc) and max(sizes.values()) <= 32
+    tiles, _ = plan_tiles(placed, 0.98)
+    assert tiles.count() < len(sizes) ** 2 / 5
+
+
 def test_deep_trees_find_nearly_all_pairs_at_the_threshold(spark):
     rng = np.random.default_rng(1)
     # Real embeddings share a direction, so that cuts through the origin would not halve them.

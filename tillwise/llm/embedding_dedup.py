@@ -2,25 +2,20 @@
 
 Exact copies are merged first. A spill forest (:mod:`tillwise.llm.spill_forest`) finds and verifies
 links between the distinct vectors, and their union gives the groups. The links within each group
-are then counted exactly, without ever being listed.
+are then counted exactly, without ever being listed (:mod:`tillwise.llm.link_counts`).
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import with_component_ids
-from tillwise.llm.spill_forest import SpillForest, unit_vectors
+from tillwise.llm.link_counts import count_links
+from tillwise.llm.spill_forest import SpillForest
 from tillwise.operators.joins import lookup
 from tillwise.workspace import stage
 
-# Small groups are counted this many vectors at a time, rather than in one call each.
-_VECTORS_PER_BUNDLE = 256
-_CORE_MARGIN = 1e-9
-
 
 def embedding_groups(
     embeddings: DataFrame,
@@ -60,7 +55,10 @@ def embedding_groups(
 
     links = forest.links(nodes, min_cosine)
     groups = stage(with_component_ids(nodes.drop("group", "vector"), links))
-    counts = _count_links(groups, nodes.select("node", "vector"), min_cosine, tile_size)
+    sizes = groups.groupBy("label").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    in_company = lookup(groups.select("node", "label", "copies"), stage(sizes), ["label"], "inner")
+    members = stage(in_company.join(nodes.select("node", "vector"), "node"))
+    counts = count_links(members, min_cosine, tile_size)
     n_links = (F.coalesce("reached", "copies") - 1).alias("n_links")
     results = stage(groups.join(counts, "node", "left").select("digest", "component_id", n_links))
     component_id = F.coalesce("component_id", "id")
@@ -70,69 +68,3 @@ def embedding_groups(
         component_id.alias("component_id"),
         F.coalesce(F.col("id") == component_id, F.lit(False)).alias("kept"),
     )
-
-
-def _count_links(
-    groups: DataFrame, vectors: DataFrame, min_cosine: float, tile_size: int
-) -> DataFrame:
-    """For each ``node`` with company, how many rows it has ``reached``, its own included.
-
-    A large group is cut into blocks of about ``tile_size`` vectors, and each pair of blocks, a
-    tile, is compared by itself. The group's *core*, the vectors within half the linking angle of
-    its mean, are all linked with each other, so tiles within the core need no comparing at all.
-    """
-    sizes = groups.groupBy("label").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = lookup(groups.select("node", "label", "copies"), stage(sizes), ["label"], "inner")
-    members = stage(_with_core(stage(sized.join(vectors, "node")), min_cosine, tile_size))
-    is_core = F.col("is_core")
-    shapes = members.groupBy("label").agg(
-        F.ceil(F.count_if(~is_core) / tile_size).alias("rim_blocks"),
-        F.ceil(F.count_if(is_core) / tile_size).alias("core_blocks"),
-        F.sum(F.when(is_core, F.col("copies"))).alias("core_rows"),
-    )
-    shaped = lookup(members, stage(shapes), ["label"])
-
-    rim, core, place = F.col("rim_blocks"), F.col("core_blocks"), F.xxhash64("node")
-    block = F.when(is_core, rim + F.pmod(place, core)).otherwise(F.pmod(place, rim))
-    partners = F.sequence(F.lit(0), F.when(is_core, rim).otherwise(rim + core) - 1)
-    tile = F.xxhash64("label", F.least("block", "partner"), F.greatest("block", "partner"))
-    bundles = math.ceil((members.count() + 1) / _VECTORS_PER_BUNDLE)
-    task = F.when(rim + core > 1, tile).otherwise(F.pmod(tile, bundles)).alias("task")
-    tiled = shaped.withColumn("block", block).withColumn("partner", F.explode(partners))
-
-    def count(bundle: pa.Table) -> pa.Table:
-        bundle = bundle.sort_by("label").combine_chunks()
-        _, firsts, lengths = np.unique(bundle["label"], return_index=True, return_counts=True)
-        reached = [_count_in_tile(bundle.slice(*run), min_cosine) for run in zip(firsts, lengths)]
-        return pa.table({"node": bundle["node"], "reached": np.concatenate(reached)})
-
-    tasks = tiled.select(task, "label", "block", "partner", "node", "copies", "vector")
-    compared = tasks.groupBy("task").applyInArrow(count, "node bigint, reached bigint")
-    implied = shaped.where(is_core).select("node", F.col("core_rows").alias("reached"))
-    return compared.unionByName(implied).groupBy("node").agg(F.sum("reached").alias("reached"))
-
-
-def _count_in_tile(tile: pa.Table, min_cosine: float) -> np.ndarray:
-    points = unit_vectors(tile["vector"])
-    block, partner, copies = (tile[name].to_numpy() for name in ("block", "partner", "copies"))
-    is_close = (points @ points.T >= min_cosine) | np.eye(len(points), dtype=bool)
-    is_due = (partner[:, None] == block) & (block[:, None] == partner)
-    return (is_close & is_due) @ copies
-
-
-def _with_core(members: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
-    """Add ``is_core``, which is false throughout the groups that fit in one block."""
-
-    def dot(left, right):
-        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    length = F.sqrt(dot("vector", "vector"))
-    large = members.where(F.col("size") > tile_size).withColumn("length", length)
-    parts = large.select("label", "length", F.posexplode("vector"))
-    sums = parts.groupBy("label", "pos").agg(F.sum(F.try_divide("col", "length")).alias("sum"))
-    centre = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre")
-    centred = lookup(members, stage(sums.groupBy("label").agg(centre)), ["label"])
-    cosine = F.try_divide(dot("vector", "centre"), length * F.sqrt(dot("centre", "centre")))
-    is_core = cosine.between(math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN, 1 + _CORE_MARGIN)
-    return centred.withColumn("is_core", F.coalesce(is_core, F.lit(False))).drop("centre", "size")

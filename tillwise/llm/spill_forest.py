@@ -52,18 +52,21 @@ class SpillForest:
 
         Each cell passes on a spanning forest of the pairs that it finds rather than the pairs.
         """
-        tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
-        rooted = vectors.select("node", "vector", "group", tree)
-        members = rooted.withColumn("cell", F.xxhash64("tree"))
-        descent = 0
-        while not (overfull := self._overfull(members)).isEmpty():
-            members, descent = self._descend(members, overfull, descent), descent + 1
-
+        members = self.cells(vectors.select("node", "vector", "group"))
         search = _cell_search(min_cosine, self.leaf_size, self.spill, self.seed)
         placed = members.withColumn("place", F.xxhash64("vector"))
         cells = placed.repartition(shuffle_partitions(members), "group", "cell")
         return cells.groupBy("group", "cell").applyInArrow(search, LINK_SCHEMA)
 
+    def cells(self, vectors: DataFrame) -> DataFrame:
+        """Each row once for every ``tree`` and ``cell`` of its ``group`` that it falls in."""
+        tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1)))
+        members = vectors.withColumn("tree", tree).withColumn("cell", F.xxhash64("tree"))
+        descent = 0
+        while not (overfull := self._overfull(members)).isEmpty():
+            members, descent = self._descend(members, overfull, descent), descent + 1
+        return members
+
     def _overfull(self, members: DataFrame) -> DataFrame:
         sizes = members.groupBy("group", "cell").agg(F.count("*").alias("size"))
         return stage(sizes.where(F.col("size") > self.cell_size))
@@ -82,7 +85,7 @@ class SpillForest:
         for level in range(_LEVELS_AT_ONCE):
             height, cut = F.col("heights")[level], F.col("bands")[level]
             lower = F.when(height <= cut[1], F.xxhash64("cell", F.lit(0)))
-            upper = F.when(height >= cut[0], F.xxhash64("cell", F.lit(1)))
+            upper = F.when(height > cut[0], F.xxhash64("cell", F.lit(1)))
             is_split = size * band[1] ** level > self.cell_size / 2
             children = F.when(is_split, F.array(lower, upper)).otherwise(F.array("cell"))
             routed = routed.withColumn("cell", F.explode(children)).dropna(subset="cell")
