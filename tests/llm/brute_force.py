@@ -70,10 +70,12 @@ def cosine_groups(rows: list[tuple], threshold: float) -> dict[int, tuple[int, i
     return {id: (degrees[id], least[id]) for id in degrees}
 
 
-def secret_spans(text: str | None, rules: Iterable[tuple[str, str, int, int]]) -> list[tuple]:
+def secret_spans(
+    text: str | None, rules: Iterable[tuple[str, str, int, int]], whole_match: bool = False
+) -> list[tuple]:
     """Kind, start and end of what each rule of kind, pattern, group and least length finds."""
     found = [
-        (match.start(group), rule_no, match.end(group), kind)
+        (match.start(0 if whole_match else group), rule_no, match.end(group), kind)
         for rule_no, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least

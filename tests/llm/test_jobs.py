@@ -12,7 +12,7 @@ import pytest
 
 from tests.helpers import bag
 from tests.llm import brute_force
-from tests.llm.corpora import sql_rows, stored_rows
+from tests.llm.corpora import frame, sql_rows, stored_rows
 from tillwise.llm import jobs, jobs_sql
 
 
@@ -58,12 +58,27 @@ def test_secrets_found(spark, medium_shop):
     ]
     expected = Counter()
     for id, text in stored_rows(medium_shop, "documents", "doc_id", "text"):
-        listed = ",".join("%s:%d:%d" % span for span in brute_force.secret_spans(text, rules))
+        spans = brute_force.secret_spans(text, rules, whole_match=True)
+        listed = ",".join("%s:%d:%d" % span for span in spans)
         counts = [listed.count(kind) for kind, *_ in rules]
         expected[id, *counts, sha256(listed.encode()).hexdigest(), listed] += 1
     assert bag(jobs.secrets_found(spark, medium_shop)) == expected
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans_by_text = {
+        "é🙂 Token = 'madeup'": "assign:3:18",
+        "password: short": "",
+        "api_key=" + "f" * 24: "assign:0:32,hex:8:32",
+        "AKIA" + "Z" * 16 + "SECRET=madeup": "access:0:26,assign:20:33",
+    }
+    frame(spark, [*enumerate(spans_by_text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secrets_found(spark, str(tmp_path)).orderBy("doc_id")
+    expected = [(spans, sha256(spans.encode()).hexdigest()) for spans in spans_by_text.values()]
+    assert found.select("spans", "base_sha256").collect() == expected
+
+
 def test_pages_lose_just_the_footers_that_their_host_repeats(spark, large_shop):
     footers = {}
     for id, url, html in stored_rows(large_shop, "pages", "page_id", "url", "html"):

@@ -126,15 +126,22 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, with counts of the generic kinds."""
+    """The secrets in each document as ``kind:start:end``, with counts of the generic kinds.
+
+    A span covers the whole match, so that of an assignment begins at the name, not at the value.
+    """
     base = F.filter("secrets", lambda secret: secret.rule < len(secret_scan.BASE_RULES))
 
     def count(kind: str) -> Column:
         own = F.filter("secrets", lambda secret: secret.kind == kind)
         return F.size(own).cast("bigint").alias(f"n_{kind}")
 
+    def whole_match(secret: Column) -> Column:
+        return secret.withField("start", secret.match_start)
+
     def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(matches, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(spans, ",")
 
     return secret_scan.scan_secrets(_texts(spark, data_dir)).select(

@@ -58,7 +58,9 @@ FORMAT_RULES = (
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 
-SPANS_TYPE = "array<struct<start: bigint, rule: int, end: bigint, kind: string>>"
+SPANS_TYPE = (
+    "array<struct<start: bigint, rule: int, end: bigint, kind: string, match_start: bigint>>"
+)
 
 
 def scan_secrets(
@@ -72,8 +74,9 @@ def scan_secrets(
     """One row per input row: its integer id and ``secrets``, ordered by start and then by rule.
 
     A secret has ``start`` and exclusive ``end`` in code points, and its ``rule``'s number and
-    ``kind``. ``index`` is a stored result of :func:`index_documents` for the same documents;
-    without one, just the trigrams that the rules ask for are indexed.
+    ``kind``. ``match_start`` is where its whole match begins, such as at the name of an assignment.
+    ``index`` is a stored result of :func:`index_documents` for the same documents; without one,
+    just the trigrams that the rules ask for are indexed.
 
     A null text is empty, and long texts are scanned in full. Ids may be null or repeat, since the
     index only narrows the search and each row is verified by itself. Other columns are ignored,
@@ -123,12 +126,14 @@ def _spans(text: Column, rule_no: int, rule: Rule) -> Column:
     matches, gaps = F.regexp_extract_all(text, pattern, 0), F.split(text, rule.pattern)
     steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        found = F.struct(end - F.length(secret), F.lit(rule_no), end, F.lit(rule.kind))
-        return F.when(F.length(secret) >= rule.min_length, found)
+    def span(end: Column, hit: Column) -> Column:
+        start, match_start = end - F.length(hit.secret), end - F.length(hit.match)
+        found = F.struct(start, F.lit(rule_no), end, F.lit(rule.kind), match_start)
+        return F.when(F.length(hit.secret) >= rule.min_length, found)
 
     secrets = F.regexp_extract_all(text, pattern, rule.group)
-    spans = F.array_compact(F.zip_with(_running_sums(steps), secrets, span)).cast(SPANS_TYPE)
+    hits = F.arrays_zip(matches.alias("match"), secrets.alias("secret"))
+    spans = F.array_compact(F.zip_with(_running_sums(steps), hits, span)).cast(SPANS_TYPE)
     return F.when(text.rlike(rule.pattern), spans).otherwise(_no_spans())
 
 
