@@ -37,11 +37,13 @@ _ROW_OVERHEAD_BYTES = 16
 class HotKeys:
     """The commonest values of several ``keys``, estimated in one pass when first asked for.
 
-    An estimate decides only where rows go, never which rows match.
+    A value must seem to be in over ``min_rows`` rows. An estimate decides only where rows go, never
+    which rows match.
     """
 
-    def __init__(self, rows: DataFrame, keys: Mapping[str, Column]):
+    def __init__(self, rows: DataFrame, keys: Mapping[str, Column], min_rows: int = 0):
         self._rows, self._keys = rows, keys
+        self._min_probed = max(1, int(min_rows * _HOT_KEY_PROBE_FRACTION))
 
     def __getitem__(self, name: str) -> list[int]:
         return [row.value for row in self._commonest if row.key == name]
@@ -50,7 +52,7 @@ class HotKeys:
     def _commonest(self) -> list[Row]:
         hashes = self._rows.select(*[key.alias(name) for name, key in self._keys.items()])
         probe = hashes.sample(_HOT_KEY_PROBE_FRACTION, seed=0).unpivot([], None, "key", "value")
-        repeated = probe.groupBy("key", "value").count().where(F.col("count") > 1)
+        repeated = probe.groupBy("key", "value").count().where(F.col("count") > self._min_probed)
         return repeated.orderBy(F.desc("count")).take(_HOT_KEY_COUNT * len(self._keys))
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import Coverage, Grain
 from tillwise.functions.measures import or_zero, ratio
-from tillwise.operators.joins import aggregate
+from tillwise.operators.joins import HotKeys, aggregate
 
 # The columns of a sales table that the headline figures are computed from.
 HEADLINE_INPUTS = ("order_id", "customer_id", "revenue", "units")
@@ -16,7 +17,11 @@ HEADLINE_INPUTS = ("order_id", "customer_id", "revenue", "units")
 # Sketches of 2**14 registers, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# A task merges about this many id words, so more sales take more tasks rather than more memory.
+WORDS_PER_TASK = 3_000_000
+
 _SUMS = ("revenue", "units")
+_WORD_KEYS = ("_is_order", "_route", "_hot_word")
 
 
 def headline(sales: DataFrame, by: Sequence[str] = (), approx: bool = False) -> DataFrame:
@@ -63,14 +68,20 @@ def headline_cube(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def sales_by_period(
-    sales: DataFrame, grains: Sequence[Grain], coverage: Coverage, by: Sequence[str] = ()
+    sales: DataFrame,
+    grains: Sequence[Grain],
+    coverage: Coverage,
+    by: Sequence[str] = (),
+    *,
+    ids_like: DataFrame | None = None,
 ) -> DataFrame:
     """The exact :func:`headline` figures per ``grain`` and ``period``, with ``is_complete``."""
     periods = [
         F.struct(F.lit(grain.name).alias("grain"), grain.start("order_date").alias("period"), *by)
         for grain in grains
     ]
-    figures = _regroup(_id_words(sales, ["order_date", *by]), periods, ["grain", "period", *by])
+    words = _id_words(sales, ["order_date", *by], copies=len(periods), ids_like=ids_like)
+    figures = _regroup(words, periods, ["grain", "period", *by])
     covered = [F.when(F.col("grain") == g.name, coverage.holds(g, "period")) for g in grains]
     return figures.withColumn("is_complete", F.coalesce(*covered))
 
@@ -116,34 +127,69 @@ def band(value: Column | str, edges: Sequence[float]) -> Column:
     return sum((or_zero(value) >= Decimal(str(edge))).cast("int") for edge in edges)
 
 
-def _id_words(sales: DataFrame, by: Sequence[str], sums: Sequence[str] = _SUMS) -> DataFrame:
+def _id_words(
+    sales: DataFrame,
+    by: Sequence[str],
+    sums: Sequence[str] = _SUMS,
+    *,
+    copies: int = 1,
+    ids_like: DataFrame | None = None,
+) -> DataFrame:
     """Each group's order and customer ids as words of 64 bits, one bit per id.
 
     Unlike counts, words can be merged into coarser groups exactly, and neighbouring ids share a
-    row. The words of a large group spread over all tasks. The ``sums`` ride along with the
-    order words, so the sales are read once.
+    row. The ``sums`` ride along with the order words, so the sales are computed once.
+
+    Words are dealt out before any are merged, to enough tasks for each to hold ``copies`` of its
+    own. A word's ``_route`` is its number, so equal words meet and a large group spreads over all
+    tasks. A ``_hot_word`` would swamp its task, and is routed by its input partition instead.
     """
+    ids = sales if ids_like is None else ids_like
+    needed = ceil(2 * ids.count() * copies / WORDS_PER_TASK)
+    is_hot = _is_hot(ids, WORDS_PER_TASK // copies // 4) if needed > 1 else F.lit(False)
     is_order = F.col("_is_order")
     entity = F.when(is_order, F.col("order_id")).otherwise(F.col("customer_id"))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), entity.bitwiseAND(63).cast("int"))
-    words = sales.withColumn("_is_order", F.explode(F.lit([True, False]))).select(
+    both = sales.withColumn("_is_order", F.explode(F.lit([True, False])))
+    words = both.where(is_order | entity.isNotNull()).select(
         *by,
         "_is_order",
-        F.shiftright(entity, 6).alias("_word"),
+        F.when(is_hot, F.spark_partition_id()).otherwise(_word(entity)).alias("_route"),
+        F.when(is_hot, _word(entity)).alias("_hot_word"),
         bit.alias("_bits"),
         *[F.when(is_order, F.col(name)).alias(name) for name in sums],
     )
-    return _merge_words(words, by, sums)
+    tasks = max(needed, sales.sparkSession.sparkContext.defaultParallelism)
+    return _merge_words(words.repartition(tasks, "_is_order", "_route"), by, sums)
+
+
+def _word(entity: Column) -> Column:
+    return F.shiftright(entity, 6).cast("bigint")
+
+
+def _is_hot(ids: DataFrame, min_rows: int) -> Column:
+    """Whether a row's order or customer word seems to be that of over ``min_rows`` sales."""
+    keys = {name: F.xxhash64(_word(F.col(name))) for name in ("order_id", "customer_id")}
+    hot = HotKeys(ids, keys, min_rows)
+    of_order, of_customer = (key.isin(hot[name]) for name, key in keys.items())
+    return F.when(F.col("_is_order"), of_order).otherwise(of_customer)
 
 
 def _merge_words(words: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
     merges = {"_bits": F.bit_or, **dict.fromkeys(sums, F.sum)}
-    return aggregate(words, [*by, "_is_order", "_word"], merges)
+    return aggregate(words, [*by, *_WORD_KEYS], merges)
 
 
 def _count_ids(words: DataFrame, by: Sequence[str], sums: Sequence[str] = _SUMS) -> DataFrame:
-    ids, is_order = F.bit_count("_bits"), F.col("_is_order")
-    return words.groupBy(*by).agg(
+    """Most words are counted where they lie. The parts of a hot one must first be united."""
+    bits, is_order, is_hot = F.col("_bits"), F.col("_is_order"), F.col("_hot_word").isNotNull()
+    united = words.groupBy(*by, "_is_order", "_hot_word").agg(
+        *[F.sum(name).alias(name) for name in sums],
+        F.sum(F.when(~is_hot, F.bit_count(bits))).alias("_counted"),
+        F.bit_or(F.when(is_hot, bits)).alias("_bits"),
+    )
+    ids = F.coalesce("_counted", F.bit_count(bits))
+    return united.groupBy(*by).agg(
         *[F.sum(name).alias(name) for name in sums],
         or_zero(F.sum(F.when(is_order, ids))).alias("orders"),
         or_zero(F.sum(F.when(~is_order, ids))).alias("customers"),
@@ -155,9 +201,7 @@ def _regroup(
 ) -> DataFrame:
     """Count each word towards several coarser groups, given as structs with the fields ``names``.
 
-    Equal words meet first, so the copies are made and merged within a task and never shuffled.
+    Equal words have met, so the copies are made and merged within a task and never shuffled.
     """
-    together = words.repartition("_is_order", "_word")
-    carried = "_is_order", "_word", "_bits", *sums
-    copies = together.select(F.inline(F.array(*groups)), *carried)
+    copies = words.select(F.inline(F.array(*groups)), *_WORD_KEYS, "_bits", *sums)
     return _count_ids(_merge_words(copies, names, sums), names, sums)

@@ -75,7 +75,8 @@ def sales_by_period(
     """
     shop = Shop.open(spark, data_dir).sliced(start, end, members)
     sales = shop.sales("order_date", *by, *HEADLINE_INPUTS)
-    return summaries.sales_by_period(sales, [GRAINS[name] for name in grains], shop.coverage, by)
+    chosen = [GRAINS[name] for name in grains]
+    return summaries.sales_by_period(sales, chosen, shop.coverage, by, ids_like=shop.lines)
 
 
 def sales_rollup(
