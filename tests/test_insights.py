@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, bag, brand_histories, column, run_sql
 from tests.shops import line, month
-from tillwise.models import clusters
+from tillwise.models import clusters, importance
 from tillwise.models.importance import feature_importance
 from tillwise.models.repeat_purchase import predict_repeat_purchase
 from tillwise.plans import customers_sql, insights
@@ -83,6 +83,22 @@ def test_the_feature_that_generates_the_target_ranks_first(spark):
     assert column(unlearnable, "importance", "rank_no") == [0, 0]
 
 
+def test_the_forest_learns_from_all_rows_in_tasks_of_bounded_size(spark, monkeypatch):
+    def measured_fit(forest, rows):
+        sizes.append([size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(forest, rows)
+
+    fit, sizes = importance.RandomForestRegressor.fit, []
+    monkeypatch.setattr(importance.RandomForestRegressor, "fit", measured_fit)
+    monkeypatch.setattr(importance, "ROWS_PER_TASK", 500)
+    df = spark.range(0, 6000, 1, 1).selectExpr("id % 7 AS weak", "id % 5 AS strong")
+    df = df.withColumn("target", F.col("weak") + 9 * F.col("strong"))
+    first, again = (feature_importance(df, ["weak", "strong"], "target", seed=1) for _ in range(2))
+    assert sum(sizes[0]) == 6000 and max(sizes[0]) < 600
+    assert column(first, "feature", "rank_no") == ["strong", "weak"]
+    assert bag(first) == bag(again)
+
+
 def test_discount_price_and_business_drive_quantity(spark, medium_shop):
     ranked = insights.sales_drivers(spark, medium_shop).orderBy("rank_no").collect()
     assert {row.feature for row in ranked[:3]} == {"discount", "list_price", "is_business"}

@@ -1,6 +1,7 @@
 """Which columns help to predict another."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwise.workspace import staged
 
+# A row of a few bytes in Parquet takes some 160 in the forest's cache, so file sizes are no guide.
+ROWS_PER_TASK = 500_000
+
 
 def feature_importance(
     df: DataFrame, features: Sequence[str], target: str, seed: int, trees: int = 10, depth: int = 5
@@ -27,7 +31,7 @@ def feature_importance(
     with staged(numbers.dropna()) as complete:
         rows_used = complete.count()
         if rows_used:
-            model = forest.fit(assembler.transform(complete))
+            model = forest.fit(assembler.transform(_dealt_out(complete, rows_used)))
             importances = model.featureImportances.toArray().tolist()
 
     ranked = sorted(zip(features, importances), key=lambda entry: (-entry[1], entry[0]))
@@ -37,3 +41,16 @@ def feature_importance(
     ]
     report = df.sparkSession.range(min(rows_used, 1)).select(F.inline(F.array(*entries)))
     return report.toDF("feature", "importance", "rank_no", "rows_used")
+
+
+def _dealt_out(stored: DataFrame, rows: int) -> DataFrame:
+    """All ``rows`` of a stored table, in partitions of at most about ``ROWS_PER_TASK``.
+
+    The trees draw their rows by position, so the order is fixed for a seed to give the same forest.
+    """
+    if rows <= ROWS_PER_TASK:
+        return stored
+    tasks = max(ceil(rows / ROWS_PER_TASK), stored.sparkSession.sparkContext.defaultParallelism)
+    # Numbering the rows of a file scan gives the same numbers when a task is retried.
+    numbered = stored.withColumn("_row_no", F.monotonically_increasing_id())
+    return numbered.repartition(tasks, "_row_no").sortWithinPartitions("_row_no").drop("_row_no")
