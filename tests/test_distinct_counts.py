@@ -61,3 +61,10 @@ def test_only_the_words_of_hot_ids_are_split_over_tasks(spark, lopsided_shop):
     placed = words.withColumn("task", F.spark_partition_id()).dropna(subset="_hot_word")
     spread = placed.groupBy("_is_order", "_hot_word").agg(F.count_distinct("task") > 2)
     assert sorted(spread.collect()) == [(False, 0, True), (True, 0, True)]
+
+
+def test_the_dashboard_is_counted_in_small_tasks(spark, lopsided_shop, monkeypatch, capsys):
+    monkeypatch.setattr(summaries, "write_table", lambda table, path: table)
+    cube = summaries.dashboard_tables(spark, lopsided_shop)
+    assert_merges_in_small_tasks(final_plan(cube, capsys), copies=8)
+    assert_matches_sql(cube, lopsided_shop, summaries_sql.DASHBOARD_CUBE)

@@ -49,7 +49,9 @@ def kpi_summary(sales: DataFrame, by: Sequence[str] = (), approx: bool = False)
     )
 
 
-def headline_cube(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def headline_cube(
+    sales: DataFrame, dimensions: Sequence[str], *, ids_like: DataFrame | None = None
+) -> DataFrame:
     """The exact :func:`headline` figures for every subset of the dimensions.
 
     ``level`` has one bit per dimension that is left out, the first dimension being the highest.
@@ -64,7 +66,8 @@ def headline_cube(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         return F.struct(F.lit(level).alias("level"), *members)
 
     subsets = [subset(level) for level in range(2 ** len(dimensions))]
-    return _regroup(_id_words(sales, dimensions), subsets, ["level", *dimensions])
+    words = _id_words(sales, dimensions, copies=len(subsets), ids_like=ids_like)
+    return _regroup(words, subsets, ["level", *dimensions])
 
 
 def sales_by_period(
@@ -103,7 +106,8 @@ def dashboard_page(sales: DataFrame, top_products: int, bin_width: int) -> DataF
     }
     panels = [F.struct(F.lit(name).alias("panel"), F.col(name).alias("label")) for name in labels]
     sums = ["lines", *_SUMS]
-    words = _id_words(sales.withColumns({**labels, "lines": F.lit(1)}), list(labels), sums)
+    labelled = sales.withColumns({**labels, "lines": F.lit(1)})
+    words = _id_words(labelled, list(labels), sums, copies=len(panels))
     figures = _regroup(words, panels, ["panel", "label"], sums)
     return figures.where((F.col("panel") != "top_product") | F.col("label").isNotNull())
 

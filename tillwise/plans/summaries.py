@@ -142,8 +142,9 @@ def dashboard_tables(
     Distinct counts cannot be added up from finer rows, so each combination has a row of its own.
     """
     output_dir = output_dir or fresh_folder(spark, "dashboard")
-    sales = Shop.open(spark, data_dir).sales(*filters, *HEADLINE_INPUTS)
-    figures = summaries.headline_cube(sales, filters)
+    shop = Shop.open(spark, data_dir)
+    sales = shop.sales(*filters, *HEADLINE_INPUTS)
+    figures = summaries.headline_cube(sales, filters, ids_like=shop.lines)
     table = figures.withColumn("avg_order_value", ratio("revenue", "orders"))
     return write_table(table, f"{output_dir}/dashboard")
 
