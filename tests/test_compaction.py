@@ -1,5 +1,6 @@
 """Merging a stream's small files must lose and double nothing, wherever it is stopped."""
 
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -49,6 +50,27 @@ def test_files_come_near_the_wanted_size_and_are_then_left_alone(spark, table, t
     assert table.read().select("id").distinct().count() == table.read().count() == 3100
 
 
+@pytest.mark.parametrize("step", ["staging", "publishing"])
+def test_a_task_writes_its_rows_without_holding_them_all(spark, tmp_path, step):
+    def end_once_files_are_begun(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while not any(tmp_path.rglob("*.parquet")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("the rows are held back")
+            time.sleep(0.05)
+
+    rows = spark.range(0, 100_000, 1, 1).withColumn("year", F.col("id") % 2)
+    watched = rows.mapInArrow(end_once_files_are_begun, rows.schema)
+    table = sinks.UpdatableTable(spark, str(tmp_path), rows.schema, "year")
+    if step == "staging":
+        table.rewrite([0, 1], watched)
+    else:
+        sinks.replace_partitions(watched, table.path, ["year"])
+    assert bag(table.read().groupBy("year").count()) == {(0, 50_000): 1, (1, 50_000): 1}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_stops_while_appending_and_while_compacting(spark, table, tmp_path, monkeypatch):
     def move_one_file(*arguments):
         move(*arguments)

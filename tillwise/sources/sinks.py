@@ -24,6 +24,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The size that published files aim at. One of under a quarter of it is worth merging.
 FILE_BYTES = 128 << 20
 
+# A task that meets more partitions than this sorts its remaining rows rather than open more files.
+_OPEN_FILES = 16
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that a job wrote. One that was never written has no rows."""
@@ -56,8 +60,23 @@ def write_exactly(df: DataFrame, path: str, partition_by: str, partitions: Colle
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """:func:`write_curated` for rows that are already laid out as their files should be."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    _write_partitioned(df, path, partition_by, "dynamic")
+
+
+def _write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    """Send each row straight to its partition's file.
+
+    By default a task first sorts all its rows by partition, even if they share one, and so holds
+    about ten times its files' bytes in memory. A session's own limit of open files is respected.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_OPEN_FILES_SETTING)
+    settings.set(_OPEN_FILES_SETTING, int(before) or _OPEN_FILES)
+    try:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        settings.set(_OPEN_FILES_SETTING, before)
 
 
 @dataclass(frozen=True)
@@ -164,8 +183,7 @@ class UpdatableTable:
         return max(1, round(sum(sizes) / self.file_bytes))
 
     def _stage(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.partition_by).parquet(folder)
+        _write_partitioned(rows, folder, [self.partition_by], "static")
 
     def _publish(self) -> list[str]:
         """Copy the staged partitions into the table, each as files of about ``file_bytes``."""
