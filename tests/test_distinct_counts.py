@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, final_plan
 from tests.shops import line, odd_tables, write_shop
+from tillwise.operators import joins
 from tillwise.operators import summaries as operators
 from tillwise.plans import summaries, summaries_sql
 from tillwise.plans.shop import Shop
@@ -68,3 +69,20 @@ def test_the_dashboard_is_counted_in_small_tasks(spark, lopsided_shop, monkeypat
     cube = summaries.dashboard_tables(spark, lopsided_shop)
     assert_merges_in_small_tasks(final_plan(cube, capsys), copies=8)
     assert_matches_sql(cube, lopsided_shop, summaries_sql.DASHBOARD_CUBE)
+
+
+def test_kpis_are_counted_in_small_tasks(spark, lopsided_shop, capsys):
+    kpis = summaries.kpi_summary(spark, lopsided_shop)
+    assert_merges_in_small_tasks(final_plan(kpis, capsys), copies=1)
+    assert_matches_sql(kpis, lopsided_shop, summaries_sql.KPIS_BY_SEGMENT_AND_CHANNEL)
+
+
+def test_lines_meet_long_tables_without_being_sorted(spark, odd_shop, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "HASHED_ROWS_PER_TASK", 20)
+    kpis = summaries.kpi_summary(spark, odd_shop)
+    plan = final_plan(kpis, capsys)
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
+    headers = Shop.open(spark, odd_shop).table("order_headers", "order_id").count()
+    tasks = re.findall(r"hashpartitioning\(order_id.*, (\d+)\)", plan)
+    assert len(tasks) == 2 and all(headers / int(count) <= 20 for count in tasks)
+    assert_matches_sql(kpis, odd_shop, summaries_sql.KPIS_BY_SEGMENT_AND_CHANNEL)

@@ -129,7 +129,7 @@ def revenue_by_buyer_type(sales: DataFrame, dormant_months: int = 12) -> DataFra
         "buyer_type", F.coalesce("arrival", otherwise)
     )
     share = ratio("revenue", F.sum("revenue").over(Window.partitionBy("period")))
-    return headline(typed, ["period", "buyer_type"]).withColumn("share", share)
+    return headline(typed, ["period", "buyer_type"], ids_like=sales).withColumn("share", share)
 
 
 def active_customers(

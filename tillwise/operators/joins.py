@@ -8,6 +8,7 @@ import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ _log = logging.getLogger(__name__)
 # An aggregate such as sum, min or max, which can be applied again to its own partial results.
 Merge = Callable[[str], Column]
 
+# A task of a hashed lookup holds about this many rows of the dimension.
+HASHED_ROWS_PER_TASK = 1_000_000
+
 # Only the commonest keys are salted. Any other key holds about 0.2% of the rows at most.
 _HOT_KEY_COUNT = 500
 _HOT_KEY_PROBE_FRACTION = 0.01
@@ -99,12 +103,16 @@ def lookup(
     *,
     match_nulls: bool = False,
     keys_like: DataFrame | HotKeys | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join facts to a dimension that has at most one row per key.
 
     ``how`` is left, inner, left_semi or left_anti. With ``match_nulls`` a null key matches a null
     key. Without keys, the dimension's single row is added to every fact. Hot keys are looked for
     in ``keys_like`` if the facts themselves are costly to compute twice.
+
+    Say ``hashed`` for a dimension of short rows that is cheap to count. A long one is then split
+    into a hash table per task, and the facts stream past it instead of being sorted in memory.
     """
     if not keys:
         return join_groups(facts, dimension, keys)
@@ -125,6 +133,11 @@ def lookup(
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", own_salt), dimension.withColumn("_salt", every_salt)
+    if hashed and (tasks := ceil(dimension.count() / HASHED_ROWS_PER_TASK)) > 1:
+        if tasks > salts:
+            salted = [side.repartition(tasks, *keys, "_salt") for side in salted]
+        # The hint also keeps Spark from broadcasting a long table whose files look small.
+        salted = salted[0], salted[1].hint("shuffle_hash")
     return join(*salted, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -24,13 +24,21 @@ _SUMS = ("revenue", "units")
 _WORD_KEYS = ("_is_order", "_route", "_hot_word")
 
 
-def headline(sales: DataFrame, by: Sequence[str] = (), approx: bool = False) -> DataFrame:
+def headline(
+    sales: DataFrame,
+    by: Sequence[str] = (),
+    approx: bool = False,
+    *,
+    ids_like: DataFrame | None = None,
+) -> DataFrame:
     """``revenue``, ``units`` and the distinct ``orders`` and ``customers`` of each group.
 
-    With ``approx`` the two counts come from sketches, and no id is shuffled at all.
+    With ``approx`` the two counts come from sketches, and no id is shuffled at all. Otherwise the
+    sales are first counted and searched for hot ids. If they are costly to compute twice, give
+    ``ids_like``, such as the lines before any join. It decides only how the work is spread.
     """
     if not approx:
-        return _count_ids(_id_words(sales, by), by)
+        return _count_ids(_id_words(sales, by, ids_like=ids_like), by)
     return sales.groupBy(*by).agg(
         F.sum("revenue").alias("revenue"),
         F.sum("units").alias("units"),
@@ -39,9 +47,15 @@ def headline(sales: DataFrame, by: Sequence[str] = (), approx: bool = False) ->
     )
 
 
-def kpi_summary(sales: DataFrame, by: Sequence[str] = (), approx: bool = False) -> DataFrame:
+def kpi_summary(
+    sales: DataFrame,
+    by: Sequence[str] = (),
+    approx: bool = False,
+    *,
+    ids_like: DataFrame | None = None,
+) -> DataFrame:
     """The :func:`headline` figures with ``avg_order_value`` and ``revenue_per_customer``."""
-    return headline(sales, by, approx).withColumns(
+    return headline(sales, by, approx, ids_like=ids_like).withColumns(
         {
             "avg_order_value": ratio("revenue", "orders"),
             "revenue_per_customer": ratio("revenue", "customers"),

@@ -173,5 +173,5 @@ class Shop:
     def _look_up(self, rows: DataFrame, joins: Sequence[_Join]) -> DataFrame:
         hot_keys = HotKeys(self.lines, {join.key: F.xxhash64(join.key) for join in joins})
         for dimension, key, how in joins:
-            rows = lookup(rows, dimension, [key], how, keys_like=hot_keys)
+            rows = lookup(rows, dimension, [key], how, keys_like=hot_keys, hashed=True)
         return rows

@@ -111,7 +111,7 @@ def kpi_summary(
     Guests bring revenue and orders but do not count as customers.
     """
     shop = Shop.open(spark, data_dir).sliced(start, end, members)
-    return summaries.kpi_summary(shop.sales(*by, *HEADLINE_INPUTS), by)
+    return summaries.kpi_summary(shop.sales(*by, *HEADLINE_INPUTS), by, ids_like=shop.lines)
 
 
 def kpi_summary_approx(

@@ -58,7 +58,7 @@ def refresh_summary(
     def summarize(lines: DataFrame) -> DataFrame:
         month = MONTH.start("order_date")
         sales = replace(shop, lines=lines).sales("category", *HEADLINE_INPUTS, period=month)
-        return headline(sales, ["period", "category"])
+        return headline(sales, ["period", "category"], ids_like=lines)
 
     return refresh_months(shop.lines, summarize, output_dir, loaded_before)
 
